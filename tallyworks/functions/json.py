@@ -1,0 +1,43 @@
+"""Strict reading of one string member from JSON text.
+
+Spark's JSON reader is forgiving in three ways that matter when requests are validated:
+it takes single quotes and NaN, it ignores whatever follows the first value, and it hands
+over numbers and objects as strings. The functions here close those gaps in the JVM.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# How the reader's text for a value other than a string can begin.
+_NON_STRING_START = r'\A(?:[-0-9{\["]|true\z|false\z)'
+
+
+def object_with_member(body: Column, member: str) -> Column:
+    """A struct with the member's text, or null unless `body` is exactly one JSON object.
+
+    The body is read as the first element of an array whose second element is a marker.
+    Text after the object either breaks the array or displaces the marker, and a body
+    cannot bring its own marker, because that is a hash of the body.
+    """
+    marker = F.xxhash64(body).cast("string")
+    framed = F.concat(F.lit("["), body, F.lit(f',{{"{member}":"'), marker, F.lit('"}]'))
+    parsed = F.from_json(framed, f"array<struct<`{member}`:string>>", _STRICT)
+
+    def unframe(elements: Column) -> Column:
+        return F.when(F.get(elements, 1)[member] == marker, F.get(elements, 0))
+
+    # Binding the parsed value to a lambda variable has the text parsed only once.
+    return F.transform(F.array(parsed), unframe)[0]
+
+
+def string_member(body: Column, parsed: Column, member: str) -> Column:
+    """The decoded member if it is a JSON string, else null; the last one counts if repeated.
+
+    `parsed` is the result of `object_with_member`. Only a member whose text could also be
+    that of a number, a boolean or a container has the body parsed again for its type.
+    """
+    text = parsed[member]
+    typed = F.from_json(body, f"`{member}` variant", _STRICT)[member]
+    return F.when(~text.rlike(_NON_STRING_START) | (F.schema_of_variant(typed) == "STRING"), text)

@@ -1,0 +1,192 @@
+"""Exact algorithms on an undirected graph, as passes of joins and aggregations.
+
+A graph is given as `links`: one row per link, with its two different ends in the columns
+`a` and `b`. Results have one row per `node`; nodes without links are the caller's to add.
+Passes repeat until the answer is reached. Each is written to the shared folder, which
+keeps plans short and limits what a lost executor costs to the pass in progress.
+"""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyworks.operators.joins import lookup
+from tallyworks.operators.rows import stack
+from tallyworks.sources.workspace import stage, stage_and_measure
+
+# Tables that are read together are merged into one when there are this many.
+_MAX_STACKED = 32
+
+# Steps of the influence iteration that run as one job, between two checks of the error.
+_STEPS_PER_PASS = 4
+
+
+def neighbours(links: DataFrame) -> DataFrame:
+    """Every link as seen from both of its ends, as `node` and `neighbour`."""
+    ends = F.array(
+        F.struct(F.col("a").alias("node"), F.col("b").alias("neighbour")),
+        F.struct(F.col("b").alias("node"), F.col("a").alias("neighbour")),
+    )
+    return links.select(F.inline(ends))
+
+
+def degrees(links: DataFrame) -> DataFrame:
+    """Each node's number of links, as `degree`."""
+    return neighbours(links).groupBy("node").agg(F.count("*").alias("degree"))
+
+
+def distances(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each reachable node's `distance`, in links, from the nearest `node` of `sources`.
+
+    A neighbour of one level lies in the level before, the same or the next. So a pass
+    reads only the last two levels, not everything visited so far.
+    """
+    edges = neighbours(links)
+    level = sources.select("node", F.lit(0).alias("distance")).distinct()
+    levels: list[DataFrame] = []
+    for distance in count(1):
+        level, size = stage_and_measure(level, "level", nodes=F.count("*"))
+        levels.append(level)
+        if size["nodes"] == 0:
+            return stack(levels)
+        if len(levels) > _MAX_STACKED:
+            levels = [stage(stack(levels[:-2]), "levels"), *levels[-2:]]
+        reached = lookup(edges, level, "node", "semi").select(
+            F.col("neighbour").alias("node"), F.lit(distance).alias("distance")
+        )
+        level = (
+            stack([reached, *levels[-2:]])
+            .groupBy("node")
+            .agg(F.min("distance").alias("distance"))
+            .where(F.col("distance") == distance)
+        )
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Label each node with a `component`: some node of its connected group.
+
+    Every pass merges each node into the member of its neighbourhood that comes first in a
+    fresh pseudo-random order. That shrinks even a long chain by a constant factor, so the
+    number of passes is logarithmic (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020).
+    """
+    merges = []
+    for pass_no in count():
+        candidates = neighbours(links).select(
+            "node", F.explode(F.array("node", "neighbour")).alias("component")
+        )
+        first = F.min_by("component", F.xxhash64(F.lit(pass_no), "component"))
+        merge = stage(candidates.groupBy("node").agg(first.alias("component")), "merge")
+        merges.append(merge)
+        links, left = stage_and_measure(_contract(links, merge), "links", links=F.count("*"))
+        if left["links"] == 0:
+            break
+
+    labels = merges.pop()
+    for merge in reversed(merges):
+        labels = lookup(merge, labels.toDF("component", "final"), "component", "left").select(
+            "node", F.coalesce("final", "component").alias("component")
+        )
+    return labels
+
+
+def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
+    moved = lookup(lookup(links, merge.toDF("a", "new_a"), "a"), merge.toDF("b", "new_b"), "b")
+    return (
+        moved.where(F.col("new_a") != F.col("new_b"))
+        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        .distinct()
+    )
+
+
+def groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each of `nodes` with the `lowest` node and the `size` of its connected group."""
+    labelled = stage(
+        nodes.join(components(links), "node", "left").select(
+            "node", F.coalesce("component", "node").alias("component")
+        ),
+        "components",
+    )
+    summary = labelled.groupBy("component").agg(
+        F.min("node").alias("lowest"), F.count("*").alias("size")
+    )
+    return lookup(labelled, summary, "component").select("node", "lowest", "size")
+
+
+def core(links: DataFrame, k: int) -> DataFrame:
+    """The largest set of nodes that each have `k` links within it.
+
+    Returns their `degree` in the graph and their `core_degree`. Every pass removes the
+    nodes that fall short, and lowers the counts of their neighbours.
+    """
+    edges = neighbours(links)
+    short = F.col("core_degree") < k
+    nodes = degrees(links).withColumn("core_degree", F.col("degree"))
+    while True:
+        nodes, found = stage_and_measure(nodes, "core", short=F.count_if(short))
+        if found["short"] == 0:
+            return nodes
+        losses = (
+            lookup(edges, nodes.where(short).select("node"), "node", "semi")
+            .groupBy(F.col("neighbour").alias("node"))
+            .agg(F.count("*").alias("lost"))
+        )
+        nodes = (
+            nodes.where(~short)
+            .join(losses, "node", "left")
+            .withColumn("core_degree", F.col("core_degree") - F.zeroifnull("lost"))
+            .drop("lost")
+        )
+
+
+def influence(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+    """Each node's PageRank `influence`, with a relative error below `tolerance`.
+
+    It solves: influence = (1 - damping) + damping * total of the neighbours' shares, where
+    a share is influence divided by degree. On an undirected graph Chebyshev acceleration
+    applies, which needs less than a third of the steps of plain iteration.
+
+    A plain step brings the shares closer to the solution by the factor `damping`. So the
+    largest move of a plain step bounds every share's error, and that decides when to stop.
+    """
+    # A link to itself carries a node's own values along, so a step reads its input once.
+    shares = stage(degrees(links), "degrees")
+    routes = neighbours(links).union(shares.select("node", "node"))
+    shares = shares.withColumns(dict.fromkeys(("share", "earlier"), 1 / F.col("degree")))
+    weight = 1.0
+    for step in count(1):
+        shares = _spread_shares(routes, shares, damping, weight)
+        weight = 1 / (1 - damping**2 * (0.5 if step == 1 else weight / 4))
+        if step % _STEPS_PER_PASS:
+            continue
+        shares, seen = stage_and_measure(
+            shares,
+            "influence",
+            move=F.max(F.abs(F.col("plain") - F.col("earlier"))),
+            smallest=F.min("plain"),
+        )
+        error = (seen["move"] or 0) * damping / (1 - damping)
+        if error == 0 or error <= tolerance * (seen["smallest"] - error):
+            return shares.select("node", (F.col("plain") * F.col("degree")).alias("influence"))
+
+
+def _spread_shares(routes: DataFrame, shares: DataFrame, damping: float, weight: float) -> DataFrame:
+    """One step: `plain` is the ordinary update of a share, and `share` the accelerated one."""
+    own = F.col("node") == F.col("neighbour")
+    received = (
+        lookup(routes, shares, "node")
+        .groupBy("neighbour")
+        .agg(
+            F.sum(F.when(~own, F.col("share"))).alias("inflow"),
+            *[F.max(F.when(own, F.col(name))).alias(name) for name in ("degree", "share", "earlier")],
+        )
+    )
+    plain = (1 - damping + damping * F.col("inflow")) / F.col("degree")
+    return received.select(
+        F.col("neighbour").alias("node"),
+        "degree",
+        plain.alias("plain"),
+        (weight * plain + (1 - weight) * F.col("earlier")).alias("share"),
+        F.col("share").alias("earlier"),
+    )
