@@ -7,37 +7,32 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyworks.functions.text import matches
-
 # The date layouts of the exports, by precedence: an ambiguous date is read month first.
 DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "MM-dd-yyyy", "dd-MM-yyyy", "MM/dd/yyyy")
 
-# The digits that each field of a layout can hold. The calendar has no year 0.
-_FIELDS = {"yyyy": r"(?!0000)\d{4}", "MM": r"(?:0[1-9]|1[0-2])", "dd": r"[0-3]\d"}
+# The digits that each field of a layout can hold, in ISO order. The calendar has no year 0.
+_FIELDS = {"yyyy": r"(?!0000)\d{4}", "MM": "0[1-9]|1[0-2]", "dd": r"(?!00)[0-3]\d"}
+_FIELD = re.compile("|".join(_FIELDS))
 
 
-def date_in_layout(cell: Column, layout: str) -> Column:
-    """The real date that the whole cell spells in a layout of `yyyy`, `MM` and `dd`, or null.
+def parse_date(cell: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
+    """The real date that the whole cell spells in the first layout that fits, or null.
 
-    Spark's parser reports every mismatch through an exception, which is slow when most
-    cells are in another layout. So the shape is checked first, and the fields of a
-    fitting cell are put in ISO order for a plain cast.
+    A layout has the fields `yyyy`, `MM` and `dd`. Spark's parser would report every layout
+    that doesn't fit through an exception, which is slow. Instead one pattern, with an
+    alternative per layout, puts the fields in ISO order for a plain cast.
     """
-    shape = re.sub("|".join(_FIELDS), lambda field: _FIELDS[field[0]], re.escape(layout))
-    fields = [F.substring(cell, layout.index(field) + 1, len(field)) for field in _FIELDS]
-    return F.when(matches(cell, shape), F.concat_ws("-", *fields).try_cast("date"))
-
-
-def parse_date(cell: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
-    """The date under the first layout that reads the cell; null if none does."""
-    return F.coalesce(*[date_in_layout(cell, layout) for layout in layouts])
+    shapes = [_FIELD.sub(lambda field: f"({_FIELDS[field[0]]})", re.escape(one)) for one in layouts]
+    groups = list(enumerate(_FIELD.findall("".join(layouts)), start=1))
+    # The groups of all other alternatives are empty, so a cell without a fit becomes "--".
+    in_order = "-".join("".join(f"${no}" for no, held in groups if held == name) for name in _FIELDS)
+    iso = F.regexp_replace(cell, rf"(?s)\A(?:{'|'.join(shapes)}|.*)\z", in_order)
+    return F.nullif(iso, F.lit("--")).try_cast("date")
 
 
 def date_layout(cell: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     """The layout under which `parse_date` reads the cell; null if none does."""
-    return F.coalesce(
-        *[F.when(date_in_layout(cell, layout).isNotNull(), layout) for layout in layouts]
-    )
+    return F.coalesce(*[F.when(parse_date(cell, [one]).isNotNull(), one) for one in layouts])
 
 
 def month_of(day: Column | str) -> Column:

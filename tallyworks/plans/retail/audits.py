@@ -61,7 +61,7 @@ def date_layouts(raw: RetailTables) -> DataFrame:
     """
     cell = F.col("cell")
     layout = F.when(cell.isNull(), "missing").otherwise(dates.date_layout(cell))
-    ambiguous = F.col("date") != dates.date_in_layout(cell, "dd-MM-yyyy")
+    ambiguous = F.col("date") != dates.parse_date(cell, ["dd-MM-yyyy"])
     return (
         _tidy_cells(raw, DATE_CELLS)
         .groupBy("column_name", "cell")
@@ -142,15 +142,13 @@ def rejected_rows(raw: RetailTables) -> DataFrame:
 
 def _examine(export: Export, raw: DataFrame) -> DataFrame:
     """All rows converted, with their raw `cells` and, if their key repeats, its `first_line`."""
-    keyed = raw.withColumns(
-        {"cells": F.struct(*export.cells), "key_text": blank_to_null(F.col(export.key))}
-    )
+    tidy = export.tidy(raw.withColumn("cells", F.struct(*export.cells)))
     repeated = (
-        keyed.groupBy("key_text")
+        tidy.groupBy(export.key)
         .agg(F.min("line_no").alias("first_line"), F.count("*").alias("lines"))
         .where(F.col("lines") > 1)
     )
-    return export.convert(lookup(keyed, repeated, "key_text", "left"))
+    return export.convert(lookup(tidy, repeated, export.key, "left"))
 
 
 def _with_reason(export: Export, examined: DataFrame) -> DataFrame:

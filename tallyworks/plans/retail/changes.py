@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_of
 from tallyworks.operators.rows import first_per_key
-from tallyworks.plans.retail.cleaning import ORDER_COLUMNS, ORDER_SCHEMA, valid_orders
+from tallyworks.plans.retail.cleaning import ORDER_COLUMNS, ORDER_SCHEMA, ORDERS, valid_orders
 from tallyworks.plans.retail.reports import revenue_by_month
 from tallyworks.sources.partitioned import PartitionedTable
 from tallyworks.sources.workspace import cached
@@ -54,7 +54,7 @@ def merge_changes(
     latest `changed_at` wins, then the highest `line_no`. So deliveries can be applied in
     any order and any number of times.
     """
-    valid = valid_orders(raw_changes, customers, products)
+    valid = valid_orders(ORDERS.tidy(raw_changes), customers, products)
     with (
         cached(first_per_key(valid, ["order_id"], _newest_first())) as delivered,
         cached(_contenders(table.read(), delivered)) as contenders,

@@ -1,8 +1,8 @@
 """Turn the all-text retail exports into typed, checked rows.
 
-Every export goes through the same steps: keep the first line of each key, null the
-placeholders, parse the cells, null values that are out of range, and drop rows that lack
-a required value. The first line of a key decides even if it is dropped afterwards.
+Every export goes through the same steps: trim cells and null the placeholders, keep the
+first line of each key, parse the cells, null values that are out of range, and drop rows
+that lack a required value. The first line of a key decides even if it is dropped afterwards.
 """
 
 from collections.abc import Callable
@@ -63,19 +63,17 @@ class Export:
         return raw.withColumns(_tidy_cells(self.cells))
 
     def first_lines(self, raw: DataFrame) -> DataFrame:
-        """The raw row with the lowest `line_no` of each key, compared as trimmed text."""
-        keyed = raw.withColumn("_key", _tidy_cells(self.cells)[self.key]).dropna(subset="_key")
-        return first_per_key(keyed, ["_key"], ["line_no"]).drop("_key")
+        """The tidied row with the lowest `line_no` of each key."""
+        return first_per_key(self.tidy(raw).dropna(subset=self.key), [self.key], ["line_no"])
 
-    def convert(self, raw: DataFrame) -> DataFrame:
-        """Typed values in place of the cells, null where invalid. No row is dropped."""
+    def convert(self, tidy: DataFrame) -> DataFrame:
+        """Typed values in place of tidied cells, null where invalid. No row is dropped."""
         parsers, checks = self.rules()
-        converted = self.tidy(raw).withColumns(parsers).withColumns(checks)
-        return compute_once(converted, self.required)
+        return compute_once(tidy.withColumns(parsers).withColumns(checks), self.required)
 
-    def valid_rows(self, raw: DataFrame) -> DataFrame:
+    def valid_rows(self, tidy: DataFrame) -> DataFrame:
         """The converted rows that have all required values."""
-        return self.convert(raw).dropna(subset=self.required)
+        return self.convert(tidy).dropna(subset=self.required)
 
 
 # Building these expressions takes hundreds of calls into the JVM, so it is done once.
@@ -187,9 +185,9 @@ def customer_keys(customers: DataFrame) -> DataFrame:
     return customers.select(F.col("customer_id").cast("string")).distinct()
 
 
-def valid_orders(raw: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every valid order row whose customer and product are clean; other columns pass through."""
-    orders = lookup(ORDERS.valid_rows(raw), customer_keys(customers), "customer_id", "semi")
+def valid_orders(tidy: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The valid tidied rows whose customer and product are clean; other columns pass through."""
+    orders = lookup(ORDERS.valid_rows(tidy), customer_keys(customers), "customer_id", "semi")
     return lookup(orders, products.select("product_id"), "product_id", "semi")
 
 

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.text import blank_to_null
 from tallyworks.plans.retail.changes import as_first_versions, merge_changes
 from tallyworks.plans.retail.cleaning import ORDER_COLUMNS, ORDERS, valid_orders
 from tallyworks.sources.files import csv_options
@@ -34,8 +33,7 @@ def clean_orders(
         table.append(as_first_versions(valid_orders(new, customers, products)), position)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        first = ORDERS.first_lines(batch).withColumn("order_id", blank_to_null(F.col("order_id")))
-        apply_new_keys(first, batch_id, "order_id", seen, table, append)
+        apply_new_keys(ORDERS.first_lines(batch), batch_id, "order_id", seen, table, append)
 
     writer = raw.writeStream.foreachBatch(store)
     return StreamJob(writer, folder, lambda: table.read().select(*ORDER_COLUMNS))
