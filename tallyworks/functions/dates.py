@@ -22,14 +22,24 @@ def parse_date(cell: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     that doesn't fit through an exception, which is slow. Instead one pattern, with an
     alternative per layout, puts the fields in ISO order for a plain cast.
     """
-    shapes = [_FIELD.sub(lambda field: f"({_FIELDS[field[0]]})", re.escape(one)) for one in layouts]
-    groups = list(enumerate(_FIELD.findall("".join(layouts)), start=1))
+    any_layout = "|".join(map(_layout_pattern, layouts))
+    iso_order = "-".join(_groups_of(field, layouts) for field in _FIELDS)
     # The groups of all other alternatives are empty, so a cell without a fit becomes "--".
-    in_order = "-".join("".join(f"${no}" for no, held in groups if held == name) for name in _FIELDS)
-    iso = F.regexp_replace(cell, rf"(?s)\A(?:{'|'.join(shapes)}|.*)\z", in_order)
+    iso = F.regexp_replace(cell, rf"(?s)\A(?:{any_layout}|.*)\z", iso_order)
     return F.nullif(iso, F.lit("--")).try_cast("date")
 
 
+def _layout_pattern(layout: str) -> str:
+    """The layout with a capturing group in place of each field."""
+    return _FIELD.sub(lambda field: f"({_FIELDS[field[0]]})", re.escape(layout))
+
+
+def _groups_of(field: str, layouts: Sequence[str]) -> str:
+    """References to the field's group in every layout, such as `$1$4$9`."""
+    groups = enumerate(_FIELD.findall("".join(layouts)), start=1)
+    return "".join(f"${number}" for number, held in groups if held == field)
+
+
 def date_layout(cell: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     """The layout under which `parse_date` reads the cell; null if none does."""
     return F.coalesce(*[F.when(parse_date(cell, [one]).isNotNull(), one) for one in layouts])
@@ -45,9 +55,9 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def shifted(instant: Column | str, span: timedelta) -> Column:
-    """The instant `span` of elapsed time later, whatever daylight saving does in between."""
-    return F.timestamp_micros(F.unix_micros(instant) + micros(span))
+def shifted(instant: Column | str, span: timedelta, times: Column | int = 1) -> Column:
+    """The instant `times` spans of elapsed time later, whatever daylight saving does."""
+    return F.timestamp_micros(F.unix_micros(instant) + F.lit(micros(span)).cast("bigint") * times)
 
 
 def slot_start(instant: Column | str, width: timedelta) -> Column:

@@ -33,9 +33,15 @@ def keep_one_of(cell: Column, allowed: Sequence[str]) -> Column:
 
 
 def blank_to_null(cell: Column, placeholders: Sequence[str] = PLACEHOLDERS) -> Column:
-    """The cell without surrounding spaces (tabs stay), or null if that is a placeholder."""
+    """The cell without surrounding spaces (tabs stay), or null if that is a placeholder.
+
+    This runs on every cell, so it looks in one comma-separated list: `isin` would generate
+    a comparison per placeholder and column, and so much code is slow to compile.
+    """
+    if any("," in placeholder for placeholder in placeholders):
+        raise ValueError("a placeholder cannot hold a comma")
     trimmed = F.trim(cell)
-    return F.when(~trimmed.isin(*placeholders), trimmed)
+    return F.when(F.find_in_set(trimmed, F.lit(",".join(placeholders))) == 0, trimmed)
 
 
 def map_synonyms(cell: Column, synonyms: Mapping[str, Sequence[str]]) -> Column:

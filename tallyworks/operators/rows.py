@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import lookup
+
 Ordering = Sequence[Column | str]
 
 
@@ -14,21 +16,18 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Ordering, n: int, *, keep_ties: bool = False
-) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Ordering, n: int) -> DataFrame:
     """The first `n` rows of each group, with their `place`; null keys form a group.
 
-    With `keep_ties`, rows equal in `order` share a place and all stay. Spark applies the
-    limit in every task before the shuffle, so a huge group sends only its best rows.
+    Spark applies the limit in every task before the shuffle, so a huge group sends only
+    its best rows.
     """
-    place = F.rank() if keep_ties else F.row_number()
-    ranked = rows.withColumn("place", place.over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col("place") <= n)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:
-    """One row per key. Unlike `dropDuplicates`, every run picks the same: the first in `order`."""
+    """The first row of each key. Unlike with `dropDuplicates`, every run picks the same."""
     return top_per_group(rows, keys, order, 1).drop("place")
 
 
@@ -38,19 +37,16 @@ def top_rows(rows: DataFrame, order: Ordering, n: int) -> DataFrame:
     return rows.orderBy(*order).limit(n).select(place.alias("place"), "*")
 
 
-def highest_with_ties(rows: DataFrame, column: str, n: int) -> DataFrame:
-    """The rows whose `place`, 1 plus the number of rows with a higher value, is at most `n`.
+def highest_with_ties(rows: DataFrame, keys: Sequence[str], column: str, n: int) -> DataFrame:
+    """Each group's rows whose `place`, 1 plus the rows with a higher value, is at most `n`.
 
-    Only the `n` highest values are needed to tell, so the rows are never ranked in one task.
+    Nulls rank last, and without keys the whole table is one group. The `n` highest values
+    tell all the places, so even a huge tie is never gathered in one task.
     """
-    value, best = F.col(column), F.col("_best")
-    highest = rows.select(value).orderBy(value.desc()).limit(n).agg(F.collect_list(value))
-    return (
-        rows.withColumn("_best", highest.scalar())
-        .where(value >= F.array_min(best))
-        .withColumn("place", F.size(F.filter(best, lambda other: other > value)) + 1)
-        .drop("_best")
-    )
+    standing = F.struct(*keys, column).alias("_standing")
+    highest = top_per_group(rows.select(*keys, column), keys, [F.desc(column)], n)
+    places = highest.groupBy(standing).agg(F.min("place").alias("place"))
+    return lookup(rows.select("*", standing), places, "_standing").drop("_standing")
 
 
 def at_minimum(rows: DataFrame, column: str) -> DataFrame:

@@ -4,44 +4,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import utc_clock
-from tallyworks.functions.json import object_with_member, string_member
 from tallyworks.operators.rows import compute_once, top_rows
+from tallyworks.plans.events.bodies import with_message
 
 # The endpoints that take events; a path ends in the type of its events.
 ORDER_PATH = "/event/order"
 NAVIGATION_PATH = "/event/navigation"
 
 
-def judge(requests: DataFrame) -> DataFrame:
+def examine(requests: DataFrame) -> DataFrame:
     """Add each request's decoded `message`, and the `reason` to reject it, if there is one.
 
     A request needs a known path, a body that is exactly one JSON object, and a string as
     that object's `message`.
     """
-    body, parsed = F.col("body"), F.col("parsed")
     reason = (
         F.when(F.isnull("path") | ~F.col("path").isin(ORDER_PATH, NAVIGATION_PATH), "unknown_path")
-        .when(parsed.isNull(), "bad_body")
+        .when(~F.col("is_object"), "bad_body")
         .when(F.isnull("message"), "bad_message")
     )
-    judged = (
-        requests.withColumn("parsed", object_with_member(body, "message"))
-        .withColumn("message", string_member(body, parsed, "message"))
-        .withColumn("reason", reason)
-        .drop("parsed")
-    )
-    return compute_once(judged, ["message", "reason"])
+    examined = with_message(requests).withColumn("reason", reason).drop("is_object")
+    return compute_once(examined, ["message", "reason"])
 
 
 def accepted(requests: DataFrame) -> DataFrame:
     """The valid requests, with their `event_type` and `message`."""
-    events = judge(requests).where(F.isnull("reason")).drop("reason")
+    events = examine(requests).where(F.isnull("reason")).drop("reason")
     return events.withColumn("event_type", F.substring_index("path", "/", -1))
 
 
 def rejected(requests: DataFrame) -> DataFrame:
     """The other requests, as received, with their `reason`."""
-    failed = judge(requests).where(F.isnotnull("reason"))
+    failed = examine(requests).where(F.isnotnull("reason"))
     return failed.select("request_id", "received_at", "path", "body", "reason")
 
 

@@ -45,7 +45,7 @@ def most_connected(lines: DataFrame, names: DataFrame, n: int = 10) -> DataFrame
     degrees = graph.degrees(links(lines)).withColumnRenamed("node", "hero_id")
     first_names = names.groupBy("hero_id").agg(F.min("name").alias("name"))
     return (
-        highest_with_ties(degrees, "degree", n)
+        highest_with_ties(degrees, [], "degree", n)
         .join(first_names, "hero_id", "left")
         .select("hero_id", "name", "degree", "place")
     )

@@ -39,8 +39,8 @@ def log_head_and_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_files_resize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log in four files, then compact and spread that copy, measuring each layout."""
-    folder = new_folder(spark, "log-layouts")
-    stored = files.write_layout(_logs(spark, data_dir), f"{folder}/stored", Layout(4, balanced=True))
+    logs, folder = _logs(spark, data_dir), new_folder(spark, "log-layouts")
+    stored = files.write_layout(logs, f"{folder}/stored", Layout(4, balanced=True))
     layouts = {
         "merged": Layout(2, balanced=False),
         "balanced_2": Layout(2, balanced=True),

@@ -4,17 +4,21 @@ A score is a function of sums, and sums add up. So the store keeps each pair's s
 each user's rating profiles, and a delivery adds only the pairs that involve a new rating.
 """
 
+import logging
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import with_match
 from tallyworks.plans.movies.similarity import PAIR_SUMS, pair_sums, rating_profiles, scored
-from tallyworks.sources.partitioned import PartitionedTable
+from tallyworks.sources.files import write_parquet
+from tallyworks.sources.folders import Folder
+from tallyworks.sources.partitioned import ChangingTable
 from tallyworks.sources.workspace import stage
 
-_PROFILE_SCHEMA = (
-    "user_id bigint, movie_id bigint, rows bigint, rated bigint, total double, squares double"
-)
+log = logging.getLogger(__name__)
+
 _PAIR_SCHEMA = (
     "movie1 bigint, movie2 bigint, sum_xy double, sum_xx double, sum_yy double, "
     "num_pairs bigint, old_num_pairs bigint, delivery_no int"
@@ -28,25 +32,30 @@ class SimilarityStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
-        self._profiles = PartitionedTable(
-            spark, f"{folder}/profiles", f"{_PROFILE_SCHEMA}, delivery_no int", F.col("delivery_no")
-        )
-        self._pairs = PartitionedTable(
-            spark, f"{folder}/pairs", _PAIR_SCHEMA, F.pmod(F.xxhash64("movie1"), F.lit(buckets))
-        )
+        self._spark = spark
+        self._profiles = f"{folder}/profiles"
+        bucket = F.pmod(F.xxhash64("movie1"), F.lit(buckets))
+        self._pairs = ChangingTable(spark, f"{folder}/pairs", _PAIR_SCHEMA, "bucket", bucket)
 
     def add(self, delivery: str, ratings: DataFrame) -> None:
-        """Take in a named delivery of ratings. A name that was taken in before adds nothing.
-
-        The delivery's profiles are stored first, and the pairs then catch up with whatever
-        is stored, so a job that stops between the two is completed by the next one.
-        """
-        if self._profiles.position(delivery) is None:
-            number = self._profiles.version() + 1
-            profiles = rating_profiles(ratings).withColumn("delivery_no", F.lit(number))
-            self._profiles.append(profiles, position={delivery: number})
-        for number in range(self._pairs.version() + 1, self._profiles.version() + 1):
-            self._fold_in(number)
+        """Take in a named delivery of ratings. A name that was taken in before adds nothing."""
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", delivery):
+            raise ValueError(f"a delivery's name must be fit to name a folder, not {delivery!r}")
+        self._pairs.recover()
+        earlier = self.deliveries()
+        if delivery in earlier:
+            log.warning("Delivery %s is already counted in %s", delivery, self._pairs.folder)
+            return
+        new = write_parquet(rating_profiles(ratings), f"{self._profiles}/{delivery}")
+        if earlier:
+            self._fold_in(delivery, new, earlier)
+        else:
+            self._pairs.replace((), _as_gains(pair_sums(new), delivery_no=1), delivery)
+
+    def deliveries(self) -> list[str]:
+        """The deliveries that are counted; one that stopped halfway is not."""
+        stored = Folder(self._spark, self._profiles).names()
+        return [name for name in stored if self._pairs.has_applied(name)]
 
     def pairs(self) -> DataFrame:
         """Every pair's `score` and `num_pairs`."""
@@ -54,25 +63,20 @@ class SimilarityStore:
 
     def last_changes(self) -> DataFrame:
         """The pairs that the latest delivery touched, with their `old_num_pairs` before it."""
-        touched = self._pairs.read().where(F.col("delivery_no") == self._pairs.version())
+        touched = self._pairs.read().where(F.col("delivery_no") == len(self.deliveries()))
         return scored(touched, "old_num_pairs")
 
-    def _fold_in(self, number: int) -> None:
-        new = self._profiles.read([str(number)])
-        earlier = self._profiles.read([str(before) for before in range(1, number)])
-        relevant = new.unionByName(with_match(earlier, new, "user_id"))
-        gains = pair_sums(
-            stage(relevant, "profiles") if number > 1 else new,
-            involving=F.col("delivery_no") == number,
-        ).withColumns({"old_num_pairs": F.lit(0).cast("bigint"), "delivery_no": F.lit(number)})
-        if number == 1:
-            self._pairs.append(gains)
-            return
-
-        gains = stage(gains, "gains")
-        touched = self._pairs.partitions_of(gains)
+    def _fold_in(self, delivery: str, new: DataFrame, earlier: list[str]) -> None:
+        folders = [f"{self._profiles}/{name}" for name in earlier]
+        old = with_match(self._spark.read.schema(new.schema).parquet(*folders), new, "user_id")
+        profiles = stage(
+            new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False))),
+            "profiles",
+        )
+        gains = _as_gains(pair_sums(profiles, involving=F.col("is_new")), len(earlier) + 1)
+        buckets = self._pairs.partitions_of(profiles.withColumnRenamed("movie_id", "movie1"))
         merged = (
-            self._pairs.read(touched)
+            self._pairs.read(buckets)
             .withColumn("old_num_pairs", F.col("num_pairs"))
             .unionByName(gains)
             .groupBy("movie1", "movie2")
@@ -81,4 +85,10 @@ class SimilarityStore:
                 F.max("delivery_no").alias("delivery_no"),
             )
         )
-        self._pairs.replace(touched, merged)
+        self._pairs.replace(buckets, merged, delivery)
+
+
+def _as_gains(sums: DataFrame, delivery_no: int) -> DataFrame:
+    return sums.withColumns(
+        {"old_num_pairs": F.lit(0).cast("bigint"), "delivery_no": F.lit(delivery_no)}
+    )

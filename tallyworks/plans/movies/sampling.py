@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.cooccurrence import pair_totals
 from tallyworks.operators.joins import lookup
-from tallyworks.plans.movies.similarity import Thresholds, pair_terms, promising_profiles, scored
+from tallyworks.plans.movies.similarity import Thresholds, cosine, pair_terms, promising_profiles
 from tallyworks.sources.workspace import stage_and_measure
 
 
@@ -32,26 +32,25 @@ def approximate_strong_pairs(
     rate = float(sample_users * overall["users"]) / F.pow("audience", 2)
     chance = F.least(rate * F.greatest("reach", F.lit(1)), F.lit(1.0))
     too_thin = (F.col("drawn") > 0) & (F.col("users") < sample_users / 5)
-    sums, found = stage_and_measure(
-        _estimated_sums(profiles.withColumn("chance", chance)),
-        "sampled-sums",
+    pairs, found = stage_and_measure(
+        _estimates(profiles.withColumn("chance", chance)).where(thresholds.exceeded() | too_thin),
+        "sampled-pairs",
         thin=F.count_if(too_thin),
     )
     if found["thin"]:
-        unsure = sums.where(too_thin).select("rarer").distinct()
+        unsure = pairs.where(too_thin).select("rarer").distinct()
         certain = unsure.select(F.col("rarer").alias("movie_id"), F.lit(1.0).alias("chance"))
-        exact = _estimated_sums(lookup(profiles, certain, "movie_id", "left"))
-        sums = lookup(sums, unsure, "rarer", "anti").unionByName(exact)
-
-    ordered = sums.withColumns(
-        {"movie1": F.least("rarer", "other"), "movie2": F.greatest("rarer", "other")}
+        exact = _estimates(lookup(profiles, certain, "movie_id", "left"))
+        pairs = lookup(pairs, unsure, "rarer", "anti").unionByName(exact)
+    return pairs.where(thresholds.exceeded()).select(
+        F.least("rarer", "other").alias("movie1"),
+        F.greatest("rarer", "other").alias("movie2"),
+        F.col("score").alias("approx_score"),
     )
-    strong = scored(ordered).where(thresholds.exceeded())
-    return strong.select("movie1", "movie2", F.col("score").alias("approx_score"))
 
 
-def _estimated_sums(profiles: DataFrame) -> DataFrame:
-    """Unbiased pair sums, where the profile of a pair's `rarer` movie is drawn by its `chance`.
+def _estimates(profiles: DataFrame) -> DataFrame:
+    """Scores from unbiased sums, where a profile of the `rarer` movie is drawn by its `chance`.
 
     `users` counts the pair's sample, and `drawn` those in it that were not sure to be.
     """
@@ -69,4 +68,4 @@ def _estimated_sums(profiles: DataFrame) -> DataFrame:
             "users": F.lit(1),
             "drawn": (chance < 1).cast("int"),
         },
-    )
+    ).withColumn("score", cosine())

@@ -15,7 +15,6 @@ from tallyworks.operators.joins import lookup
 from tallyworks.operators.rows import top_per_group
 from tallyworks.sources.workspace import stage
 
-PROFILE_TOTALS = ("rows", "rated", "total", "squares")
 PAIR_SUMS = ("sum_xy", "sum_xx", "sum_yy", "num_pairs")
 
 
@@ -106,7 +105,8 @@ def promising_profiles(ratings: DataFrame, thresholds: Thresholds) -> DataFrame:
     no strong pair. `audience` is the movie's number of users.
     """
     profiles = stage(rating_profiles(ratings), "profiles")
-    repeats = profiles.where(F.col("rated") > 1).groupBy("user_id").agg(F.max("rated").alias("most"))
+    rated_again = profiles.where(F.col("rated") > 1)
+    repeats = rated_again.groupBy("user_id").agg(F.max("rated").alias("most"))
     reaching = lookup(profiles, repeats, "user_id", "left").select(
         *profiles.columns, (F.col("rated") * F.coalesce("most", F.lit(1))).alias("reach")
     )

@@ -9,8 +9,7 @@ from tallyworks.functions import dates, numbers
 from tallyworks.functions.text import blank_to_null
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.rows import stack
-from tallyworks.plans.retail import cleaning
-from tallyworks.plans.retail.cleaning import EXPORTS, Export, RetailTables
+from tallyworks.plans.retail.cleaning import EXPORTS, Export, Parents, RetailTables
 
 NUMBER_CELLS = (
     "loyalty_points",
@@ -105,57 +104,50 @@ def duplicate_keys(raw: RetailTables) -> DataFrame:
 
 
 def _repeated_keys(export: Export, raw: DataFrame) -> DataFrame:
-    versions = (
-        export.tidy(raw)
-        .dropna(subset=export.key)
-        .groupBy(*export.cells)
-        .agg(F.count("*").alias("copies"), F.min("line_no").alias("line_no"))
-    )
+    """Most keys occur once, so only the rows of the others have their cells compared."""
+    tidy = export.tidy(raw)
+    versions = lookup(tidy, _repeats(export, tidy), export.key).drop("line_no").distinct()
     return (
-        versions.groupBy(F.col(export.key).alias("key_text"))
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("version_count"),
-            F.min("line_no").alias("first_line_no"),
+        versions.groupBy(export.key, "row_count", "first_line_no")
+        .agg(F.count("*").alias("version_count"))
+        .select(
+            F.lit(export.name).alias("table_name"),
+            F.col(export.key).alias("key_text"),
+            "row_count",
+            "version_count",
+            "first_line_no",
         )
+    )
+
+
+def _repeats(export: Export, tidy: DataFrame) -> DataFrame:
+    """The keys on several lines, with their `row_count` and `first_line_no`."""
+    return (
+        tidy.groupBy(export.key)
+        .agg(F.count("*").alias("row_count"), F.min("line_no").alias("first_line_no"))
         .where(F.col("row_count") > 1)
-        .select(F.lit(export.name).alias("table_name"), "*")
     )
 
 
-def rejected_rows(raw: RetailTables) -> DataFrame:
+def rejected_rows(raw: RetailTables, parents: Parents) -> DataFrame:
     """Every raw row that cleaning drops, with its `reason` and its `cells` as received.
 
     The reason is `duplicate` for a later line of a key, and otherwise the first required
-    column without a valid value. An id without a clean parent is not valid.
+    column without a valid value. An id that `parents` don't have is not valid.
     """
-    customers, products, orders = (_examine(export, rows) for export, rows in zip(EXPORTS, raw))
-    parent_keys = {
-        "customer_id": cleaning.customer_keys(cleaning.clean_customers(raw.customers)),
-        "product_id": cleaning.clean_products(raw.products),
-    }
-    for key, parents in parent_keys.items():
-        known = parents.select(key, F.col(key).alias("known"))
-        orders = lookup(orders, known, key, "left").drop(key).withColumnRenamed("known", key)
-    return stack(map(_with_reason, EXPORTS, (customers, products, orders)))
+    customers, products, orders = map(_examine, EXPORTS, raw)
+    examined = (customers, products, parents.null_unknown_ids(orders))
+    return stack(map(_with_reason, EXPORTS, examined))
 
 
 def _examine(export: Export, raw: DataFrame) -> DataFrame:
-    """All rows converted, with their raw `cells` and, if their key repeats, its `first_line`."""
+    """All rows converted, with their raw `cells` and, if their key repeats, its first line."""
     tidy = export.tidy(raw.withColumn("cells", F.struct(*export.cells)))
-    repeated = (
-        tidy.groupBy(export.key)
-        .agg(F.min("line_no").alias("first_line"), F.count("*").alias("lines"))
-        .where(F.col("lines") > 1)
-    )
-    return export.convert(lookup(tidy, repeated, export.key, "left"))
+    return export.convert(lookup(tidy, _repeats(export, tidy), export.key, "left"))
 
 
 def _with_reason(export: Export, examined: DataFrame) -> DataFrame:
-    reason = F.coalesce(
-        F.when(F.col("line_no") > F.col("first_line"), "duplicate"),
-        *[F.when(F.isnull(name), name) for name in export.required],
-    )
+    reason = F.when(F.col("line_no") > F.col("first_line_no"), "duplicate").otherwise(export.flaw())
     cells = F.map_from_arrays(F.lit(list(export.cells)), F.array("cells.*"))
     return examined.select(
         F.lit(export.name).alias("table_name"),

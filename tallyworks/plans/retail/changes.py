@@ -1,92 +1,117 @@
 """Keep the stored orders and their monthly report current as order changes arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_of
 from tallyworks.operators.rows import first_per_key
-from tallyworks.plans.retail.cleaning import ORDER_COLUMNS, ORDER_SCHEMA, ORDERS, valid_orders
+from tallyworks.plans.retail.cleaning import ORDER_SCHEMA, ORDERS, Parents
 from tallyworks.plans.retail.reports import revenue_by_month
-from tallyworks.sources.partitioned import PartitionedTable
+from tallyworks.sources.partitioned import ChangingTable
 from tallyworks.sources.workspace import cached
 
+log = logging.getLogger(__name__)
 
-def orders_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    """Clean orders by month.
-
-    `changed_at` and `line_no` identify the version of an order that a change has replaced
-    or added, and `merge_action` says which: `updated`, `inserted`, or else `kept`.
-    """
-    schema = f"{ORDER_SCHEMA}, changed_at timestamp, line_no bigint, merge_action string"
-    return PartitionedTable(spark, folder, schema, month_of("order_date"))
-
+_STORED_ORDER_SCHEMA = f"{ORDER_SCHEMA}, changed_at timestamp, line_no bigint, merge_action string"
+_REPORT_SCHEMA = "order_month date, order_count bigint, units_sold bigint, monthly_revenue double"
 
-def monthly_report_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    """The monthly revenue report, with each month stored apart."""
-    schema = "order_month date, order_count bigint, units_sold bigint, monthly_revenue double"
-    return PartitionedTable(spark, folder, schema, F.col("order_month"))
-
-
-def as_first_versions(orders: DataFrame) -> DataFrame:
-    """Clean orders as rows of `orders_table` that any change takes precedence over."""
-    return orders.select(
-        *ORDER_COLUMNS,
-        F.lit(None).cast("timestamp").alias("changed_at"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.lit("kept").alias("merge_action"),
-    )
 
+def open_orders(folder: str, first_orders: DataFrame) -> ChangingTable:
+    """The orders in `folder`, by month; a new table starts from the clean `first_orders`.
 
-def open_orders(folder: str, first_orders: DataFrame) -> PartitionedTable:
-    """The orders table in `folder`, started from `first_orders` if it was never written."""
-    table = orders_table(first_orders.sparkSession, folder)
-    if table.version() == 0:
-        table.append(as_first_versions(first_orders))
-    return table
+    `changed_at` and `line_no` identify the change that a row came from, if any. Its
+    `merge_action` compares it with the first orders: `kept`, `updated` or `inserted`.
+    """
+    spark = first_orders.sparkSession
+    orders = ChangingTable(spark, folder, _STORED_ORDER_SCHEMA, "month", month_of("order_date"))
+    orders.recover()
+    if not orders.exists():
+        unchanged = {
+            "changed_at": F.lit(None).cast("timestamp"),
+            "line_no": F.lit(None).cast("bigint"),
+            "merge_action": F.lit("kept"),
+        }
+        orders.replace((), first_orders.withColumns(unchanged))
+    return orders
 
 
 def merge_changes(
-    table: PartitionedTable, raw_changes: DataFrame, customers: DataFrame, products: DataFrame
+    orders: ChangingTable, raw_changes: DataFrame, parents: Parents, delivery: str | None = None
 ) -> None:
-    """Merge a delivery of changed and new orders, rewriting only the months it touches.
+    """Merge changed and new orders into the table, rewriting only the months they touch.
 
     Invalid rows change nothing. Of an order's valid versions, the stored one included, the
-    latest `changed_at` wins, then the highest `line_no`. So deliveries can be applied in
-    any order and any number of times.
+    latest `changed_at` wins, then the highest `line_no`. So changes can be merged in any
+    order and any number of times. A `delivery` name lets the monthly report follow.
     """
-    valid = valid_orders(ORDERS.tidy(raw_changes), customers, products)
+    orders.recover()
+    if delivery and orders.has_applied(delivery):
+        log.warning("Delivery %s is already merged into %s", delivery, orders.folder)
+        return
+    valid = parents.keep_known(ORDERS.valid_rows(ORDERS.tidy(raw_changes)))
+    newest_first = [F.desc("changed_at"), F.desc("line_no")]
     with (
-        cached(first_per_key(valid, ["order_id"], _newest_first())) as delivered,
-        cached(_contenders(table.read(), delivered)) as contenders,
+        cached(first_per_key(valid, ["order_id"], newest_first)) as latest,
+        cached(_newer_than_stored(latest, orders.read())) as winners,
     ):
-        months = table.partitions_of(contenders)
-        if months:
-            stored_first = F.desc("is_stored")
-            winners = first_per_key(contenders, ["order_id"], [*_newest_first(), stored_first])
-            others = table.read(months).join(delivered, "order_id", "anti")
-            table.replace(months, others.unionByName(winners.drop("is_stored")))
+        old_and_new = F.explode(F.array_compact(F.array("stored_date", "order_date")))
+        months = orders.partitions_of(winners.select(old_and_new.alias("order_date")))
+        others = orders.read(months).join(winners, "order_id", "anti")
+        orders.replace(months, others.unionByName(winners.drop("stored_date")), delivery)
+
+
+def _newer_than_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The changes that win, with their `merge_action` and the `stored_date` they replace."""
+    version = F.struct("changed_at", "line_no")
+    # Narrowing the table first lets a small delivery be broadcast and the table only scanned.
+    rivals = stored.join(latest, "order_id", "semi").select(
+        "order_id",
+        version.alias("stored_version"),
+        F.col("order_date").alias("stored_date"),
+        F.col("merge_action").alias("stored_action"),
+    )
+    among_first_orders = F.col("stored_action").isin("kept", "updated")
+    return (
+        latest.join(rivals, "order_id", "left")
+        .where(F.isnull("stored_version.changed_at") | (version > F.col("stored_version")))
+        .withColumn("merge_action", F.when(among_first_orders, "updated").otherwise("inserted"))
+        .drop("stored_version", "stored_action")
+    )
 
 
-def _newest_first() -> list[Column]:
-    return [F.desc("changed_at"), F.desc("line_no")]
+def open_monthly_report(folder: str, orders: ChangingTable) -> ChangingTable:
+    """The monthly revenue report in `folder`; a new one is computed from all `orders`."""
+    report = ChangingTable(orders.spark, folder, _REPORT_SCHEMA, "month", F.col("order_month"))
+    report.recover()
+    if not report.exists():
+        report.replace((), revenue_by_month(orders.read()))
+    return report
 
 
-def _contenders(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The delivered orders and their stored versions: at most two rows per order."""
-    rivals = stored.join(delivered, "order_id", "semi").withColumn("is_stored", F.lit(True))
-    has_rival = F.bool_or("is_stored").over(Window.partitionBy("order_id"))
-    action = F.coalesce("merge_action", F.when(has_rival, "updated").otherwise("inserted"))
-    return rivals.unionByName(delivered, allowMissingColumns=True).withColumn("merge_action", action)
+def refresh_monthly_report(report: ChangingTable, orders: ChangingTable, delivery: str) -> set[str]:
+    """Recompute the months that a merged delivery touched, and return them.
+
+    The orders table remembers those months, so a job that stopped between the merge and
+    the refresh can simply be run again.
+    """
+    months = orders.partitions_changed_by(delivery)
+    report.recover()
+    if not report.has_applied(delivery):
+        report.replace(months, revenue_by_month(orders.read(months)), delivery)
+    return months
 
 
-def refresh_monthly_report(report: PartitionedTable, orders: PartitionedTable) -> set[str]:
-    """Recompute the months whose orders changed since the last refresh, and return them.
+def merge_and_refresh(
+    folder: str, first_orders: DataFrame, raw_changes: DataFrame, parents: Parents, delivery: str
+) -> DataFrame:
+    """Apply a delivery to the subfolders `orders` and `monthly_revenue` of `folder`.
 
-    The report remembers which version of the orders it reflects. So it catches up after
-    any number of merges, also if a job stopped between a merge and its refresh.
+    Returns the whole report, in which the rewritten months are marked as `refreshed`.
     """
-    version = orders.version()
-    months = orders.changed_since(report.position("orders") or 0)
-    if months:
-        report.replace(months, revenue_by_month(orders.read(months)), position={"orders": version})
-    return months
+    orders = open_orders(f"{folder}/orders", first_orders)
+    report = open_monthly_report(f"{folder}/monthly_revenue", orders)
+    merge_changes(orders, raw_changes, parents, delivery)
+    months = refresh_monthly_report(report, orders, delivery)
+    return report.read().withColumn("refreshed", F.col("order_month").cast("string").isin(months))

@@ -33,6 +33,35 @@ ORDER_SCHEMA = (
 ORDER_COLUMNS = tuple(field.split()[0] for field in ORDER_SCHEMA.split(","))
 
 
+class Parents(NamedTuple):
+    """The clean customers and products that orders must refer to.
+
+    An order has to spell its customer's id in plain decimal: `01` and `1.0` match nobody.
+    """
+
+    customers: DataFrame
+    products: DataFrame
+
+    def keep_known(self, orders: DataFrame) -> DataFrame:
+        """The orders whose customer and product exist, each once even if an id repeats."""
+        for key, ids in self._ids().items():
+            orders = lookup(orders, ids, key, "semi")
+        return orders
+
+    def null_unknown_ids(self, orders: DataFrame) -> DataFrame:
+        """All orders, with null in place of a customer or product that doesn't exist."""
+        for key, ids in self._ids().items():
+            known = ids.distinct().withColumn("known", F.col(key))
+            orders = lookup(orders, known, key, "left").drop(key).withColumnRenamed("known", key)
+        return orders
+
+    def _ids(self) -> dict[str, DataFrame]:
+        return {
+            "customer_id": self.customers.select(F.col("customer_id").cast("string")),
+            "product_id": self.products.select("product_id"),
+        }
+
+
 class RetailTables(NamedTuple):
     """The three retail tables, raw or clean."""
 
@@ -40,6 +69,16 @@ class RetailTables(NamedTuple):
     products: DataFrame
     orders: DataFrame
 
+    @property
+    def parents(self) -> Parents:
+        """The two tables that orders refer to."""
+        return Parents(self.customers, self.products)
+
+    def register(self) -> None:
+        """Make the tables queryable in SQL under their plain names."""
+        for name, rows in self._asdict().items():
+            rows.createOrReplaceTempView(name)
+
 
 class Rules(NamedTuple):
     """How an export's cells are parsed, and which checks then apply to the parsed values."""
@@ -75,6 +114,10 @@ class Export:
         """The converted rows that have all required values."""
         return self.convert(tidy).dropna(subset=self.required)
 
+    def flaw(self) -> Column:
+        """The first required column that a converted row lacks; null for a valid row."""
+        return F.coalesce(*[F.when(F.isnull(name), name) for name in self.required])
+
 
 # Building these expressions takes hundreds of calls into the JVM, so it is done once.
 @cache
@@ -180,23 +223,17 @@ def clean_products(raw: DataFrame) -> DataFrame:
     return PRODUCTS.valid_rows(PRODUCTS.first_lines(raw)).select(*PRODUCTS.cells)
 
 
-def customer_keys(customers: DataFrame) -> DataFrame:
-    """The distinct ids of clean customers as orders must spell them: in plain decimal."""
-    return customers.select(F.col("customer_id").cast("string")).distinct()
-
-
-def valid_orders(tidy: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The valid tidied rows whose customer and product are clean; other columns pass through."""
-    orders = lookup(ORDERS.valid_rows(tidy), customer_keys(customers), "customer_id", "semi")
-    return lookup(orders, products.select("product_id"), "product_id", "semi")
+def clean_orders(raw: DataFrame, parents: Parents) -> DataFrame:
+    """Typed orders of clean customers and products, one row per `order_id`."""
+    return parents.keep_known(ORDERS.valid_rows(ORDERS.first_lines(raw))).select(*ORDER_COLUMNS)
 
 
-def clean_orders(raw: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Typed orders of clean customers and products, one row per `order_id`."""
-    return valid_orders(ORDERS.first_lines(raw), customers, products).select(*ORDER_COLUMNS)
+def clean_parents(raw: RetailTables) -> Parents:
+    """The clean customers and products."""
+    return Parents(clean_customers(raw.customers), clean_products(raw.products))
 
 
 def clean_all(raw: RetailTables) -> RetailTables:
     """The three clean tables. They are lazy, so a report parses only the cells it needs."""
-    customers, products = clean_customers(raw.customers), clean_products(raw.products)
-    return RetailTables(customers, products, clean_orders(raw.orders, customers, products))
+    parents = clean_parents(raw)
+    return RetailTables(*parents, clean_orders(raw.orders, parents))

@@ -2,10 +2,10 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.retail import cleaning
-from tallyworks.plans.retail.cleaning import RetailTables
+from tallyworks.plans.retail.cleaning import Parents, RetailTables
 from tallyworks.session import run_together
 from tallyworks.sources.catalog import Database
 from tallyworks.sources.tables import read_table
@@ -24,15 +24,21 @@ def read_clean(spark: SparkSession, data_dir: str) -> RetailTables:
     return cleaning.clean_all(read_raw(spark, data_dir))
 
 
-def read_with_staged_parents(spark: SparkSession, data_dir: str) -> RetailTables:
-    """Clean orders, and just the ids of their parents, stored for checking many deliveries."""
-    raw = read_raw(spark, data_dir)
-    customers, products = run_together(
-        spark,
-        lambda: stage(cleaning.clean_customers(raw.customers).select("customer_id"), "customers"),
-        lambda: stage(cleaning.clean_products(raw.products).select("product_id"), "products"),
+def stage_parents(spark: SparkSession, data_dir: str) -> Parents:
+    """The ids of the clean customers and products, stored for checking several deliveries."""
+    customers, products = cleaning.clean_parents(read_raw(spark, data_dir))
+    return Parents._make(
+        run_together(
+            spark,
+            lambda: stage(customers.select("customer_id"), "customers"),
+            lambda: stage(products.select("product_id"), "products"),
+        )
     )
-    return RetailTables(customers, products, cleaning.clean_orders(raw.orders, customers, products))
+
+
+def read_clean_orders(spark: SparkSession, data_dir: str, parents: Parents) -> DataFrame:
+    """The clean orders, checked against parents that are already at hand."""
+    return cleaning.clean_orders(read_table(spark, data_dir, "raw_orders"), parents)
 
 
 def new_database(spark: SparkSession) -> Database:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_of
 from tallyworks.operators.joins import lookup
-from tallyworks.operators.rows import top_per_group
+from tallyworks.operators.rows import highest_with_ties
 from tallyworks.plans.retail.cleaning import ORDER_STATUSES, RetailTables
 from tallyworks.plans.retail.reports import buyer_segment, order_totals, stock_status
 
@@ -32,7 +32,7 @@ def customer_summary(tables: RetailTables) -> DataFrame:
 def top_products_per_category(tables: RetailTables, n: int = 3) -> DataFrame:
     """Each category's `n` best-selling products by units, ties kept, with their stock status."""
     sold = order_totals(tables.orders, "product_id").join(tables.products, "product_id")
-    return top_per_group(sold, ["category"], [F.desc("units")], n, keep_ties=True).select(
+    return highest_with_ties(sold, ["category"], "units", n).select(
         "category",
         "place",
         "product_id",
@@ -77,7 +77,8 @@ def status_pivot(orders: DataFrame) -> DataFrame:
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """How many buyers of each first-order month ordered again in each later month."""
     # A customer's set of months is bounded by the calendar, however many orders they have.
-    buyers = orders.groupBy("customer_id").agg(F.collect_set(month_of("order_date")).alias("months"))
+    months = F.collect_set(month_of("order_date")).alias("months")
+    buyers = orders.groupBy("customer_id").agg(months)
     months_since = F.months_between("month", "cohort_month").cast("int")
     # Everybody in a cohort is active in its first month, so that count is the largest.
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))

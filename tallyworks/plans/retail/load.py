@@ -1,9 +1,6 @@
-"""The retail jobs that start from CSV exports: load, load with reports, and a quick check.
-
-An input folder holds `customers.csv`, `products.csv` and `orders.csv`, each a file or a
-folder of files with a header. Columns are read by position: `line_no`, then the text cells.
-"""
+"""The retail jobs that start from CSV exports: load, load with reports, and a quick check."""
 
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -13,35 +10,50 @@ from pyspark.sql import functions as F
 from tallyworks.operators.joins import without_match
 from tallyworks.operators.rows import count_rows
 from tallyworks.plans.retail import cleaning, reports
-from tallyworks.plans.retail.cleaning import RetailTables
+from tallyworks.plans.retail.cleaning import Parents, RetailTables
 from tallyworks.session import run_together
 from tallyworks.sources.catalog import Database, preview, register_folders
-from tallyworks.sources.files import read_csv, write_parquet
+from tallyworks.sources.files import place_in_files, read_csv, write_parquet
 from tallyworks.sources.tables import SCHEMAS
 
 
-class StoredTables(NamedTuple):
-    """Stored clean tables, a few rows of each, and a report of their row counts."""
+@dataclass(frozen=True)
+class ExportFolder:
+    """A folder of exports, such as `orders.csv`: each a file with a header, or a folder of them.
 
-    tables: RetailTables
-    previews: dict[str, list[Row]]
-    counts: DataFrame
+    Columns are read by position. In `numbered` exports the first is `line_no`; otherwise a
+    row's place in the files stands in for it. Set `multiline` if quoted cells can hold line
+    breaks. Spark cannot split such files, so a large export should then come as many.
+    """
 
+    path: str
+    numbered: bool = True
+    multiline: bool = False
 
-def read_export(spark: SparkSession, path: str, name: str, multiline: bool = True) -> DataFrame:
-    """Read the export of `customers`, `products`, `orders` or `order_updates`.
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """Read the export of `customers`, `products`, `orders` or `order_updates`."""
+        schema = SCHEMAS[f"raw_{name}"]
+        if self.numbered:
+            return self.read_as(spark, name, schema)
+        cells = self.read_as(spark, name, schema.removeprefix("line_no bigint, "))
+        return cells.select(place_in_files().alias("line_no"), "*")
 
-    Turn `multiline` off if no cell holds a line break; Spark can then split large files.
-    """
-    return read_csv(spark, path, SCHEMAS[f"raw_{name}"], header=True, multiline=multiline)
+    def read_as(self, spark: SparkSession, name: str, schema: str | None) -> DataFrame:
+        """Read an export with a schema, or without one as text under its header's names."""
+        path = f"{self.path}/{name}.csv"
+        return read_csv(spark, path, schema, header=True, multiline=self.multiline)
 
+    def read_all(self, spark: SparkSession) -> RetailTables:
+        """Read the exports of customers, products and orders."""
+        return RetailTables._make(self.read(spark, name) for name in RetailTables._fields)
 
-def read_exports(spark: SparkSession, input_folder: str, multiline: bool = True) -> RetailTables:
-    """Read the three exports of an input folder."""
-    return RetailTables._make(
-        read_export(spark, f"{input_folder}/{name}.csv", name, multiline)
-        for name in RetailTables._fields
-    )
+
+class StoredTables(NamedTuple):
+    """Stored clean tables, a few rows of each, and a report of their row counts."""
+
+    tables: RetailTables
+    previews: dict[str, list[Row]]
+    counts: DataFrame
 
 
 def store_clean_tables(raw: RetailTables, database: Database) -> RetailTables:
@@ -55,13 +67,18 @@ def store_clean_tables(raw: RetailTables, database: Database) -> RetailTables:
         lambda: database.replace_table("customers", cleaning.clean_customers(raw.customers)),
         lambda: database.replace_table("products", cleaning.clean_products(raw.products)),
     )
-    orders = cleaning.clean_orders(raw.orders, customers, products)
+    orders = cleaning.clean_orders(raw.orders, Parents(customers, products))
     return RetailTables(customers, products, database.replace_table("orders", orders))
 
 
-def load(input_folder: str, database: Database, multiline: bool = True) -> StoredTables:
+def read_clean_tables(database: Database) -> RetailTables:
+    """The clean tables that an earlier load stored in the database."""
+    return RetailTables._make(map(database.table, RetailTables._fields))
+
+
+def load(exports: ExportFolder, database: Database) -> StoredTables:
     """Load the exports into the database, and report raw against clean row counts."""
-    raw = read_exports(database.spark, input_folder, multiline)
+    raw = exports.read_all(database.spark)
     tables = store_clean_tables(raw, database)
     previews = {
         name: preview(database.spark, f"{database.name}.{name}").collect()
@@ -84,39 +101,32 @@ def register(spark: SparkSession, folder: str, table_format: str = "parquet") ->
 
 def write_reports(tables: RetailTables, output_folder: str) -> DataFrame:
     """Write each of the nine reports to a folder of its name, and list their sizes."""
-    planned = reports.all_reports(tables)
-    written = run_together(
-        tables.orders.sparkSession,
-        *[partial(write_parquet, rows, f"{output_folder}/{name}") for name, rows in planned.items()],
-    )
-    report_no = F.array_position(F.lit(list(planned)), F.col("table_name")).cast("int")
-    return count_rows(dict(zip(planned, written)), "row_count").select(
+
+    def deliver(name: str) -> DataFrame:
+        return write_parquet(reports.REPORTS[name](tables), f"{output_folder}/{name}")
+
+    names = list(reports.REPORTS)
+    written = run_together(tables.orders.sparkSession, *[partial(deliver, name) for name in names])
+    report_no = F.array_position(F.lit(names), F.col("table_name")).cast("int")
+    return count_rows(dict(zip(names, written)), "row_count").select(
         report_no.alias("report_no"), F.col("table_name").alias("report_name"), "row_count"
     )
 
 
-def load_and_report(
-    input_folder: str, database: Database, output_folder: str, multiline: bool = True
-) -> DataFrame:
+def load_and_report(exports: ExportFolder, database: Database, output_folder: str) -> DataFrame:
     """Load the exports, register the tables under their plain names, and write all reports."""
-    tables = store_clean_tables(read_exports(database.spark, input_folder, multiline), database)
-    for name, rows in tables._asdict().items():
-        rows.createOrReplaceTempView(name)
+    tables = store_clean_tables(exports.read_all(database.spark), database)
+    tables.register()
     return write_reports(tables, output_folder)
 
 
-def customers_without_orders(
-    spark: SparkSession, input_folder: str, multiline: bool = True
-) -> DataFrame:
+def customers_without_orders(spark: SparkSession, exports: ExportFolder) -> DataFrame:
     """The rows of the customer export whose `customer_id` is in no row of the order export.
 
     Nothing is cleaned and no schema is needed: the headers name the columns, and ids are
     compared as exact text.
     """
-    customers, orders = (
-        read_csv(spark, f"{input_folder}/{name}.csv", header=True, multiline=multiline)
-        for name in ("customers", "orders")
-    )
+    customers, orders = (exports.read_as(spark, name, None) for name in ("customers", "orders"))
     if "line_no" in customers.columns:
         customers = customers.withColumn("line_no", F.col("line_no").try_cast("bigint"))
     return without_match(customers, orders, "customer_id")

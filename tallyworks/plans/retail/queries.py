@@ -16,13 +16,15 @@ from tallyworks.plans.retail import (
     insights,
     load,
     models,
+    operations,
     reports,
 )
 from tallyworks.plans.retail.inputs import (
     new_database,
     read_clean,
+    read_clean_orders,
     read_raw,
-    read_with_staged_parents,
+    stage_parents,
 )
 from tallyworks.session import shuffle_partitions
 from tallyworks.sources.files import write_parquet
@@ -123,7 +125,8 @@ def retail_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every raw row that cleaning drops, and list the rows with their reasons."""
-    rejected = audits.rejected_rows(read_raw(spark, data_dir))
+    raw = read_raw(spark, data_dir)
+    rejected = audits.rejected_rows(raw, cleaning.clean_parents(raw))
     return write_parquet(rejected, new_folder(spark, "quarantine")).drop("cells")
 
 
@@ -139,24 +142,23 @@ def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the order changes into the stored orders, marking what happened to each order."""
-    tables = read_with_staged_parents(spark, data_dir)
-    orders = changes.open_orders(new_folder(spark, "orders"), tables.orders)
-    delivery = read_table(spark, data_dir, "raw_order_updates")
-    changes.merge_changes(orders, delivery, tables.customers, tables.products)
+    parents = stage_parents(spark, data_dir)
+    first_orders = read_clean_orders(spark, data_dir, parents)
+    orders = changes.open_orders(new_folder(spark, "orders"), first_orders)
+    changes.merge_changes(orders, read_table(spark, data_dir, "raw_order_updates"), parents)
     return orders.read().drop("changed_at", "line_no")
 
 
 def retail_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored monthly report after the order changes, marking rewritten months."""
-    tables = read_with_staged_parents(spark, data_dir)
-    orders = changes.open_orders(new_folder(spark, "orders"), tables.orders)
-    report = changes.monthly_report_table(spark, new_folder(spark, "monthly-report"))
-    changes.refresh_monthly_report(report, orders)
-
-    delivery = read_table(spark, data_dir, "raw_order_updates")
-    changes.merge_changes(orders, delivery, tables.customers, tables.products)
-    months = changes.refresh_monthly_report(report, orders)
-    return report.read().withColumn("refreshed", F.col("order_month").cast("string").isin(months))
+    parents = stage_parents(spark, data_dir)
+    return changes.merge_and_refresh(
+        new_folder(spark, "retail"),
+        read_clean_orders(spark, data_dir, parents),
+        read_table(spark, data_dir, "raw_order_updates"),
+        parents,
+        delivery="order-updates",
+    )
 
 
 def retail_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,6 +186,31 @@ def retail_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.cohort_retention(read_clean(spark, data_dir).orders)
 
 
+def retail_margin_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, cost of goods and gross margin per product category."""
+    return operations.margin_by_category(read_clean(spark, data_dir))
+
+
+def retail_discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order size, revenue and the share of undone orders per band of discount."""
+    return operations.discount_impact(read_clean(spark, data_dir).orders)
+
+
+def retail_shipping_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each month's orders took to ship."""
+    return operations.shipping_delays(read_clean(spark, data_dir).orders)
+
+
+def retail_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each selling product's stock will last."""
+    return operations.stock_cover(read_clean(spark, data_dir))
+
+
+def retail_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose total doesn't follow from their quantity, price and discount."""
+    return operations.amount_mismatches(read_clean(spark, data_dir).orders)
+
+
 def retail_product_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products with at least three common buyers, scored by cosine similarity."""
     return affinity.product_similarity(read_clean(spark, data_dir).orders)

@@ -4,6 +4,8 @@ Orders count whatever their status. They are totalled per customer or product be
 join, so a key that holds most orders reaches the join as one row.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -187,16 +189,15 @@ def discount_by_payment(tables: RetailTables) -> DataFrame:
     )
 
 
-def all_reports(tables: RetailTables) -> dict[str, DataFrame]:
-    """The nine reports by name, in the order in which they are delivered."""
-    return {
-        "retail_record_counts": record_counts(tables),
-        "retail_revenue_by_category": revenue_by_category(tables),
-        "retail_top_customers": top_customers(tables),
-        "retail_monthly_revenue": monthly_revenue(tables),
-        "retail_status_breakdown": status_breakdown(tables),
-        "retail_inventory_health": inventory_health(tables.products),
-        "retail_revenue_by_country": revenue_by_country(tables),
-        "retail_buyer_segments": buyer_segments(tables),
-        "retail_discount_by_payment": discount_by_payment(tables),
-    }
+# The nine reports by name, in the order in which they are delivered.
+REPORTS: dict[str, Callable[[RetailTables], DataFrame]] = {
+    "retail_record_counts": record_counts,
+    "retail_revenue_by_category": revenue_by_category,
+    "retail_top_customers": top_customers,
+    "retail_monthly_revenue": monthly_revenue,
+    "retail_status_breakdown": status_breakdown,
+    "retail_inventory_health": lambda tables: inventory_health(tables.products),
+    "retail_revenue_by_country": revenue_by_country,
+    "retail_buyer_segments": buyer_segments,
+    "retail_discount_by_payment": discount_by_payment,
+}

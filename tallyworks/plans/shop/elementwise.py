@@ -11,7 +11,10 @@ from tallyworks.operators.partitions import BatchFunction, map_with_setup, parti
 def even_numbers(
     spark: SparkSession, last: int, above: int = 5, slices: int | None = None
 ) -> DataFrame:
-    """The even numbers among 1 to `last` that exceed `above`: squared, doubled and labelled."""
+    """The even numbers among 1 to `last` that exceed `above`: squared, doubled and labelled.
+
+    A square that doesn't fit 64 bits is null. The range is made in `slices` partitions.
+    """
     n = F.col("n")
     return (
         spark.range(1, last + 1, numPartitions=slices)
@@ -19,7 +22,7 @@ def even_numbers(
         .where((n % 2 == 0) & (n > above))
         .select(
             n,
-            (n * n).alias("squared"),
+            F.try_multiply(n, n).alias("squared"),
             (n * 2).alias("doubled"),
             F.concat(F.lit("num_"), n.cast("string")).alias("label"),
         )

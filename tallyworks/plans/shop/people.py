@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.rows import fill_with_mean, first_per_key, top_per_group
+from tallyworks.operators.rows import fill_with_mean, first_per_key, highest_with_ties
 
 
 def clean_up(people: DataFrame, older_than: int = 30) -> DataFrame:
@@ -23,8 +23,10 @@ def clean_up(people: DataFrame, older_than: int = 30) -> DataFrame:
 
 def top_paid(people: DataFrame, *, keep_ties: bool = False) -> DataFrame:
     """The highest paid person of each department: on a tie the lowest id, or all of them."""
-    order = [F.desc("salary")] if keep_ties else [F.desc("salary"), "person_id"]
-    best = top_per_group(people, ["department"], order, 1, keep_ties=keep_ties)
+    if keep_ties:
+        best = highest_with_ties(people, ["department"], "salary", 1)
+    else:
+        best = first_per_key(people, ["department"], [F.desc("salary"), "person_id"])
     return best.select("department", "person_id", "name", "salary")
 
 
@@ -36,8 +38,8 @@ def email_counts(people: DataFrame) -> DataFrame:
 
 def write_email_lists(people: DataFrame, folder: str) -> DataFrame:
     """Deliver `email_counts` as two lists, `list=repeated` and `list=single`; return both."""
-    counts = email_counts(people)
-    listed = counts.withColumn("list", F.when(F.col("is_duplicate"), "repeated").otherwise("single"))
+    which_list = F.when(F.col("is_duplicate"), "repeated").otherwise("single")
+    listed = email_counts(people).withColumn("list", which_list)
     listed.write.mode("overwrite").partitionBy("list").parquet(folder)
     return people.sparkSession.read.schema(listed.schema).parquet(folder).drop("list")
 

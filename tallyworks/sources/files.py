@@ -1,6 +1,10 @@
 """Delimited text, plain lines and Parquet folders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Spark's default for delimited files would cut timestamps to milliseconds.
+_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def csv_options(
@@ -42,7 +46,17 @@ def read_csv(
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", **layout: str | bool) -> None:
     """Write delimited files that `read_csv` reads back with the same `layout`."""
-    rows.write.mode(mode).options(**csv_options(**layout)).csv(path)
+    writer = rows.write.mode(mode).options(**csv_options(**layout))
+    writer.csv(path, timestampFormat=_TIMESTAMP_FORMAT)
+
+
+def place_in_files() -> Column:
+    """A value that sorts freshly read rows by file name, then by their place in the file."""
+    return F.struct(
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,153 +1,192 @@
-"""A Parquet table whose partitions can be replaced safely, for jobs that update in place.
+"""Partitioned Parquet tables that jobs add to or change, and that a stop cannot damage.
 
-Overwriting Parquet files loses rows if the job stops halfway. So a change writes the
-partitions it touches to a new folder and then publishes a small JSON file that lists the
-current folders of every partition. A job that stops before that has changed nothing, and
-readers always see a whole version. A table has one writer at a time.
+They are plain folders, which `spark.read.parquet` or an external table can read, and they
+are written with Spark's dynamic partition overwrite. A table has one writer at a time.
 """
 
 import json
+import logging
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from tallyworks.sources.files import write_parquet
+from tallyworks.sources.folders import Folder
+from tallyworks.sources.workspace import cached
+
+log = logging.getLogger(__name__)
+
+# Readers of a table skip folders whose name starts with an underscore.
+_STAGED_ROWS = "_changes/rows"
+_PENDING = "_changes/pending"
+_STARTED = "_changes/started"
 
 
 class PartitionedTable:
-    """Rows of `schema` in `folder`, grouped by `partition`: a non-null date or number.
+    """Rows of `schema`, in subfolders `<partition_name>=<value>` of `folder`.
 
-    A change can record how far the table has got in some source, as `position={source: n}`.
-    That is published together with the rows, so a job can tell a replay from new input.
+    `partition_value` derives a row's partition: a date, number or plain word, never null.
+    Partitions are named by their value as text.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partition_name: str,
+        partition_value: Column,
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
-        self._label = partition.cast("string").alias("part")
-        self._files = _Files(spark, folder)
-
-    def version(self) -> int:
-        """The number of changes published so far; 0 for a table that was never written."""
-        published = [name for name in self._files.list("versions") if name.endswith(".json")]
-        return max((int(name.removesuffix(".json")) for name in published), default=0)
-
-    def position(self, source: str) -> int | None:
-        """The position last recorded for `source`, if any."""
-        return self._listing()["positions"].get(source)
+        self._partition_name = partition_name
+        self._partition = partition_value.cast("string").alias(partition_name)
+        self._files = Folder(spark, folder)
 
     def partitions(self) -> set[str]:
-        """The partitions that hold rows."""
-        return set(self._listing()["folders"])
+        """The partitions that have been written."""
+        entries = (name.partition("=") for name in self._files.names())
+        return {value for name, _, value in entries if name == self._partition_name}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to."""
-        return {row.part for row in rows.select(self._label).distinct().collect()}
-
-    def changed_since(self, version: int) -> set[str]:
-        """The partitions that were written or emptied after `version`."""
-        then, now = self._listing(version)["folders"], self._listing()["folders"]
-        return {part for part in {*then, *now} if then.get(part) != now.get(part)}
+        return {value for (value,) in rows.select(self._partition).distinct().collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all. Later changes don't show."""
+        """The rows of the given partitions, or of all. Read again after a change."""
+        return self._scan(partitions, self.schema)
+
+    def _scan(self, partitions: Collection[str] | None, schema: StructType) -> DataFrame:
         paths = [
-            f"{self.folder}/data/{write}/part={part}"
-            for part, writes in self._listing()["folders"].items()
-            if partitions is None or part in partitions
-            for write in writes
+            f"{self.folder}/{self._partition_name}={value}"
+            for value in sorted(self.partitions())
+            if partitions is None or value in partitions
         ]
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        if not paths:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*paths).select(*schema.names)
+
+    def _overwrite(self, rows: DataFrame, *subpartitions: str) -> None:
+        (
+            rows.select(*self.schema.names, self._partition, *subpartitions)
+            # Rebalancing gives few files per partition, yet splits a large one over tasks.
+            .hint("rebalance", self._partition_name)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self._partition_name, *subpartitions)
+            .parquet(self.folder)
+        )
+
+
+class GrowingTable(PartitionedTable):
+    """A table to which the batches of a stream add the keys that it doesn't have yet.
+
+    Each batch has a subfolder of its own in a partition, which a replay overwrites.
+    """
+
+    def add(
+        self, batch_no: int, rows: DataFrame, key: str, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """Store the `rows`, one per key, whose key no earlier batch had; return them as stored.
+
+        Keys are looked for in `partitions`, by default those that the rows belong to. The
+        stored keys are first narrowed to those of the batch. A small batch is then broadcast
+        and the table only scanned, where an anti join by itself would shuffle the table.
+        """
+        numbered = StructType([*self.schema, StructField("batch_no", LongType())])
+        rows = rows.select(*self.schema.names, F.lit(batch_no).alias("batch_no"))
+        if not self.partitions():
+            self._overwrite(rows, "batch_no")
+        else:
+            with cached(rows):
+                partitions = partitions or self.partitions_of(rows)
+                earlier = self._scan(partitions, numbered).where(F.col("batch_no") < batch_no)
+                known = earlier.join(rows, key, "semi")
+                self._overwrite(rows.join(known, key, "anti"), "batch_no")
+        added = self._scan(partitions, numbered).where(F.col("batch_no") == batch_no)
+        return added.drop("batch_no")
+
+
+class ChangingTable(PartitionedTable):
+    """A table whose partitions are rewritten from their own rows.
+
+    Overwriting them directly would lose rows if the job stopped halfway. So their new rows
+    are staged first, and a marker file says that they are pending until they have been
+    copied in. A writer calls `recover` before it reads, which repeats an interrupted copy.
+    """
+
+    def exists(self) -> bool:
+        """Whether a first change has been written in full."""
+        return self._files.has(_STARTED)
+
+    def partitions(self) -> set[str]:
+        """The partitions that have been written; leftovers of a first attempt don't count."""
+        return super().partitions() if self.exists() else set()
+
+    def has_applied(self, change: str) -> bool:
+        """Whether a change of this name is in the table."""
+        return self._files.has(_marker_of(change))
 
-    def append(self, rows: DataFrame, position: Mapping[str, int] | None = None) -> None:
-        """Add rows."""
-        self.replace((), rows, position)
+    def partitions_changed_by(self, change: str) -> set[str]:
+        """The partitions that an applied change replaced."""
+        return set(json.loads(self._files.read(_marker_of(change)))["partitions"])
 
     def replace(
-        self,
-        partitions: Collection[str],
-        rows: DataFrame,
-        position: Mapping[str, int] | None = None,
+        self, partitions: Collection[str], rows: DataFrame, change: str | None = None
     ) -> None:
-        """Drop the contents of `partitions` and add `rows`, as one change."""
-        version = self.version()
-        listing = self._listing(version)
-        write = f"{version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        # Rebalancing gives few files per partition, yet splits a large one over tasks.
-        labelled = rows.select(*self.schema.names, self._label).hint("rebalance", "part")
-        labelled.write.partitionBy("part").parquet(f"{self.folder}/data/{write}")
-
-        folders = {part: kept for part, kept in listing["folders"].items() if part not in partitions}
-        for part in self._written_partitions(write):
-            folders.setdefault(part, []).append(write)
-        published = {"folders": folders, "positions": {**listing["positions"], **(position or {})}}
-        self._files.publish(f"versions/{version + 1:08d}.json", json.dumps(published))
+        """Make `rows` the contents of `partitions`, and remember that under the name `change`.
+
+        A partition that gets no row is left empty. Rows may also open new partitions.
+        """
+        if self._files.has(_PENDING):
+            raise RuntimeError(f"{self.folder} has an interrupted change; recover it first")
+        if self.exists():
+            write_parquet(rows.select(*self.schema.names), f"{self.folder}/{_STAGED_ROWS}")
+        else:
+            self._overwrite(rows)
+        pending = {"change": change or uuid.uuid4().hex, "partitions": sorted(partitions)}
+        self._files.write(_PENDING, json.dumps(pending))
+        self._finish_pending()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert `rows`, in place of stored rows with equal keys; null keys are equal.
 
-        The partition must follow from the keys. `rows` is read more than once.
+        A row's partition must follow from its keys.
         """
-        touched = self.partitions_of(rows)
-        if touched:
+        self.recover()
+        if not self.exists():
+            self.replace((), rows)
+            return
+        with cached(rows):
+            touched = self.partitions_of(rows)
             stored = self.read(touched)
             kept = stored.join(rows, [stored[key].eqNullSafe(rows[key]) for key in keys], "anti")
             self.replace(touched, kept.unionByName(rows))
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that only older versions use, for a retention job to drop."""
-        version = self.version()
-        current = self._listing(version)["folders"]
-        return [
-            f"{self.folder}/data/{write}/part={part}"
-            for write in self._files.list("data")
-            if int(write.partition("-")[0]) <= version
-            for part in self._written_partitions(write)
-            if write not in current.get(part, ())
-        ]
-
-    def _listing(self, version: int | None = None) -> dict:
-        version = self.version() if version is None else version
-        if version == 0:
-            return {"folders": {}, "positions": {}}
-        return json.loads(self._files.read(f"versions/{version:08d}.json"))
-
-    def _written_partitions(self, write: str) -> list[str]:
-        names = self._files.list(f"data/{write}")
-        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
-
-
-class _Files:
-    """Small files below a folder, on whichever Hadoop file system holds it."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._path_type(folder)
-        self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def list(self, name: str) -> list[str]:
-        path = self._path_type(self._root, name)
-        if not self._system.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
-
-    def read(self, name: str) -> str:
-        stream = self._system.open(self._path_type(self._root, name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish(self, name: str, text: str) -> None:
-        """Make a new file appear with all of its text at once."""
-        draft = self._path_type(self._root, f"{name}.{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        target = self._path_type(self._root, name)
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise RuntimeError(f"another job changed the table and published {target} first")
+    def recover(self) -> None:
+        """Complete the change that a stopped job left pending, if there is one."""
+        if self._files.has(_PENDING):
+            log.warning("Completing an interrupted change of %s", self.folder)
+            self._finish_pending()
+
+    def _finish_pending(self) -> None:
+        pending = json.loads(self._files.read(_PENDING))
+        if self._files.has(_STAGED_ROWS):
+            staged = self.spark.read.schema(self.schema).parquet(f"{self.folder}/{_STAGED_ROWS}")
+            self._overwrite(staged)
+            for emptied in set(pending["partitions"]) - self.partitions_of(staged):
+                write_parquet(staged.limit(0), f"{self.folder}/{self._partition_name}={emptied}")
+        elif not self.exists():
+            self._files.write(_STARTED, "")
+        self._files.rename(_PENDING, _marker_of(pending["change"]))
+
+
+def _marker_of(change: str) -> str:
+    return f"_changes/applied-{quote(change, safe='')}"

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.sources.files import csv_options
+
 # The text columns of the three retail exports, in file order.
 CUSTOMER_CELLS = (
     "customer_id",
@@ -76,10 +78,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
+def stream_folder(
+    spark: SparkSession,
+    inbox: str,
+    name: str,
+    file_format: str = "parquet",
+    *,
+    multiline: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Read an input table as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    """Read rows of an input table as a stream of the files that arrive in `inbox`.
+
+    The files are `parquet`, `json` lines or `csv` with a header. A batch takes all new
+    files, or the oldest `files_per_batch` of them.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).format(file_format)
+    if file_format == "csv":
+        reader = reader.options(**csv_options(header=True, multiline=multiline))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(inbox)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table as a stream of its files, in batches of bounded size."""
     # A stream takes a single file only through a pattern, hence the braces.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", name, files_per_batch=1000)

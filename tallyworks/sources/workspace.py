@@ -5,7 +5,6 @@ so nothing is removed; each application works in a subfolder of its own, which c
 dropped once the application has ended.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,7 +19,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyworks-"))
     return context.getCheckpointDir()
@@ -55,14 +54,13 @@ def stage_and_measure(
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block, with their size known.
+    """Keep `rows` on the executors for the length of a block that reads them several times.
 
     This suits the steps of a long-running stream, as it leaves no files behind. A lost
     block is recomputed, so `rows` must be deterministic.
     """
     rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

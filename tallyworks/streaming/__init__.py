@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 No job has a watermark, so no row is ever dropped for being late. Memory of past events
-lives in stored tables, of which a batch reads only the days that it touches. Batching,
-arrival order and restarts don't change any result.
+lives in stored tables rather than on the executors, and a batch of events reads only the
+days that it touches. Batching and restarts don't change any result.
 """

@@ -10,9 +10,9 @@ from tallyworks.operators.joins import lookup
 from tallyworks.plans.events import validation
 from tallyworks.plans.events.attribution import LEAD_UP, attribute_orders
 from tallyworks.plans.events.sessions import placeable
-from tallyworks.sources.partitioned import PartitionedTable
+from tallyworks.sources.partitioned import ChangingTable, GrowingTable
 from tallyworks.sources.workspace import cached
-from tallyworks.streaming.job import StreamJob, not_yet_in
+from tallyworks.streaming.job import StreamJob
 
 _EVENT_SCHEMA = (
     "request_id bigint, user_id bigint, event_time timestamp, event_type string, message string"
@@ -27,40 +27,37 @@ def attributed_orders(requests: DataFrame, folder: str, lead_up: timedelta = LEA
     """Keep one row per order event; navigation that arrives after its order still counts.
 
     A batch stores its new events, and then attributes afresh the orders that lie near any
-    of its events. Both steps can be repeated without harm.
+    of them. Both steps can be repeated without harm.
     """
     spark, day = requests.sparkSession, utc_date("event_time")
-    history = PartitionedTable(spark, f"{folder}/events", _EVENT_SCHEMA, day)
-    orders = PartitionedTable(spark, f"{folder}/table", _ORDER_SCHEMA, day)
+    history = GrowingTable(spark, f"{folder}/events", _EVENT_SCHEMA, "day", day)
+    orders = ChangingTable(spark, f"{folder}/table", _ORDER_SCHEMA, "day", day)
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived, cached(_slots_near(arrived, lead_up)) as slots:
-            history.append(not_yet_in(history, arrived, "request_id"))
-            with cached(attribute_orders(_events_in(history, slots, lead_up), lead_up)) as changed:
-                orders.upsert(changed, ["request_id"])
+    def store(batch: DataFrame, batch_no: int) -> None:
+        new_events = history.add(batch_no, batch.distinct(), "request_id")
+        if batch_no == 0:
+            orders.upsert(attribute_orders(new_events, lead_up), ["request_id"])
+            return
+        with cached(_events_near(history, new_events, lead_up)) as near:
+            orders.upsert(attribute_orders(near, lead_up), ["request_id"])
 
     events = validation.accepted(placeable(requests)).select(*history.schema.names)
     return StreamJob(events.writeStream.foreachBatch(store), folder, orders.read)
 
 
-def _slots_near(events: DataFrame, lead_up: timedelta) -> DataFrame:
-    """The time slots, one lead-up wide, of each user that matter to the events.
+def _events_near(history: GrowingTable, new_events: DataFrame, lead_up: timedelta) -> DataFrame:
+    """The stored orders that the new events can affect, and all navigation in their lead-ups.
 
-    An event can `affect` orders in its own slot and the next, and their lead-ups reach
-    back into the slot before.
+    A user's time is cut into slots one lead-up wide. An event can affect the orders in its
+    own slot and the next, and their lead-ups reach back into the slot before.
     """
-    own = slot_start("event_time", lead_up)
-    near = [
-        F.struct(shifted(own, step * lead_up).alias("slot"), F.lit(step >= 0).alias("affect"))
-        for step in (-1, 0, 1)
-    ]
-    slots = events.select("user_id", F.inline(F.array(*near)))
-    return slots.groupBy("user_id", "slot").agg(F.bool_or("affect").alias("affect"))
-
-
-def _events_in(history: PartitionedTable, slots: DataFrame, lead_up: timedelta) -> DataFrame:
-    """The stored navigation in all the slots, and the stored orders in the affected ones."""
+    own_slot = slot_start("event_time", lead_up)
+    slots = (
+        new_events.select("user_id", own_slot.alias("slot"))
+        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("user_id", shifted("slot", lead_up, times=F.col("step")).alias("slot"))
+        .agg(F.bool_or(F.col("step") >= 0).alias("affected"))
+    )
     days = history.partitions_of(slots.withColumnRenamed("slot", "event_time"))
-    stored = history.read(days).withColumn("slot", slot_start("event_time", lead_up))
-    near = lookup(stored, slots, ["user_id", "slot"])
-    return near.where(F.col("affect") | (F.col("event_type") != "order"))
+    near = lookup(history.read(days).withColumn("slot", own_slot), slots, ["user_id", "slot"])
+    return near.where(F.col("affected") | (F.col("event_type") != "order"))

@@ -5,13 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import micros, slot_start, utc_date
+from tallyworks.functions.dates import micros, month_of, slot_start, utc_date
 from tallyworks.plans.events import validation
-from tallyworks.sources.partitioned import PartitionedTable
-from tallyworks.sources.workspace import cached
-from tallyworks.streaming.job import StreamJob, appending, not_yet_in, upserting
+from tallyworks.sources.partitioned import ChangingTable, GrowingTable
+from tallyworks.streaming.job import StreamJob, appending, upserting
 
-EVENT_SCHEMA = (
+_EVENT_SCHEMA = (
     "request_id bigint, received_at timestamp, event_time timestamp, user_id bigint, "
     "event_type string, message string"
 )
@@ -33,13 +32,12 @@ def distinct_events(requests: DataFrame, folder: str) -> StreamJob:
 
     Copies are alike in their time of receipt, so one need only be looked for in that day.
     """
-    table = PartitionedTable(
-        requests.sparkSession, f"{folder}/table", EVENT_SCHEMA, utc_date("received_at")
+    table = GrowingTable(
+        requests.sparkSession, f"{folder}/table", _EVENT_SCHEMA, "day", utc_date("received_at")
     )
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            table.append(not_yet_in(table, arrived, "request_id"))
+    def store(batch: DataFrame, batch_no: int) -> None:
+        table.add(batch_no, batch.distinct(), "request_id")
 
     events = validation.accepted(requests).select(*table.schema.names)
     return StreamJob(events.writeStream.foreachBatch(store), folder, table.read)
@@ -61,6 +59,6 @@ def hourly_counts(
             F.count_if(delay > micros(late_after)).alias("late_count"),
         )
     )
-    month = F.trunc(utc_date("hour_start"), "month")
-    table = PartitionedTable(requests.sparkSession, f"{folder}/table", _COUNT_SCHEMA, month)
+    month = month_of(utc_date("hour_start"))
+    table = ChangingTable(requests.sparkSession, f"{folder}/table", _COUNT_SCHEMA, "month", month)
     return upserting(counts, ["hour_start", "event_type"], table, folder)

@@ -1,13 +1,12 @@
-"""A streaming job, and the pieces that make its batches safe to replay."""
+"""A streaming job that can be started, stopped and resumed, and two ways to store a stream."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyworks.sources.partitioned import PartitionedTable
-from tallyworks.sources.workspace import cached
+from tallyworks.sources.partitioned import ChangingTable
 
 
 @dataclass(frozen=True)
@@ -15,7 +14,7 @@ class StreamJob:
     """A stream that is ready to run, and a way to `read` what it has stored.
 
     Progress is kept in `folder`, so a job made with the same folder resumes where the last
-    one stopped.
+    one stopped. To start over, take a new folder.
     """
 
     writer: DataStreamWriter
@@ -37,55 +36,21 @@ class StreamJob:
 def appending(rows: DataFrame, folder: str) -> StreamJob:
     """A job that appends each row of a stream exactly once to the subfolder `table`."""
     path = f"{folder}/table"
+    reader = rows.sparkSession.read.schema(rows.schema)
     writer = rows.writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, folder, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+    return StreamJob(writer, folder, lambda: reader.parquet(path))
 
 
 def upserting(
-    aggregates: DataFrame, keys: Sequence[str], table: PartitionedTable, folder: str
+    aggregates: DataFrame, keys: Sequence[str], table: ChangingTable, folder: str
 ) -> StreamJob:
     """A job that mirrors a streaming aggregation in `table`.
 
     Spark sends the full new figures of the groups that changed, so a replay is harmless.
     """
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        with cached(changed):
-            table.upsert(changed, keys)
+    def store(changed: DataFrame, _batch_no: int) -> None:
+        table.upsert(changed, keys)
 
     writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
     return StreamJob(writer, folder, table.read)
-
-
-def not_yet_in(table: PartitionedTable, rows: DataFrame, key: str) -> DataFrame:
-    """The `rows` whose key the table lacks, looking only in the partitions they belong to.
-
-    The stored keys are first narrowed to those of `rows`. A small batch is then broadcast
-    and the table only scanned, where an anti join by itself would shuffle the table.
-    """
-    if not table.partitions():
-        return rows
-    known = table.read(table.partitions_of(rows)).join(rows, key, "semi")
-    return rows.join(known.select(key), key, "anti")
-
-
-def apply_new_keys(
-    rows: DataFrame,
-    batch_id: int,
-    key: str,
-    seen: PartitionedTable,
-    target: PartitionedTable,
-    change: Callable[[DataFrame, Mapping[str, int]], None],
-) -> None:
-    """Let `change` apply a batch's rows to `target`, once per key over the stream's life.
-
-    `change` gets the rows whose key is not in `seen`, and a position to publish with them.
-    The keys are stored last: after a stop in between, the replayed batch finds its position
-    in `target` and only stores the keys.
-    """
-    stream_id = target.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-    with cached(rows):
-        new = not_yet_in(seen, rows, key)
-        if target.position(stream_id) != batch_id:
-            change(new, {stream_id: batch_id})
-        seen.append(new)

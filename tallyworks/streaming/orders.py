@@ -1,51 +1,37 @@
 """Streams of retail orders: first versions to append, and changes to merge."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.plans.retail.changes import as_first_versions, merge_changes
-from tallyworks.plans.retail.cleaning import ORDER_COLUMNS, ORDERS, valid_orders
-from tallyworks.sources.files import csv_options
-from tallyworks.sources.partitioned import PartitionedTable
-from tallyworks.sources.tables import SCHEMAS
-from tallyworks.streaming.job import StreamJob, apply_new_keys
-
-
-def stream_export(spark: SparkSession, inbox: str, name: str, multiline: bool = True) -> DataFrame:
-    """The headed CSV files of `orders` or `order_updates` that arrive in a folder."""
-    reader = spark.readStream.options(**csv_options(header=True, multiline=multiline))
-    return reader.csv(inbox, schema=SCHEMAS[f"raw_{name}"])
+from tallyworks.plans.retail.changes import merge_changes
+from tallyworks.plans.retail.cleaning import ORDER_COLUMNS, ORDER_SCHEMA, ORDERS, Parents
+from tallyworks.sources.partitioned import ChangingTable, GrowingTable
+from tallyworks.streaming.job import StreamJob
 
 
-def clean_orders(
-    raw: DataFrame, customers: DataFrame, products: DataFrame, table: PartitionedTable, folder: str
-) -> StreamJob:
-    """Clean arriving orders and append them to the orders `table`.
+def clean_orders(raw: DataFrame, parents: Parents, folder: str) -> StreamJob:
+    """Clean arriving orders and append them to the table in `table/outcome=clean`.
 
-    The first row of an order id decides, even if it is invalid. So the ids of dropped rows
-    are remembered too, and later rows with a remembered id are ignored.
+    The first row of an order id decides, even if it is invalid. So invalid first rows are
+    kept too, in `table/outcome=dropped`, and later rows with an id in either are ignored.
     """
-    seen = PartitionedTable(raw.sparkSession, f"{folder}/seen", "order_id string", F.lit(0))
-
-    def append(new: DataFrame, position: Mapping[str, int]) -> None:
-        table.append(as_first_versions(valid_orders(new, customers, products)), position)
+    outcome = F.when(ORDERS.flaw().isNull(), "clean").otherwise("dropped")
+    table = GrowingTable(raw.sparkSession, f"{folder}/table", ORDER_SCHEMA, "outcome", outcome)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        apply_new_keys(ORDERS.first_lines(batch), batch_id, "order_id", seen, table, append)
+    def store(batch: DataFrame, batch_no: int) -> None:
+        checked = parents.null_unknown_ids(ORDERS.convert(ORDERS.first_lines(batch)))
+        table.add(batch_no, checked, "order_id", partitions=["clean", "dropped"])
 
-    writer = raw.writeStream.foreachBatch(store)
-    return StreamJob(writer, folder, lambda: table.read().select(*ORDER_COLUMNS))
+    return StreamJob(raw.writeStream.foreachBatch(store), folder, lambda: table.read(["clean"]))
 
 
 def merge_order_changes(
-    raw: DataFrame, customers: DataFrame, products: DataFrame, table: PartitionedTable, folder: str
+    raw: DataFrame, parents: Parents, orders: ChangingTable, folder: str
 ) -> StreamJob:
-    """Merge arriving order changes into the orders `table`; an older version never wins."""
+    """Merge arriving order changes into the stored `orders`; an older version never wins."""
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        merge_changes(table, batch, customers, products)
+    def store(batch: DataFrame, _batch_no: int) -> None:
+        merge_changes(orders, batch, parents)
 
     writer = raw.writeStream.foreachBatch(store)
-    return StreamJob(writer, folder, lambda: table.read().select(*ORDER_COLUMNS, "changed_at"))
+    return StreamJob(writer, folder, lambda: orders.read().select(*ORDER_COLUMNS, "changed_at"))

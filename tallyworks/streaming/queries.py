@@ -40,7 +40,7 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each order event with the user's navigation in the half hour before it."""
-    job = attribution.attributed_orders(_requests(spark, data_dir), new_folder(spark, "attribution"))
+    job = attribution.attributed_orders(_requests(spark, data_dir), new_folder(spark, "orders"))
     return job.catch_up()
 
 

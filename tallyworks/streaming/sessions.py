@@ -1,8 +1,6 @@
 """Users' sessions, kept current from a stream in which late events can extend or join them."""
 
-from collections.abc import Mapping
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,51 +8,60 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import shifted, utc_date
 from tallyworks.operators.spans import merge_spans
 from tallyworks.plans.events.sessions import SESSION_GAP, as_spans, placeable
-from tallyworks.sources.partitioned import PartitionedTable
+from tallyworks.sources.partitioned import ChangingTable, GrowingTable
 from tallyworks.sources.workspace import cached
-from tallyworks.streaming.job import StreamJob, apply_new_keys
+from tallyworks.streaming.job import StreamJob
 
 _SESSION_SCHEMA = "user_id bigint, started_at timestamp, ended_at timestamp, event_count bigint"
-_SEEN_SCHEMA = "request_id bigint, event_time timestamp"
+_EVENT_SCHEMA = "request_id bigint, user_id bigint, event_time timestamp"
 
 
 def user_sessions(requests: DataFrame, folder: str, gap: timedelta = SESSION_GAP) -> StreamJob:
     """Keep one row per session, open ones included, counting each request once.
 
     New events are merged with the stored sessions near them, never with those sessions'
-    events. Only the days on which a changed session ended are rewritten.
+    events. Only the days on which a changed session ends are rewritten.
     """
     spark = requests.sparkSession
-    sessions = PartitionedTable(spark, f"{folder}/table", _SESSION_SCHEMA, utc_date("ended_at"))
-    seen = PartitionedTable(spark, f"{folder}/seen", _SEEN_SCHEMA, utc_date("event_time"))
+    sessions = ChangingTable(spark, f"{folder}/table", _SESSION_SCHEMA, "day", utc_date("ended_at"))
+    seen = GrowingTable(spark, f"{folder}/events", _EVENT_SCHEMA, "day", utc_date("event_time"))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        extend = partial(_extend_sessions, sessions, gap)
-        apply_new_keys(batch.distinct(), batch_id, "request_id", seen, sessions, extend)
+    def store(batch: DataFrame, batch_no: int) -> None:
+        change = f"batch-{batch_no}"
+        sessions.recover()
+        if not sessions.has_applied(change):
+            new_events = seen.add(batch_no, batch.distinct(), "request_id")
+            _extend_sessions(sessions, new_events, gap, change)
 
-    events = placeable(requests).select("request_id", "user_id", "event_time")
+    events = placeable(requests).select(*seen.schema.names)
     return StreamJob(events.writeStream.foreachBatch(store), folder, sessions.read)
 
 
 def _extend_sessions(
-    sessions: PartitionedTable, gap: timedelta, events: DataFrame, position: Mapping[str, int]
+    sessions: ChangingTable, events: DataFrame, gap: timedelta, change: str
 ) -> None:
-    reach = events.groupBy("user_id").agg(
-        shifted(F.min("event_time"), -gap).alias("earliest"),
-        shifted(F.max("event_time"), gap).alias("latest"),
-    )
-    first_day = events.agg(utc_date(shifted(F.min("event_time"), -gap))).first()[0]
-    if first_day is None:
+    spans = as_spans(events).select(*sessions.schema.names)
+    if not sessions.exists():
+        sessions.replace((), merge_spans(spans, "user_id", gap, ["event_count"]), change)
         return
-    within_reach = (
-        sessions.read({day for day in sessions.partitions() if day >= first_day.isoformat()})
+    with (
+        cached(_within_reach(sessions, events, gap)) as near,
+        cached(merge_spans(near.unionByName(spans), "user_id", gap, ["event_count"])) as merged,
+    ):
+        days = sessions.partitions_of(near.unionByName(merged))
+        others = sessions.read(days).join(near, ["user_id", "started_at"], "anti")
+        sessions.replace(days, others.unionByName(merged), change)
+
+
+def _within_reach(sessions: ChangingTable, events: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions that lie among a user's new events, or at most `gap` from them."""
+    earliest, latest = shifted(F.min("event_time"), -gap), shifted(F.max("event_time"), gap)
+    reach = events.groupBy("user_id").agg(earliest.alias("earliest"), latest.alias("latest"))
+    first_day = events.agg(utc_date(earliest).cast("string")).first()[0]
+    days = {day for day in sessions.partitions() if first_day and day >= first_day}
+    return (
+        sessions.read(days)
         .join(reach, "user_id")
         .where((F.col("ended_at") >= F.col("earliest")) & (F.col("started_at") <= F.col("latest")))
         .select(*sessions.schema.names)
     )
-    with cached(within_reach):
-        days = sessions.partitions_of(within_reach)
-        spans = within_reach.unionByName(as_spans(events).select(*sessions.schema.names))
-        merged = merge_spans(spans, "user_id", gap, ["event_count"])
-        others = sessions.read(days).join(within_reach, ["user_id", "started_at"], "anti")
-        sessions.replace(days, others.unionByName(merged), position)

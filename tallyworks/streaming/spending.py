@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.sources.partitioned import PartitionedTable
+from tallyworks.sources.partitioned import ChangingTable
 from tallyworks.streaming.job import StreamJob, upserting
 
 _SCHEMA = "customer_id bigint, purchase_count bigint, total_amount double, last_purchase_date date"
@@ -20,6 +20,7 @@ def customer_spend(purchases: DataFrame, folder: str, buckets: int = 16) -> Stre
         F.sum("amount").alias("total_amount"),
         F.max("purchase_date").alias("last_purchase_date"),
     )
-    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
-    table = PartitionedTable(purchases.sparkSession, f"{folder}/table", _SCHEMA, bucket)
+    # This is the hash that spreads the state, so each task writes to only a few buckets.
+    bucket = F.pmod(F.hash("customer_id"), F.lit(buckets))
+    table = ChangingTable(purchases.sparkSession, f"{folder}/table", _SCHEMA, "bucket", bucket)
     return upserting(totals, ["customer_id"], table, folder)

@@ -1,2 +1,2 @@
--- uses: judged_requests
-SELECT request_id, received_at, path, body, reason FROM judged_requests WHERE reason IS NOT NULL
+-- uses: examined_requests
+SELECT request_id, received_at, path, body, reason FROM examined_requests WHERE reason IS NOT NULL

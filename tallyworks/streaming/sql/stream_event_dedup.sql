@@ -1,4 +1,4 @@
--- uses: judged_requests
+-- uses: examined_requests
 SELECT DISTINCT request_id, received_at, event_time, user_id, event_type, message
-FROM judged_requests
+FROM examined_requests
 WHERE reason IS NULL
