@@ -7,7 +7,6 @@ otherwise shuffles, with adaptive execution splitting the partitions of hot keys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def lookup(
@@ -18,12 +17,12 @@ def lookup(
     The result is that of `rows.join(table, on, how)`. But Spark splits a hot partition only
     if both sides come straight from a shuffle and no later step relies on the join's
     partitioning. That fails whenever `table` was just aggregated by the key, or the result
-    is grouped by it. Joining on the key's hash as well gives the join shuffles of its own.
+    is grouped by it. Joining on a copy of the key as well gives the join shuffles of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys).alias("_key_hash")
-    joined = rows.select("*", key_hash).join(table.select("*", key_hash), [*keys, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    copy = f"`{keys[0]}` AS _key_copy"
+    joined = rows.selectExpr("*", copy).join(table.selectExpr("*", copy), [*keys, "_key_copy"], how)
+    return joined.drop("_key_copy")
 
 
 def with_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

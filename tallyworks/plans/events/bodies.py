@@ -1,14 +1,19 @@
 """Strict reading of the message in a request's JSON body.
 
-Spark's JSON reader is forgiving in three ways that matter when requests are validated:
-it takes single quotes and NaN, it ignores whatever follows the first value, and it hands
-over numbers and objects as strings. This module closes those gaps with built-in functions.
+Spark's JSON reader is forgiving in ways that matter when requests are validated: it takes
+single quotes and NaN, reads on after an error, ignores whatever follows the first value, and
+hands over numbers and objects as strings. This module closes those gaps inside the JVM.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FRAME_SCHEMA = "items array<struct<message:string>>, unreadable string"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 
 # The usual body: nothing but a message without escapes. It needs no JSON reader.
 _PLAIN_BODY = r'\A\{"message" ?: ?"([^"\\\x00-\x1f]++)"\}\z'
@@ -22,28 +27,31 @@ def with_message(requests: DataFrame) -> DataFrame:
 
     The message is null unless it is a JSON string; the last one counts if it is repeated.
 
-    A body is read as the first element of an array whose second element is a marker. Text
-    after the object either breaks the array or displaces the marker, and a body cannot
-    bring its own marker, because that is a hash of the body.
+    A body is read as an array element between two markers. Text after the object either
+    breaks the array or displaces a marker, and a body cannot bring its own markers, because
+    they hold its hash.
     """
     body, plain = F.col("body"), F.col("_plain")
-    marker = F.xxhash64(body).cast("string")
-    framed = F.concat(F.lit("["), body, F.lit(',{"message":"'), marker, F.lit('"}]'))
-    elements = F.from_json(framed, "array<struct<message:string>>", _STRICT)
-
-    first, second = F.get("_elements", 0), F.get("_elements", 1)
-    is_whole_object = first.isNotNull() & second["message"].eqNullSafe(marker)
+    digest = F.xxhash64(body).cast("string")
+    framed = F.format_string('{"items":[{"message":"%1$s"},%2$s,{"message":"%1$s"}]}', digest, body)
+    before, item, after = (F.get("_frame.items", index) for index in range(3))
+    is_whole_object = (
+        F.isnull("_frame.unreadable")
+        & item.isNotNull()
+        & before["message"].eqNullSafe(digest)
+        & after["message"].eqNullSafe(digest)
+    )
     # Only a text that could also be a number, boolean or container is read again for its type.
     json_type = F.schema_of_variant(F.from_json(body, "message variant", _STRICT)["message"])
-    is_string = ~first["message"].rlike(_NON_STRING_START) | (json_type == "STRING")
+    is_string = ~item["message"].rlike(_NON_STRING_START) | (json_type == "STRING")
     return (
         requests.withColumn("_plain", F.nullif(F.regexp_extract(body, _PLAIN_BODY, 1), F.lit("")))
-        .withColumn("_elements", F.when(plain.isNull(), elements))
+        .withColumn("_frame", F.when(plain.isNull(), F.from_json(framed, _FRAME_SCHEMA, _STRICT)))
         .withColumns(
             {
                 "is_object": plain.isNotNull() | is_whole_object,
-                "message": F.coalesce(plain, F.when(is_whole_object & is_string, first["message"])),
+                "message": F.coalesce(plain, F.when(is_whole_object & is_string, item["message"])),
             }
         )
-        .drop("_plain", "_elements")
+        .drop("_plain", "_frame")
     )

@@ -38,10 +38,12 @@ class ExportFolder:
         cells = self.read_as(spark, name, schema.removeprefix("line_no bigint, "))
         return cells.select(place_in_files().alias("line_no"), "*")
 
-    def read_as(self, spark: SparkSession, name: str, schema: str | None) -> DataFrame:
-        """Read an export with a schema, or without one as text under its header's names."""
-        path = f"{self.path}/{name}.csv"
-        return read_csv(spark, path, schema, header=True, multiline=self.multiline)
+    def read_as(
+        self, spark: SparkSession, name: str, schema: str | None = None, infer_types: bool = False
+    ) -> DataFrame:
+        """Read an export with a schema, or without one under the names in its header."""
+        path, layout = f"{self.path}/{name}.csv", {"header": True, "multiline": self.multiline}
+        return read_csv(spark, path, schema, infer_types=infer_types, **layout)
 
     def read_all(self, spark: SparkSession) -> RetailTables:
         """Read the exports of customers, products and orders."""
@@ -120,13 +122,16 @@ def load_and_report(exports: ExportFolder, database: Database, output_folder: st
     return write_reports(tables, output_folder)
 
 
-def customers_without_orders(spark: SparkSession, exports: ExportFolder) -> DataFrame:
+def customers_without_orders(
+    spark: SparkSession, exports: ExportFolder, *, infer_types: bool = False
+) -> DataFrame:
     """The rows of the customer export whose `customer_id` is in no row of the order export.
 
-    Nothing is cleaned and no schema is needed: the headers name the columns, and ids are
-    compared as exact text.
+    Nothing is cleaned and no schema is needed: the headers name the columns. Ids are compared
+    as exact text. With `infer_types`, which suits tidy exports, `007` and `7` are one id.
     """
-    customers, orders = (exports.read_as(spark, name, None) for name in ("customers", "orders"))
+    customers = exports.read_as(spark, "customers", infer_types=infer_types)
+    orders = exports.read_as(spark, "orders", infer_types=infer_types)
     if "line_no" in customers.columns:
         customers = customers.withColumn("line_no", F.col("line_no").try_cast("bigint"))
     return without_match(customers, orders, "customer_id")

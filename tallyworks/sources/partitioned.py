@@ -8,6 +8,7 @@ import json
 import logging
 import uuid
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,8 +30,8 @@ _STARTED = "_changes/started"
 class PartitionedTable:
     """Rows of `schema`, in subfolders `<partition_name>=<value>` of `folder`.
 
-    `partition_value` derives a row's partition: a date, number or plain word, never null.
-    Partitions are named by their value as text.
+    `partition_value` derives a row's partition: a date, number or plain word. Partitions
+    are named by their value as text, or `unknown` if it is null.
     """
 
     def __init__(
@@ -45,7 +46,8 @@ class PartitionedTable:
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self._partition_name = partition_name
-        self._partition = partition_value.cast("string").alias(partition_name)
+        as_text = F.coalesce(partition_value.cast("string"), F.lit("unknown"))
+        self._partition = as_text.alias(partition_name)
         self._files = Folder(spark, folder)
 
     def partitions(self) -> set[str]:
@@ -114,6 +116,14 @@ class GrowingTable(PartitionedTable):
         return added.drop("batch_no")
 
 
+class _Change(NamedTuple):
+    """What a marker file says: which partitions get replaced, and whether from staged rows."""
+
+    name: str
+    partitions: list[str]
+    staged: bool
+
+
 class ChangingTable(PartitionedTable):
     """A table whose partitions are rewritten from their own rows.
 
@@ -136,7 +146,7 @@ class ChangingTable(PartitionedTable):
 
     def partitions_changed_by(self, change: str) -> set[str]:
         """The partitions that an applied change replaced."""
-        return set(json.loads(self._files.read(_marker_of(change)))["partitions"])
+        return set(self._change_in(_marker_of(change)).partitions)
 
     def replace(
         self, partitions: Collection[str], rows: DataFrame, change: str | None = None
@@ -147,13 +157,17 @@ class ChangingTable(PartitionedTable):
         """
         if self._files.has(_PENDING):
             raise RuntimeError(f"{self.folder} has an interrupted change; recover it first")
-        if self.exists():
+        if not self.exists():
+            partitions = {*partitions, *self._claim_folder()}
+        # The first rows of a table replace nothing that could be lost.
+        staged = self.exists() or bool(partitions)
+        if staged:
             write_parquet(rows.select(*self.schema.names), f"{self.folder}/{_STAGED_ROWS}")
         else:
             self._overwrite(rows)
-        pending = {"change": change or uuid.uuid4().hex, "partitions": sorted(partitions)}
-        self._files.write(_PENDING, json.dumps(pending))
-        self._finish_pending()
+        pending = _Change(change or uuid.uuid4().hex, sorted(partitions), staged)
+        self._files.write(_PENDING, json.dumps(pending._asdict()))
+        self._finish(pending)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert `rows`, in place of stored rows with equal keys; null keys are equal.
@@ -174,18 +188,28 @@ class ChangingTable(PartitionedTable):
         """Complete the change that a stopped job left pending, if there is one."""
         if self._files.has(_PENDING):
             log.warning("Completing an interrupted change of %s", self.folder)
-            self._finish_pending()
-
-    def _finish_pending(self) -> None:
-        pending = json.loads(self._files.read(_PENDING))
-        if self._files.has(_STAGED_ROWS):
+            self._finish(self._change_in(_PENDING))
+
+    def _claim_folder(self) -> set[str]:
+        """Mark an unused folder as this table's; return the leftovers of a first attempt."""
+        if not self._files.has("_changes"):
+            if self._files.names():
+                raise FileExistsError(f"{self.folder} already holds other files")
+            self._files.write("_changes/claimed", "")
+        return super().partitions()
+
+    def _finish(self, change: _Change) -> None:
+        if change.staged:
             staged = self.spark.read.schema(self.schema).parquet(f"{self.folder}/{_STAGED_ROWS}")
             self._overwrite(staged)
-            for emptied in set(pending["partitions"]) - self.partitions_of(staged):
+            for emptied in set(change.partitions) - self.partitions_of(staged):
                 write_parquet(staged.limit(0), f"{self.folder}/{self._partition_name}={emptied}")
-        elif not self.exists():
+        if not self.exists():
             self._files.write(_STARTED, "")
-        self._files.rename(_PENDING, _marker_of(pending["change"]))
+        self._files.rename(_PENDING, _marker_of(change.name))
+
+    def _change_in(self, marker: str) -> _Change:
+        return _Change(**json.loads(self._files.read(marker)))
 
 
 def _marker_of(change: str) -> str:

@@ -90,14 +90,17 @@ def stream_folder(
     """Read rows of an input table as a stream of the files that arrive in `inbox`.
 
     The files are `parquet`, `json` lines or `csv` with a header. A batch takes all new
-    files, or the oldest `files_per_batch` of them.
+    files, or the oldest `files_per_batch` of them. A JSON line that cannot be read has its
+    text in the extra column `unreadable_line`.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).format(file_format)
+    schema = SCHEMAS[name]
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     if file_format == "csv":
-        reader = reader.options(**csv_options(header=True, multiline=multiline))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(inbox)
+        options |= csv_options(header=True, multiline=multiline)
+    if file_format == "json":
+        schema += ", unreadable_line string"
+        options |= {"columnNameOfCorruptRecord": "unreadable_line"}
+    return spark.readStream.load(inbox, file_format, schema, **options)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -23,7 +23,12 @@ def event_log(requests: DataFrame, folder: str) -> StreamJob:
 
 
 def dead_letters(requests: DataFrame, folder: str) -> StreamJob:
-    """Append every request that the log doesn't accept to a folder, with its reason."""
+    """Append every request that the log doesn't accept to a folder, with its reason.
+
+    A line of the input that isn't even a request is kept as the body.
+    """
+    if "unreadable_line" in requests.columns:
+        requests = requests.withColumn("body", F.coalesce("body", "unreadable_line"))
     return appending(validation.rejected(requests), folder)
 
 

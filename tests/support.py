@@ -1,15 +1,21 @@
-"""Helpers for comparing results with SQL statements and for looking at plans."""
+"""Helpers for comparing results, changing settings and looking at plans."""
 
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyworks.sources.tables import SCHEMAS
 
@@ -22,25 +28,40 @@ def data_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def at(minutes: float, microseconds: int = 0) -> datetime:
+    """The instant this long after a midnight in UTC."""
+    midnight = datetime(2024, 12, 2, tzinfo=timezone.utc)
+    return midnight + timedelta(minutes=minutes, microseconds=microseconds)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect(config={"threads": 4}) as database:
         for table in SCHEMAS:
-            path = Path(folder) / f"{table}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+            database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         return database.sql(sql).to_arrow_table()
 
 
-def tuples(table: pa.Table) -> list[tuple]:
-    """The rows of an Arrow table."""
-    return list(zip(*[column.to_pylist() for column in table.columns]))
+def _arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
+def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
+    """The rows in their order. Timestamps come out as instants, not as local times."""
+    return list(zip(*[column.to_pylist() for column in _arrow(rows).columns]))
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
-    """Rows without their order. Timestamps come out in UTC."""
-    return Counter(tuples(rows.toArrow()) if isinstance(rows, DataFrame) else map(tuple, rows))
+    """The rows without their order."""
+    return Counter(tuples(rows) if isinstance(rows, DataFrame) else map(tuple, rows))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the rows, in a few partitions; `schema` can also name an input table."""
+    fields = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    table = pa.Table.from_pylist(records, to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields).coalesce(3)
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
@@ -52,10 +73,9 @@ def _kind(data_type: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
 
-def assert_same_rows(result: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any order; doubles may differ by rounding noise."""
-    actual = result.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = _arrow(result), _arrow(expected)
     assert actual.column_names == expected.column_names
     assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert actual.num_rows == expected.num_rows
@@ -70,6 +90,25 @@ def _close(got: object, wanted: object, slack: float) -> bool:
     return got == wanted
 
 
+@contextmanager
+def started_together(
+    request: pytest.FixtureRequest, run: Callable[[str], object]
+) -> Iterator[dict[str, Future]]:
+    """Start `run` for the `name` of each selected test of a module, several at a time.
+
+    Small Spark jobs mostly wait, so this shortens a long list of them severalfold.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = [
+        test.callspec.params["name"] for test in tests if request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -83,7 +122,16 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def stopping(owner: object, step: str) -> AbstractContextManager:
+    """A block in which a job is killed when it reaches a method or function of `owner`."""
+    return mock.patch.object(owner, step, side_effect=Stopped)
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan of `rows` once it has run, with adaptive changes."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString()
