@@ -14,6 +14,8 @@ DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "MM-dd-yyyy", "dd-MM-yyyy", "MM/dd/y
 _FIELDS = {"yyyy": r"(?!0000)\d{4}", "MM": "0[1-9]|1[0-2]", "dd": r"(?!00)[0-3]\d"}
 _FIELD = re.compile("|".join(_FIELDS))
 
+_SECONDS_PER_DAY = 86_400
+
 
 def parse_date(cell: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     """The real date that the whole cell spells in the first layout that fits, or null.
@@ -66,16 +68,14 @@ def slot_start(instant: Column | str, width: timedelta) -> Column:
     return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros(width))))
 
 
-def _utc_wall_time(instant: Column | str) -> Column:
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-
-
 def utc_date(instant: Column | str) -> Column:
     """The instant's calendar date in UTC."""
-    return _utc_wall_time(instant).cast("date")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
 def utc_clock(instant: Column | str) -> Column:
     """The instant's time of day in UTC as `HH:MM:SS`, fractions cut."""
-    return F.substring(F.substring_index(_utc_wall_time(instant).cast("string"), " ", -1), 1, 8)
+    seconds = F.pmod(F.unix_seconds(instant), F.lit(_SECONDS_PER_DAY))
+    fields = (F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60)
+    clock = F.concat_ws(":", *[F.lpad(field.cast("string"), 2, "0") for field in fields])
+    return F.when(F.isnotnull(instant), clock)

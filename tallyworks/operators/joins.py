@@ -17,12 +17,13 @@ def lookup(
     The result is that of `rows.join(table, on, how)`. But Spark splits a hot partition only
     if both sides come straight from a shuffle and no later step relies on the join's
     partitioning. That fails whenever `table` was just aggregated by the key, or the result
-    is grouped by it. Joining on a copy of the key as well gives the join shuffles of its own.
+    is grouped by it. A second key gives the join shuffles of its own. It is always 0, so it
+    changes no match, and it is derived from the first only so that Spark keeps it.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    copy = f"`{keys[0]}` AS _key_copy"
-    joined = rows.selectExpr("*", copy).join(table.selectExpr("*", copy), [*keys, "_key_copy"], how)
-    return joined.drop("_key_copy")
+    zero = f"hash(`{keys[0]}`) % 1 AS _zero"
+    joined = rows.selectExpr("*", zero).join(table.selectExpr("*", zero), [*keys, "_zero"], how)
+    return joined.drop("_zero")
 
 
 def with_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

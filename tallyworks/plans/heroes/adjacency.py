@@ -1,18 +1,17 @@
 """Adjacency lines: a hero's id, then the ids of heroes seen with it, separated by spaces."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.text import keep_matching, pieces
+from tallyworks.functions.text import pieces
 from tallyworks.operators import graph
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.rows import at_minimum, highest_with_ties
 from tallyworks.plans.heroes.names import read_names
 from tallyworks.sources.files import read_lines
 
-
-def _as_id(piece: Column) -> Column:
-    return keep_matching(piece, r"\d++").try_cast("bigint")
+# A piece of a line that is all digits.
+_ID = r"(?<![^ ])\d++(?![^ ])"
 
 
 def listings(lines: DataFrame) -> DataFrame:
@@ -21,11 +20,10 @@ def listings(lines: DataFrame) -> DataFrame:
     Pieces that aren't 64-bit ids are ignored, and so are lines that don't start with one.
     """
     return (
-        lines.withColumn("hero", _as_id(F.substring_index("line", " ", 1)))
-        .dropna(subset="hero")
-        .select("hero", F.explode(pieces(F.col("line"))).alias("piece"))
-        .select("hero", _as_id(F.col("piece")).alias("listed"))
-        .dropna(subset="listed")
+        lines.withColumn("hero", F.regexp_extract("line", rf"\A{_ID}", 0).try_cast("bigint"))
+        .select("hero", F.explode(F.regexp_extract_all("line", F.lit(_ID), 0)).alias("listed"))
+        .withColumn("listed", F.col("listed").try_cast("bigint"))
+        .dropna()
     )
 
 

@@ -12,6 +12,9 @@ LOG_LEVELS = ("ERROR", "WARN", "INFO", "DEBUG")
 # The frequent-items sketch is off by at most this many times all items over those tracked.
 _SKETCH_ERROR_FACTOR = 3.5
 
+# A large log has too many splits for one task to merge all of their sketches.
+_MERGING_TASKS = 1000
+
 
 def words(logs: DataFrame) -> DataFrame:
     """One row per piece of a line, empty ones included, numbered from 1 as `word_no`."""
@@ -67,7 +70,15 @@ def frequent_words(
     summary = (
         level_words(logs, level)
         .where(F.col("word") != "")
-        .selectExpr(f"approx_top_k(word, {listed}, {tracked}) AS top", "count(*) AS total_words")
+        .withColumn("part", F.spark_partition_id() % _MERGING_TASKS)
+        .groupBy("part")
+        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.count("*").alias("n"))
+        # With a key, a log without such words gives no row instead of an empty sketch.
+        .groupBy(F.lit(level))
+        .agg(
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {listed}) AS top"),
+            F.sum("n").alias("total_words"),
+        )
     )
     return summary.select(F.inline("top").alias("word", "approx_count"), "total_words").where(
         F.col("approx_count") >= (share - error / 2) * F.col("total_words")

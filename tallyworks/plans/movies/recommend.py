@@ -1,4 +1,9 @@
-"""Lists of unseen movies for every user."""
+"""Lists of unseen movies for every user.
+
+Candidates outnumber ratings many times over. So the ratings are first reduced to one row per
+user and movie, which the catalog bounds, and spread by user. As long as Spark finds the
+tables about movies small enough to broadcast, candidates are then never shuffled.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +12,7 @@ from tallyworks.operators.cooccurrence import pair_totals
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.rows import top_per_group
 from tallyworks.operators.windows import numbered
+from tallyworks.session import shuffle_partitions
 from tallyworks.sources.workspace import stage
 
 # The watching model trusts a link between movies from this many common viewers on, and
@@ -26,11 +32,20 @@ def from_neighbours(ratings: DataFrame, neighbours: DataFrame, n: int = 10) -> D
         .groupBy("user_id", "movie_id")
         .agg(F.avg("rating").alias("rating"))
     )
+    # A candidate also leads to itself, without a score, which shows if a user has seen it.
+    links = neighbours.selectExpr(
+        "stack(2, movie_id, score, similar_id, NULL) AS (movie_id, score)", "similar_id"
+    )
+    pull = F.col("rating") * F.col("score")
     candidates = (
-        lookup(seen.dropna(subset="rating"), neighbours, "movie_id")
+        lookup(_by_user(seen), stage(links.distinct(), "links"), "movie_id")
         .groupBy("user_id", F.col("similar_id").alias("movie_id"))
-        .agg(F.sum(F.col("rating") * F.col("score")).alias("weight"), F.count("*").alias("support"))
-        .join(seen, ["user_id", "movie_id"], "anti")
+        .agg(
+            F.sum(pull).alias("weight"),
+            F.count(pull).alias("support"),
+            F.bool_or(F.isnull("score")).alias("is_seen"),
+        )
+        .where(~F.col("is_seen") & (F.col("support") > 0))
     )
     best = top_per_group(candidates, ["user_id"], [F.round("weight", 9).desc(), "movie_id"], n)
     return best.select("user_id", "place", "movie_id", "weight", "support")
@@ -44,30 +59,44 @@ def from_watching(training: DataFrame, n: int = 10, links_per_movie: int = 20) -
     linked or among the most popular, and no user needs the whole catalog scored.
     """
     seen = stage(training.select("user_id", "movie_id").distinct(), "seen")
-    users = seen.groupBy("user_id").agg(F.count("*").alias("movies_seen"))
-    audiences = seen.groupBy("movie_id").agg(F.count("*").alias("audience"))
-    ranked = numbered(audiences.withColumn("rarity", -F.col("audience")), ["rarity", "movie_id"])
-    popularity = F.col("audience") / users.agg(F.count("*")).scalar()
-    movies = stage(ranked.withColumn("popularity", popularity), "popularity")
+    movies = stage(_by_popularity(seen), "popularity")
+    # A movie also leads to itself, without a lift, which shows if a user has seen it.
+    to_itself = movies.selectExpr("movie_id", "movie_id AS linked_id", "popularity", "NULL AS lift")
+    links = stage(_lifts(seen, movies, links_per_movie).unionByName(to_itself), "links")
 
-    linked = lookup(seen, _lifts(seen, movies, links_per_movie), "movie_id").select(
-        "user_id", F.col("linked_id").alias("movie_id"), "lift"
+    linked = lookup(_by_user(seen), links, "movie_id").select(
+        "user_id", F.col("linked_id").alias("movie_id"), "popularity", "lift"
     )
-    leading = users.withColumn("row_no", F.explode(F.sequence(F.lit(1), F.col("movies_seen") + n)))
-    popular = lookup(leading, movies, "row_no").select("user_id", "movie_id", F.lit(0.0))
-    unseen = (
-        linked.union(popular)
-        .groupBy("user_id", "movie_id")
-        .agg(F.sum("lift").alias("lift"))
-        .join(seen, ["user_id", "movie_id"], "anti")
+    enough_places = F.explode(F.sequence(F.lit(1), F.col("count") + n))
+    leading = _by_user(seen).groupBy("user_id").count().withColumn("row_no", enough_places)
+    popular = lookup(leading, movies, "row_no").select(
+        "user_id", "movie_id", "popularity", F.lit(0.0).alias("lift")
     )
-    candidates = lookup(unseen, movies, "movie_id").withColumn(
-        "score", F.col("popularity") + F.col("lift")
+    candidates = (
+        linked.unionByName(popular)
+        .groupBy("user_id", "movie_id")
+        .agg(
+            (F.max("popularity") + F.sum("lift")).alias("score"),
+            F.bool_or(F.isnull("lift")).alias("is_seen"),
+        )
+        .where(~F.col("is_seen"))
     )
     best = top_per_group(candidates, ["user_id"], [F.desc("score"), "movie_id"], n)
     return best.select("user_id", "place", "movie_id", "score")
 
 
+def _by_user(seen: DataFrame) -> DataFrame:
+    return seen.repartition(shuffle_partitions(seen.sparkSession), "user_id")
+
+
+def _by_popularity(seen: DataFrame) -> DataFrame:
+    """Each movie's `audience`, its `popularity` among all users, and its `row_no` by that."""
+    audiences = seen.groupBy("movie_id").agg(F.count("*").alias("audience"))
+    ranked = numbered(audiences.withColumn("rarity", -F.col("audience")), ["rarity", "movie_id"])
+    users = seen.agg(F.count_distinct("user_id")).scalar()
+    return ranked.withColumn("popularity", F.col("audience") / users)
+
+
 def _lifts(seen: DataFrame, movies: DataFrame, links_per_movie: int) -> DataFrame:
     """Each movie's strongest links: by how much its viewers see `linked_id` more than others."""
     together = pair_totals(
@@ -83,6 +112,7 @@ def _lifts(seen: DataFrame, movies: DataFrame, links_per_movie: int) -> DataFram
     links = lookup(links, movies.selectExpr("movie_id AS linked_id", "popularity"), "linked_id")
     surplus = F.col("viewers") - F.col("audience") * F.col("popularity")
     lifts = links.withColumn("lift", surplus / (F.col("audience") + _LINK_SHRINKAGE))
-    return top_per_group(
+    strongest = top_per_group(
         lifts.where(F.col("lift") > 0), ["movie_id"], [F.desc("lift"), "linked_id"], links_per_movie
     )
+    return strongest.select("movie_id", "linked_id", "popularity", "lift")

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_of
-from tallyworks.operators.joins import lookup
 from tallyworks.operators.rows import count_rows
 from tallyworks.plans.retail.cleaning import RetailTables
 
@@ -48,7 +47,7 @@ def order_totals(orders: DataFrame, key: Column | str) -> DataFrame:
 def _buyers(tables: RetailTables) -> DataFrame:
     """Each customer row with the order totals of its id, if it has orders."""
     totals = order_totals(tables.orders, F.col("customer_id").try_cast("int").alias("customer_id"))
-    return lookup(tables.customers, totals, "customer_id")
+    return tables.customers.join(totals, "customer_id")
 
 
 def _revenue_columns() -> list[Column]:

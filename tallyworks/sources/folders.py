@@ -38,6 +38,10 @@ class Folder:
             stream.close()
         self.rename(f"{name}.draft", name)
 
+    def remove(self) -> None:
+        """Remove this folder with all that it holds."""
+        self._system.delete(self._root, True)
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file a name that is not in use."""
         source, target = (self._path_type(self._root, one) for one in (name, new_name))

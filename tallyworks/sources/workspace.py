@@ -1,18 +1,23 @@
 """Intermediate results in the shared folder that `spark.checkpoint.dir` names.
 
 What is written here survives the loss of any executor. Results are read from it lazily,
-so nothing is removed; each application works in a subfolder of its own, which can be
-dropped once the application has ended.
+so they stay; each application works in a subfolder of its own, which can be dropped once
+the application has ended. Streams, which don't end, use `discarding_staged`.
 """
 
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tallyworks.sources.folders import Folder
+
+_staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -40,6 +45,7 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
     rows.write.parquet(folder)
+    _staged_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -52,6 +58,19 @@ def stage_and_measure(
     return stage(rows.observe(observation, *named), purpose), observation.get
 
 
+@contextmanager
+def discarding_staged(spark: SparkSession) -> Iterator[None]:
+    """A block at whose end the tables that `stage` made within it are removed."""
+    made: list[str] = []
+    token = _staged_folders.set(made)
+    try:
+        yield
+    finally:
+        _staged_folders.reset(token)
+        for folder in made:
+            Folder(spark, folder).remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block that reads them several times.

@@ -107,10 +107,11 @@ def test_with_children_equals_left_join(spark, skewed):
     assert_same_rows(result, parents.join(skewed, "key", "left"))
 
 
-def test_lookup_lets_spark_split_a_hot_key(spark):
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_lookup_lets_spark_split_a_hot_key(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
     facts = spark.range(0, 60_000, numPartitions=8).withColumn("key", key)
-    table = facts.groupBy("key").count()
+    table = facts.groupBy("key").count().where("key < 900 AND count > 1")
     at_small_scale = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
@@ -118,8 +119,9 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
     with settings(spark, at_small_scale):
-        assert "skew=true" not in executed_plan(facts.join(table, "key"))
-        assert "skew=true" in executed_plan(joins.lookup(facts, table, "key"))
+        for join, is_split in ((type(facts).join, False), (joins.lookup, True)):
+            per_key = join(facts, table, "key", how).groupBy("key").sum()
+            assert ("skew=true" in executed_plan(per_key)) == is_split
 
 
 @pytest.mark.parametrize("tile_side", [3, 256])

@@ -1,5 +1,8 @@
 """Files, catalog tables and the shared folder. All damaged text here is made up."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from tallyworks.plans.heroes.names import read_names
@@ -69,6 +72,15 @@ def test_staging_uses_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
 
 
+def test_only_tables_staged_within_the_block_are_discarded(spark):
+    before = workspace.stage(spark.range(3), "before")
+    with workspace.discarding_staged(spark):
+        within = workspace.stage(before, "within").inputFiles()
+    assert within
+    assert not any(Path(urlparse(file).path).exists() for file in within)
+    assert before.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
