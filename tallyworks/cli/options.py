@@ -1,7 +1,7 @@
 """The options that several commands share."""
 
 import argparse
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,16 +36,17 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def add_export_options(parser: argparse.ArgumentParser) -> None:
+def add_export_options(
+    parser: argparse.ArgumentParser, names: Sequence[str] = RetailTables._fields
+) -> None:
     """Add the options that `exports_from` reads."""
-    parser.add_argument("exports", help="folder of customers.csv, products.csv and orders.csv")
-    parser.add_argument("--unnumbered", action="store_true", help="there is no line_no column")
+    parser.add_argument("exports", help="folder of " + ", ".join(f"{name}.csv" for name in names))
     parser.add_argument("--multiline", action="store_true", help="cells can hold line breaks")
 
 
 def exports_from(args: argparse.Namespace) -> load.ExportFolder:
     """The folder of CSV exports that the arguments name."""
-    return load.ExportFolder(args.exports, not args.unnumbered, args.multiline)
+    return load.ExportFolder(args.exports, args.multiline)
 
 
 def add_table_options(parser: argparse.ArgumentParser) -> None:

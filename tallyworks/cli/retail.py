@@ -43,8 +43,7 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
 def merge_orders(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a delivery of order changes, and refresh the months it touches in the report."""
     tables = options.tables_from(spark, args)
-    exports = loading.ExportFolder(args.exports, multiline=args.multiline)
-    raw_changes = exports.read(spark, "order_updates")
+    raw_changes = options.exports_from(args).read(spark, "order_updates")
     return changes.merge_and_refresh(
         args.output, tables.orders, raw_changes, tables.parents, args.delivery
     )
@@ -52,7 +51,7 @@ def merge_orders(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def customers_without_orders(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the rows of a customer export whose id is in no row of the order export."""
-    exports = loading.ExportFolder(args.exports, multiline=args.multiline)
+    exports = options.exports_from(args)
     return loading.customers_without_orders(spark, exports, infer_types=args.infer_types)
 
 
@@ -83,13 +82,11 @@ def add_commands(commands: options.Commands) -> None:
         parser.add_argument("--orders", metavar="FOLDER", help="merged orders to use instead")
 
     parser = options.add_command(commands, merge_orders)
-    parser.add_argument("exports", help="folder that holds order_updates.csv")
+    options.add_export_options(parser, ["order_updates"])
     parser.add_argument("output", help="folder of the merged orders and the monthly report")
     parser.add_argument("--delivery", required=True, help="a name that no other delivery has")
-    parser.add_argument("--multiline", action="store_true", help="cells can hold line breaks")
     options.add_table_options(parser)
 
     parser = options.add_command(commands, customers_without_orders)
-    parser.add_argument("exports", help="folder that holds customers.csv and orders.csv")
-    parser.add_argument("--multiline", action="store_true", help="cells can hold line breaks")
+    options.add_export_options(parser, ["customers", "orders"])
     parser.add_argument("--infer-types", action="store_true", help="read numbers as numbers")

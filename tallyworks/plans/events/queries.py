@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.plans.events import sessions, validation
+from tallyworks.plans.events import health, sessions, validation
 from tallyworks.sources.tables import read_table
 
 
@@ -12,6 +12,11 @@ def event_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.most_recent(validation.log_entries(requests))
 
 
+def event_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's requests, with how many came twice or were rejected, and how late they came."""
+    return health.delivery_health(read_table(spark, data_dir, "event_requests"))
+
+
 def session_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event, flagged if it follows more than 30 minutes of silence from its user."""
     return sessions.flag_session_starts(read_table(spark, data_dir, "event_requests"))
@@ -20,3 +25,8 @@ def session_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's numbered sessions, with their span, size and orders."""
     return sessions.summarize_sessions(read_table(spark, data_dir, "event_requests"))
+
+
+def session_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's sessions, with the share that led to an order and their mean length."""
+    return sessions.daily_conversion(session_summary(spark, data_dir))

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import micros
+from tallyworks.functions.dates import micros, utc_date
 from tallyworks.operators.spans import merge_spans
 from tallyworks.operators.windows import trailing_measures
 from tallyworks.plans.events.validation import ORDER_PATH
@@ -50,3 +50,14 @@ def summarize_sessions(requests: DataFrame, gap: timedelta = SESSION_GAP) -> Dat
     return merge_spans(as_spans(events), "user_id", gap, totals).select(
         "user_id", session_no.cast("bigint").alias("session_no"), "started_at", "ended_at", *totals
     )
+
+
+def daily_conversion(sessions: DataFrame) -> DataFrame:
+    """Per UTC day of their start: how many sessions order, end at once, and how long they last."""
+    length = F.unix_micros("ended_at") - F.unix_micros("started_at")
+    return sessions.groupBy(utc_date("started_at").alias("day")).agg(
+        F.count("*").alias("session_count"),
+        (F.count_if(F.col("order_count") > 0) / F.count("*")).alias("ordering_share"),
+        (F.count_if(F.col("event_count") == 1) / F.count("*")).alias("single_event_share"),
+        (F.avg(length) / 1e6).alias("avg_seconds"),
+    )

@@ -1,4 +1,4 @@
-"""Reading ratings and titles, and naming movies."""
+"""Reading ratings and titles, naming movies, and summing up their ratings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,3 +49,23 @@ def rating_summary(ratings: DataFrame, titles: DataFrame) -> DataFrame:
         .agg(*[figure.alias(name) for name, figure in figures.items()])
     )
     return with_title(summary, titles, "movie_id", "title").select("movie_id", "title", *figures)
+
+
+def genre_summary(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    """Per genre, its rated movies, ratings and mean rating; a movie counts in all its genres."""
+    per_movie = (
+        ratings.dropna(subset="rating")
+        .groupBy("movie_id")
+        .agg(F.count("*").alias("ratings"), F.sum("rating").alias("total"))
+    )
+    genres = F.array_distinct(F.transform(F.split("genres", ","), lambda genre: F.trim(genre)))
+    return (
+        per_movie.join(titles, "movie_id")
+        .withColumn("genre", F.explode(F.array_remove(genres, "")))
+        .groupBy("genre")
+        .agg(
+            F.count("*").alias("movie_count"),
+            F.sum("ratings").alias("rating_count"),
+            (F.sum("total") / F.sum("ratings")).alias("mean_rating"),
+        )
+    )

@@ -23,6 +23,12 @@ def movie_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.rating_summary(_ratings(spark, data_dir), titles)
 
 
+def movie_genre_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every genre's number of rated movies and of ratings, and its mean rating."""
+    titles = read_table(spark, data_dir, "movie_titles")
+    return catalog.genre_summary(_ratings(spark, data_dir), titles)
+
+
 def movie_neighbors_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lookup table of the ten most similar movies of every movie."""
     titles = read_table(spark, data_dir, "movie_titles")

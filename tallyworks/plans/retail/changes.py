@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_of
+from tallyworks.operators.joins import with_match
 from tallyworks.operators.rows import first_per_key
-from tallyworks.plans.retail.cleaning import ORDER_SCHEMA, ORDERS, Parents
+from tallyworks.operators.windows import trailing_measures
+from tallyworks.plans.retail.cleaning import ORDER_COLUMNS, ORDER_SCHEMA, ORDERS, Parents
 from tallyworks.plans.retail.reports import revenue_by_month
 from tallyworks.sources.partitioned import ChangingTable
-from tallyworks.sources.workspace import cached
+from tallyworks.sources.workspace import cached, stage
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +20,30 @@ _STORED_ORDER_SCHEMA = f"{ORDER_SCHEMA}, changed_at timestamp, line_no bigint, m
 _REPORT_SCHEMA = "order_month date, order_count bigint, units_sold bigint, monthly_revenue double"
 
 
+def valid_changes(raw_changes: DataFrame, parents: Parents) -> DataFrame:
+    """The changes that pass the checks on orders; an order may have several."""
+    return parents.keep_known(ORDERS.valid_rows(ORDERS.tidy(raw_changes)))
+
+
+def order_history(first_orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each changed order, with the time `valid_from` and `valid_to` it held.
+
+    A first version has no start, and the current one has no end.
+    """
+    changes = stage(changes, "changes")
+    replaced = stage(with_match(first_orders, changes, "order_id"), "replaced")
+    # In order of age, a version's successor is the row before it.
+    age = F.struct(F.isnull("changed_at"), -F.unix_micros("changed_at"), -F.col("line_no"))
+    versions = trailing_measures(
+        replaced.unionByName(changes, allowMissingColumns=True).withColumn("age", age),
+        "order_id",
+        ["age", "changed_at"],
+        lookback=1,
+        measures=lambda window: {"valid_to": F.lag("changed_at").over(window)},
+    )
+    return versions.select(*ORDER_COLUMNS, F.col("changed_at").alias("valid_from"), "valid_to")
+
+
 def open_orders(folder: str, first_orders: DataFrame) -> ChangingTable:
     """The orders in `folder`, by month; a new table starts from the clean `first_orders`.
 
@@ -50,7 +76,7 @@ def merge_changes(
     if delivery and orders.has_applied(delivery):
         log.warning("Delivery %s is already merged into %s", delivery, orders.folder)
         return
-    valid = parents.keep_known(ORDERS.valid_rows(ORDERS.tidy(raw_changes)))
+    valid = valid_changes(raw_changes, parents)
     newest_first = [F.desc("changed_at"), F.desc("line_no")]
     with (
         cached(first_per_key(valid, ["order_id"], newest_first)) as latest,

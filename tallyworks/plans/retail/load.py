@@ -21,22 +21,26 @@ from tallyworks.sources.tables import SCHEMAS
 class ExportFolder:
     """A folder of exports, such as `orders.csv`: each a file with a header, or a folder of them.
 
-    Columns are read by position. In `numbered` exports the first is `line_no`; otherwise a
-    row's place in the files stands in for it. Set `multiline` if quoted cells can hold line
-    breaks. Spark cannot split such files, so a large export should then come as many.
+    Set `multiline` if quoted cells can hold line breaks. Spark cannot split such files, so a
+    large export should then come as many.
     """
 
     path: str
-    numbered: bool = True
     multiline: bool = False
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """Read the export of `customers`, `products`, `orders` or `order_updates`."""
-        schema = SCHEMAS[f"raw_{name}"]
-        if self.numbered:
-            return self.read_as(spark, name, schema)
-        cells = self.read_as(spark, name, schema.removeprefix("line_no bigint, "))
-        return cells.select(place_in_files().alias("line_no"), "*")
+        """Read the export of `customers`, `products`, `orders` or `order_updates` by position.
+
+        If the first three have no leading `line_no`, a row's place in the files stands in for
+        it. A header of the wrong width is refused, as every cell would be misread.
+        """
+        header = self.read_as(spark, name).columns
+        numbered = header[:1] == ["line_no"] or name == "order_updates"
+        schema = SCHEMAS[f"raw_{name}"].removeprefix("" if numbered else "line_no bigint, ")
+        rows = self.read_as(spark, name, schema)
+        if len(header) != len(rows.columns):
+            raise ValueError(f"{name}.csv has the columns {header}, but needs {rows.columns}")
+        return rows if numbered else rows.select(place_in_files().alias("line_no"), "*")
 
     def read_as(
         self, spark: SparkSession, name: str, schema: str | None = None, infer_types: bool = False
@@ -47,7 +51,8 @@ class ExportFolder:
 
     def read_all(self, spark: SparkSession) -> RetailTables:
         """Read the exports of customers, products and orders."""
-        return RetailTables._make(self.read(spark, name) for name in RetailTables._fields)
+        reads = [partial(self.read, spark, name) for name in RetailTables._fields]
+        return RetailTables._make(run_together(spark, *reads))
 
 
 class StoredTables(NamedTuple):

@@ -161,6 +161,13 @@ def retail_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retail_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each changed order, with the span of time in which it was current."""
+    parents = stage_parents(spark, data_dir)
+    valid = changes.valid_changes(read_table(spark, data_dir, "raw_order_updates"), parents)
+    return changes.order_history(read_clean_orders(spark, data_dir, parents), valid)
+
+
 def retail_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per customer with order history and segment, buyers or not."""
     return insights.customer_summary(read_clean(spark, data_dir))

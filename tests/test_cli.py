@@ -37,7 +37,7 @@ def write(path, *lines):
 def test_retail_from_load_to_reports_on_merged_orders(spark, run, tmp_path):
     tables = ("--database", "from_commands", "--location", tmp_path / "tables")
     exports, rejects = write_exports(tmp_path / "in"), tmp_path / "rejects"
-    counts = run("load", exports, "--unnumbered", "--quarantine", rejects, *tables)
+    counts = run("load", exports, "--quarantine", rejects, *tables)
     assert ("orders", 8, 2) in tuples(counts)
     assert spark.read.parquet(str(rejects)).count() == 11
     assert tuples(run("sql", "SELECT count(*) AS n FROM orders", *tables[:2])) == [(2,)]
@@ -53,7 +53,7 @@ def test_retail_from_load_to_reports_on_merged_orders(spark, run, tmp_path):
 def test_retail_from_reports_to_streams(run, tmp_path):
     tables = ("--database", "from_streams", "--location", tmp_path / "tables")
     exports = write_exports(tmp_path / "in")
-    assert run("load-and-report", exports, tmp_path / "out", "--unnumbered", *tables).count() == 9
+    assert run("load-and-report", exports, tmp_path / "out", *tables).count() == 9
 
     write(tmp_path / "orders" / "1.csv", f"line_no,{ORDER_HEADER}", f"1,{NEW_ORDER}")
     assert run("stream-orders", tmp_path / "orders", tmp_path / "new", *tables).count() == 1

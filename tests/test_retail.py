@@ -1,10 +1,14 @@
 """Loading, changing and reporting on retail exports. All people and orders here are made up."""
 
+import math
+import random
+from collections import Counter
 from datetime import date
+from itertools import combinations
 
 import pytest
 
-from tallyworks.plans.retail import audits, changes, cleaning, load, reports
+from tallyworks.plans.retail import affinity, audits, changes, cleaning, load, reports
 from tallyworks.plans.retail.cleaning import Parents
 from tallyworks.plans.retail.inputs import read_raw
 from tallyworks.sources.catalog import Database
@@ -14,7 +18,7 @@ from tests.support import Stopped, at, bag, frame, stopping, tuples
 
 
 def test_load_of_exports_without_line_numbers(spark, tmp_path):
-    exports = load.ExportFolder(write_exports(tmp_path / "in"), numbered=False)
+    exports = load.ExportFolder(write_exports(tmp_path / "in"))
     database = Database(spark, "loaded_twice", location=str(tmp_path / "tables"))
     load.load(exports, database)
     stored = load.load(exports, database)
@@ -34,8 +38,16 @@ def test_load_of_exports_without_line_numbers(spark, tmp_path):
     )
 
 
+def test_an_export_of_the_wrong_width_replaces_nothing(spark, tmp_path):
+    exports = load.ExportFolder(write_exports(tmp_path / "in"))
+    (tmp_path / "in" / "orders.csv").write_text("order_id;customer_id\nR1;1\n")
+    with pytest.raises(ValueError, match="orders.csv"):
+        load.load(exports, Database(spark, "never_loaded", location=str(tmp_path / "tables")))
+    assert not (tmp_path / "tables").exists()
+
+
 def test_every_dropped_row_is_quarantined_with_its_raw_cells(spark, tmp_path):
-    raw = load.ExportFolder(write_exports(tmp_path / "in"), numbered=False).read_all(spark)
+    raw = load.ExportFolder(write_exports(tmp_path / "in")).read_all(spark)
     rejected = audits.rejected_rows(raw, cleaning.clean_parents(raw))
     orders = rejected.where("table_name = 'orders'").select("cells.order_id", "reason")
     assert dict(tuples(orders)) == {
@@ -150,3 +162,20 @@ def test_a_stopped_delivery_can_be_run_again(deliver, step):
     with stopping(*step), pytest.raises(Stopped):
         deliver("first", MOVE_FIRST_ORDER)
     assert deliver("first", MOVE_FIRST_ORDER) == REPORT_AFTER_MOVE
+
+
+@pytest.mark.parametrize("min_common", [2, 3, 4])
+def test_product_pairs_are_exact_with_several_walk_in_accounts(spark, min_common):
+    chance = random.Random(min_common)
+    sizes = [60, 55, 40, 40, 40] + [3] * 60
+    baskets = [chance.sample([f"P{n}" for n in range(60)], size) for size in sizes]
+    orders = [(str(buyer), product) for buyer, basket in enumerate(baskets) for product in basket]
+    made = frame(spark, "customer_id string, product_id string", orders + orders[::7])
+
+    buyers = Counter(product for _, product in orders)
+    common = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    assert bag(affinity.product_similarity(made, min_common)) == bag(
+        (a, b, n, n / math.sqrt(buyers[a] * buyers[b]))
+        for (a, b), n in common.items()
+        if n >= min_common
+    )
