@@ -2,6 +2,7 @@
 
 from argparse import Namespace
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.cli import options
@@ -16,7 +17,8 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
     exports = options.exports_from(args)
     stored = loading.load(exports, options.database_from(spark, args))
     for table, rows in stored.previews.items():
-        print(f"First rows of {table}:", *rows, sep="\n  ")
+        print(f"First rows of {table}:")
+        print(pd.DataFrame([row.asDict() for row in rows]).to_string(index=False, max_colwidth=30))
     if args.quarantine:
         rejected = audits.rejected_rows(exports.read_all(spark), stored.tables.parents)
         write_parquet(rejected, args.quarantine)

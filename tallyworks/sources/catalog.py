@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.sources.folders import Folder
+
 # Spark's own formats, for which the session catalog has no atomic "create or replace".
 FILE_FORMATS = ("parquet", "orc")
 
@@ -13,8 +15,8 @@ FILE_FORMATS = ("parquet", "orc")
 class Database:
     """A catalog database and the format of its tables.
 
-    `name` may be qualified by a catalog. `location` is used when the database has to be
-    created; by default the catalog chooses.
+    `name` may be qualified by a catalog. Parquet and ORC tables are stored in
+    subfolders of `location`; by default the catalog chooses the place.
     """
 
     spark: SparkSession
@@ -24,11 +26,11 @@ class Database:
 
     def create_if_missing(self) -> None:
         """Create the database; an existing one is left as it is."""
-        where = " LOCATION :location" if self.location else ""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name){where}",
-            args={"name": self.name, "location": self.location},
-        )
+        create = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)"
+        if self.location:
+            self.spark.sql(f"{create} LOCATION :at", args={"name": self.name, "at": self._folder()})
+        else:
+            self.spark.sql(create, args={"name": self.name})
 
     def replace_table(self, table: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table, and return its rows as stored."""
@@ -47,6 +49,9 @@ class Database:
         return self.spark.table(f"{self.name}.{table}")
 
     def _folder(self) -> str:
+        if self.location:
+            # A catalog would take a relative path to lie within its warehouse folder.
+            return Folder(self.spark, self.location).uri()
         return self.spark.catalog.getDatabase(self.name).locationUri
 
 

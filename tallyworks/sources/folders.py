@@ -11,6 +11,10 @@ class Folder:
         self._root = self._path_type(path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full path, with its file system."""
+        return self._system.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The files and folders directly in this one."""
         if not self._system.exists(self._root):

@@ -1,5 +1,6 @@
 """Files, catalog tables and the shared folder. All damaged text here is made up."""
 
+import os
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -66,6 +67,22 @@ def test_replacing_a_table_clears_old_rows_and_leftovers(spark, tmp_path, table_
     assert preview(spark, f"{database.name}.numbers").count() == 10
 
 
+def test_a_relative_location_means_what_it_does_to_a_reader(spark, tmp_path):
+    location = os.path.relpath(tmp_path)
+    database = Database(spark, "relative", location=location)
+    database.create_if_missing()
+    database.replace_table("numbers", spark.range(3))
+    assert spark.read.parquet(f"{location}/numbers").count() == 3
+
+
+def test_without_a_location_the_catalog_chooses(spark):
+    database = Database(spark, "anywhere")
+    database.create_if_missing()
+    stored = database.replace_table("numbers", spark.range(3))
+    assert all("/anywhere.db/numbers/" in file for file in stored.inputFiles())
+    assert stored.count() == 3
+
+
 def test_staging_uses_the_folder_that_the_session_names(spark):
     staged = workspace.stage(spark.range(3), "numbers")
     assert staged.count() == 3
