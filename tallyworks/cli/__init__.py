@@ -27,6 +27,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyworks").setLevel(logging.INFO)
     result = args.run(build_session(args.master, dict(args.conf)), args)
     if args.save:
-        result = write_parquet(result, args.save)
+        result = write_parquet(result, args.save, replace=False)
     if args.show:
         result.show(args.show, truncate=False)

@@ -24,7 +24,7 @@ def add_command(
     shared.add_argument(
         "--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE"
     )
-    shared.add_argument("--save", metavar="FOLDER", help="replace this folder by the result")
+    shared.add_argument("--save", metavar="FOLDER", help="store the result in a new folder")
     shared.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     return parser
 

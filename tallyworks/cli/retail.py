@@ -9,7 +9,6 @@ from tallyworks.cli import options
 from tallyworks.plans.retail import audits, changes
 from tallyworks.plans.retail import load as loading
 from tallyworks.plans.retail.cleaning import RetailTables
-from tallyworks.sources.files import write_parquet
 
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -20,8 +19,7 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
         print(f"First rows of {table}:")
         print(pd.DataFrame([row.asDict() for row in rows]).to_string(index=False, max_colwidth=30))
     if args.quarantine:
-        rejected = audits.rejected_rows(exports.read_all(spark), stored.tables.parents)
-        write_parquet(rejected, args.quarantine)
+        audits.quarantine(exports.read_all(spark), stored.tables.parents, args.quarantine)
     return stored.counts
 
 
@@ -67,7 +65,7 @@ def add_commands(commands: options.Commands) -> None:
     parser = options.add_command(commands, load)
     options.add_export_options(parser)
     options.add_table_options(parser)
-    parser.add_argument("--quarantine", metavar="FOLDER", help="write the dropped rows here")
+    parser.add_argument("--quarantine", metavar="FOLDER", help="gets the subfolder rejected_rows")
 
     parser = options.add_command(commands, load_and_report)
     options.add_export_options(parser)

@@ -1,16 +1,18 @@
 """How central the nodes of a graph are: its tightly linked core, and PageRank."""
 
-from itertools import count
+import math
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.graph.links import degrees, neighbours
+from tallyworks.operators.graph.links import degrees, neighbour_lists, neighbours
 from tallyworks.operators.joins import lookup
 from tallyworks.sources.workspace import stage, stage_and_measure
 
 # Steps of the influence iteration that run as one job, between two checks of the error.
-_STEPS_PER_PASS = 4
+_MOST_STEPS_PER_PASS = 6
 
 
 def core(links: DataFrame, k: int) -> DataFrame:
@@ -49,16 +51,13 @@ def influence(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     A plain step brings the shares closer to the solution by the factor `damping`. So the
     largest move of a plain step bounds every share's error, and that decides when to stop.
     """
-    # A link to itself carries a node's own values along, so a step reads its input once.
-    shares = stage(degrees(links), "degrees")
-    routes = neighbours(links).union(shares.select("node", "node"))
-    shares = shares.withColumns(dict.fromkeys(("share", "earlier"), 1 / F.col("degree")))
-    weight = 1.0
-    for step in count(1):
-        shares = _spread(routes, shares, damping, weight)
-        weight = 1 / (1 - damping**2 * (0.5 if step == 1 else weight / 4))
-        if step % _STEPS_PER_PASS:
-            continue
+    lists = stage(neighbour_lists(links), "neighbours")
+    shares = lists.selectExpr("node", "1 / degree AS share", "1 / degree AS earlier").distinct()
+    weights, steps = _chebyshev_weights(damping), _MOST_STEPS_PER_PASS
+    shrinks_by = damping / (1 + math.sqrt(1 - damping**2))
+    while True:
+        for weight in islice(weights, steps):
+            shares = _spread(lists, shares, damping, weight)
         shares, seen = stage_and_measure(
             shares,
             "influence",
@@ -66,22 +65,36 @@ def influence(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
             smallest=F.min("plain"),
         )
         error = (seen["move"] or 0) * damping / (1 - damping)
-        if error == 0 or error <= tolerance * (seen["smallest"] - error):
+        allowed = (seen["smallest"] or 0) * tolerance / (1 + tolerance)
+        if error <= allowed:
             return shares.select("node", (F.col("plain") * F.col("degree")).alias("influence"))
+        enough = (n for n in range(1, _MOST_STEPS_PER_PASS) if error * shrinks_by**n <= allowed)
+        steps = next(enough, _MOST_STEPS_PER_PASS)
+
+
+def _chebyshev_weights(damping: float) -> Iterator[float]:
+    """How far each step overshoots the plain update."""
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - damping**2 * weight / 4)
+        yield weight
 
 
-def _spread(routes: DataFrame, shares: DataFrame, damping: float, weight: float) -> DataFrame:
+def _spread(lists: DataFrame, shares: DataFrame, damping: float, weight: float) -> DataFrame:
     """One step: `plain` is the ordinary update of a share, and `share` the accelerated one."""
-    own = F.col("node") == F.col("neighbour")
-    kept = [F.max(F.when(own, F.col(name))).alias(name) for name in ("degree", "share", "earlier")]
+    # A node also sends its own values to itself, so that a step reads its input only once.
+    carried = ("degree", "share", "earlier")
+    own = [f"max(if(node = receiver, {name}, NULL)) AS {name}" for name in carried]
     received = (
-        lookup(routes, shares, "node")
-        .groupBy("neighbour")
-        .agg(F.sum(F.when(~own, F.col("share"))).alias("inflow"), *kept)
+        lookup(lists, shares.select("node", "share", "earlier"), "node")
+        .selectExpr("*", "explode(array_append(neighbours, node)) AS receiver")
+        .groupBy("receiver")
+        .agg(F.expr("sum(if(node = receiver, 0, share)) AS inflow"), *map(F.expr, own))
     )
     plain = (1 - damping + damping * F.col("inflow")) / F.col("degree")
     return received.select(
-        F.col("neighbour").alias("node"),
+        F.col("receiver").alias("node"),
         "degree",
         plain.alias("plain"),
         (weight * plain + (1 - weight) * F.col("earlier")).alias("share"),

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import lookup
+
 
 def neighbours(links: DataFrame) -> DataFrame:
     """Every link as seen from both of its ends, as `node` and `neighbour`."""
@@ -12,3 +14,17 @@ def neighbours(links: DataFrame) -> DataFrame:
 def degrees(links: DataFrame) -> DataFrame:
     """Each node's number of links, as `degree`."""
     return neighbours(links).groupBy("node").agg(F.count("*").alias("degree"))
+
+
+def neighbour_lists(links: DataFrame, length: int = 1000) -> DataFrame:
+    """Each node's `degree` and `neighbours`; a hub has several rows of about `length` each.
+
+    A join with these shuffles and sorts about one row per node, not two per link.
+    """
+    part = F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("degree") / length))
+    return (
+        lookup(neighbours(links), degrees(links), "node")
+        .groupBy("node", "degree", part.alias("part"))
+        .agg(F.collect_list("neighbour").alias("neighbours"))
+        .drop("part")
+    )

@@ -10,6 +10,7 @@ from tallyworks.functions.text import blank_to_null
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.rows import stack
 from tallyworks.plans.retail.cleaning import EXPORTS, Export, Parents, RetailTables
+from tallyworks.sources.files import write_parquet
 
 NUMBER_CELLS = (
     "loyalty_points",
@@ -106,7 +107,12 @@ def duplicate_keys(raw: RetailTables) -> DataFrame:
 def _repeated_keys(export: Export, raw: DataFrame) -> DataFrame:
     """Most keys occur once, so only the rows of the others have their cells compared."""
     tidy = export.tidy(raw)
-    versions = lookup(tidy, _repeats(export, tidy), export.key).drop("line_no").distinct()
+    repeated = (
+        tidy.groupBy(export.key)
+        .agg(F.count("*").alias("row_count"), F.min("line_no").alias("first_line_no"))
+        .where(F.col("row_count") > 1)
+    )
+    versions = lookup(tidy, repeated, export.key).drop("line_no").distinct()
     return (
         versions.groupBy(export.key, "row_count", "first_line_no")
         .agg(F.count("*").alias("version_count"))
@@ -120,13 +126,9 @@ def _repeated_keys(export: Export, raw: DataFrame) -> DataFrame:
     )
 
 
-def _repeats(export: Export, tidy: DataFrame) -> DataFrame:
-    """The keys on several lines, with their `row_count` and `first_line_no`."""
-    return (
-        tidy.groupBy(export.key)
-        .agg(F.count("*").alias("row_count"), F.min("line_no").alias("first_line_no"))
-        .where(F.col("row_count") > 1)
-    )
+def quarantine(raw: RetailTables, parents: Parents, folder: str) -> DataFrame:
+    """Replace the subfolder `rejected_rows` by those rows, and return them as stored."""
+    return write_parquet(rejected_rows(raw, parents), f"{folder}/rejected_rows")
 
 
 def rejected_rows(raw: RetailTables, parents: Parents) -> DataFrame:
@@ -135,23 +137,27 @@ def rejected_rows(raw: RetailTables, parents: Parents) -> DataFrame:
     The reason is `duplicate` for a later line of a key, and otherwise the first required
     column without a valid value. An id that `parents` don't have is not valid.
     """
-    customers, products, orders = map(_examine, EXPORTS, raw)
-    examined = (customers, products, parents.null_unknown_ids(orders))
-    return stack(map(_with_reason, EXPORTS, examined))
-
-
-def _examine(export: Export, raw: DataFrame) -> DataFrame:
-    """All rows converted, with their raw `cells` and, if their key repeats, its first line."""
-    tidy = export.tidy(raw.withColumn("cells", F.struct(*export.cells)))
-    return export.convert(lookup(tidy, _repeats(export, tidy), export.key, "left"))
-
-
-def _with_reason(export: Export, examined: DataFrame) -> DataFrame:
-    reason = F.when(F.col("line_no") > F.col("first_line_no"), "duplicate").otherwise(export.flaw())
-    cells = F.map_from_arrays(F.lit(list(export.cells)), F.array("cells.*"))
-    return examined.select(
-        F.lit(export.name).alias("table_name"),
-        "line_no",
-        reason.alias("reason"),
-        cells.alias("cells"),
-    ).dropna(subset="reason")
+    customers, products, orders = (
+        export.convert(export.first_lines(rows)) for export, rows in zip(EXPORTS, raw)
+    )
+    first_lines = (customers, products, parents.null_unknown_ids(orders))
+    return stack(map(_rejected, EXPORTS, raw, first_lines))
+
+
+def _rejected(export: Export, raw: DataFrame, first_lines: DataFrame) -> DataFrame:
+    """The checks need few columns, so the wide raw rows are joined with their outcome last."""
+    outcomes = first_lines.select(
+        "line_no", F.lit(True).alias("is_first"), export.flaw().alias("flaw")
+    )
+    reason = (
+        F.when(F.col("is_first"), F.col("flaw"))
+        .when(blank_to_null(F.col(export.key)).isNull(), export.key)
+        .otherwise("duplicate")
+    )
+    cells = F.map_from_arrays(F.lit(list(export.cells)), F.array(*export.cells))
+    return (
+        raw.join(outcomes, "line_no", "left")
+        .withColumns({"table_name": F.lit(export.name), "reason": reason, "cells": cells})
+        .select("table_name", "line_no", "reason", "cells")
+        .dropna(subset="reason")
+    )

@@ -126,8 +126,8 @@ def retail_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every raw row that cleaning drops, and list the rows with their reasons."""
     raw = read_raw(spark, data_dir)
-    rejected = audits.rejected_rows(raw, cleaning.clean_parents(raw))
-    return write_parquet(rejected, new_folder(spark, "quarantine")).drop("cells")
+    rejected = audits.quarantine(raw, cleaning.clean_parents(raw), new_folder(spark, "quarantine"))
+    return rejected.drop("cells")
 
 
 def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:

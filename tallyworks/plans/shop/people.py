@@ -37,11 +37,12 @@ def email_counts(people: DataFrame) -> DataFrame:
 
 
 def write_email_lists(people: DataFrame, folder: str) -> DataFrame:
-    """Deliver `email_counts` as two lists, `list=repeated` and `list=single`; return both."""
+    """Deliver `email_counts` as `emails/list=repeated` and `emails/list=single`; return both."""
+    path = f"{folder}/emails"
     which_list = F.when(F.col("is_duplicate"), "repeated").otherwise("single")
     listed = email_counts(people).withColumn("list", which_list)
-    listed.write.mode("overwrite").partitionBy("list").parquet(folder)
-    return people.sparkSession.read.schema(listed.schema).parquet(folder).drop("list")
+    listed.write.mode("overwrite").partitionBy("list").parquet(path)
+    return people.sparkSession.read.schema(listed.schema).parquet(path).drop("list")
 
 
 def one_per_email(people: DataFrame) -> DataFrame:

@@ -11,11 +11,13 @@ T = TypeVar("T")
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# No result depends on these settings; any session with adaptive execution on will do.
+# No result depends on these settings, only the time and memory that it takes.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Above 2000 partitions Spark averages the sizes of shuffle blocks, which would hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.ui.enabled": "false",
     # A stream's state, such as one row per customer, then lives on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

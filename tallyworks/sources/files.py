@@ -64,7 +64,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the folder's contents by `rows`, and return the rows as stored."""
-    rows.write.mode("overwrite").parquet(path)
+def write_parquet(rows: DataFrame, path: str, *, replace: bool = True) -> DataFrame:
+    """Make `rows` a folder's contents, and return them as stored.
+
+    Unless `replace` is set, a folder that already exists is refused.
+    """
+    rows.write.parquet(path, mode="overwrite" if replace else "errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

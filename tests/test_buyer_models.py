@@ -3,12 +3,10 @@
 import random
 from datetime import date, timedelta
 
-import numpy as np
 import pytest
 
 from tallyworks.plans.retail import models
-from tallyworks.plans.retail.inputs import read_clean
-from tallyworks.sources.workspace import stage
+from tests.expectations import area_under_curve, assert_tighter_than_thirds
 from tests.support import frame, tuples
 
 SCHEMA = "customer_id string, order_date date, total_amount double"
@@ -28,33 +26,13 @@ def made_orders():
     return orders + [("walk-in", day, amount) for _, day, amount in orders[::2]]
 
 
-@pytest.fixture(scope="module", params=["made", "usual"])
-def orders(request, spark, usual_tables):
-    if request.param == "made":
-        return frame(spark, SCHEMA, made_orders())
-    return stage(read_clean(spark, usual_tables).orders, "orders")
-
-
-def scatter(groups):
-    return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
+@pytest.fixture(scope="module")
+def orders(spark):
+    return frame(spark, SCHEMA, made_orders())
 
 
 def test_clusters_are_tighter_than_thirds(orders):
-    buyers = models.buyer_clusters(orders).toPandas().set_index("customer_id").sort_index()
-    history = orders.toPandas().groupby("customer_id")
-    last = history["order_date"].max()
-    assert list(buyers["recency_days"]) == [(last.max() - day).days for day in last]
-    assert list(buyers["order_count"]) == list(history.size())
-    assert list(buyers["spend"]) == pytest.approx(list(history["total_amount"].sum()))
-
-    points = np.column_stack([buyers["recency_days"], np.log1p(buyers[["order_count", "spend"]])])
-    points = (points - points.mean(axis=0)) / points.std(axis=0)
-    clusters = [points[buyers["cluster_no"] == number] for number in range(3)]
-    assert all(len(cluster) for cluster in clusters)
-    gaps = [np.linalg.norm(points - cluster.mean(axis=0), axis=1) for cluster in clusters]
-    assert (np.argmin(gaps, axis=0) == buyers["cluster_no"]).mean() >= 0.95
-    for feature in points.T:
-        assert scatter(clusters) <= scatter(np.array_split(points[feature.argsort()], 3))
+    assert_tighter_than_thirds(models.buyer_clusters(orders).toPandas())
 
 
 def test_equal_buyers_share_a_cluster(spark):
@@ -62,11 +40,6 @@ def test_equal_buyers_share_a_cluster(spark):
     assert models.buyer_clusters(alike).select("cluster_no").distinct().count() == 1
 
 
-def area_under_curve(scores, outcomes):
-    hits, misses = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * misses)
-
-
 def test_repeat_buyers_are_ranked_as_well_as_by_recency(orders):
     result = models.repeat_buyers(orders, CUTOFF).toPandas().set_index("customer_id").sort_index()
     rows = orders.toPandas()

@@ -39,7 +39,7 @@ def test_retail_from_load_to_reports_on_merged_orders(spark, run, tmp_path):
     exports, rejects = write_exports(tmp_path / "in"), tmp_path / "rejects"
     counts = run("load", exports, "--quarantine", rejects, *tables)
     assert ("orders", 8, 2) in tuples(counts)
-    assert spark.read.parquet(str(rejects)).count() == 11
+    assert spark.read.parquet(str(rejects / "rejected_rows")).count() == 11
     assert tuples(run("sql", "SELECT count(*) AS n FROM orders", *tables[:2])) == [(2,)]
 
     change = f"1,2025-01-01T00:00:00Z,{NEW_ORDER}"

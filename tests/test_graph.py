@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tallyworks.operators import graph
+from tallyworks.operators.graph.links import neighbour_lists
 from tallyworks.plans.heroes.network import Network
 from tests.support import bag, frame, settings, tuples
 
@@ -52,6 +53,13 @@ def as_nodes(spark, nodes):
     return frame(spark, "node bigint", zip(nodes))
 
 
+def test_a_hub_has_its_neighbours_in_several_lists(spark):
+    links = {(0, node) for node in range(1, 401)}
+    lists = tuples(neighbour_lists(as_links(spark, links), 50).where("node = 0"))
+    assert sorted(node for _, _, some in lists for node in some) == list(range(1, 401))
+    assert all(degree == 400 and len(some) < 100 for _, degree, some in lists)
+
+
 def test_distances_from_several_sources(spark):
     links, sources = tangled_links(), [105, 300, 999]
     result = graph.distances(as_links(spark, links), as_nodes(spark, sources))

@@ -58,7 +58,7 @@ def test_repeated_and_single_emails_are_delivered_apart(spark, staff, tmp_path):
         "repeated": [("a@x.example", 2, True)],
         "single": [("b@x.example", 1, False), (None, 1, False)],
     }.items():
-        assert bag(spark.read.parquet(str(tmp_path / f"list={name}"))) == bag(expected)
+        assert bag(spark.read.parquet(str(tmp_path / "emails" / f"list={name}"))) == bag(expected)
 
 
 def test_a_missing_amount_is_not_the_same_as_no_purchase(staff, purchases):
