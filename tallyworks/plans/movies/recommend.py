@@ -12,6 +12,7 @@ from tallyworks.operators.cooccurrence import pair_totals
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.rows import top_per_group
 from tallyworks.operators.windows import numbered
+from tallyworks.plans.movies.similarity import highest_first
 from tallyworks.session import shuffle_partitions
 from tallyworks.sources.workspace import stage
 
@@ -47,7 +48,7 @@ def from_neighbours(ratings: DataFrame, neighbours: DataFrame, n: int = 10) -> D
         )
         .where(~F.col("is_seen") & (F.col("support") > 0))
     )
-    best = top_per_group(candidates, ["user_id"], [F.round("weight", 9).desc(), "movie_id"], n)
+    best = top_per_group(candidates, ["user_id"], [highest_first("weight"), "movie_id"], n)
     return best.select("user_id", "place", "movie_id", "weight", "support")
 
 

@@ -124,15 +124,17 @@ def strong_pairs(ratings: DataFrame, thresholds: Thresholds = Thresholds()) -> D
     return scored(pair_sums(profiles)).where(thresholds.exceeded())
 
 
-def nearest(pairs: DataFrame, n: int = 10) -> DataFrame:
-    """Each movie's `n` most similar movies among scored pairs, with their `place`.
+def highest_first(score: str) -> Column:
+    """A descending order at nine decimals, so that rounding noise doesn't decide a tie."""
+    return F.rint(F.col(score) * 1e9).desc()
 
-    Scores are compared at nine decimals, so that rounding noise doesn't decide a tie.
-    """
+
+def nearest(pairs: DataFrame, n: int = 10) -> DataFrame:
+    """Each movie's `n` most similar movies among scored pairs, with their `place`."""
     sides = F.array(
         F.struct(F.col("movie1").alias("movie_id"), F.col("movie2").alias("similar_id")),
         F.struct(F.col("movie2").alias("movie_id"), F.col("movie1").alias("similar_id")),
     )
     directed = pairs.select(F.inline(sides), "score", F.col("num_pairs").alias("strength"))
-    best_first = [F.round("score", 9).desc(), F.desc("strength"), "similar_id"]
+    best_first = [highest_first("score"), F.desc("strength"), "similar_id"]
     return top_per_group(directed, ["movie_id"], best_first, n)

@@ -12,7 +12,7 @@ from tallyworks.operators.windows import trailing_measures
 from tallyworks.plans.retail.cleaning import ORDER_COLUMNS, ORDER_SCHEMA, ORDERS, Parents
 from tallyworks.plans.retail.reports import revenue_by_month
 from tallyworks.sources.partitioned import ChangingTable
-from tallyworks.sources.workspace import cached, stage
+from tallyworks.sources.workspace import discarding_staged, stage
 
 log = logging.getLogger(__name__)
 
@@ -78,10 +78,9 @@ def merge_changes(
         return
     valid = valid_changes(raw_changes, parents)
     newest_first = [F.desc("changed_at"), F.desc("line_no")]
-    with (
-        cached(first_per_key(valid, ["order_id"], newest_first)) as latest,
-        cached(_newer_than_stored(latest, orders.read())) as winners,
-    ):
+    with discarding_staged(orders.spark):
+        latest = stage(first_per_key(valid, ["order_id"], newest_first), "latest")
+        winners = stage(_newer_than_stored(latest, orders.read()), "winners")
         old_and_new = F.explode(F.array_compact(F.array("stored_date", "order_date")))
         months = orders.partitions_of(winners.select(old_and_new.alias("order_date")))
         others = orders.read(months).join(winners, "order_id", "anti")

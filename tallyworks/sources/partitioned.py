@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyworks.sources.files import write_parquet
 from tallyworks.sources.folders import Folder
-from tallyworks.sources.workspace import cached
+from tallyworks.sources.workspace import discarding_staged, stage
 
 log = logging.getLogger(__name__)
 
@@ -107,7 +107,8 @@ class GrowingTable(PartitionedTable):
         if not self.partitions():
             self._overwrite(rows, "batch_no")
         else:
-            with cached(rows):
+            with discarding_staged(self.spark):
+                rows = stage(rows, "batch")
                 partitions = partitions or self.partitions_of(rows)
                 earlier = self._scan(partitions, numbered).where(F.col("batch_no") < batch_no)
                 known = earlier.join(rows, key, "semi")
@@ -178,7 +179,8 @@ class ChangingTable(PartitionedTable):
         if not self.exists():
             self.replace((), rows)
             return
-        with cached(rows):
+        with discarding_staged(self.spark):
+            rows = stage(rows, "upserts")
             touched = self.partitions_of(rows)
             stored = self.read(touched)
             kept = stored.join(rows, [stored[key].eqNullSafe(rows[key]) for key in keys], "anti")

@@ -2,7 +2,7 @@
 
 What is written here survives the loss of any executor. Results are read from it lazily,
 so they stay; each application works in a subfolder of its own, which can be dropped once
-the application has ended. Streams, which don't end, use `discarding_staged`.
+the application has ended. Steps that a stream repeats without end use `discarding_staged`.
 """
 
 import tempfile
@@ -69,17 +69,3 @@ def discarding_staged(spark: SparkSession) -> Iterator[None]:
         _staged_folders.reset(token)
         for folder in made:
             Folder(spark, folder).remove()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block that reads them several times.
-
-    This suits the steps of a long-running stream, as it leaves no files behind. A lost
-    block is recomputed, so `rows` must be deterministic.
-    """
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

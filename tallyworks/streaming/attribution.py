@@ -11,7 +11,7 @@ from tallyworks.plans.events import validation
 from tallyworks.plans.events.attribution import LEAD_UP, attribute_orders
 from tallyworks.plans.events.sessions import placeable
 from tallyworks.sources.partitioned import ChangingTable, GrowingTable
-from tallyworks.sources.workspace import cached, discarding_staged
+from tallyworks.sources.workspace import discarding_staged, stage
 from tallyworks.streaming.job import StreamJob
 
 _EVENT_SCHEMA = (
@@ -33,18 +33,13 @@ def attributed_orders(requests: DataFrame, folder: str, lead_up: timedelta = LEA
     history = GrowingTable(spark, f"{folder}/events", _EVENT_SCHEMA, "day", day)
     orders = ChangingTable(spark, f"{folder}/table", _ORDER_SCHEMA, "day", day)
 
-    def attribute(events: DataFrame) -> None:
+    def store(batch: DataFrame, batch_no: int) -> None:
+        events = history.add(batch_no, batch.distinct(), "request_id")
         with discarding_staged(spark):
+            if batch_no > 0:
+                events = stage(_events_near(history, events, lead_up), "events")
             orders.upsert(attribute_orders(events, lead_up), ["request_id"])
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        new_events = history.add(batch_no, batch.distinct(), "request_id")
-        if batch_no == 0:
-            attribute(new_events)
-        else:
-            with cached(_events_near(history, new_events, lead_up)) as near:
-                attribute(near)
-
     accepted = validation.accepted(placeable(requests)).select(*history.schema.names)
     return StreamJob(accepted.writeStream.foreachBatch(store), folder, orders.read)
 

@@ -9,7 +9,7 @@ from tallyworks.functions.dates import shifted, utc_date
 from tallyworks.operators.spans import merge_spans
 from tallyworks.plans.events.sessions import SESSION_GAP, as_spans, placeable
 from tallyworks.sources.partitioned import ChangingTable, GrowingTable
-from tallyworks.sources.workspace import cached
+from tallyworks.sources.workspace import discarding_staged, stage
 from tallyworks.streaming.job import StreamJob
 
 _SESSION_SCHEMA = "user_id bigint, started_at timestamp, ended_at timestamp, event_count bigint"
@@ -44,12 +44,13 @@ def _extend_sessions(
     if not sessions.exists():
         sessions.replace((), merge_spans(spans, "user_id", gap, ["event_count"]), change)
         return
-    with (
-        cached(_within_reach(sessions, events, gap)) as near,
-        cached(merge_spans(near.unionByName(spans), "user_id", gap, ["event_count"])) as merged,
-    ):
-        days = sessions.partitions_of(near.unionByName(merged))
+    with discarding_staged(sessions.spark):
+        near = stage(_within_reach(sessions, events, gap), "sessions")
+        spans = near.unionByName(spans)
+        # A merged session ends where one of its spans does.
+        days = sessions.partitions_of(spans)
         others = sessions.read(days).join(near, ["user_id", "started_at"], "anti")
+        merged = merge_spans(spans, "user_id", gap, ["event_count"])
         sessions.replace(days, others.unionByName(merged), change)
 
 
