@@ -4,6 +4,8 @@ The range checks mention their argument twice, so give them a column that an ear
 projection has parsed rather than the parsing expression itself.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,7 +21,9 @@ _FRACTION_ONLY = r"\s*+[+-]?\.\d++\s*+"
 def parse_number(cell: Column) -> Column:
     """A finite decimal number, with optional sign and exponent, as a double."""
     value = F.regexp_substr(cell, F.lit(_NUMBER)).try_cast("double")
-    return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
+    # The remainder keeps a finite value and turns an infinite one into NaN. Unlike a
+    # comparison it names the value only once, so the cell is parsed only once.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def parse_integer(cell: Column) -> Column:

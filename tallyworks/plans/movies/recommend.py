@@ -55,9 +55,11 @@ def from_neighbours(ratings: DataFrame, neighbours: DataFrame, n: int = 10) -> D
 def from_watching(training: DataFrame, n: int = 10, links_per_movie: int = 20) -> DataFrame:
     """Each user's `n` best unseen movies by an item-to-item model of who watches what.
 
-    A movie's `score` is the share of all users who rated it, plus a learned lift from each
-    movie of the user that links to it. Lifts are positive, so the best movies are either
-    linked or among the most popular, and no user needs the whole catalog scored.
+    The model is each movie's `links_per_movie` nearest neighbours (Deshpande and Karypis,
+    "Item-based top-N recommendation algorithms", 2004). A movie's `score` is the share of all
+    users who rated it, plus a learned lift from each movie of the user that links to it.
+    Lifts are positive, so the best movies are either linked or among the most popular: the
+    lists are the model's exact best without scoring the whole catalog for anybody.
     """
     seen = stage(training.select("user_id", "movie_id").distinct(), "seen")
     movies = stage(_by_popularity(seen), "popularity")

@@ -33,7 +33,7 @@ def order_history(first_orders: DataFrame, changes: DataFrame) -> DataFrame:
     changes = stage(changes, "changes")
     replaced = stage(with_match(first_orders, changes, "order_id"), "replaced")
     # In order of age, a version's successor is the row before it.
-    age = F.struct(F.isnull("changed_at"), -F.unix_micros("changed_at"), -F.col("line_no"))
+    age = F.struct(F.isnull("changed_at"), -F.unix_micros("changed_at"), F.bitwise_not("line_no"))
     versions = trailing_measures(
         replaced.unionByName(changes, allowMissingColumns=True).withColumn("age", age),
         "order_id",

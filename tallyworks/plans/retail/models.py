@@ -4,7 +4,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,12 +43,7 @@ def buyer_clusters(orders: DataFrame, clusters: int = 3) -> DataFrame:
             for feature, mean, spread in zip(features, overall["means"], overall["spreads"])
         ]
         points = buyers.withColumn("features", array_to_vector(F.array(*standardized)))
-        attempts = [
-            KMeans(k=clusters, seed=seed, maxIter=50, tol=0.005, predictionCol="cluster_no")
-            for seed in _SEEDS
-        ]
-        fitted = run_together(orders.sparkSession, *[partial(one.fit, points) for one in attempts])
-        clustered = min(fitted, key=lambda model: model.summary.trainingCost).transform(points)
+        clustered = _best_k_means(points, clusters).transform(points)
 
     recency = F.lit(overall["latest_day"]).cast("int") - F.col("last_day")
     return clustered.select(
@@ -56,6 +51,16 @@ def buyer_clusters(orders: DataFrame, clusters: int = 3) -> DataFrame:
     )
 
 
+def _best_k_means(points: DataFrame, clusters: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        # The default block solver fails when there are fewer distinct points than clusters.
+        k_means = KMeans(k=clusters, seed=seed, solver="row", maxIter=50, tol=0.005)
+        return k_means.setPredictionCol("cluster_no").fit(points)
+
+    fitted = run_together(points.sparkSession, *[partial(fit, seed) for seed in _SEEDS])
+    return min(fitted, key=lambda model: model.summary.trainingCost)
+
+
 def repeat_buyers(orders: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
     """Each earlier buyer's `probability` of ordering in the `months` from `cutoff`.
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_of
+from tallyworks.operators.rows import compute_once
 from tallyworks.plans.retail.cleaning import RetailTables
 
 # Orders in these states bring in no money and use up no stock.
@@ -24,7 +25,8 @@ def margin_by_category(tables: RetailTables) -> DataFrame:
     Only standing orders count whose amount and product cost are both known.
     """
     sales = (
-        tables.orders.where(_stands() & F.isnotnull("total_amount"))
+        compute_once(tables.orders, ["total_amount", "order_status"])
+        .where(_stands() & F.isnotnull("total_amount"))
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units"), F.sum("total_amount").alias("revenue"))
     )
@@ -46,7 +48,8 @@ def discount_impact(orders: DataFrame) -> DataFrame:
     """Per band of discount: whether orders get bigger, and how many of them are undone."""
     band = F.coalesce(*[F.when(F.col("discount_pct") <= top, top) for top in DISCOUNT_BANDS])
     return (
-        orders.dropna(subset="discount_pct")
+        compute_once(orders, ["discount_pct"])
+        .dropna(subset="discount_pct")
         .groupBy(band.alias("discount_up_to"))
         .agg(
             F.count("*").alias("order_count"),
@@ -98,8 +101,9 @@ def stock_cover(tables: RetailTables, days: int = 90) -> DataFrame:
 def amount_mismatches(orders: DataFrame, tolerance: float = 0.015) -> DataFrame:
     """The orders whose total is not quantity times price less discount, within `tolerance`."""
     paid_share = 1 - F.col("discount_pct").cast("double") / 100
+    figures = ["quantity", "unit_price", "discount_pct", "total_amount"]
     return (
-        orders.select("order_id", "quantity", "unit_price", "discount_pct", "total_amount")
+        compute_once(orders.select("order_id", *figures), figures)
         .withColumn("expected_amount", F.col("quantity") * F.col("unit_price") * paid_share)
         .where(F.abs(F.col("total_amount") - F.col("expected_amount")) > tolerance)
     )

@@ -35,9 +35,11 @@ def test_clusters_are_tighter_than_thirds(orders):
     assert_tighter_than_thirds(models.buyer_clusters(orders).toPandas())
 
 
-def test_equal_buyers_share_a_cluster(spark):
-    alike = frame(spark, SCHEMA, [(name, CUTOFF, None) for name in "abcd"])
-    assert models.buyer_clusters(alike).select("cluster_no").distinct().count() == 1
+@pytest.mark.parametrize("amounts", [[None], [1.0, 9.0], [None] * 4, [1.0, 1.0, 9.0, 9.0]])
+def test_fewer_kinds_of_buyers_than_clusters(spark, amounts):
+    few = frame(spark, SCHEMA, [(str(n), CUTOFF, amount) for n, amount in enumerate(amounts)])
+    kinds = set(tuples(models.buyer_clusters(few).select("spend", "cluster_no")))
+    assert len(kinds) == len({cluster for _, cluster in kinds}) == len(set(amounts))
 
 
 def test_repeat_buyers_are_ranked_as_well_as_by_recency(orders):

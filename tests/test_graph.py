@@ -73,6 +73,12 @@ def test_distances_have_no_depth_limit(spark):
     assert bag(result) == bag(distances_from(adjacency(links), [0]).items())
 
 
+@pytest.mark.parametrize("nodes", [8, 15])
+def test_distances_that_end_with_a_sweep(spark, nodes):
+    result = graph.distances(as_links(spark, chain(range(nodes))), as_nodes(spark, [0]))
+    assert bag(result) == bag((node, node) for node in range(nodes))
+
+
 def test_distances_go_on_by_level_where_the_rest_is_too_large(spark):
     links = as_links(spark, chain(range(18)))
     result = graph.distances(links, as_nodes(spark, [0]), small_part_links=1)

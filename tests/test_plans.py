@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallyworks.plans.retail import operations
 from tallyworks.plans.retail.inputs import read_clean
 from tallyworks.queries import QUERIES
 from tests.support import executed_plan, settings
@@ -61,7 +62,13 @@ def test_groups_are_cut_down_before_the_shuffle(plan_of, name):
 
 def test_cleaning_stays_within_what_java_compiles(spark, usual_tables, capsys):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        for table in read_clean(spark, usual_tables):
-            table.explain("codegen")
+        tables = read_clean(spark, usual_tables)
+        filtered = [
+            tables.orders.where("total_amount > 100"),
+            operations.margin_by_category(tables),
+            operations.amount_mismatches(tables.orders),
+        ]
+        for rows in (*tables, *filtered):
+            rows.explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert 0 < max(map(int, sizes)) < LARGEST_COMPILED_METHOD
