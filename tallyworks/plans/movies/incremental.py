@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tallyworks.operators.joins import with_match
 from tallyworks.plans.movies.similarity import PAIR_SUMS, pair_sums, rating_profiles, scored
 from tallyworks.sources.files import write_parquet
-from tallyworks.sources.folders import Folder
 from tallyworks.sources.partitioned import ChangingTable
 from tallyworks.sources.workspace import stage
 
@@ -54,8 +53,7 @@ class SimilarityStore:
 
     def deliveries(self) -> list[str]:
         """The deliveries that are counted; one that stopped halfway is not."""
-        stored = Folder(self._spark, self._profiles).names()
-        return [name for name in stored if self._pairs.has_applied(name)]
+        return sorted(self._pairs.applied_changes())
 
     def pairs(self) -> DataFrame:
         """Every pair's `score` and `num_pairs`."""

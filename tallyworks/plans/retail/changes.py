@@ -18,11 +18,13 @@ log = logging.getLogger(__name__)
 
 _STORED_ORDER_SCHEMA = f"{ORDER_SCHEMA}, changed_at timestamp, line_no bigint, merge_action string"
 _REPORT_SCHEMA = "order_month date, order_count bigint, units_sold bigint, monthly_revenue double"
+_FIRST_CHANGE = "(first orders)"
 
 
 def valid_changes(raw_changes: DataFrame, parents: Parents) -> DataFrame:
-    """The changes that pass the checks on orders; an order may have several."""
-    return parents.keep_known(ORDERS.valid_rows(ORDERS.tidy(raw_changes)))
+    """The changes that have a time and pass the checks on orders; an order may have several."""
+    timed = raw_changes.where(F.isnotnull("changed_at"))
+    return parents.keep_known(ORDERS.valid_rows(ORDERS.tidy(timed)))
 
 
 def order_history(first_orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def open_orders(folder: str, first_orders: DataFrame) -> ChangingTable:
             "line_no": F.lit(None).cast("bigint"),
             "merge_action": F.lit("kept"),
         }
-        orders.replace((), first_orders.withColumns(unchanged))
+        orders.replace((), first_orders.withColumns(unchanged), _FIRST_CHANGE)
     return orders
 
 
@@ -70,7 +72,7 @@ def merge_changes(
 
     Invalid rows change nothing. Of an order's valid versions, the stored one included, the
     latest `changed_at` wins, then the highest `line_no`. So changes can be merged in any
-    order and any number of times. A `delivery` name lets the monthly report follow.
+    order and any number of times. A named `delivery` that was merged before is skipped.
     """
     orders.recover()
     if delivery and orders.has_applied(delivery):
@@ -111,21 +113,22 @@ def open_monthly_report(folder: str, orders: ChangingTable) -> ChangingTable:
     report = ChangingTable(orders.spark, folder, _REPORT_SCHEMA, "month", F.col("order_month"))
     report.recover()
     if not report.exists():
-        report.replace((), revenue_by_month(orders.read()))
+        report.replace((), revenue_by_month(orders.read()), _FIRST_CHANGE)
     return report
 
 
-def refresh_monthly_report(report: ChangingTable, orders: ChangingTable, delivery: str) -> set[str]:
-    """Recompute the months that a merged delivery touched, and return them.
+def refresh_monthly_report(report: ChangingTable, orders: ChangingTable) -> None:
+    """Recompute the months that merges have touched since the last refresh.
 
-    The orders table remembers those months, so a job that stopped between the merge and
-    the refresh can simply be run again.
+    The orders table remembers the months of every merge. So the report also catches up with
+    merges by a stream, or by a job that stopped before its refresh.
     """
-    months = orders.partitions_changed_by(delivery)
     report.recover()
-    if not report.has_applied(delivery):
-        report.replace(months, revenue_by_month(orders.read(months)), delivery)
-    return months
+    fresh: set[str] = set()
+    for change in orders.applied_changes() - report.applied_changes():
+        months = orders.partitions_changed_by(change) - fresh
+        report.replace(months, revenue_by_month(orders.read(months)), change)
+        fresh |= months
 
 
 def merge_and_refresh(
@@ -138,5 +141,6 @@ def merge_and_refresh(
     orders = open_orders(f"{folder}/orders", first_orders)
     report = open_monthly_report(f"{folder}/monthly_revenue", orders)
     merge_changes(orders, raw_changes, parents, delivery)
-    months = refresh_monthly_report(report, orders, delivery)
+    refresh_monthly_report(report, orders)
+    months = orders.partitions_changed_by(delivery)
     return report.read().withColumn("refreshed", F.col("order_month").cast("string").isin(months))

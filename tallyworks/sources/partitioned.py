@@ -9,7 +9,7 @@ import logging
 import uuid
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,6 +145,12 @@ class ChangingTable(PartitionedTable):
         """Whether a change of this name is in the table."""
         return self._files.has(_marker_of(change))
 
+    def applied_changes(self) -> set[str]:
+        """The names of all changes that are in the table."""
+        markers = Folder(self.spark, f"{self.folder}/_changes").names()
+        parts = (marker.partition("-") for marker in markers)
+        return {unquote(name) for kind, _, name in parts if kind == "applied"}
+
     def partitions_changed_by(self, change: str) -> set[str]:
         """The partitions that an applied change replaced."""
         return set(self._change_in(_marker_of(change)).partitions)

@@ -129,6 +129,7 @@ MOVE_FIRST_ORDER = [
     (3, at(4), *order("R1", "2024-05-01", "2")),
     (4, at(9), *order("R1", "2024-06-01", "3", customer_id="unknown")),
     (5, at(1), *order("R4", "2024-04-01", None)),
+    (6, None, *order("R3", "2024-03-01", "4")),
 ]
 REPORT_AFTER_MOVE = {2: (17.0, True), 3: (10.0, False), 4: (None, True)}
 
@@ -148,7 +149,7 @@ def test_changes_move_orders_between_months(spark, deliver, tmp_path):
     assert stored() == expected
 
     february = set(tmp_path.glob("*/month=2024-02-01/part-*"))
-    newer = [*MOVE_FIRST_ORDER, (6, at(2), *order("R4", "2024-04-02", "5"))]
+    newer = [*MOVE_FIRST_ORDER, (7, at(2), *order("R4", "2024-04-02", "5"))]
     assert deliver("second", newer) == {2: (17.0, False), 3: (10.0, False), 4: (5.0, True)}
     assert stored() == {**expected, "R4": (5.0, "inserted")}
     assert set(tmp_path.glob("*/month=2024-02-01/part-*")) == february
@@ -164,6 +165,12 @@ def test_a_stopped_delivery_can_be_run_again(deliver, step):
     assert deliver("first", MOVE_FIRST_ORDER) == REPORT_AFTER_MOVE
 
 
+def test_the_report_catches_up_with_a_merge_that_it_missed(deliver):
+    with stopping(changes, "refresh_monthly_report"), pytest.raises(Stopped):
+        deliver("first", MOVE_FIRST_ORDER)
+    assert deliver("next", []) == {2: (17.0, False), 3: (10.0, False), 4: (None, False)}
+
+
 @pytest.mark.parametrize("min_common", [2, 3, 4])
 def test_product_pairs_are_exact_with_several_walk_in_accounts(spark, min_common):
     chance = random.Random(min_common)
