@@ -26,7 +26,14 @@ def product_similarity(orders: DataFrame, min_common: int = 3) -> DataFrame:
     sized = lookup(bought, baskets, "customer_id").withColumn(
         "size", F.struct("basket", "customer_id")
     )
-    products = stage(_with_largest_buyers(sized, min_common - 1), "products")
+    counts = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    products = stage(
+        _largest_buyers(sized, min_common - 1)
+        .join(counts.where(F.col("buyers") >= min_common), "product_id")
+        .orderBy("large_from", "product_id")
+        .withColumn("product_no", F.monotonically_increasing_id()),
+        "products",
+    )
     entries = lookup(sized, products, "product_id").select(
         "customer_id", "product_no", (F.col("size") < F.col("large_from")).alias("is_small")
     )
@@ -41,11 +48,16 @@ def product_similarity(orders: DataFrame, min_common: int = 3) -> DataFrame:
         by={"no1": F.col("a.product_no"), "no2": F.col("b.product_no")},
         totals={"small_buyers": F.lit(1)},
     )
+    return _scored(pairs, products).where(F.col("common_buyers") >= min_common)
+
+
+def _scored(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the common large buyers to each pair's small ones, and name and score the pair."""
     facts = products.select("product_no", "product_id", "buyers", "large_buyers")
     pairs = lookup(pairs, facts.toDF("no1", "id1", "buyers1", "large1"), "no1")
     pairs = lookup(pairs, facts.toDF("no2", "id2", "buyers2", "large2"), "no2")
     common = F.col("small_buyers") + F.size(F.array_intersect("large1", "large2"))
-    return pairs.where(common >= min_common).select(
+    return pairs.select(
         F.least("id1", "id2").alias("product1"),
         F.greatest("id1", "id2").alias("product2"),
         common.alias("common_buyers"),
@@ -53,19 +65,12 @@ def product_similarity(orders: DataFrame, min_common: int = 3) -> DataFrame:
     )
 
 
-def _with_largest_buyers(sized: DataFrame, n: int) -> DataFrame:
-    """The products with over `n` `buyers`, and the `n` of them with the largest baskets.
-
-    `large_from` is the size of the least of those, and `product_no` rises with it.
-    """
-    counts = sized.groupBy("product_id").agg(F.count("*").alias("buyers"))
+def _largest_buyers(sized: DataFrame, n: int) -> DataFrame:
+    """Each product's `n` buyers with the largest baskets; `large_from` is the least one's size."""
     return (
         top_per_group(sized, ["product_id"], [F.desc("basket"), F.desc("customer_id")], n)
         .groupBy("product_id")
         .agg(F.collect_list("customer_id").alias("large_buyers"), F.min("size").alias("large_from"))
-        .join(counts.where(F.col("buyers") > n), "product_id")
-        .orderBy("large_from", "product_id")
-        .withColumn("product_no", F.monotonically_increasing_id())
     )
 
 

@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from tallyworks import cli
+from tallyworks.queries import QUERIES
 from tallyworks.sources.tables import ORDER_CELLS
 from tests.made_exports import write_exports
 from tests.support import bag, tuples
@@ -112,3 +113,10 @@ def test_named_queries(run, usual_tables):
     assert bag(ends.select("side")) == {("head",): 10, ("tail",): 10}
     with pytest.raises(SystemExit, match="no query"):
         run("query", "unheard_of", usual_tables)
+
+
+def test_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(query.__doc__ and f"{name}: " in shown for name, query in QUERIES.items())

@@ -1,6 +1,7 @@
 """Files, catalog tables and the shared folder. All damaged text here is made up."""
 
 import os
+import tempfile
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -98,9 +99,14 @@ def test_only_tables_staged_within_the_block_are_discarded(spark):
     assert before.count() == 3
 
 
-def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
+def test_only_a_single_machine_may_do_without_a_shared_folder(spark, monkeypatch, tmp_path):
+    context, chosen = spark.sparkContext, [None]
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    monkeypatch.setattr(context, "getCheckpointDir", lambda: chosen[-1])
+    monkeypatch.setattr(context, "setCheckpointDir", chosen.append)
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+
+    with monkeypatch.context() as cluster, pytest.raises(RuntimeError, match="checkpoint.dir"):
+        cluster.setattr(context, "master", "yarn")
         workspace.new_folder(spark, "anything")
+    assert workspace.new_folder(spark, "anything").startswith(str(tmp_path))

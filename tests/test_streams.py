@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from tallyworks.plans.retail.changes import open_orders
 from tallyworks.plans.retail.inputs import read_clean_orders, stage_parents
 from tallyworks.sources.partitioned import ChangingTable
-from tallyworks.sources.tables import stream_folder
+from tallyworks.sources.tables import read_table, stream_folder
+from tallyworks.sources.workspace import new_folder
 from tallyworks.statements import statement
 from tallyworks.streaming import attribution, events, orders, sessions, spending
 from tests.support import assert_same_rows, at, bag, frame, run_sql, started_together, stopping
@@ -87,6 +88,24 @@ def test_streamed_changes_equal_one_merge(spark, odd_tables, tmp_path):
     assert_same_rows(stored.read().drop("changed_at", "line_no"), expected)
 
 
+def test_a_running_stream_leaves_nothing_in_the_shared_folder(spark, odd_tables, tmp_path):
+    shared = Path(new_folder(spark, "unused")).parent
+    before = set(shared.glob("*"))
+    inbox = str(tmp_path / "inbox")
+    read_table(spark, odd_tables, "event_requests").repartition(2).write.parquet(inbox)
+    requests = stream_folder(spark, inbox, "event_requests", files_per_batch=1)
+    job = sessions.user_sessions(requests, str(tmp_path / "output"))
+
+    running = job.start(every="1 second")
+    try:
+        running.processAllAvailable()
+        assert running.lastProgress["batchId"] >= 1
+    finally:
+        running.stop()
+    assert_same_rows(job.read(), run_sql(statement("stream_sessions"), odd_tables))
+    assert set(shared.glob("*")) == before
+
+
 @pytest.fixture
 def post(spark, tmp_path):
     """A function that delivers (id, minute, type) events of one user and runs a job on them."""
