@@ -33,11 +33,11 @@ class Folder:
         finally:
             stream.close()
 
-    def write(self, name: str, text: str) -> None:
-        """Make a new file appear with all of its text at once."""
+    def write(self, name: str, content: str | bytes) -> None:
+        """Make a new file appear with all of its content at once."""
         stream = self._system.create(self._path_type(self._root, f"{name}.draft"))
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         self.rename(f"{name}.draft", name)
