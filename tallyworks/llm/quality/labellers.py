@@ -8,59 +8,59 @@ import numpy as np
 from tallyworks.llm.quality.texts import Texts
 from tallyworks.llm.ragged import Ragged
 
+# Letters or digits with single marks between them, and ordinary punctuation around.
+_PLAIN_WORD = r"""^\pP?[\pL\pM\pN]+(\pP[\pL\pM\pN]+)*[\p{Pe}\p{Pf}"']?\pP?[\p{Pe}\p{Pf}"']?$"""
+_LOWER_CASE_WORD = r"^\pL?[\p{Ll}\p{Lo}\pM]+\pP?$"
+
 
 class Labeller(NamedTuple):
-    """Votes 1 if its `measure` is at `good` or beyond, and -1 if it is at `bad` or beyond.
+    """Votes by the share of a text's words that are `flawed` in some way.
 
-    It votes 0 in between, and on texts of fewer than `min_words`.
+    The vote is -1 above `bad_above`, 1 below `good_below`, and otherwise 0, as it is on texts
+    of fewer than `min_words`. Lacking one narrow flaw proves little, so most never vote 1.
     """
 
-    measure: Callable[[Texts], np.ndarray]
-    good: float
-    bad: float
+    flawed: Callable[[Texts], np.ndarray]
+    bad_above: float
+    good_below: float = 0.0
     min_words: int = 3
 
     def votes(self, texts: Texts) -> np.ndarray:
         """The vote on each text."""
-        way_to_good = (self.measure(texts) - self.bad) / (self.good - self.bad)
-        return ((way_to_good >= 1).astype(int) - (way_to_good <= 0)) * (texts.n_words >= self.min_words)
+        share = self.flawed(texts) / np.maximum(texts.n_words, 1)
+        votes = (share < self.good_below).astype(int) - (share > self.bad_above)
+        return votes * (texts.n_words >= self.min_words)
 
 
-def _per_word(count: Callable[[Texts], np.ndarray]) -> Callable[[Texts], np.ndarray]:
-    return lambda texts: count(texts) / np.maximum(texts.n_words, 1)
+def _matching(pattern: str) -> Callable[[Texts], np.ndarray]:
+    return lambda texts: texts.n_matching(pattern)
 
 
-def _share_matching(pattern: str) -> Callable[[Texts], np.ndarray]:
-    return _per_word(lambda texts: texts.n_matching(pattern))
+def _not_prose(pattern: str) -> Callable[[Texts], np.ndarray]:
+    """A word reads as prose if it matches the pattern and is not just the last one again."""
+    return lambda texts: texts.n_words - texts.n_matching(pattern, among=~texts.is_stutter.values)
 
 
-def _vocabulary_growth(texts: Texts) -> np.ndarray:
-    """The exponent of Heaps' law, which depends less on length than the share of new words."""
+def _lacking_variety(texts: Texts) -> np.ndarray:
+    """The words times one less the exponent of Heaps' law, which hardly depends on length."""
     frequencies, bounds = texts.frequencies
     distinct = np.rint(Ragged(1 / frequencies, bounds).reduce())
-    return np.log(np.maximum(distinct, 1)) / np.log(np.maximum(texts.n_words, 2))
+    return texts.n_words * (1 - np.log(distinct.clip(min=1)) / np.log(texts.n_words.clip(min=2)))
 
 
-# Letters or digits, with at most single marks between them and a few different ones around.
-_PLAIN_WORD = r"""^\pP?[\pL\pM\pN]+(\pP[\pL\pM\pN]+)*[\p{Pe}\p{Pf}"']?\pP?[\p{Pe}\p{Pf}"']?$"""
+def _commonest_word(texts: Texts) -> np.ndarray:
+    return texts.frequencies.reduce(np.maximum)
+
 
 LABELLERS = {
-    "plain_words": Labeller(_share_matching(_PLAIN_WORD), good=0.85, bad=0.65, min_words=8),
-    "lower_case_words": Labeller(
-        _share_matching(r"^\pL?[\p{Ll}\p{Lo}\pM]+\pP?$"), good=0.75, bad=0.55, min_words=12
-    ),
-    "symbols": Labeller(_per_word(lambda texts: texts.n_symbols), good=-1e-9, bad=0.2),
-    "words_without_letters": Labeller(
-        _share_matching(r"^[^\pL\pN]+$"), good=-1e-9, bad=0.25, min_words=5
-    ),
-    "runs_of_marks": Labeller(_share_matching(r"[\pP\pS]{3}|[!?]{2}"), good=-1e-9, bad=0.25),
-    "capitals": Labeller(_share_matching(r"^\P{Ll}*\p{Lu}{2}\P{Ll}*$"), good=-1e-9, bad=0.5),
-    "repeated_passages": Labeller(
-        _per_word(lambda texts: texts.n_repeat_words), good=-1e-9, bad=0.6, min_words=16
-    ),
-    "stutter": Labeller(_per_word(lambda texts: texts.is_stutter.reduce()), good=-1e-9, bad=0.4),
-    "commonest_word": Labeller(
-        _per_word(lambda texts: texts.frequencies.reduce(np.maximum)), good=-1e-9, bad=0.25, min_words=20
-    ),
-    "vocabulary": Labeller(_vocabulary_growth, good=0.85, bad=0.75, min_words=10),
+    "plain_prose": Labeller(_not_prose(_PLAIN_WORD), 0.35, good_below=0.2, min_words=12),
+    "lower_case_prose": Labeller(_not_prose(_LOWER_CASE_WORD), 0.45, good_below=0.3, min_words=16),
+    "symbols": Labeller(lambda texts: texts.n_symbols, 0.2),
+    "bare_marks": Labeller(_matching(r"^[^\pL\pN]+$"), 0.25, min_words=5),
+    "runs_of_marks": Labeller(_matching(r"[\pP\pS]{3}|[!?]{2}"), 0.25),
+    "capitals": Labeller(_matching(r"^\P{Ll}*\p{Lu}{2}\P{Ll}*$"), 0.5),
+    "repeated_passages": Labeller(lambda texts: texts.n_repeat_words, 0.6, min_words=16),
+    "stutter": Labeller(lambda texts: texts.is_stutter.reduce(), 0.4),
+    "commonest_word": Labeller(_commonest_word, 0.2, min_words=30),
+    "variety": Labeller(_lacking_variety, 0.25, good_below=0.15, min_words=10),
 }

@@ -21,8 +21,10 @@ TRAINING_ROWS = 8000
 _FOLDS = 5
 
 _ROWS_PER_TASK = 1500
-_EPOCHS = 12
-_INVERSE_PENALTY = 300.0
+_INVERSE_PENALTY = 1500.0
+
+# A task takes about this many steps, in no more than this many passes over its rows.
+_STEPS, _MOST_EPOCHS = 15_000, 100
 
 # The value of a feature that every text has, about the length of a text's feature vector.
 _CONSTANT = 0.2
@@ -107,8 +109,8 @@ def _fit_share(share: pa.Table, prior: float) -> LinearScorer:
     vectors = [vector for batch in batches for vector in ngrams.sparse_vectors(Texts(batch["text"]))]
     targets, duals = share["target"].to_numpy(), np.zeros(len(share))
     weights, bias = np.zeros(ngrams.FEATURES, np.float32), prior
-    shuffler = np.random.default_rng(0)
-    for row in np.concatenate([shuffler.permutation(len(share)) for _ in range(_EPOCHS)]):
+    shuffler, epochs = np.random.default_rng(0), min(math.ceil(_STEPS / len(share)), _MOST_EPOCHS)
+    for row in np.concatenate([shuffler.permutation(len(share)) for _ in range(epochs)]):
         features, values = vectors[row]
         own = weights.take(features)
         error = targets[row] - sigmoid((own * values).sum() + bias) - duals[row]

@@ -36,14 +36,14 @@ class Texts:
         self.vocabulary = coded.dictionary.view(pa.large_string())
         self.words = Ragged(coded.indices.to_numpy(), np.searchsorted(starts, text.bounds))
 
-    def total(self, per_distinct_word: np.ndarray | pa.Array) -> np.ndarray:
-        """Add up a value that each word of the vocabulary has."""
-        values = np.asarray(per_distinct_word).take(self.words.values)
+    def total(self, per_word: np.ndarray | pa.Array, among: np.ndarray | bool = True) -> np.ndarray:
+        """Add up a value that each word of the vocabulary has, over all words or marked ones."""
+        values = np.asarray(per_word).take(self.words.values) * among
         return Ragged(values, self.words.bounds).reduce()
 
-    def n_matching(self, pattern: str) -> np.ndarray:
+    def n_matching(self, pattern: str, among: np.ndarray | bool = True) -> np.ndarray:
         """The words in which a regular expression is found."""
-        return self.total(pc.match_substring_regex(self.vocabulary, pattern))
+        return self.total(pc.match_substring_regex(self.vocabulary, pattern), among)
 
     @cached_property
     def n_words(self) -> np.ndarray:
