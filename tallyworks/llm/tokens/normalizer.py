@@ -34,8 +34,11 @@ class CharacterMap:
         self._replacements = np.frombuffer(compiled, np.uint8, offset=4 + trie_bytes)
         self._terminators = np.flatnonzero(self._replacements == 0)
 
-    def rewrite(self, source: Aligned) -> Aligned:
-        """Replace the longest rule at each place of an original text, from left to right."""
+    def rewrite(self, source: Aligned) -> tuple[Aligned, int]:
+        """Apply the longest rule at each place of an original text, from left to right.
+
+        Also returns where the first deleted stretch began, or else the text's length.
+        """
         text = np.frombuffer(source.text, np.uint8)
         starts, ends, replacements = self._leftmost_matches(text)
         sizes = self._terminators[np.searchsorted(self._terminators, replacements)] - replacements
@@ -46,7 +49,8 @@ class CharacterMap:
         rewritten = np.repeat(text, widths[:-1])
         targets = np.cumsum(widths)[starts] - sizes
         rewritten[spans(targets, sizes)] = self._replacements[spans(replacements, sizes)]
-        return Aligned(rewritten.tobytes(), np.repeat(source.origins, widths))
+        aligned = Aligned(rewritten.tobytes(), np.repeat(source.origins, widths))
+        return aligned, int(starts[sizes == 0].min(initial=len(text)))
 
     def _leftmost_matches(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Walk the trie from all characters at once, then drop matches within earlier ones."""
@@ -83,15 +87,16 @@ class Normalizer:
         """Normalise a text. All bytes that one character or rule gives point to its start."""
         begins = np.append(_begins_character(np.frombuffer(original, np.uint8)), True)
         origins = np.maximum.accumulate(np.arange(len(begins), dtype=np.int32) * begins)
-        aligned = Aligned(original, origins)
+        aligned, first_deleted = Aligned(original, origins), len(original)
         if self._map:
-            aligned = self._map.rewrite(aligned)
+            aligned, first_deleted = self._map.rewrite(aligned)
         is_blank = not original
         if self._spec.remove_extra_whitespaces:
             aligned = _squeeze_spaces(aligned)
             is_blank = not aligned.text
         if self._spec.add_dummy_prefix and not is_blank:
-            aligned = Aligned(b" " + aligned.text, np.append(aligned.origins[0], aligned.origins))
+            origin = min(aligned.origins[0], first_deleted)
+            aligned = Aligned(b" " + aligned.text, np.insert(aligned.origins, 0, origin))
         aligned = self._mark_spaces(aligned)
         return self._trim_end(aligned) if self._spec.remove_extra_whitespaces else aligned
 
