@@ -1,92 +1,105 @@
 """Stored movie similarities that take in new ratings without pairing the old ones again.
 
-A score is a function of sums, and sums add up. So the store keeps each pair's sums and
-each user's rating profiles, and a delivery adds only the pairs that involve a new rating.
+A score is a function of sums, and sums add up. So the store keeps each user's rating profiles
+and what each delivery added to the sums of the pairs that it touched. A delivery writes only
+those pairs, and reading adds them up.
 """
 
 import logging
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import with_match
 from tallyworks.plans.movies.similarity import PAIR_SUMS, pair_sums, rating_profiles, scored
 from tallyworks.sources.files import write_parquet
-from tallyworks.sources.partitioned import ChangingTable
-from tallyworks.sources.workspace import stage
+from tallyworks.sources.folders import Folder
+from tallyworks.sources.growing import GrowingTable
+from tallyworks.sources.workspace import discarding_staged, stage
 
 log = logging.getLogger(__name__)
 
-_PAIR_SCHEMA = (
-    "movie1 bigint, movie2 bigint, sum_xy double, sum_xx double, sum_yy double, "
-    "num_pairs bigint, old_num_pairs bigint, delivery_no int"
-)
+PAIRS_PER_FILE = 5_000_000
 
+_PAIR = ["movie1", "movie2"]
+_GAINS = "movie1 bigint, movie2 bigint, sum_xy double, sum_xx double, sum_yy double, num_pairs long"
+_NAME = r"[A-Za-z0-9][A-Za-z0-9_-]*"
 
-class SimilarityStore:
-    """The similarities of all ratings delivered so far, kept in `folder`.
 
-    Pairs are stored in `buckets` partitions by their first movie; the number must not change.
-    """
+class SimilarityStore:
+    """The similarities of all ratings delivered so far, kept in `folder`."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._profiles = f"{folder}/profiles"
-        bucket = F.pmod(F.xxhash64("movie1"), F.lit(buckets))
-        self._pairs = ChangingTable(spark, f"{folder}/pairs", _PAIR_SCHEMA, "bucket", bucket)
+        self._markers = Folder(spark, f"{folder}/deliveries")
+        self._gains = GrowingTable(spark, f"{folder}/gains", _GAINS)
 
     def add(self, delivery: str, ratings: DataFrame) -> None:
         """Take in a named delivery of ratings. A name that was taken in before adds nothing."""
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", delivery):
+        if not re.fullmatch(_NAME, delivery):
             raise ValueError(f"a delivery's name must be fit to name a folder, not {delivery!r}")
-        self._pairs.recover()
         earlier = self.deliveries()
         if delivery in earlier:
-            log.warning("Delivery %s is already counted in %s", delivery, self._pairs.folder)
+            log.warning("Delivery %s is already counted in %s", delivery, self._gains.folder)
             return
         new = write_parquet(rating_profiles(ratings), f"{self._profiles}/{delivery}")
-        if earlier:
-            self._fold_in(delivery, new, earlier)
-        else:
-            self._pairs.replace((), _as_gains(pair_sums(new), delivery_no=1), delivery)
+        with discarding_staged(self._spark):
+            gains = self._gains_from(new, earlier) if earlier else pair_sums(new)
+            # A delivery that was abandoned keeps its number, which no marker then names.
+            number = len(self._numbers("begun"))
+            self._markers.write(f"begun-{number}-{delivery}", "")
+            self._gains.append(number, gains)
+        self._markers.write(f"counted-{number}-{delivery}", "")
 
     def deliveries(self) -> list[str]:
-        """The deliveries that are counted; one that stopped halfway is not."""
-        return sorted(self._pairs.applied_changes())
+        """The deliveries that are counted, oldest first; one that stopped halfway is not."""
+        return list(self._numbers("counted").values())
 
     def pairs(self) -> DataFrame:
         """Every pair's `score` and `num_pairs`."""
-        return scored(self._pairs.read())
+        return scored(_totals(self._counted(self._gains.read_numbered())))
+
+    def changes(self, delivery: str) -> DataFrame:
+        """The pairs that a delivery touched, as it left them, with their `old_num_pairs`."""
+        number = {name: no for no, name in self._numbers("counted").items()}[delivery]
+        if number < max(self._numbers("compacted"), default=0):
+            raise ValueError(f"compaction has merged delivery {delivery} with others")
+        so_far = self._counted(self._gains.read_numbered()).where(F.col("added_in") <= number)
+        touched = so_far.join(so_far.where(F.col("added_in") == number), _PAIR, "semi")
+        before = F.sum(F.when(F.col("added_in") < number, F.col("num_pairs")).otherwise(0))
+        return scored(_totals(touched, before.alias("old_num_pairs")), "old_num_pairs")
+
+    def compact(self, rows_per_file: int = PAIRS_PER_FILE) -> None:
+        """Add up the gains of all deliveries but the latest, which makes reading cheaper."""
+        if not (counted := self._numbers("counted")):
+            return
+        latest = max(counted)
+        if latest not in self._numbers("compacted"):
+            self._markers.write(f"compacted-{latest}-{counted[latest]}", "")
+
+        def fold(gains: DataFrame) -> DataFrame:
+            older = self._counted(gains).where(F.col("added_in") < latest)
+            merged = _totals(older, F.max("added_in").alias("added_in"))
+            return merged.unionByName(gains.where(F.col("added_in") >= latest))
 
-    def last_changes(self) -> DataFrame:
-        """The pairs that the latest delivery touched, with their `old_num_pairs` before it."""
-        touched = self._pairs.read().where(F.col("delivery_no") == len(self.deliveries()))
-        return scored(touched, "old_num_pairs")
+        self._gains.compact(_PAIR, rows_per_file, fold)
 
-    def _fold_in(self, delivery: str, new: DataFrame, earlier: list[str]) -> None:
+    def _gains_from(self, new: DataFrame, earlier: list[str]) -> DataFrame:
         folders = [f"{self._profiles}/{name}" for name in earlier]
         old = with_match(self._spark.read.schema(new.schema).parquet(*folders), new, "user_id")
-        profiles = stage(
-            new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False))),
-            "profiles",
-        )
-        gains = _as_gains(pair_sums(profiles, involving=F.col("is_new")), len(earlier) + 1)
-        buckets = self._pairs.partitions_of(profiles.withColumnRenamed("movie_id", "movie1"))
-        merged = (
-            self._pairs.read(buckets)
-            .withColumn("old_num_pairs", F.col("num_pairs"))
-            .unionByName(gains)
-            .groupBy("movie1", "movie2")
-            .agg(
-                *[F.sum(name).alias(name) for name in (*PAIR_SUMS, "old_num_pairs")],
-                F.max("delivery_no").alias("delivery_no"),
-            )
-        )
-        self._pairs.replace(buckets, merged, delivery)
-
-
-def _as_gains(sums: DataFrame, delivery_no: int) -> DataFrame:
-    return sums.withColumns(
-        {"old_num_pairs": F.lit(0).cast("bigint"), "delivery_no": F.lit(delivery_no)}
-    )
+        both = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
+        return pair_sums(stage(both, "profiles"), involving=F.col("is_new"))
+
+    def _counted(self, gains: DataFrame) -> DataFrame:
+        return gains.where(F.col("added_in").isin(list(self._numbers("counted"))))
+
+    def _numbers(self, state: str) -> dict[int, str]:
+        """The deliveries that a marker says are in this state, by number."""
+        markers = (re.fullmatch(rf"{state}-(\d+)-({_NAME})", one) for one in self._markers.names())
+        return dict(sorted((int(marker[1]), marker[2]) for marker in markers if marker))
+
+
+def _totals(gains: DataFrame, *more: Column) -> DataFrame:
+    return gains.groupBy(_PAIR).agg(*[F.sum(name).alias(name) for name in PAIR_SUMS], *more)

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_of
@@ -18,7 +18,6 @@ log = logging.getLogger(__name__)
 
 _STORED_ORDER_SCHEMA = f"{ORDER_SCHEMA}, changed_at timestamp, line_no bigint, merge_action string"
 _REPORT_SCHEMA = "order_month date, order_count bigint, units_sold bigint, monthly_revenue double"
-_FIRST_CHANGE = "(first orders)"
 
 
 def valid_changes(raw_changes: DataFrame, parents: Parents) -> DataFrame:
@@ -46,22 +45,25 @@ def order_history(first_orders: DataFrame, changes: DataFrame) -> DataFrame:
     return versions.select(*ORDER_COLUMNS, F.col("changed_at").alias("valid_from"), "valid_to")
 
 
-def open_orders(folder: str, first_orders: DataFrame) -> ChangingTable:
-    """The orders in `folder`, by month; a new table starts from the clean `first_orders`.
+def stored_orders(spark: SparkSession, folder: str) -> ChangingTable:
+    """The orders in `folder`, by month.
 
     `changed_at` and `line_no` identify the change that a row came from, if any. Its
     `merge_action` compares it with the first orders: `kept`, `updated` or `inserted`.
     """
-    spark = first_orders.sparkSession
-    orders = ChangingTable(spark, folder, _STORED_ORDER_SCHEMA, "month", month_of("order_date"))
-    orders.recover()
+    return ChangingTable(spark, folder, _STORED_ORDER_SCHEMA, "month", month_of("order_date"))
+
+
+def open_orders(folder: str, first_orders: DataFrame) -> ChangingTable:
+    """The `stored_orders` of a folder; a new table starts from the clean `first_orders`."""
+    orders = stored_orders(first_orders.sparkSession, folder)
     if not orders.exists():
         unchanged = {
             "changed_at": F.lit(None).cast("timestamp"),
             "line_no": F.lit(None).cast("bigint"),
             "merge_action": F.lit("kept"),
         }
-        orders.replace((), first_orders.withColumns(unchanged), _FIRST_CHANGE)
+        orders.replace((), first_orders.withColumns(unchanged))
     return orders
 
 
@@ -74,7 +76,6 @@ def merge_changes(
     latest `changed_at` wins, then the highest `line_no`. So changes can be merged in any
     order and any number of times. A named `delivery` that was merged before is skipped.
     """
-    orders.recover()
     if delivery and orders.has_applied(delivery):
         log.warning("Delivery %s is already merged into %s", delivery, orders.folder)
         return
@@ -108,27 +109,18 @@ def _newer_than_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def open_monthly_report(folder: str, orders: ChangingTable) -> ChangingTable:
-    """The monthly revenue report in `folder`; a new one is computed from all `orders`."""
-    report = ChangingTable(orders.spark, folder, _REPORT_SCHEMA, "month", F.col("order_month"))
-    report.recover()
-    if not report.exists():
-        report.replace((), revenue_by_month(orders.read()), _FIRST_CHANGE)
-    return report
-
-
-def refresh_monthly_report(report: ChangingTable, orders: ChangingTable) -> None:
-    """Recompute the months that merges have touched since the last refresh.
+def refresh_monthly_report(folder: str, orders: ChangingTable) -> ChangingTable:
+    """Bring the monthly revenue report in `folder` up to date, in one job; a new one is made.
 
-    The orders table remembers the months of every merge. So the report also catches up with
-    merges by a stream, or by a job that stopped before its refresh.
+    The report remembers which commit of the orders it shows, and only the months changed since
+    then are recomputed. So it also catches up with merges by a stream, or by a job that stopped
+    before its refresh.
     """
-    report.recover()
-    fresh: set[str] = set()
-    for change in orders.applied_changes() - report.applied_changes():
-        months = orders.partitions_changed_by(change) - fresh
-        report.replace(months, revenue_by_month(orders.read(months)), change)
-        fresh |= months
+    report = ChangingTable(orders.spark, folder, _REPORT_SCHEMA, "month", F.col("order_month"))
+    shown, present = int(report.commits.latest().name or 0), orders.commits.latest()
+    if months := present.changed_after(shown):
+        report.replace(months, revenue_by_month(orders.read(months)), str(present.number))
+    return report
 
 
 def merge_and_refresh(
@@ -139,8 +131,8 @@ def merge_and_refresh(
     Returns the whole report, in which the rewritten months are marked as `refreshed`.
     """
     orders = open_orders(f"{folder}/orders", first_orders)
-    report = open_monthly_report(f"{folder}/monthly_revenue", orders)
+    refresh_monthly_report(f"{folder}/monthly_revenue", orders)
     merge_changes(orders, raw_changes, parents, delivery)
-    refresh_monthly_report(report, orders)
+    report = refresh_monthly_report(f"{folder}/monthly_revenue", orders)
     months = orders.partitions_changed_by(delivery)
     return report.read().withColumn("refreshed", F.col("order_month").cast("string").isin(months))

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MOST_JOBS_AT_ONCE = 16
 
 # No result depends on these settings, only the time and memory that it takes.
 SETTINGS = {
@@ -55,6 +56,6 @@ def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     inherited, so cancelling the caller cancels them all.
     """
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=_MOST_JOBS_AT_ONCE) as pool:
         running = [pool.submit(inherit(job)) for job in jobs]
         return [job.result() for job in running]

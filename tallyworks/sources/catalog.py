@@ -1,10 +1,12 @@
-"""Named tables: creating them in a catalog, and registering stored folders for SQL."""
+"""Named tables: replacing them all or nothing, and registering stored folders for SQL."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tallyworks.sources.commits import Commits
 from tallyworks.sources.folders import Folder
 
 # Spark's own formats, for which the session catalog has no atomic "create or replace".
@@ -33,17 +35,42 @@ class Database:
             self.spark.sql(create, args={"name": self.name})
 
     def replace_table(self, table: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a table, and return its rows as stored."""
-        full_name = f"{self.name}.{table}"
+        """Create or replace a table for all sessions of the catalog; return its rows as stored.
+
+        A new reader finds all old rows or all new ones, also if the write fails. Parquet and ORC
+        rows go to the table's spare copy, and the catalog is then pointed there.
+        """
         if self.table_format in FILE_FORMATS:
-            # Without a path, the files of an interrupted run would block the next one.
-            rows.write.saveAsTable(
-                full_name, self.table_format, "overwrite", path=f"{self._folder()}/{table}"
-            )
+            folder = f"{self._folder()}/{table}"
+            commits = Commits(self.spark, folder)
+            before = commits.latest()
+            if before.number:
+                # A run that stopped right after its commit left the catalog at the spare copy.
+                self.publish(table)
+            rows.write.save(_copy_of(folder, before.number + 1), self.table_format, "overwrite")
+            commits.add(before, None, {})
+            self.publish(table, rows.schema)
         else:
-            rows.writeTo(full_name).using(self.table_format).createOrReplace()
+            rows.writeTo(f"{self.name}.{table}").using(self.table_format).createOrReplace()
         return self.table(table)
 
+    def publish(self, table: str, schema: StructType | None = None) -> None:
+        """Enter a stored Parquet or ORC table in the catalog as an external one, without a copy.
+
+        The entry is switched in one step. Only if its columns change is it briefly missing.
+        """
+        spark, name = self.spark, f"{self.name}.{table}"
+        path = current_folder(spark, f"{self._folder()}/{table}")
+        schema = schema or spark.read.load(path, self.table_format).schema
+        exists = spark.catalog.tableExists(name)
+        if exists and spark.table(name).schema.simpleString() == schema.simpleString():
+            spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :at", {"name": name, "at": path})
+            spark.catalog.refreshTable(name)
+            return
+        if exists:
+            spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+        spark.catalog.createTable(name, path, self.table_format, schema)
+
     def table(self, table: str) -> DataFrame:
         """The rows of one of the database's tables."""
         return self.spark.table(f"{self.name}.{table}")
@@ -55,12 +82,22 @@ class Database:
         return self.spark.catalog.getDatabase(self.name).locationUri
 
 
+def current_folder(spark: SparkSession, folder: str) -> str:
+    """Where a table's files are now: in the copy last committed, or else right in `folder`."""
+    number = Commits(spark, folder).latest().number
+    return _copy_of(folder, number) if number else folder
+
+
+def _copy_of(folder: str, commit_number: int) -> str:
+    return f"{folder}/_rows/{commit_number % 2}"
+
+
 def register_folders(
     spark: SparkSession, folders: Mapping[str, str], table_format: str = "parquet"
 ) -> None:
-    """Make stored folders queryable in SQL by name, without copying them."""
+    """Make stored folders queryable by name in this session's SQL, without a catalog."""
     for name, folder in folders.items():
-        spark.read.load(folder, table_format).createOrReplaceTempView(name)
+        spark.read.load(current_folder(spark, folder), table_format).createOrReplaceTempView(name)
 
 
 def preview(spark: SparkSession, table: str, rows: int = 10) -> DataFrame:

@@ -1,37 +1,21 @@
-"""Partitioned Parquet tables that jobs add to or change, and that a stop cannot damage.
+"""Partitioned Parquet tables whose partitions jobs replace, and that a stop cannot damage."""
 
-They are plain folders, which `spark.read.parquet` or an external table can read, and they
-are written with Spark's dynamic partition overwrite. A table has one writer at a time.
-"""
-
-import json
-import logging
-import uuid
 from collections.abc import Collection, Sequence
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tallyworks.sources.files import write_parquet
-from tallyworks.sources.folders import Folder
+from tallyworks.sources.commits import Commits, Version
 from tallyworks.sources.workspace import discarding_staged, stage
 
-log = logging.getLogger(__name__)
-
-# Readers of a table skip folders whose name starts with an underscore.
-_STAGED_ROWS = "_changes/rows"
-_PENDING = "_changes/pending"
-_STARTED = "_changes/started"
-
 
 class PartitionedTable:
-    """Rows of `schema`, in subfolders `<partition_name>=<value>` of `folder`.
+    """Rows of `schema` below `folder`, in subfolders `<partition_name>=<value>`.
 
     `partition_value` derives a row's partition: a date, number or plain word. Partitions
-    are named by their value as text, or `unknown` if it is null.
+    are named by their value as text, or `unknown` if it is null. Without it there is one.
     """
 
     def __init__(
@@ -39,121 +23,75 @@ class PartitionedTable:
         spark: SparkSession,
         folder: str,
         schema: str,
-        partition_name: str,
-        partition_value: Column,
+        partition_name: str = "part",
+        partition_value: Column | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self._partition_name = partition_name
-        as_text = F.coalesce(partition_value.cast("string"), F.lit("unknown"))
-        self._partition = as_text.alias(partition_name)
-        self._files = Folder(spark, folder)
-
-    def partitions(self) -> set[str]:
-        """The partitions that have been written."""
-        entries = (name.partition("=") for name in self._files.names())
-        return {value for name, _, value in entries if name == self._partition_name}
+        self._is_split = partition_value is not None
+        value = partition_value.cast("string") if self._is_split else F.lit("all")
+        self._partition = F.coalesce(value, F.lit("unknown")).alias(partition_name)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to."""
         return {value for (value,) in rows.select(self._partition).distinct().collect()}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all. Read again after a change."""
-        return self._scan(partitions, self.schema)
-
-    def _scan(self, partitions: Collection[str] | None, schema: StructType) -> DataFrame:
-        paths = [
-            f"{self.folder}/{self._partition_name}={value}"
-            for value in sorted(self.partitions())
-            if partitions is None or value in partitions
-        ]
-        if not paths:
+    def _scan(self, root: str, subfolders: Collection[str], schema: StructType) -> DataFrame:
+        if not subfolders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*paths).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*(f"{root}/{one}" for one in sorted(subfolders))).select(schema.names)
 
-    def _overwrite(self, rows: DataFrame, *subpartitions: str) -> None:
-        (
-            rows.select(*self.schema.names, self._partition, *subpartitions)
+    def _overwrite(self, rows: DataFrame, root: str, *levels: str) -> set[str]:
+        """Replace the subfolders by `levels` that get rows, and return their partitions."""
+        rows, written = rows.select("*", self._partition), Observation()
+        if self._is_split:
             # Rebalancing gives few files per partition, yet splits a large one over tasks.
-            .hint("rebalance", self._partition_name)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self._partition_name, *subpartitions)
-            .parquet(self.folder)
-        )
-
-
-class GrowingTable(PartitionedTable):
-    """A table to which the batches of a stream add the keys that it doesn't have yet.
-
-    Each batch has a subfolder of its own in a partition, which a replay overwrites.
-    """
-
-    def add(
-        self, batch_no: int, rows: DataFrame, key: str, partitions: Collection[str] | None = None
-    ) -> DataFrame:
-        """Store the `rows`, one per key, whose key no earlier batch had; return them as stored.
-
-        Keys are looked for in `partitions`, by default those that the rows belong to. The
-        stored keys are first narrowed to those of the batch. A small batch is then broadcast
-        and the table only scanned, where an anti join by itself would shuffle the table.
-        """
-        numbered = StructType([*self.schema, StructField("batch_no", LongType())])
-        rows = rows.select(*self.schema.names, F.lit(batch_no).alias("batch_no"))
-        if not self.partitions():
-            self._overwrite(rows, "batch_no")
-        else:
-            with discarding_staged(self.spark):
-                rows = stage(rows, "batch")
-                partitions = partitions or self.partitions_of(rows)
-                earlier = self._scan(partitions, numbered).where(F.col("batch_no") < batch_no)
-                known = earlier.join(rows, key, "semi")
-                self._overwrite(rows.join(known, key, "anti"), "batch_no")
-        added = self._scan(partitions, numbered).where(F.col("batch_no") == batch_no)
-        return added.drop("batch_no")
-
-
-class _Change(NamedTuple):
-    """What a marker file says: which partitions get replaced, and whether from staged rows."""
-
-    name: str
-    partitions: list[str]
-    staged: bool
+            rows = rows.hint("rebalance", self._partition_name)
+        writer = rows.observe(written, F.collect_set(self._partition_name).alias("values")).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(root, "overwrite", list(levels))
+        return set(written.get.get("values", ()))
 
 
 class ChangingTable(PartitionedTable):
-    """A table whose partitions are rewritten from their own rows.
+    """A table whose partitions are rewritten from their own rows, several in one commit.
 
-    Overwriting them directly would lose rows if the job stopped halfway. So their new rows
-    are staged first, and a marker file says that they are pending until they have been
-    copied in. A writer calls `recover` before it reads, which repeats an interrupted copy.
+    Each partition has a current and a spare copy, so the folder is read through this class.
     """
 
-    def exists(self) -> bool:
-        """Whether a first change has been written in full."""
-        return self._files.has(_STARTED)
+    @cached_property
+    def commits(self) -> Commits:
+        """The record of the table's changes."""
+        return Commits(self.spark, self.folder)
 
-    def partitions(self) -> set[str]:
-        """The partitions that have been written; leftovers of a first attempt don't count."""
-        return super().partitions() if self.exists() else set()
+    def exists(self) -> bool:
+        """Whether a first change has been committed."""
+        return self.commits.latest().number > 0
 
     def has_applied(self, change: str) -> bool:
         """Whether a change of this name is in the table."""
-        return self._files.has(_marker_of(change))
+        return self.commits.named(change) is not None
 
-    def applied_changes(self) -> set[str]:
-        """The names of all changes that are in the table."""
-        markers = Folder(self.spark, f"{self.folder}/_changes").names()
-        parts = (marker.partition("-") for marker in markers)
-        return {unquote(name) for kind, _, name in parts if kind == "applied"}
+    def partitions(self) -> set[str]:
+        """The partitions that have rows."""
+        return {value for value, one in self.commits.latest().partitions.items() if one.has_rows}
 
     def partitions_changed_by(self, change: str) -> set[str]:
-        """The partitions that an applied change replaced."""
-        return set(self._change_in(_marker_of(change)).partitions)
+        """The partitions that an applied change replaced or opened."""
+        commit = self.commits.named(change)
+        return commit.changed_after(commit.number - 1)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The present rows of the given partitions, or of all. They outlast one more change."""
+        current = [
+            f"{self._partition_name}={value}/copy={version.copy}"
+            for value, version in self.commits.latest().partitions.items()
+            if version.has_rows and (partitions is None or value in partitions)
+        ]
+        return self._scan(f"{self.folder}/_rows", current, self.schema)
 
     def replace(
         self, partitions: Collection[str], rows: DataFrame, change: str | None = None
@@ -162,26 +100,23 @@ class ChangingTable(PartitionedTable):
 
         A partition that gets no row is left empty. Rows may also open new partitions.
         """
-        if self._files.has(_PENDING):
-            raise RuntimeError(f"{self.folder} has an interrupted change; recover it first")
-        if not self.exists():
-            partitions = {*partitions, *self._claim_folder()}
-        # The first rows of a table replace nothing that could be lost.
-        staged = self.exists() or bool(partitions)
-        if staged:
-            write_parquet(rows.select(*self.schema.names), f"{self.folder}/{_STAGED_ROWS}")
-        else:
-            self._overwrite(rows)
-        pending = _Change(change or uuid.uuid4().hex, sorted(partitions), staged)
-        self._files.write(_PENDING, json.dumps(pending._asdict()))
-        self._finish(pending)
+        self.commits.claim()
+        before = self.commits.latest()
+        spare = {value: 1 - version.copy for value, version in before.partitions.items()}
+        copy = self._partition.isin([value for value in spare if spare[value]]).cast("int")
+        placed = rows.select(*self.schema.names, copy.alias("copy"))
+        filled = self._overwrite(placed, f"{self.folder}/_rows", self._partition_name, "copy")
+        versions = {
+            value: Version(spare.get(value, 0), before.number + 1, value in filled)
+            for value in filled.union(partitions)
+        }
+        self.commits.add(before, change, versions)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert `rows`, in place of stored rows with equal keys; null keys are equal.
 
         A row's partition must follow from its keys.
         """
-        self.recover()
         if not self.exists():
             self.replace((), rows)
             return
@@ -191,34 +126,3 @@ class ChangingTable(PartitionedTable):
             stored = self.read(touched)
             kept = stored.join(rows, [stored[key].eqNullSafe(rows[key]) for key in keys], "anti")
             self.replace(touched, kept.unionByName(rows))
-
-    def recover(self) -> None:
-        """Complete the change that a stopped job left pending, if there is one."""
-        if self._files.has(_PENDING):
-            log.warning("Completing an interrupted change of %s", self.folder)
-            self._finish(self._change_in(_PENDING))
-
-    def _claim_folder(self) -> set[str]:
-        """Mark an unused folder as this table's; return the leftovers of a first attempt."""
-        if not self._files.has("_changes"):
-            if self._files.names():
-                raise FileExistsError(f"{self.folder} already holds other files")
-            self._files.write("_changes/claimed", "")
-        return super().partitions()
-
-    def _finish(self, change: _Change) -> None:
-        if change.staged:
-            staged = self.spark.read.schema(self.schema).parquet(f"{self.folder}/{_STAGED_ROWS}")
-            self._overwrite(staged)
-            for emptied in set(change.partitions) - self.partitions_of(staged):
-                write_parquet(staged.limit(0), f"{self.folder}/{self._partition_name}={emptied}")
-        if not self.exists():
-            self._files.write(_STARTED, "")
-        self._files.rename(_PENDING, _marker_of(change.name))
-
-    def _change_in(self, marker: str) -> _Change:
-        return _Change(**json.loads(self._files.read(marker)))
-
-
-def _marker_of(change: str) -> str:
-    return f"_changes/applied-{quote(change, safe='')}"

@@ -2,21 +2,24 @@
 
 What is written here survives the loss of any executor. Results are read from it lazily,
 so they stay; each application works in a subfolder of its own, which can be dropped once
-the application has ended. Steps that a stream repeats without end use `discarding_staged`.
+the application has ended. Loops and streams remove the tables that they no longer need.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyworks.sources.folders import Folder
 
 _staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -36,7 +39,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{application}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a written table and return that, cutting the lineage.
 
     Unlike a checkpoint, a table tells the optimizer its true size, so later joins
@@ -44,9 +47,11 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
+    staged = spark.read.schema(rows.schema).parquet(folder)
     _staged_folders.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[staged] = folder
+    return staged
 
 
 def stage_and_measure(
@@ -58,6 +63,12 @@ def stage_and_measure(
     return stage(rows.observe(observation, *named), purpose), observation.get
 
 
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that `stage` returned, once nothing will read them any more."""
+    for table in tables:
+        Folder(table.sparkSession, _folder_of.pop(table)).remove()
+
+
 @contextmanager
 def discarding_staged(spark: SparkSession) -> Iterator[None]:
     """A block at whose end the tables that `stage` made within it are removed."""
@@ -69,3 +80,17 @@ def discarding_staged(spark: SparkSession) -> Iterator[None]:
         _staged_folders.reset(token)
         for folder in made:
             Folder(spark, folder).remove()
+
+
+def leaving_one_table(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame stage its result, and remove whatever else it staged."""
+
+    @wraps(compute)
+    def tidily(rows: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
+        with discarding_staged(rows.sparkSession):
+            result = stage(compute(rows, *args, **kwargs), compute.__name__)
+            _staged_folders.get().remove(_folder_of[result])
+        _staged_folders.get([]).append(_folder_of[result])
+        return result
+
+    return tidily

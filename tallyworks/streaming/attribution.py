@@ -1,6 +1,7 @@
 """Orders with the navigation that led up to them, kept current from a stream."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from tallyworks.operators.joins import lookup
 from tallyworks.plans.events import validation
 from tallyworks.plans.events.attribution import LEAD_UP, attribute_orders
 from tallyworks.plans.events.sessions import placeable
-from tallyworks.sources.partitioned import ChangingTable, GrowingTable
+from tallyworks.sources.growing import GrowingTable
+from tallyworks.sources.partitioned import ChangingTable
 from tallyworks.sources.workspace import discarding_staged, stage
 from tallyworks.streaming.job import StreamJob
 
@@ -41,7 +43,8 @@ def attributed_orders(requests: DataFrame, folder: str, lead_up: timedelta = LEA
             orders.upsert(attribute_orders(events, lead_up), ["request_id"])
 
     accepted = validation.accepted(placeable(requests)).select(*history.schema.names)
-    return StreamJob(accepted.writeStream.foreachBatch(store), folder, orders.read)
+    compactions = {"events": partial(history.compact, ["request_id"])}
+    return StreamJob(accepted.writeStream.foreachBatch(store), folder, orders.read, compactions)
 
 
 def _events_near(history: GrowingTable, new_events: DataFrame, lead_up: timedelta) -> DataFrame:

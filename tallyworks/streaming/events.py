@@ -1,13 +1,15 @@
 """Streams of requests: the event log, its dead letters, distinct events and hourly counts."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import micros, month_of, slot_start, utc_date
 from tallyworks.plans.events import validation
-from tallyworks.sources.partitioned import ChangingTable, GrowingTable
+from tallyworks.sources.growing import GrowingTable
+from tallyworks.sources.partitioned import ChangingTable
 from tallyworks.streaming.job import StreamJob, appending, upserting
 
 _EVENT_SCHEMA = (
@@ -32,20 +34,24 @@ def dead_letters(requests: DataFrame, folder: str) -> StreamJob:
     return appending(validation.rejected(requests), folder)
 
 
+def event_table(spark: SparkSession, folder: str) -> GrowingTable:
+    """The table that `distinct_events` keeps in `folder`, by UTC day of receipt."""
+    return GrowingTable(spark, f"{folder}/table", _EVENT_SCHEMA, "day", utc_date("received_at"))
+
+
 def distinct_events(requests: DataFrame, folder: str) -> StreamJob:
     """Store each accepted event once, however late its copies come.
 
     Copies are alike in their time of receipt, so one need only be looked for in that day.
     """
-    table = GrowingTable(
-        requests.sparkSession, f"{folder}/table", _EVENT_SCHEMA, "day", utc_date("received_at")
-    )
+    table = event_table(requests.sparkSession, folder)
 
     def store(batch: DataFrame, batch_no: int) -> None:
         table.add(batch_no, batch.distinct(), "request_id")
 
     events = validation.accepted(requests).select(*table.schema.names)
-    return StreamJob(events.writeStream.foreachBatch(store), folder, table.read)
+    compactions = {"table": partial(table.compact, ["request_id"])}
+    return StreamJob(events.writeStream.foreachBatch(store), folder, table.read, compactions)
 
 
 def hourly_counts(

@@ -1,11 +1,12 @@
 """A streaming job that can be started, stopped and resumed, and two ways to store a stream."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyworks.sources.growing import ROWS_PER_FILE
 from tallyworks.sources.partitioned import ChangingTable
 
 
@@ -14,12 +15,14 @@ class StreamJob:
     """A stream that is ready to run, and a way to `read` what it has stored.
 
     Progress is kept in `folder`, so a job made with the same folder resumes where the last
-    one stopped. To start over, take a new folder.
+    one stopped. To start over, take a new folder. `compactions` has an entry for each table
+    that gains files with every batch.
     """
 
     writer: DataStreamWriter
     folder: str
     read: Callable[[], DataFrame]
+    compactions: Mapping[str, Callable[[int], set[str]]] = field(default_factory=dict)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process input at an interval such as "1 minute", or just what has arrived by now."""
@@ -32,6 +35,10 @@ class StreamJob:
         self.start().awaitTermination()
         return self.read()
 
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> dict[str, set[str]]:
+        """Merge small files while the stream is stopped; return each table's rewritten parts."""
+        return {table: compact(rows_per_file) for table, compact in self.compactions.items()}
+
 
 def appending(rows: DataFrame, folder: str) -> StreamJob:
     """A job that appends each row of a stream exactly once to the subfolder `table`."""

@@ -1,28 +1,53 @@
 """Streams of retail orders: first versions to append, and changes to merge."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.plans.retail.changes import merge_changes
 from tallyworks.plans.retail.cleaning import ORDER_COLUMNS, ORDER_SCHEMA, ORDERS, Parents
-from tallyworks.sources.partitioned import ChangingTable, GrowingTable
+from tallyworks.sources.growing import GrowingTable
+from tallyworks.sources.partitioned import ChangingTable
 from tallyworks.streaming.job import StreamJob
 
+IDS_PER_RANGE = 4_000_000
+
+# Ranges of ids share this many partitions in turn, so that scattered ids cannot open more.
+_MOST_RANGES = 2048
 
-def clean_orders(raw: DataFrame, parents: Parents, folder: str) -> StreamJob:
-    """Clean arriving orders and append them to the table in `table/outcome=clean`.
 
-    The first row of an order id decides, even if it is invalid. So invalid first rows are
-    kept too, in `table/outcome=dropped`, and later rows with an id in either are ignored.
+def clean_orders(
+    raw: DataFrame, parents: Parents, folder: str, ids_per_range: int = IDS_PER_RANGE
+) -> StreamJob:
+    """Clean arriving orders and append them to the subfolder `table`.
+
+    The first row of an order id decides, even if it is invalid, so `seen_ids` keeps every id
+    for good. Both are partitioned by ranges of the number in the id. Ids are handed out in
+    order, so a batch reads only the latest ranges and those of its late rows. `ids_per_range`
+    must not change for a folder.
     """
-    outcome = F.when(ORDERS.flaw().isNull(), "clean").otherwise("dropped")
-    table = GrowingTable(raw.sparkSession, f"{folder}/table", ORDER_SCHEMA, "outcome", outcome)
+    spark, id_range = raw.sparkSession, _range_of_id(ids_per_range)
+    seen = GrowingTable(spark, f"{folder}/seen_ids", "order_id string", "id_range", id_range)
+    table = GrowingTable(spark, f"{folder}/table", ORDER_SCHEMA, "id_range", id_range)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        checked = parents.null_unknown_ids(ORDERS.convert(ORDERS.first_lines(batch)))
-        table.add(batch_no, checked, "order_id", partitions=["clean", "dropped"])
-
-    return StreamJob(raw.writeStream.foreachBatch(store), folder, lambda: table.read(["clean"]))
+        first_lines = ORDERS.first_lines(batch)
+        new_ids = seen.add(batch_no, first_lines, "order_id")
+        valid = ORDERS.valid_rows(first_lines.join(new_ids, "order_id", "semi"))
+        table.append(batch_no, parents.keep_known(valid))
+
+    compactions = {
+        "seen_ids": partial(seen.compact, ["order_id"]),
+        "table": partial(table.compact, ["order_id"]),
+    }
+    return StreamJob(raw.writeStream.foreachBatch(store), folder, table.read, compactions)
+
+
+def _range_of_id(width: int) -> Column:
+    """The partition of an id by its first number; ids without one share a partition."""
+    number = F.regexp_extract("order_id", "[0-9]{1,18}", 0).try_cast("bigint")
+    return F.floor(number / width) % _MOST_RANGES
 
 
 def merge_order_changes(

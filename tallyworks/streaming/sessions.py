@@ -1,6 +1,7 @@
 """Users' sessions, kept current from a stream in which late events can extend or join them."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import shifted, utc_date
 from tallyworks.operators.spans import merge_spans
 from tallyworks.plans.events.sessions import SESSION_GAP, as_spans, placeable
-from tallyworks.sources.partitioned import ChangingTable, GrowingTable
+from tallyworks.sources.growing import GrowingTable
+from tallyworks.sources.partitioned import ChangingTable
 from tallyworks.sources.workspace import discarding_staged, stage
 from tallyworks.streaming.job import StreamJob
 
@@ -28,13 +30,13 @@ def user_sessions(requests: DataFrame, folder: str, gap: timedelta = SESSION_GAP
 
     def store(batch: DataFrame, batch_no: int) -> None:
         change = f"batch-{batch_no}"
-        sessions.recover()
         if not sessions.has_applied(change):
             new_events = seen.add(batch_no, batch.distinct(), "request_id")
             _extend_sessions(sessions, new_events, gap, change)
 
     events = placeable(requests).select(*seen.schema.names)
-    return StreamJob(events.writeStream.foreachBatch(store), folder, sessions.read)
+    compactions = {"events": partial(seen.compact, ["request_id"])}
+    return StreamJob(events.writeStream.foreachBatch(store), folder, sessions.read, compactions)
 
 
 def _extend_sessions(

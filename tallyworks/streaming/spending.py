@@ -1,26 +1,40 @@
 """Customers' totals, kept current from a stream of purchases."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.sources.partitioned import ChangingTable
-from tallyworks.streaming.job import StreamJob, upserting
+from tallyworks.operators.rows import first_per_key
+from tallyworks.sources.growing import GrowingTable
+from tallyworks.streaming.job import StreamJob
 
 _SCHEMA = "customer_id bigint, purchase_count bigint, total_amount double, last_purchase_date date"
 
 
-def customer_spend(purchases: DataFrame, folder: str, buckets: int = 16) -> StreamJob:
+def customer_spend(purchases: DataFrame, folder: str) -> StreamJob:
     """Keep every customer's number of purchases, total spend and latest purchase date.
 
-    The state is one row per customer. The table has `buckets` partitions, of which a batch
-    rewrites those with a changed customer; the number must not change.
+    The state is one row per customer. A batch stores only the customers that it changed, and
+    reading takes each one's latest row. Compaction drops the rows that are out of date.
     """
     totals = purchases.groupBy("customer_id").agg(
         F.count("*").alias("purchase_count"),
         F.sum("amount").alias("total_amount"),
         F.max("purchase_date").alias("last_purchase_date"),
     )
-    # This is the hash that spreads the state, so each task writes to only a few buckets.
-    bucket = F.pmod(F.hash("customer_id"), F.lit(buckets))
-    table = ChangingTable(purchases.sparkSession, f"{folder}/table", _SCHEMA, "bucket", bucket)
-    return upserting(totals, ["customer_id"], table, folder)
+    table = GrowingTable(purchases.sparkSession, f"{folder}/versions", _SCHEMA)
+
+    def store(changed: DataFrame, batch_no: int) -> None:
+        table.append(batch_no, changed)
+
+    return StreamJob(
+        totals.writeStream.outputMode("update").foreachBatch(store),
+        folder,
+        lambda: _latest(table.read_numbered()).drop("added_in"),
+        {"versions": partial(table.compact, ["customer_id"], fold=_latest)},
+    )
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    return first_per_key(versions, ["customer_id"], [F.desc("added_in")])

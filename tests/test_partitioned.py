@@ -1,12 +1,11 @@
 """Partitioned tables end up right wherever a job stops."""
 
-import shutil
-
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.sources.commits import Commits
 from tallyworks.sources.folders import Folder
-from tallyworks.sources.partitioned import ChangingTable, GrowingTable
+from tallyworks.sources.partitioned import ChangingTable
 from tests.support import Stopped, bag, frame, stopping
 
 SCHEMA = "id int, state string"
@@ -14,57 +13,67 @@ FIRST_ROWS = [(1, "a"), (2, "a"), (11, "a"), (21, "a")]
 NEW_ROWS = [(1, "b"), (31, "b")]
 
 
-def open_table(kind, spark, folder):
+def open_table(spark, folder):
     tens = F.coalesce(F.floor(F.col("id") / 10), F.lit(-1))
-    return kind(spark, str(folder), SCHEMA, "tens", tens)
+    return ChangingTable(spark, str(folder), SCHEMA, "tens", tens)
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = open_table(ChangingTable, spark, tmp_path)
+    table = open_table(spark, tmp_path)
     table.replace((), frame(spark, SCHEMA, FIRST_ROWS))
     return table
 
 
 def change(table):
     """Rewrite one partition, empty another and open a third, as a job would."""
-    table.recover()
     if not table.has_applied("a/b"):
         table.replace({"0", "1"}, frame(table.spark, SCHEMA, NEW_ROWS), "a/b")
 
 
-def test_a_change_leaves_other_partitions_alone(spark, table, tmp_path):
-    untouched = set((tmp_path / "tens=2").iterdir())
+def test_a_change_writes_its_rows_once_and_leaves_others_alone(spark, table, tmp_path):
+    files, earlier_reader = set(tmp_path.rglob("part-*")), table.read()
     change(table)
     assert bag(table.read()) == bag([*NEW_ROWS, (21, "a")])
-    assert bag(spark.read.parquet(table.folder).drop("tens")) == bag(table.read())
-    assert set((tmp_path / "tens=2").iterdir()) == untouched
-    assert table.partitions_changed_by("a/b") == {"0", "1"}
-
-
-def test_a_stop_while_staging_changes_nothing(table):
-    with stopping(Folder, "write"), pytest.raises(Stopped):
+    assert bag(earlier_reader) == bag(FIRST_ROWS)
+    written = map(str, set(tmp_path.rglob("part-*")) ^ files)
+    assert bag(spark.read.parquet(*written)) == bag(NEW_ROWS)
+    assert table.partitions_changed_by("a/b") == {"0", "1", "3"}
+
+
+def test_many_changes_keep_only_two_copies(spark, table, tmp_path):
+    for number in range(6):
+        table.replace({"0"}, table.read({"0"}).withColumn("state", F.lit(str(number))), str(number))
+    stored = spark.read.parquet(*map(str, tmp_path.glob("_rows/tens=0/*/part-*")))
+    assert bag(stored.select("state")) == {("4",): 2, ("5",): 2}
+    reopened = open_table(spark, tmp_path)
+    assert reopened.commits.latest().number == 7
+    assert [reopened.has_applied(str(number)) for number in range(7)] == [True] * 6 + [False]
+
+
+@pytest.mark.parametrize(
+    "step", [(ChangingTable, "_overwrite"), (Commits, "add"), (Folder, "write"), (Folder, "rename")]
+)
+def test_a_stop_at_any_step_changes_nothing_and_a_rerun_succeeds(table, step):
+    with stopping(*step), pytest.raises(Stopped):
         change(table)
-    table.recover()
     assert bag(table.read()) == bag(FIRST_ROWS)
     assert not table.has_applied("a/b")
+    change(table)
+    assert table.has_applied("a/b")
+    assert bag(table.read()) == bag([*NEW_ROWS, (21, "a")])
 
 
-def test_a_stop_while_overwriting_is_completed(table, tmp_path):
-    with stopping(ChangingTable, "_overwrite"), pytest.raises(Stopped):
-        change(table)
-    # The worst moment: Spark has removed a partition's old files, but not moved in the new.
-    shutil.rmtree(tmp_path / "tens=0")
-    with pytest.raises(RuntimeError, match="interrupted"):
-        table.replace((), table.read())
-    table.recover()
-    assert table.has_applied("a/b")
+def test_the_rows_of_an_abandoned_change_never_show(spark, table):
+    with stopping(Commits, "add"), pytest.raises(Stopped):
+        table.replace({"1"}, frame(spark, SCHEMA, [(12, "lost"), (41, "lost")]))
+    change(table)
     assert bag(table.read()) == bag([*NEW_ROWS, (21, "a")])
 
 
 def test_an_unfinished_first_change_does_not_count(spark, tmp_path):
-    table = open_table(ChangingTable, spark, tmp_path)
-    with stopping(Folder, "write"), pytest.raises(Stopped):
+    table = open_table(spark, tmp_path)
+    with stopping(Commits, "add"), pytest.raises(Stopped):
         table.replace((), frame(spark, SCHEMA, FIRST_ROWS))
     assert not table.exists()
     assert table.read().isEmpty()
@@ -75,7 +84,7 @@ def test_an_unfinished_first_change_does_not_count(spark, tmp_path):
 def test_a_folder_with_other_contents_is_refused(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
-        open_table(ChangingTable, spark, tmp_path).replace((), frame(spark, SCHEMA, FIRST_ROWS))
+        open_table(spark, tmp_path).replace((), frame(spark, SCHEMA, FIRST_ROWS))
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -83,13 +92,3 @@ def test_upsert_takes_null_as_a_key(spark, table):
     for state in ("b", "c"):
         table.upsert(frame(spark, SCHEMA, [(None, state), (1, state)]), ["id"])
     assert bag(table.read()) == bag([(None, "c"), (1, "c"), *FIRST_ROWS[1:]])
-
-
-def test_a_growing_table_keeps_first_rows_and_survives_replays(spark, tmp_path):
-    table = open_table(GrowingTable, spark, tmp_path)
-    for _ in range(2):
-        assert bag(table.add(0, frame(spark, SCHEMA, FIRST_ROWS), "id")) == bag(FIRST_ROWS)
-    for _ in range(2):
-        assert bag(table.add(1, frame(spark, SCHEMA, NEW_ROWS), "id")) == bag([(31, "b")])
-    assert table.add(2, frame(spark, SCHEMA, []), "id").isEmpty()
-    assert bag(table.read()) == bag([*FIRST_ROWS, (31, "b")])

@@ -10,8 +10,9 @@ import pytest
 from tallyworks.plans.heroes.names import read_names
 from tallyworks.plans.movies.catalog import read_ratings, read_titles
 from tallyworks.sources import files, workspace
-from tallyworks.sources.catalog import Database, preview
-from tests.support import at, bag, frame, settings, tuples
+from tallyworks.sources.catalog import Database, current_folder, preview
+from tallyworks.sources.commits import Commits
+from tests.support import Stopped, at, bag, frame, settings, stopping, tuples
 
 
 def test_csv_round_trip_keeps_every_cell(spark, tmp_path):
@@ -68,12 +69,32 @@ def test_replacing_a_table_clears_old_rows_and_leftovers(spark, tmp_path, table_
     assert preview(spark, f"{database.name}.numbers").count() == 10
 
 
+def test_a_failed_replacement_leaves_the_old_table_to_other_sessions(spark, tmp_path):
+    database = Database(spark, "all_or_nothing", location=str(tmp_path))
+    database.create_if_missing()
+    database.replace_table("numbers", spark.range(3))
+
+    def seen_elsewhere():
+        return spark.newSession().sql("SELECT * FROM all_or_nothing.numbers")
+
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('planned')) AS id")
+    with pytest.raises(Exception, match="planned"):
+        database.replace_table("numbers", failing)
+    with stopping(Commits, "add"), pytest.raises(Stopped):
+        database.replace_table("numbers", spark.range(4))
+    assert bag(seen_elsewhere()) == bag(zip(range(3)))
+    database.replace_table("numbers", database.table("numbers").where("id > 0"))
+    assert seen_elsewhere().count() == 2
+    database.replace_table("numbers", spark.range(1).selectExpr("'new' AS word"))
+    assert tuples(seen_elsewhere().select("word")) == [("new",)]
+
+
 def test_a_relative_location_means_what_it_does_to_a_reader(spark, tmp_path):
     location = os.path.relpath(tmp_path)
     database = Database(spark, "relative", location=location)
     database.create_if_missing()
     database.replace_table("numbers", spark.range(3))
-    assert spark.read.parquet(f"{location}/numbers").count() == 3
+    assert spark.read.parquet(current_folder(spark, f"{location}/numbers")).count() == 3
 
 
 def test_without_a_location_the_catalog_chooses(spark):

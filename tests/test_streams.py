@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyworks.plans.retail.changes import open_orders
+from tallyworks.plans.retail.cleaning import Parents
 from tallyworks.plans.retail.inputs import read_clean_orders, stage_parents
 from tallyworks.sources.partitioned import ChangingTable
 from tallyworks.sources.tables import read_table, stream_folder
@@ -30,7 +31,10 @@ JOBS = {
 
 
 def run_with_replays(spark, rows, table, make_job, folder: Path):
-    """Deliver the rows in parts. After each, stop as if its commit had not been written."""
+    """Deliver the rows in parts. After each, stop as if its commit had not been written.
+
+    The tables are compacted before the second delivery is replayed.
+    """
     inbox, output = folder / "inbox", folder / "output"
     inbox.mkdir()
     size = rows.num_rows // DELIVERIES + 1
@@ -40,6 +44,8 @@ def run_with_replays(spark, rows, table, make_job, folder: Path):
         job.catch_up()
         for commit in (output / "progress" / "commits").glob(f"*{number}*"):
             commit.unlink()
+        if number == 1:
+            job.compact()
     return job.catch_up()
 
 
@@ -75,6 +81,50 @@ def test_streamed_orders_equal_the_clean_orders(spark, odd_tables, tmp_path):
     assert_same_rows(result, read_clean_orders(spark, str(tmp_path), parents))
 
 
+def test_new_order_ids_skip_old_files_yet_no_id_is_forgotten(spark, tmp_path):
+    parents = Parents(
+        frame(spark, "customer_id int", [(1,)]), frame(spark, "product_id string", [("P1",)])
+    )
+    inbox, output = str(tmp_path / "inbox"), tmp_path / "output"
+
+    def deliver(*numbers, quantity="1"):
+        rows = [(no, f"R{no}", "1", "P1", "2024-01-01", None, quantity) for no in numbers]
+        frame(spark, "raw_orders", rows).write.parquet(inbox, "append")
+        raw = stream_folder(spark, inbox, "raw_orders")
+        return orders.clean_orders(raw, parents, str(output), ids_per_range=10).catch_up()
+
+    deliver(1, quantity="0")
+    for number in (2, 11, 21, 31):
+        deliver(number)
+    # These files are damaged on purpose, so a batch that read any of them would fail.
+    old = {file: file.read_bytes() for file in output.rglob("part-*")}
+    for file in old:
+        file.write_bytes(b"damaged")
+    deliver(41, 51)
+    for file, content in old.items():
+        file.write_bytes(content)
+    stored = deliver(1, 2, 61).select("order_id")
+    assert bag(stored) == bag((f"R{number}",) for number in (2, 11, 21, 31, 41, 51, 61))
+
+
+def test_a_small_batch_stores_only_the_customers_that_it_changes(spark, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), tmp_path / "output"
+
+    def deliver(customers):
+        frame(spark, "purchases", [(one, 1, 2.0) for one in customers]).write.parquet(
+            inbox, "append"
+        )
+        job = spending.customer_spend(stream_folder(spark, inbox, "purchases"), str(output))
+        assert job.catch_up().count() == 100
+        return job, set(output.glob("versions/**/part-*"))
+
+    _, before = deliver(range(100))
+    job, after = deliver([7, 7])
+    assert bag(spark.read.parquet(*map(str, before ^ after))) == bag([(7, 3, 6.0, None)])
+    job.compact()
+    assert spark.read.parquet(str(output / "versions")).count() == 100
+
+
 def test_streamed_changes_equal_one_merge(spark, odd_tables, tmp_path):
     parents = stage_parents(spark, odd_tables)
     stored = open_orders(str(tmp_path / "orders"), read_clean_orders(spark, odd_tables, parents))
