@@ -4,11 +4,22 @@ A graph is given as `links`: one row per link, with its two different ends, whol
 in the columns `a` and `b`. Results have one row per `node`; nodes without links are the
 caller's to add. Passes repeat until the answer is reached. Each is written to the shared
 folder, which keeps plans short and limits what a lost executor costs to the pass in progress.
+Passes are removed when they are no longer needed, and only the result stays.
 """
 
 from tallyworks.operators.graph.centrality import core, influence
+from tallyworks.operators.graph.communities import closest_ties
 from tallyworks.operators.graph.connectivity import components, groups
 from tallyworks.operators.graph.links import degrees, neighbours
 from tallyworks.operators.graph.paths import distances
 
-__all__ = ["components", "core", "degrees", "distances", "groups", "influence", "neighbours"]
+__all__ = [
+    "closest_ties",
+    "components",
+    "core",
+    "degrees",
+    "distances",
+    "groups",
+    "influence",
+    "neighbours",
+]

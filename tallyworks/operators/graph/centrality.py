@@ -7,40 +7,84 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.graph.links import degrees, neighbour_lists, neighbours
+from tallyworks.operators.graph.links import (
+    EdgeIndex,
+    degrees,
+    neighbour_lists,
+    neighbours,
+    without_nodes,
+)
 from tallyworks.operators.joins import lookup
-from tallyworks.sources.workspace import stage, stage_and_measure
+from tallyworks.sources.workspace import discard, leaving_one_table, stage, stage_and_measure
+
+# The links are rewritten without the fallen nodes once those hold this share of their ends.
+_SHARE_PER_SWEEP = 0.25
 
 # Steps of the influence iteration that run as one job, between two checks of the error.
 _MOST_STEPS_PER_PASS = 6
 
 
+@leaving_one_table
 def core(links: DataFrame, k: int) -> DataFrame:
     """The largest set of nodes that each have `k` links within it.
 
-    Returns their `degree` in the graph and their `core_degree`. Every pass removes the
-    nodes that fall short, and lowers the counts of their neighbours.
+    Returns their `degree` in the graph and their `core_degree`. Nodes that fall short are
+    removed in sweeps. Every sweep but the last takes a fixed share of the links with it, so
+    all sweeps together rewrite only a few times as many links as there are.
+    """
+    short, all_degrees = F.col("degree") < k, None
+    while True:
+        nodes, ends = stage_and_measure(
+            degrees(links),
+            "degrees",
+            all=F.sum("degree"),
+            short=F.sum(F.when(short, F.col("degree"))),
+        )
+        all_degrees = nodes if all_degrees is None else all_degrees
+        if not ends["short"]:
+            return all_degrees.join(nodes.toDF("node", "core_degree"), "node")
+        goal, fallen = _SHARE_PER_SWEEP * ends["all"], nodes.where(short)
+        if ends["short"] < goal:
+            fallen = _follow_losses(links, nodes, k, goal)
+        fewer_links = stage(without_nodes(links, fallen, "a", "b"), "links")
+        if nodes is not all_degrees:
+            discard(links, nodes)
+        links = fewer_links
+
+
+@leaving_one_table
+def _follow_losses(links: DataFrame, nodes: DataFrame, k: int, goal: float) -> DataFrame:
+    """The nodes that fall one after another, until no more do or their degrees reach `goal`.
+
+    A pass reads only the buckets of the nodes that just fell, and writes only the nodes that
+    have lost a link.
     """
-    edges = neighbours(links)
-    short = F.col("core_degree") < k
-    nodes = degrees(links).withColumn("core_degree", F.col("degree"))
+    index = EdgeIndex(lookup(neighbours(links), nodes.toDF("neighbour", "degree"), "neighbour"))
+    short = nodes.where(F.col("degree") < k)
+    touched, outdated = short.selectExpr("*", "0L AS lost", "true AS falls"), []
+    left = F.col("degree") - F.col("lost")
     while True:
-        nodes, found = stage_and_measure(nodes, "core", short=F.count_if(short))
-        if found["short"] == 0:
-            return nodes
-        losses = (
-            lookup(edges, nodes.where(short).select("node"), "node", "semi")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.count("*").alias("lost"))
+        touched, seen = stage_and_measure(
+            touched,
+            "losses",
+            buckets=F.collect_set(F.when(F.col("falls"), index.bucket)),
+            fallen=F.sum(F.when(left < k, F.col("degree"))),
         )
-        nodes = (
-            nodes.where(~short)
-            .join(losses, "node", "left")
-            .withColumn("core_degree", F.col("core_degree") - F.zeroifnull("lost"))
-            .drop("lost")
+        discard(*outdated)
+        outdated = [touched]
+        if not seen["buckets"] or seen["fallen"] >= goal:
+            return touched.where(left < k)
+        cut = index.leaving(touched.where("falls").select("node"), seen["buckets"])
+        touched = (
+            cut.selectExpr("neighbour AS node", "degree", "1L AS lost", "1 AS newly")
+            .unionByName(touched.selectExpr("node", "degree", "lost", "0 AS newly"))
+            .groupBy("node", "degree")
+            .agg(F.sum("lost").alias("lost"), F.sum("newly").alias("newly"))
+            .withColumn("falls", (left < k) & (left + F.col("newly") >= k))
         )
 
 
+@leaving_one_table
 def influence(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Each node's PageRank `influence`, with a relative error below `tolerance`.
 
@@ -54,7 +98,7 @@ def influence(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     lists = stage(neighbour_lists(links), "neighbours")
     shares = lists.selectExpr("node", "1 / degree AS share", "1 / degree AS earlier").distinct()
     weights, steps = _chebyshev_weights(damping), _MOST_STEPS_PER_PASS
-    shrinks_by = damping / (1 + math.sqrt(1 - damping**2))
+    shrinks_by, outdated = damping / (1 + math.sqrt(1 - damping**2)), []
     while True:
         for weight in islice(weights, steps):
             shares = _spread(lists, shares, damping, weight)
@@ -64,6 +108,8 @@ def influence(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
             move=F.max(F.abs(F.col("plain") - F.col("earlier"))),
             smallest=F.min("plain"),
         )
+        discard(*outdated)
+        outdated = [shares]
         error = (seen["move"] or 0) * damping / (1 - damping)
         allowed = (seen["smallest"] or 0) * tolerance / (1 + tolerance)
         if error <= allowed:

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup
-from tallyworks.sources.workspace import stage, stage_and_measure
+from tallyworks.sources.workspace import discard, leaving_one_table, stage, stage_and_measure
 
 # The Arrow batches, of 10,000 links by default, that a task looks at together.
 _BATCHES_AT_ONCE = 200
 
 
+@leaving_one_table
 def components(links: DataFrame) -> DataFrame:
     """Label each node with a `component`: some node of its connected group.
 
@@ -28,7 +29,10 @@ def components(links: DataFrame) -> DataFrame:
         first = F.min_by("component", "rank").alias("component")
         merge = stage(_connect_within_tasks(links, pass_no).groupBy("node").agg(first), "merge")
         merges.append(merge)
-        links, left = stage_and_measure(_contract(links, merge), "links", links=F.count("*"))
+        fewer, left = stage_and_measure(_contract(links, merge), "links", links=F.count("*"))
+        if pass_no:
+            discard(links)
+        links = fewer
         if left["links"] == 0:
             break
 
@@ -42,16 +46,13 @@ def components(links: DataFrame) -> DataFrame:
 
 def groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each of `nodes` with the `lowest` node and the `size` of its connected group."""
-    labelled = stage(
-        nodes.join(components(links), "node", "left").select(
-            "node", F.coalesce("component", "node").alias("component")
-        ),
-        "components",
-    )
+    labelled = components(links)
     summary = labelled.groupBy("component").agg(
         F.min("node").alias("lowest"), F.count("*").alias("size")
     )
-    return lookup(labelled, summary, "component").select("node", "lowest", "size")
+    return nodes.join(lookup(labelled, summary, "component"), "node", "left").selectExpr(
+        "node", "coalesce(lowest, node) AS lowest", "coalesce(size, 1) AS size"
+    )
 
 
 def _connect_within_tasks(links: DataFrame, seed: int) -> DataFrame:

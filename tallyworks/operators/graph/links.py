@@ -1,9 +1,13 @@
 """Views of a graph's links that all algorithms start from."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup
+from tallyworks.session import shuffle_partitions
+from tallyworks.sources.workspace import stage
 
 
 def neighbours(links: DataFrame) -> DataFrame:
@@ -28,3 +32,23 @@ def neighbour_lists(links: DataFrame, length: int = 1000) -> DataFrame:
         .agg(F.collect_list("neighbour").alias("neighbours"))
         .drop("part")
     )
+
+
+def without_nodes(rows: DataFrame, nodes: DataFrame, *ends: str) -> DataFrame:
+    """The links or edges that have no `node` of `nodes` at any of their `ends`."""
+    for end in ends:
+        rows = lookup(rows, nodes.select(F.col("node").alias(end)), end, "anti")
+    return rows
+
+
+class EdgeIndex:
+    """Edges stored in buckets by their `node`, so that a few nodes read only a few buckets."""
+
+    def __init__(self, edges: DataFrame):
+        self.bucket = F.pmod(F.xxhash64("node"), F.lit(shuffle_partitions(edges.sparkSession)))
+        bucketed = edges.withColumn("bucket", self.bucket).hint("rebalance", "bucket")
+        self.edges = stage(bucketed, "edges", partition_by="bucket")
+
+    def leaving(self, nodes: DataFrame, buckets: Collection[int]) -> DataFrame:
+        """Join `nodes`, whose values of `bucket` are known, with their edges."""
+        return lookup(self.edges.where(F.col("bucket").isin(list(buckets))), nodes, "node")

@@ -1,97 +1,106 @@
 """The lengths of shortest paths in a graph."""
 
-from collections import defaultdict
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.graph.connectivity import components
-from tallyworks.operators.graph.links import neighbours
-from tallyworks.operators.joins import lookup, with_match
+from tallyworks.operators.graph.links import EdgeIndex, neighbours, without_nodes
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.rows import stack
-from tallyworks.sources.workspace import stage, stage_and_measure
+from tallyworks.sources.workspace import discard, leaving_one_table, stage, stage_and_measure
 
-# After this many levels, the links of finished nodes are dropped.
-_LEVELS_PER_SWEEP = 7
+# By this pass a search has usually crossed the dense middle of a graph.
+_FIRST_SHRINKING_PASS = 8
 
-# A part of the graph with no more links than this can be walked within a task.
-SMALL_PART_LINKS = 500_000
 
-
-def distances(
-    links: DataFrame, sources: DataFrame, small_part_links: int = SMALL_PART_LINKS
-) -> DataFrame:
+@leaving_one_table
+def distances(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable node's `distance`, in links, from the nearest `node` of `sources`.
 
-    The search goes level by level, in sweeps that each leave fewer links to scan. Long
-    tails would cost a pass per link, so when two sweeps were not enough and the rest has
-    fallen into small parts, those are walked side by side to their ends.
+    A search takes a pass per link of the longest path. So chains, whose inner nodes have just
+    two links, are first shortened to single edges of their length. The search runs on the
+    junctions that remain, and an inner node then takes the better of its chain's two ends.
     """
-    frontier = stage(sources.select("node", F.lit(0).alias("distance")).distinct(), "level")
-    finished: list[DataFrame] = []
-    for sweep_no in count(1):
-        levels, frontier = _sweep(links, frontier)
-        if frontier is None:
-            return stack([*finished, levels])
-        finished.append(stage(levels, "levels"))
-        for end in ("a", "b"):
-            links = lookup(links, finished[-1].select(F.col("node").alias(end)), end, "anti")
-        links = stage(links, "links")
-        # Finding the parts takes several passes, so the attempts get rarer: sweep 2, 4, 8...
-        if sweep_no > 1 and sweep_no.bit_count() == 1:
-            rest = _walk_if_small(links, frontier, small_part_links)
-            if rest is not None:
-                return stack([*finished, frontier, rest])
+    sources = stage(sources.select("node").distinct(), "sources")
+    ends = _chain_ends(links, sources)
+    direct = neighbours(links).withColumn("length", F.lit(1))
+    through = ends.selectExpr("came_from AS node", "end AS neighbour", "length + 1 AS length")
+    edges = without_nodes(direct.unionByName(through), ends, "node", "neighbour")
+    junctions = _search(edges, sources)
+    inner = (
+        lookup(ends, junctions.withColumnRenamed("node", "end"), "end")
+        .groupBy("node")
+        .agg(F.min(F.col("distance") + F.col("length")).alias("distance"))
+    )
+    return junctions.unionByName(inner)
 
 
-def _sweep(links: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Finish some levels; return them and the next frontier, None if there is none.
+def _chain_ends(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each inner `node` and the side one `came_from`: the `end` ahead, and its `length` away.
 
-    A neighbour of one level lies in the level before, the same or the next. So a pass
-    reads only the last two levels, not everything visited so far.
+    Every pass doubles the pointers that are still within a chain, so a chain of n nodes takes
+    log n passes. A ring without any junction shows in meeting its lowest node twice.
     """
-    edges, levels = neighbours(links), [frontier]
-    for _ in range(_LEVELS_PER_SWEEP):
-        reached = lookup(edges, levels[-1], "node").selectExpr(
-            "neighbour AS node", "distance + 1 AS distance", "true AS is_new"
-        )
-        new = (
-            reached.union(stack(levels[-2:]).withColumn("is_new", F.lit(False)))
-            .groupBy("node")
-            .agg(F.min("distance").alias("distance"), F.bool_and("is_new").alias("is_new"))
-            .where("is_new")
+    sides = [F.min("neighbour").alias("low"), F.max("neighbour").alias("high")]
+    inner = neighbours(links).groupBy("node").agg(F.count("*").alias("degree"), *sides)
+    inner = inner.where("degree = 2 AND low < high").join(sources, "node", "anti")
+    both_ways = "stack(2, low, high, high, low) AS (came_from, end)"
+    first = inner.selectExpr("node", both_ways, "node AS last", "node AS lowest", "1 AS length")
+    moving = known = stage(first, "pointers")
+    arrived = []
+    while True:
+        rest = F.struct("end", "last", "lowest", "length").alias("rest")
+        ahead = known.select(F.col("came_from").alias("last"), F.col("node").alias("end"), rest)
+        # A pointer that is shorter than the moving ones has reached its end.
+        moves = "rest.length <=> length AND rest.lowest != lowest AS moves"
+        jumped = moving.join(ahead, ["last", "end"], "left").selectExpr(
+            "node",
+            "came_from",
+            "coalesce(rest.end, end) AS end",
+            "coalesce(rest.last, last) AS last",
+            "least(rest.lowest, lowest) AS lowest",
+            "length + zeroifnull(rest.length) AS length",
+            moves,
         )
-        level, size = stage_and_measure(new.drop("is_new"), "level", nodes=F.count("*"))
-        if size["nodes"] == 0:
-            return stack(levels), None
-        levels.append(level)
-    return stack(levels[:-1]), levels[-1]
+        jumped, seen = stage_and_measure(jumped, "pointers", moving=F.count_if("moves"))
+        known = stack([*arrived, jumped])
+        if not seen["moving"]:
+            return known
+        moving = jumped.where("moves")
+        arrived.append(jumped.where("NOT moves"))
 
 
-def _walk_if_small(links: DataFrame, frontier: DataFrame, most_links: int) -> DataFrame | None:
-    """The distances beyond the frontier; None if it leads into a part of over `most_links`."""
+def _search(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Distances over edges with a `length`: each pass follows those of the nodes just improved.
 
-    def walk(part: pa.Table) -> pa.Table:
-        next_to, known = defaultdict(list), {}
-        for node, neighbour, distance in zip(*part.drop_columns("component").to_pydict().values()):
-            next_to[node].append(neighbour)
-            if distance is not None:
-                known[node] = distance
-        queue, starts = list(known), len(known)
-        for node in queue:
-            for neighbour in next_to[node]:
-                if neighbour not in known:
-                    known[neighbour] = known[node] + 1
-                    queue.append(neighbour)
-        found = {"node": queue[starts:], "distance": [known[node] for node in queue[starts:]]}
-        return pa.table(found, part.select(["node", "distance"]).schema)
-
-    labels = components(links).join(frontier, "node", "left")
-    reachable = with_match(labels, labels.dropna(subset="distance"), "component")
-    edges = lookup(neighbours(links), reachable, "node")
-    parts = stage(edges.select("component", "node", "neighbour", "distance"), "parts")
-    if not parts.groupBy("component").count().where(F.col("count") > 2 * most_links).isEmpty():
-        return None
-    return parts.groupBy("component").applyInArrow(walk, frontier.schema)
+    No later pass can improve a node that is as near as all of those. Such nodes are set aside
+    with their edges each time the number of passes doubles, so the tables keep shrinking.
+    """
+    index, fresh, finished = EdgeIndex(edges), F.col("fresh"), []
+    reached, outdated = sources.selectExpr("node", "0 AS distance", "true AS fresh"), []
+    for pass_no in count(1):
+        reached, seen = stage_and_measure(
+            reached,
+            "reached",
+            buckets=F.collect_set(F.when(fresh, index.bucket)),
+            nearest=F.min(F.when(fresh, F.col("distance"))),
+        )
+        discard(*outdated)
+        outdated = [reached]
+        if not seen["buckets"]:
+            return stack([*finished, reached]).drop("fresh")
+        if pass_no >= _FIRST_SHRINKING_PASS and pass_no.bit_count() == 1:
+            is_final = ~fresh & (F.col("distance") <= seen["nearest"])
+            finished.append(stage(reached.where(is_final), "finished"))
+            outdated.append(index.edges)
+            index = EdgeIndex(without_nodes(index.edges, finished[-1], "node", "neighbour"))
+            reached = reached.where(~is_final)
+        offers = index.leaving(reached.where(fresh), seen["buckets"]).selectExpr(
+            "neighbour AS node", "distance + length AS offer"
+        )
+        per_node = reached.unionByName(offers, allowMissingColumns=True).groupBy("node")
+        best = per_node.agg(F.min("distance").alias("known"), F.min("offer").alias("offer"))
+        reached = best.selectExpr(
+            "node", "least(known, offer) AS distance", "NOT known <=> least(known, offer) AS fresh"
+        )

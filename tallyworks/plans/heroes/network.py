@@ -1,4 +1,4 @@
-"""Measures of the whole co-appearance graph: separation, groups, influence and the core."""
+"""Measures of the whole co-appearance graph: separation, groups, casts, influence and the core."""
 
 from dataclasses import dataclass
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators import graph
+from tallyworks.operators.joins import lookup
 from tallyworks.plans.heroes import adjacency
 from tallyworks.sources.workspace import stage
 
@@ -43,6 +44,20 @@ class Network:
         groups = graph.groups(self.heroes, self.links)
         return groups.toDF("hero_id", "component_id", "component_size")
 
+    def communities(self) -> DataFrame:
+        """Every hero's cast, by its lowest id, its size, and how many of their links stay in it."""
+        casts = stage(graph.groups(self.heroes, graph.closest_ties(self.links)), "casts")
+        ends = self.links
+        for end in ("a", "b"):
+            ends = lookup(ends, casts.selectExpr(f"node AS {end}", f"lowest AS cast_{end}"), end)
+        degrees = (
+            ends.selectExpr("explode(array(a, b)) AS node", "cast_a = cast_b AS is_inner")
+            .groupBy("node")
+            .agg(F.count("*").alias("degree"), F.count_if("is_inner").alias("inner_degree"))
+        )
+        described = casts.join(degrees, "node", "left").fillna(0)
+        return described.toDF("hero_id", "community_id", "community_size", "degree", "inner_degree")
+
     def influence(self, tolerance: float = 0.01) -> DataFrame:
         """Every hero's PageRank `influence`, which averages 1 in each group of linked heroes."""
         linked = graph.influence(self.links, 1 - OWN_INFLUENCE, tolerance)

@@ -33,6 +33,11 @@ def hero_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return Network.from_lines(_lines(spark, data_dir)).components()
 
 
+def hero_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The casts within the graph: groups of heroes who appear mostly with each other."""
+    return Network.from_lines(_lines(spark, data_dir)).communities()
+
+
 def hero_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hero's influence, earned from the influence of those they appear with."""
     return Network.from_lines(_lines(spark, data_dir)).influence()

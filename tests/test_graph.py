@@ -3,13 +3,16 @@
 import random
 from collections import defaultdict
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tallyworks.operators import graph
-from tallyworks.operators.graph.links import neighbour_lists
+from tallyworks.operators.graph.communities import common_neighbours
+from tallyworks.operators.graph.links import EdgeIndex, neighbour_lists
 from tallyworks.plans.heroes.network import Network
+from tallyworks.sources.workspace import new_folder
 from tests.support import bag, frame, settings, tuples
 
 
@@ -73,16 +76,52 @@ def test_distances_have_no_depth_limit(spark):
     assert bag(result) == bag(distances_from(adjacency(links), [0]).items())
 
 
-@pytest.mark.parametrize("nodes", [8, 15])
-def test_distances_that_end_with_a_sweep(spark, nodes):
+@pytest.mark.parametrize("nodes", [2, 8, 15, 18])
+def test_distances_along_a_chain(spark, nodes):
     result = graph.distances(as_links(spark, chain(range(nodes))), as_nodes(spark, [0]))
     assert bag(result) == bag((node, node) for node in range(nodes))
 
 
-def test_distances_go_on_by_level_where_the_rest_is_too_large(spark):
-    links = as_links(spark, chain(range(18)))
-    result = graph.distances(links, as_nodes(spark, [0]), small_part_links=1)
-    assert bag(result) == bag((node, node) for node in range(18))
+def band(nodes, width):
+    return {(a, b) for a, b in combinations(nodes, 2) if b - a <= width}
+
+
+def test_distances_where_many_short_hops_beat_a_long_chain(spark):
+    detours = chain([0, *range(100, 140), 35]) | chain([0, *range(200, 206), 22])
+    loose_rings = chain([*range(300, 312), 300]) | chain([400, 401, 402, 400])
+    links = band(range(36), 2) | detours | loose_rings
+    result = graph.distances(as_links(spark, links), as_nodes(spark, [0]))
+    assert bag(result) == bag(distances_from(adjacency(links), [0]).items())
+
+
+def test_core_passes_read_ever_fewer_edges(spark, monkeypatch):
+    links, edges_read, leaving = band(range(30), 3) | band(range(14, 20), 5), [], EdgeIndex.leaving
+
+    def counting(index, nodes, buckets):
+        edges_read.append(index.edges.where(index.edges.bucket.isin(buckets)).count())
+        return leaving(index, nodes, buckets)
+
+    monkeypatch.setattr(EdgeIndex, "leaving", counting)
+    result = graph.core(as_links(spark, links), 4)
+    assert bag(result.drop("degree")) == bag((node, 5) for node in range(14, 20))
+    assert edges_read[-1] < edges_read[0] < 2 * len(links)
+
+
+@pytest.mark.parametrize("measure", ["core", "components", "influence", "distances"])
+def test_only_the_result_stays_in_the_shared_folder(spark, measure):
+    shared = Path(new_folder(spark, "unused")).parent
+    before, more = set(shared.glob("*")), {"core": [3], "distances": [as_nodes(spark, [0])]}
+    result = getattr(graph, measure)(as_links(spark, tangled_links()), *more.get(measure, []))
+    (left,) = set(shared.glob("*")) - before
+    assert all(left.name in file for file in result.inputFiles())
+
+
+def test_common_neighbours(spark):
+    next_to = adjacency(tangled_links())
+    counted = tuples(common_neighbours(as_links(spark, tangled_links())))
+    assert bag((frozenset(link), common) for *link, common in counted) == bag(
+        (frozenset((a, b)), len(next_to[a] & next_to[b])) for a, b in tangled_links()
+    )
 
 
 @pytest.mark.parametrize("batch_size", ["1", "10000"])
