@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup
+from tallyworks.operators.rows import top_per_group
 from tallyworks.session import shuffle_partitions
+from tallyworks.sources.workspace import stage
 
 # A tile multiplies about this many of a group's entries with as many others.
 TILE_SIDE = 256
@@ -68,3 +70,48 @@ def pair_totals(
         .groupBy(*[column.alias(name) for name, column in by.items()])
         .agg(*[F.sum(term).alias(name) for name, term in totals.items()])
     )
+
+
+def common_groups(entries: DataFrame, group: str, item: str, at_least: int) -> DataFrame:
+    """The pairs of items that have `at_least` groups in `common`, with each one's own groups.
+
+    The result has `item1`, `groups1`, `item2`, `groups2` and `common`. A few groups may hold
+    nearly all items, and those must not be paired with each other. They need not be: a
+    qualifying pair shares a group besides an item's `at_least - 1` largest. So pairs are found
+    through the other groups, and the largest are then counted for those pairs only. This is
+    prefix filtering (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007),
+    and it is exact. `entries` is read several times.
+    """
+    if at_least < 2:
+        raise ValueError("pairs must share at least 2 groups, or every group is paired in full")
+    entries = entries.select(group, item).toDF("group", "item")
+    sizes = entries.groupBy("group").agg(F.count("*").alias("items"))
+    sized = lookup(entries, sizes, "group").withColumn("size", F.struct("items", "group"))
+    counts = entries.groupBy("item").agg(F.count("*").alias("groups"))
+    items = stage(
+        top_per_group(sized, ["item"], [F.desc("items"), F.desc("group")], at_least - 1)
+        .groupBy("item")
+        .agg(F.collect_list("group").alias("large"), F.min("size").alias("large_from"))
+        .join(counts.where(F.col("groups") >= at_least), "item")
+        .orderBy("large_from", "item")
+        .withColumn("no", F.monotonically_increasing_id()),
+        "items",
+    )
+    is_small = (F.col("size") < F.col("large_from")).alias("is_small")
+    # Pairs start from the item with the higher `large_from`. Whichever of its large groups
+    # holds the other item too is then also among that one's large groups.
+    pairs = pair_totals(
+        stage(lookup(sized, items, "item").select("group", "no", is_small), "entries"),
+        "group",
+        "no",
+        anchor=F.col("is_small"),
+        pairs_if=F.col("a.no") > F.col("b.no"),
+        by={"no1": F.col("a.no"), "no2": F.col("b.no")},
+        totals={"small": F.lit(1)},
+    )
+    facts = items.select("no", "item", "groups", "large")
+    for side in "12":
+        pairs = lookup(pairs, facts.toDF(*[name + side for name in facts.columns]), f"no{side}")
+    common = (F.col("small") + F.size(F.array_intersect("large1", "large2"))).alias("common")
+    counted = pairs.select("item1", "groups1", "item2", "groups2", common)
+    return counted.where(F.col("common") >= at_least)

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.plans.movies import catalog, jobs, rating_model, recommend, sampling, similarity
+from tallyworks.plans.movies import (
+    backtest,
+    catalog,
+    jobs,
+    rating_model,
+    recommend,
+    sampling,
+    similarity,
+)
 from tallyworks.plans.movies.incremental import SimilarityStore
 from tallyworks.sources.tables import read_table
 from tallyworks.sources.workspace import new_folder
@@ -41,6 +49,12 @@ def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.from_neighbours(ratings, similarity.nearest(similarity.strong_pairs(ratings)))
 
 
+def movie_recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well lists made before July 2024 foresee later favourites, under six thresholds."""
+    settings = [similarity.Thresholds(score, n) for score in (0.95, 0.97, 0.98) for n in (25, 50)]
+    return backtest.compare_thresholds(_ratings(spark, data_dir), JULY_2024, settings)
+
+
 def movie_similarity_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the ratings from December 2024 on into the stored similarities of earlier ones."""
     ratings = _ratings(spark, data_dir)
@@ -48,7 +62,7 @@ def movie_similarity_update(spark: SparkSession, data_dir: str) -> DataFrame:
     store = SimilarityStore(spark, new_folder(spark, "similarities"))
     store.add("history", ratings.where(~is_new | F.isnull("rated_at")))
     store.add("2024-12", ratings.where(is_new))
-    return store.last_changes()
+    return store.changes("2024-12")
 
 
 def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:

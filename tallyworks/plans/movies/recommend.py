@@ -8,7 +8,7 @@ tables about movies small enough to broadcast, candidates are then never shuffle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.cooccurrence import pair_totals
+from tallyworks.operators.cooccurrence import common_groups
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.rows import top_per_group
 from tallyworks.operators.windows import numbered
@@ -70,9 +70,7 @@ def from_watching(training: DataFrame, n: int = 10, links_per_movie: int = 20) -
     linked = lookup(_by_user(seen), links, "movie_id").select(
         "user_id", F.col("linked_id").alias("movie_id"), "popularity", "lift"
     )
-    enough_places = F.explode(F.sequence(F.lit(1), F.col("count") + n))
-    leading = _by_user(seen).groupBy("user_id").count().withColumn("row_no", enough_places)
-    popular = lookup(leading, movies, "row_no").select(
+    popular = lookup(_first_unseen(seen, movies, n), movies, "row_no").select(
         "user_id", "movie_id", "popularity", F.lit(0.0).alias("lift")
     )
     candidates = (
@@ -100,18 +98,20 @@ def _by_popularity(seen: DataFrame) -> DataFrame:
     return ranked.withColumn("popularity", F.col("audience") / users)
 
 
+def _first_unseen(seen: DataFrame, movies: DataFrame, n: int) -> DataFrame:
+    """For each user, the `row_no` of the `n` most popular movies that they have not seen."""
+    ranks = lookup(_by_user(seen), movies.select("movie_id", "row_no"), "movie_id")
+    taken = ranks.groupBy("user_id").agg(F.collect_list("row_no").alias("taken"))
+    free = F.array_except(F.sequence(F.lit(1).cast("bigint"), F.size("taken") + n), "taken")
+    return taken.select("user_id", F.explode(F.slice(free, 1, n)).alias("row_no"))
+
+
 def _lifts(seen: DataFrame, movies: DataFrame, links_per_movie: int) -> DataFrame:
     """Each movie's strongest links: by how much its viewers see `linked_id` more than others."""
-    together = pair_totals(
-        seen,
-        "user_id",
-        "movie_id",
-        pairs_if=F.col("a.movie_id") < F.col("b.movie_id"),
-        by={"a": F.col("a.movie_id"), "b": F.col("b.movie_id")},
-        totals={"viewers": F.lit(1)},
-    ).where(F.col("viewers") >= _MIN_COMMON_VIEWERS)
-    links = together.selectExpr("stack(2, a, b, b, a) AS (movie_id, linked_id)", "viewers")
-    links = lookup(links, movies.select("movie_id", "audience"), "movie_id")
+    links = common_groups(seen, "user_id", "movie_id", _MIN_COMMON_VIEWERS).selectExpr(
+        "stack(2, item1, groups1, item2, item2, groups2, item1) AS (movie_id, audience, linked_id)",
+        "common AS viewers",
+    )
     links = lookup(links, movies.selectExpr("movie_id AS linked_id", "popularity"), "linked_id")
     surplus = F.col("viewers") - F.col("audience") * F.col("popularity")
     lifts = links.withColumn("lift", surplus / (F.col("audience") + _LINK_SHRINKAGE))

@@ -1,18 +1,27 @@
 """Strongly similar movies from a sample of users, for audiences too large to pair in full.
 
-The score of two popular movies is known well after a thousand common users, so each pair
-is estimated from a sample whose rate falls with the audience, in the spirit of Zadeh and
-Goel, "Dimension Independent Similarity Computation" (2013). Pairs with a rarely rated
-movie are scored exactly. The pairing work for a catalog stops growing with its users.
+The score of two popular movies is known well after a thousand common users. So a first pass
+pairs a sample whose rate falls with the audience, in the spirit of Zadeh and Goel, "Dimension
+Independent Similarity Computation" (2013). Where that finds too few common users, or none, a
+second pass adds just the users that the sample left out, which makes those pairs exact.
+
+So no pair can be missed for want of a sampled user, at any audience size, and no two ratings
+are multiplied twice. The saving is on the pairs that cost most: those with large overlaps.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cooccurrence import pair_totals
 from tallyworks.operators.joins import lookup
-from tallyworks.plans.movies.similarity import Thresholds, cosine, pair_terms, promising_profiles
-from tallyworks.sources.workspace import stage_and_measure
+from tallyworks.plans.movies.similarity import (
+    PAIR_SUMS,
+    Thresholds,
+    cosine,
+    pair_terms,
+    promising_profiles,
+)
+from tallyworks.sources.workspace import stage, stage_and_measure
 
 
 def approximate_strong_pairs(
@@ -20,9 +29,9 @@ def approximate_strong_pairs(
 ) -> DataFrame:
     """The pairs whose estimated score and number of rating pairs exceed the thresholds.
 
-    A pair's sample has at least `sample_users` common users if audiences overlap as chance
-    has it. Where it has under a fifth of that, the movie's pairs are scored exactly
-    instead. Users who rate a movie many times weigh more, and are sampled more often.
+    A pair's sample has at least `sample_users` common users if audiences overlap as chance has
+    it, and is trusted from half of that. Users who rate a movie many times weigh more, and are
+    sampled more often.
     """
     profiles, overall = stage_and_measure(
         promising_profiles(ratings, thresholds),
@@ -31,41 +40,62 @@ def approximate_strong_pairs(
     )
     rate = float(sample_users * overall["users"]) / F.pow("audience", 2)
     chance = F.least(rate * F.greatest("reach", F.lit(1)), F.lit(1.0))
-    too_thin = (F.col("drawn") > 0) & (F.col("users") < sample_users / 5)
-    pairs, found = stage_and_measure(
-        _estimates(profiles.withColumn("chance", chance)).where(thresholds.exceeded() | too_thin),
-        "sampled-pairs",
-        thin=F.count_if(too_thin),
+    drawn = F.xxhash64("user_id", "movie_id") / 2.0**64 + 0.5 <= chance
+    profiles = profiles.withColumns({"sampled": rate < 1, "chance": chance, "drawn": drawn})
+
+    estimates = {
+        f"estimated_{name}": term / F.col("a.chance") for name, term in pair_terms().items()
+    }
+    first = _with_more_popular(profiles, F.col("drawn"), **estimates, users=F.lit(1))
+    first = first.withColumn("score", cosine()).where(F.col("sampled") | thresholds.exceeded())
+    first = stage(first, "first-pass")
+
+    # These audiences exceed the root of sample_users * users, so few movies can have one.
+    popular = profiles.where("sampled").select("movie_id", _fame().alias("other")).distinct()
+    places = popular.select(
+        "other", F.row_number().over(Window.orderBy(F.desc("other"))).alias("place")
     )
-    if found["thin"]:
-        unsure = pairs.where(too_thin).select("rarer").distinct()
-        certain = unsure.select(F.col("rarer").alias("movie_id"), F.lit(1.0).alias("chance"))
-        exact = _estimates(lookup(profiles, certain, "movie_id", "left"))
-        pairs = lookup(pairs, unsure, "rarer", "anti").unionByName(exact)
+    trusted = stage(_trusted(first.where(F.col("users") >= sample_users / 2), places), "trusted")
+    limits = trusted.groupBy("movie_id").agg(F.min("other").alias("trusted_from"))
+    second = _with_more_popular(
+        lookup(profiles.where("sampled"), limits, "movie_id", "left"),
+        ~F.col("drawn"),
+        F.isnull("a.trusted_from") | (_fame("b.") < F.col("a.trusted_from")),
+    )
+
+    pair = ["movie_id", "other"]
+    parts = first.join(trusted, pair, "anti").select(second.columns).union(second)
+    exact = parts.groupBy(pair).agg(*[F.sum(name).alias(name) for name in PAIR_SUMS])
+    pairs = exact.union(trusted.select(*pair, *estimates)).withColumn("score", cosine())
     return pairs.where(thresholds.exceeded()).select(
-        F.least("rarer", "other").alias("movie1"),
-        F.greatest("rarer", "other").alias("movie2"),
+        F.least("movie_id", "other.movie_id").alias("movie1"),
+        F.greatest("movie_id", "other.movie_id").alias("movie2"),
         F.col("score").alias("approx_score"),
     )
 
 
-def _estimates(profiles: DataFrame) -> DataFrame:
-    """Scores from unbiased sums, where a profile of the `rarer` movie is drawn by its `chance`.
+def _fame(side: str = "") -> Column:
+    """A value that identifies a movie and sorts it by audience."""
+    return F.struct(f"{side}audience", f"{side}movie_id")
 
-    `users` counts the pair's sample, and `drawn` those in it that were not sure to be.
-    """
-    draw = F.xxhash64("user_id", "movie_id") / 2.0**64 + 0.5
-    chance = F.col("a.chance")
+
+def _with_more_popular(
+    profiles: DataFrame, anchor: Column, only_if: Column | bool = True, **more_totals: Column
+) -> DataFrame:
+    """The sums of each `movie_id` with every more popular `other`, over its anchor profiles."""
     return pair_totals(
         profiles,
         "user_id",
         "movie_id",
-        anchor=draw <= F.col("chance"),
-        pairs_if=F.struct("a.audience", "a.movie_id") < F.struct("b.audience", "b.movie_id"),
-        by={"rarer": F.col("a.movie_id"), "other": F.col("b.movie_id")},
-        totals={
-            **{name: term / chance for name, term in pair_terms().items()},
-            "users": F.lit(1),
-            "drawn": (chance < 1).cast("int"),
-        },
-    ).withColumn("score", cosine())
+        anchor=anchor,
+        pairs_if=(_fame("a.") < _fame("b.")) & only_if,
+        by={"movie_id": F.col("a.movie_id"), "sampled": F.col("a.sampled"), "other": _fame("b.")},
+        totals={**pair_terms(), **more_totals},
+    )
+
+
+def _trusted(well_sampled: DataFrame, places: DataFrame) -> DataFrame:
+    """Each movie's pairs with the most popular others, up to the first that is missing."""
+    run = F.row_number().over(Window.partitionBy("movie_id").orderBy("place"))
+    placed = well_sampled.where("sampled").join(places, "other")
+    return placed.withColumn("run", run).where(F.col("run") == F.col("place"))

@@ -4,73 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators import graph
-from tallyworks.operators.cooccurrence import pair_totals
+from tallyworks.operators.cooccurrence import common_groups
 from tallyworks.operators.joins import lookup
-from tallyworks.operators.rows import top_per_group
 from tallyworks.sources.workspace import stage
 
 
 def product_similarity(orders: DataFrame, min_common: int = 3) -> DataFrame:
     """Pairs of products with at least `min_common` common buyers, with their cosine score.
 
-    Walk-in accounts may have bought most of the catalog, and their products must not be
-    paired with each other. They need not be: a qualifying pair has a common buyer besides a
-    product's `min_common - 1` largest. So pairs are found through the other buyers, and the
-    largest are then counted for those pairs only. This is prefix filtering (Bayardo, Ma and
-    Srikant, "Scaling up all pairs similarity search", 2007), and it is exact.
+    The products of a walk-in account, which may be most of the catalog, are never paired in full.
     """
-    if min_common < 2:
-        raise ValueError("min_common must be at least 2, or every basket is paired in full")
     bought = stage(orders.select("customer_id", "product_id").distinct(), "bought")
-    baskets = bought.groupBy("customer_id").agg(F.count("*").alias("basket"))
-    sized = lookup(bought, baskets, "customer_id").withColumn(
-        "size", F.struct("basket", "customer_id")
-    )
-    counts = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    products = stage(
-        _largest_buyers(sized, min_common - 1)
-        .join(counts.where(F.col("buyers") >= min_common), "product_id")
-        .orderBy("large_from", "product_id")
-        .withColumn("product_no", F.monotonically_increasing_id()),
-        "products",
-    )
-    entries = lookup(sized, products, "product_id").select(
-        "customer_id", "product_no", (F.col("size") < F.col("large_from")).alias("is_small")
-    )
-    # Pairs start from the product with the higher `large_from`. Whichever of its large buyers
-    # bought the other product too is then also among that one's large buyers.
-    pairs = pair_totals(
-        stage(entries, "entries"),
-        "customer_id",
-        "product_no",
-        anchor=F.col("is_small"),
-        pairs_if=F.col("a.product_no") > F.col("b.product_no"),
-        by={"no1": F.col("a.product_no"), "no2": F.col("b.product_no")},
-        totals={"small_buyers": F.lit(1)},
-    )
-    return _scored(pairs, products).where(F.col("common_buyers") >= min_common)
-
-
-def _scored(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the common large buyers to each pair's small ones, and name and score the pair."""
-    facts = products.select("product_no", "product_id", "buyers", "large_buyers")
-    pairs = lookup(pairs, facts.toDF("no1", "id1", "buyers1", "large1"), "no1")
-    pairs = lookup(pairs, facts.toDF("no2", "id2", "buyers2", "large2"), "no2")
-    common = F.col("small_buyers") + F.size(F.array_intersect("large1", "large2"))
-    return pairs.select(
-        F.least("id1", "id2").alias("product1"),
-        F.greatest("id1", "id2").alias("product2"),
-        common.alias("common_buyers"),
-        (common / F.sqrt(F.col("buyers1").cast("double") * F.col("buyers2"))).alias("score"),
-    )
-
-
-def _largest_buyers(sized: DataFrame, n: int) -> DataFrame:
-    """Each product's `n` buyers with the largest baskets; `large_from` is the least one's size."""
-    return (
-        top_per_group(sized, ["product_id"], [F.desc("basket"), F.desc("customer_id")], n)
-        .groupBy("product_id")
-        .agg(F.collect_list("customer_id").alias("large_buyers"), F.min("size").alias("large_from"))
+    length = F.sqrt(F.col("groups1").cast("double") * F.col("groups2"))
+    return common_groups(bought, "customer_id", "product_id", min_common).select(
+        F.least("item1", "item2").alias("product1"),
+        F.greatest("item1", "item2").alias("product2"),
+        F.col("common").alias("common_buyers"),
+        (F.col("common") / length).alias("score"),
     )
 
 

@@ -4,16 +4,18 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import permutations
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.operators import cooccurrence
 from tallyworks.plans.movies import jobs, rating_model, recommend, sampling, similarity
 from tallyworks.plans.movies.incremental import SimilarityStore
 from tallyworks.plans.movies.queries import JULY_2024
 from tallyworks.plans.movies.similarity import Thresholds
 from tallyworks.sources.folders import Folder
-from tallyworks.sources.partitioned import ChangingTable
+from tallyworks.sources.growing import GrowingTable
 from tallyworks.sources.tables import read_table
 from tests.support import Stopped, assert_same_rows, bag, data_dir, frame, stopping, tuples
 
@@ -93,17 +95,41 @@ def test_similar_movies_need_more_than_the_thresholds(spark, tmp_path):
 
 def test_store_counts_each_delivery_once_despite_stops_and_reruns(spark, expected, tmp_path):
     first, second, third = (frame(spark, "movie_ratings", odd_ratings()[n::3]) for n in range(3))
-    store = SimilarityStore(spark, str(tmp_path), buckets=3)
+    store, write = SimilarityStore(spark, str(tmp_path)), Folder.write
+
+    def stop_before_counting(folder, name, text):
+        if name.startswith("counted"):
+            raise Stopped
+        write(folder, name, text)
+
     store.add("first", first)
-    with stopping(ChangingTable, "_overwrite"), pytest.raises(Stopped):
+    with stopping(GrowingTable, "_overwrite"), pytest.raises(Stopped):
         store.add("second", second)
     store.add("second", second)
-    with stopping(Folder, "write"), pytest.raises(Stopped):
+    after_second = store.changes("second").toArrow()
+    with mock.patch.object(Folder, "write", stop_before_counting), pytest.raises(Stopped):
         store.add("abandoned", first)
     store.add("third", third)
     store.add("first", first)
     assert store.deliveries() == ["first", "second", "third"]
     assert_same_rows(store.pairs(), expected)
+    assert_same_rows(store.changes("second"), after_second)
+
+    after_third = store.changes("third").toArrow()
+    store.compact()
+    assert_same_rows(store.pairs(), expected)
+    assert_same_rows(store.changes("third"), after_third)
+    with pytest.raises(ValueError, match="merged"):
+        store.changes("second")
+
+
+def test_a_small_delivery_writes_only_the_pairs_that_it_touches(spark, ratings, tmp_path):
+    store = SimilarityStore(spark, str(tmp_path))
+    store.add("history", ratings)
+    files = set(tmp_path.glob("gains/**/part-*"))
+    store.add("one-rating", frame(spark, "movie_ratings", [(22, 7, 5, 2)]))
+    written = spark.read.parquet(*map(str, set(tmp_path.glob("gains/**/part-*")) ^ files))
+    assert bag(written.select("movie1", "movie2")) == bag([(7, 60), (7, 61)])
 
 
 def test_store_refuses_a_name_that_leaves_its_folder(spark, ratings, tmp_path):
@@ -133,6 +159,47 @@ def test_sampled_scores_are_close_to_exact_ones(spark):
     assert approximate != pytest.approx(exact, abs=1e-9)
 
 
+def test_a_small_overlap_of_huge_audiences_is_found(spark):
+    def audience(first, last, movies):
+        users = spark.range(first, last + 1)
+        return users.selectExpr(
+            "id AS user_id", f"explode(array({movies})) AS movie_id", "4 AS rating"
+        )
+
+    ratings = audience(0, 300_079, "1, 2, 3").union(audience(300_000, 600_499, "4, 5, 6"))
+    scores = [row.approx_score for row in sampling.approximate_strong_pairs(ratings).collect()]
+    assert scores == pytest.approx([1.0] * 15)
+
+
+def test_pairs_that_the_sample_cannot_settle_come_out_exact(spark, ratings, expected):
+    thresholds = Thresholds(score=0.5, num_pairs=30)
+    loners = [(1000 + number, number % 15, 3, 0) for number in range(15 * 2000)]
+    crowded = ratings.union(frame(spark, "movie_ratings", loners))
+    result = sampling.approximate_strong_pairs(crowded, thresholds, sample_users=30)
+    strong = expected.where(thresholds.exceeded()).drop("num_pairs").toDF(*result.columns)
+    assert_same_rows(result, strong)
+
+
+def test_recommendations_by_hand(spark):
+    ratings = [(1, 1, 5), (1, 1, 3), (1, 2, 2), (1, 5, None), (2, 1, None), (None, 1, 5)]
+    neighbours = [(1, 2, 1.0), (1, 3, 0.5), (2, 3, 1.0), (1, 4, 1.0), (1, 5, 1.0), (5, 6, 1.0)]
+    lists = recommend.from_neighbours(
+        frame(spark, "user_id bigint, movie_id bigint, rating int", ratings),
+        frame(spark, "movie_id bigint, similar_id bigint, score double", neighbours),
+    )
+    assert bag(lists) == bag([(1, 1, 3, 4 * 0.5 + 2, 2), (1, 2, 4, 4.0, 1)])
+
+
+def test_a_user_of_the_whole_catalog_is_not_paired(spark):
+    fans = [(user, (user + step) % 50) for user in range(1, 200) for step in range(3)]
+    seen = frame(spark, "user_id bigint, movie_id bigint", fans + [(0, n) for n in range(3000)])
+    with mock.patch.object(cooccurrence, "pair_totals", wraps=cooccurrence.pair_totals) as pairing:
+        lists = recommend.from_watching(seen)
+    anchors = pairing.call_args.args[0].where(pairing.call_args.kwargs["anchor"])
+    assert anchors.agg(F.min("group")).first()[0] > 0
+    assert lists.count() == 199 * 10
+
+
 @pytest.fixture(scope="module")
 def many_ratings(spark):
     return read_table(spark, data_dir("sf0.1"), "movie_ratings")
