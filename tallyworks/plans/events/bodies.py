@@ -3,6 +3,9 @@
 Spark's JSON reader is forgiving in ways that matter when requests are validated: it takes
 single quotes and NaN, reads on after an error, ignores whatever follows the first value, and
 hands over numbers and objects as strings. This module closes those gaps inside the JVM.
+
+The reader's own safety limits remain: a body with a number of over 1,000 digits, or nested
+nearly 1,000 deep, counts as unreadable and so reaches the dead letters.
 """
 
 from pyspark.sql import DataFrame

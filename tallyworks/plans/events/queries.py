@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.plans.events import health, sessions, validation
+from tallyworks.plans.events import flows, health, sessions, validation
 from tallyworks.sources.tables import read_table
 
 
@@ -17,6 +17,11 @@ def event_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.delivery_health(read_table(spark, data_dir, "event_requests"))
 
 
+def event_navigation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where users go after each navigation event: to which place, to an order, or away."""
+    return flows.navigation_flows(read_table(spark, data_dir, "event_requests"))
+
+
 def session_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event, flagged if it follows more than 30 minutes of silence from its user."""
     return sessions.flag_session_starts(read_table(spark, data_dir, "event_requests"))

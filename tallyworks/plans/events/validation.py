@@ -29,7 +29,8 @@ def examine(requests: DataFrame) -> DataFrame:
 
 def accepted(requests: DataFrame) -> DataFrame:
     """The valid requests, with their `event_type` and `message`."""
-    events = examine(requests).where(F.isnull("reason")).drop("reason")
+    known = requests.where(F.col("path").isin(ORDER_PATH, NAVIGATION_PATH))
+    events = examine(known).where(F.isnull("reason")).drop("reason")
     return events.withColumn("event_type", F.substring_index("path", "/", -1))
 
 

@@ -117,3 +117,13 @@ def test_a_lead_up_includes_both_of_its_ends(spark):
     schema = "request_id int, user_id int, event_time timestamp, event_type string, message string"
     result = attribute_orders(frame(spark, schema, events)).drop("user_id", "event_time")
     assert bag(result) == bag([(3, 3, 5, "last"), (7, 0, None, None), (8, 0, None, None)])
+
+
+def test_bodies_beyond_the_readers_limits_become_dead_letters(spark):
+    extras = ["9" * 1000, "[" * 900 + "]" * 900, "9" * 1200, "[" * 999 + "]" * 999]
+    rows = [
+        (number, at(0), at(0), 1, "/event/order", f'{{"message":"a","extra":{extra}}}')
+        for number, extra in enumerate(extras)
+    ]
+    rejected = validation.rejected(frame(spark, "event_requests", rows))
+    assert bag(rejected.select("request_id", "reason")) == bag([(2, "bad_body"), (3, "bad_body")])
