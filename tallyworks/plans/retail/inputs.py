@@ -4,8 +4,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.operators.joins import lookup
 from tallyworks.plans.retail import cleaning
-from tallyworks.plans.retail.cleaning import Parents, RetailTables
+from tallyworks.plans.retail.cleaning import ORDERS, Parents, RetailTables
 from tallyworks.session import run_together
 from tallyworks.sources.catalog import Database
 from tallyworks.sources.tables import read_table
@@ -24,6 +25,14 @@ def read_clean(spark: SparkSession, data_dir: str) -> RetailTables:
     return cleaning.clean_all(read_raw(spark, data_dir))
 
 
+def read_for_customer_join(spark: SparkSession, data_dir: str) -> RetailTables:
+    """Like `read_clean`, but leaving it to a join with the customers to drop unknown ones."""
+    raw = read_raw(spark, data_dir)
+    customers, products = cleaning.clean_parents(raw)
+    orders = ORDERS.valid_rows(ORDERS.first_lines(raw.orders))
+    return RetailTables(customers, products, lookup(orders, products, "product_id", "semi"))
+
+
 def stage_parents(spark: SparkSession, data_dir: str) -> Parents:
     """The ids of the clean customers and products, stored for checking several deliveries."""
     customers, products = cleaning.clean_parents(read_raw(spark, data_dir))

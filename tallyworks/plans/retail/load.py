@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.counting import CountedRows
 from tallyworks.operators.joins import without_match
 from tallyworks.operators.rows import count_rows
 from tallyworks.plans.retail import cleaning, reports
@@ -85,14 +86,16 @@ def read_clean_tables(database: Database) -> RetailTables:
 
 def load(exports: ExportFolder, database: Database) -> StoredTables:
     """Load the exports into the database, and report raw against clean row counts."""
-    raw = exports.read_all(database.spark)
-    tables = store_clean_tables(raw, database)
+    raw = [CountedRows(rows) for rows in exports.read_all(database.spark)]
+    tables = store_clean_tables(RetailTables._make(export.rows for export in raw), database)
     previews = {
         name: preview(database.spark, f"{database.name}.{name}").collect()
         for name in RetailTables._fields
     }
-    counts = count_rows(raw._asdict(), "raw_count").join(
-        count_rows(tables._asdict(), "clean_count"), "table_name"
+    raw_counts = F.lit([export.count() for export in raw]).cast("array<bigint>")
+    raw_count = F.map_from_arrays(F.lit(list(tables._fields)), raw_counts)[F.col("table_name")]
+    counts = count_rows(tables._asdict(), "clean_count").select(
+        "table_name", raw_count.alias("raw_count"), "clean_count"
     )
     return StoredTables(tables, previews, counts)
 
@@ -106,6 +109,14 @@ def register(spark: SparkSession, folder: str, table_format: str = "parquet") ->
     return StoredTables(tables, previews, reports.record_counts(tables))
 
 
+def publish(database: Database) -> DataFrame:
+    """Enter the stored clean tables in the catalog for all its sessions, and count their rows."""
+    database.create_if_missing()
+    for name in RetailTables._fields:
+        database.publish(name)
+    return reports.record_counts(read_clean_tables(database))
+
+
 def write_reports(tables: RetailTables, output_folder: str) -> DataFrame:
     """Write each of the nine reports to a folder of its name, and list their sizes."""
 

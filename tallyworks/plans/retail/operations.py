@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import month_of
 from tallyworks.operators.rows import compute_once
 from tallyworks.plans.retail.cleaning import RetailTables
+from tallyworks.sources.workspace import stage_and_measure
 
 # Orders in these states bring in no money and use up no stock.
 UNDONE_STATUSES = ("CANCELLED", "RETURNED")
@@ -22,42 +23,51 @@ def _stands() -> Column:
 def margin_by_category(tables: RetailTables) -> DataFrame:
     """Revenue, cost of goods and gross margin per category, highest margin first.
 
-    Only standing orders count whose amount and product cost are both known.
+    `revenue` is that of all standing orders. The margin is taken over the part whose cost is
+    known, and the rest is shown as `uncosted_revenue`. Orders without an amount add nothing.
     """
+    priced_units = F.sum(F.when(F.isnotnull("total_amount"), F.col("quantity")))
     sales = (
         compute_once(tables.orders, ["total_amount", "order_status"])
-        .where(_stands() & F.isnotnull("total_amount"))
+        .where(_stands())
         .groupBy("product_id")
-        .agg(F.sum("quantity").alias("units"), F.sum("total_amount").alias("revenue"))
+        .agg(priced_units.alias("units"), F.sum("total_amount").alias("sales"))
     )
-    revenue, cost = F.sum("revenue"), F.sum(F.col("units") * F.col("cost"))
+    costed = F.sum(F.when(F.isnotnull("cost"), F.col("sales")))
+    uncosted = F.sum(F.when(F.isnull("cost"), F.col("sales")))
+    cost = F.sum(F.col("units") * F.col("cost"))
     return (
-        sales.join(tables.products.dropna(subset="cost"), "product_id")
+        sales.join(tables.products, "product_id")
         .groupBy("category")
         .agg(
-            F.round(revenue, 2).alias("revenue"),
+            F.round(F.zeroifnull(F.sum("sales")), 2).alias("revenue"),
+            F.round(F.zeroifnull(uncosted), 2).alias("uncosted_revenue"),
             F.round(cost, 2).alias("cost_of_goods"),
-            F.round(revenue - cost, 2).alias("gross_margin"),
-            F.try_divide(revenue - cost, revenue).alias("margin_share"),
+            F.round(costed - cost, 2).alias("gross_margin"),
+            F.try_divide(costed - cost, costed).alias("margin_share"),
         )
         .orderBy(F.desc("gross_margin"), "category")
     )
 
 
 def discount_impact(orders: DataFrame) -> DataFrame:
-    """Per band of discount: whether orders get bigger, and how many of them are undone."""
+    """Per band of discount: whether orders get bigger, and how many of them are undone.
+
+    Orders without a readable discount have the band null. `ordered_value` is the amount of all
+    orders, and `standing_revenue` that of those which were not undone.
+    """
     band = F.coalesce(*[F.when(F.col("discount_pct") <= top, top) for top in DISCOUNT_BANDS])
     return (
-        compute_once(orders, ["discount_pct"])
-        .dropna(subset="discount_pct")
+        compute_once(orders, ["discount_pct", "total_amount"])
         .groupBy(band.alias("discount_up_to"))
         .agg(
             F.count("*").alias("order_count"),
             F.avg("quantity").alias("avg_quantity"),
-            F.round(F.sum("total_amount"), 2).alias("total_revenue"),
+            F.round(F.sum("total_amount"), 2).alias("ordered_value"),
+            F.round(F.sum(F.when(_stands(), F.col("total_amount"))), 2).alias("standing_revenue"),
             (F.count_if(~_stands()) / F.count("*")).alias("undone_share"),
         )
-        .orderBy("discount_up_to")
+        .orderBy(F.asc_nulls_last("discount_up_to"))
     )
 
 
@@ -84,17 +94,26 @@ def shipping_delays(orders: DataFrame) -> DataFrame:
 def stock_cover(tables: RetailTables, days: int = 90) -> DataFrame:
     """How many days each product's stock lasts if it keeps selling as it did lately.
 
-    The pace is that of the standing orders in the `days` up to the latest order of all.
+    The pace is that of the standing orders in the `days` up to the latest order of all. Dead
+    stock, which did not sell in that time, has 0 `recent_units` and a null cover.
     """
-    age = F.datediff(tables.orders.agg(F.max("order_date")).scalar(), "order_date")
+    units = F.sum(F.when(_stands(), F.col("quantity"))).alias("units")
+    daily, overall = stage_and_measure(
+        tables.orders.groupBy("product_id", F.unix_date("order_date").alias("day")).agg(units),
+        "daily-units",
+        last_day=F.max("day"),
+    )
     lately = (
-        tables.orders.where(_stands() & (age < days))
+        daily.where(F.col("day") > (overall["last_day"] or 0) - days)
         .groupBy("product_id")
-        .agg(F.sum("quantity").alias("recent_units"))
+        .agg(F.sum("units").alias("units"))
     )
-    cover = F.col("stock_quantity") / F.col("recent_units") * days
-    return tables.products.join(lately, "product_id").select(
-        "product_id", "product_name", "stock_quantity", "recent_units", cover.alias("days_of_cover")
+    return tables.products.join(lately, "product_id", "left").select(
+        "product_id",
+        "product_name",
+        "stock_quantity",
+        F.zeroifnull("units").alias("recent_units"),
+        (F.col("stock_quantity") / F.col("units") * days).alias("days_of_cover"),
     )
 
 

@@ -12,7 +12,9 @@ from tallyworks.plans.retail import (
     audits,
     changes,
     cleaning,
+    erasure,
     estimates,
+    forecast,
     insights,
     load,
     models,
@@ -23,6 +25,7 @@ from tallyworks.plans.retail.inputs import (
     new_database,
     read_clean,
     read_clean_orders,
+    read_for_customer_join,
     read_raw,
     stage_parents,
 )
@@ -69,7 +72,7 @@ def retail_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the highest lifetime spend."""
-    return reports.top_customers(read_clean(spark, data_dir))
+    return reports.top_customers(read_for_customer_join(spark, data_dir))
 
 
 def retail_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +93,7 @@ def retail_inventory_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying customers, orders, revenue and average order value per country."""
-    return reports.revenue_by_country(read_clean(spark, data_dir))
+    return reports.revenue_by_country(read_for_customer_join(spark, data_dir))
 
 
 def retail_buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +212,7 @@ def retail_shipping_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retail_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days each selling product's stock will last."""
+    """How many days each product's stock will last, and which stock does not sell."""
     return operations.stock_cover(read_clean(spark, data_dir))
 
 
@@ -248,3 +251,17 @@ def buyer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_buyer_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's learned probability of ordering again in the second half of 2024."""
     return models.repeat_buyers(read_clean(spark, data_dir).orders, cutoff=date(2024, 7, 1))
+
+
+def retail_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's learned demand in the last three months of 2024, beside the real one."""
+    return forecast.demand_forecast(read_clean(spark, data_dir), cutoff=date(2024, 10, 1))
+
+
+def retail_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean tables, then erase the inactive customers and their orders for good."""
+    database = new_database(spark)
+    customers = load.store_clean_tables(read_raw(spark, data_dir), database).customers
+    inactive = F.bool_and(F.col("is_active").eqNullSafe(False)).alias("inactive")
+    ids = customers.groupBy("customer_id").agg(inactive).where("inactive")
+    return erasure.erase_customers(database, ids)

@@ -46,8 +46,8 @@ def order_totals(orders: DataFrame, key: Column | str) -> DataFrame:
 
 def _buyers(tables: RetailTables) -> DataFrame:
     """Each customer row with the order totals of its id, if it has orders."""
-    totals = order_totals(tables.orders, F.col("customer_id").try_cast("int").alias("customer_id"))
-    return tables.customers.join(totals, "customer_id")
+    totals = order_totals(tables.orders, F.col("customer_id").alias("buyer"))
+    return tables.customers.join(totals, F.col("customer_id").cast("string") == F.col("buyer"))
 
 
 def _revenue_columns() -> list[Column]:

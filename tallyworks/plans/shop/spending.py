@@ -9,9 +9,13 @@ from tallyworks.sources.files import read_csv
 ORDER_FILE_SCHEMA = "customer_id bigint, order_id bigint, amount float"
 
 
-def read_order_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read customer, order and amount from headerless comma-separated files."""
-    return read_csv(spark, path, ORDER_FILE_SCHEMA)
+def read_order_file(spark: SparkSession, path: str, text_ids: bool = False) -> DataFrame:
+    """Read customer, order and amount from headerless comma-separated files.
+
+    Ids that are not whole numbers, such as `C17`, are null unless `text_ids` is set.
+    """
+    schema = ORDER_FILE_SCHEMA.replace("bigint", "string") if text_ids else ORDER_FILE_SCHEMA
+    return read_csv(spark, path, schema)
 
 
 def total_spend(purchases: DataFrame) -> DataFrame:
@@ -24,9 +28,10 @@ def biggest_spenders(purchases: DataFrame) -> DataFrame:
     return total_spend(purchases).orderBy(F.desc("total_spend"), F.asc_nulls_last("customer_id"))
 
 
-def spend_in_order_file(spark: SparkSession, path: str) -> DataFrame:
+def spend_in_order_file(spark: SparkSession, path: str, text_ids: bool = False) -> DataFrame:
     """Each customer's `total_amount` in an order file, biggest spenders first."""
-    return biggest_spenders(read_order_file(spark, path)).toDF("customer_id", "total_amount")
+    purchases = read_order_file(spark, path, text_ids)
+    return biggest_spenders(purchases).toDF("customer_id", "total_amount")
 
 
 def average_by_product(purchases: DataFrame) -> DataFrame:

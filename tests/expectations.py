@@ -127,6 +127,40 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
+def retail_demand_forecast(result: pd.DataFrame, sql: Sql) -> None:
+    expected = sql(
+        """WITH months AS (FROM unnest(['2024-10-01', '2024-11-01', '2024-12-01']::DATE[]) t(day))
+           SELECT product_id, day AS forecast_month,
+                  sum(if(month = day, quantity, 0))::BIGINT AS actual_units,
+                  sum(if(month BETWEEN '2024-07-01' AND '2024-09-01', quantity, 0)) / 3 AS recent
+           FROM {} CROSS JOIN months
+           LEFT JOIN (SELECT *, date_trunc('month', order_date) AS month FROM {}) USING (product_id)
+           GROUP BY 1, 2""",
+        "retail_clean_products",
+        "retail_clean_orders",
+    )
+    both = expected.merge(result)
+    assert len(both) == len(expected) == len(result)
+    assert both["predicted_units"].between(0, np.inf, inclusive="left").all()
+    if (both["actual_units"] > 0).sum() >= 500:
+        actual, recent, predicted = np.log1p(both.iloc[:, 2:].to_numpy(float)).T
+        assert np.linalg.norm(predicted - actual) <= 0.97 * np.linalg.norm(recent - actual)
+
+
+def hero_communities(result: pd.DataFrame, sql: Sql) -> None:
+    next_to = sql("FROM {}", "hero_neighbours").groupby("hero_id")["neighbour"].agg(set).to_dict()
+    cast_of = {hero: {hero} for hero in sql("FROM {}", "hero_degrees")["hero_id"]}
+    for hero, others in next_to.items():
+        _, closest = min((-len(others & next_to[other]), other) for other in others)
+        merged = cast_of[hero] | cast_of[closest]
+        cast_of.update(dict.fromkeys(merged, merged))
+    assert sorted(result.itertuples(index=False)) == sorted(
+        (hero, min(cast), len(cast), len(links), len(links & cast))
+        for hero, cast in cast_of.items()
+        for links in [next_to.get(hero, set())]
+    )
+
+
 def hero_core(result: pd.DataFrame, sql: Sql) -> None:
     edges = sql("FROM {}", "hero_neighbours")
     degrees = inner = edges.groupby("hero_id").size()
@@ -208,6 +242,7 @@ WITHOUT_SQL = {
         approx_similar_movies,
         batch_function_apply,
         buyer_clusters,
+        hero_communities,
         hero_core,
         hero_influence,
         log_files_resize,
@@ -215,6 +250,7 @@ WITHOUT_SQL = {
         movie_rating_model,
         partition_profile,
         repeat_buyer_model,
+        retail_demand_forecast,
     )
 }
 

@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators import joins, partitions, rows, windows
+from tallyworks.operators.counting import CountedRows
 from tallyworks.operators.cooccurrence import pair_totals
 from tallyworks.operators.spans import merge_spans
 from tests.support import assert_same_rows, at, bag, executed_plan, frame, settings, tuples
@@ -184,3 +185,12 @@ def test_sizes_by_key_foretell_a_repartition(skewed):
         partitions.partition_sizes_by_key(skewed, "key", 16),
         partitions.partition_sizes(skewed.repartition(16, "key")),
     )
+
+
+@pytest.mark.parametrize("reads", [0, 1, 2])
+def test_a_count_on_the_side_is_right_however_often_the_rows_were_read(spark, reads):
+    counted = CountedRows(spark.range(0, 100, 1, 4))
+    # Each partition on the right has the left side's tasks run once more.
+    job = counted.rows.join(spark.range(0, reads, 1, reads or 1).hint("shuffle_replicate_nl"))
+    job.write.format("noop").mode("overwrite").save()
+    assert counted.count() == 100

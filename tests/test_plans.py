@@ -42,12 +42,21 @@ def test_a_report_reads_only_the_cells_it_needs(spark, plan_of):
 
 @pytest.mark.parametrize(
     ("name", "pushed"),
-    [("log_error_words", "StringStartsWith(line,ERROR)"), ("products_side_by_side", "kettle")],
+    [
+        ("log_error_words", "StringStartsWith(line,ERROR)"),
+        ("products_side_by_side", "kettle"),
+        ("event_recent", "In(path"),
+    ],
 )
 def test_filters_reach_the_scan(plan_of, name, pushed):
     assert pushed in re.search(r"PushedFilters: .*", plan_of(name))[0]
 
 
+@pytest.mark.parametrize("name", ["retail_top_customers", "retail_revenue_by_country"])
+def test_customers_are_scanned_once(plan_of, name):
+    assert len(re.findall("FileScan .*signup_date", plan_of(name).split("Initial Plan")[0])) == 1
+
+
 @pytest.mark.parametrize("name", ["top_spender", "event_recent", "log_head_and_tail"])
 def test_top_rows_need_no_full_sort(plan_of, name):
     plan = plan_of(name)

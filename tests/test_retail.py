@@ -5,13 +5,24 @@ import random
 from collections import Counter
 from datetime import date
 from itertools import combinations
+from unittest import mock
 
 import pytest
 
-from tallyworks.plans.retail import affinity, audits, changes, cleaning, load, reports
-from tallyworks.plans.retail.cleaning import Parents
+from tallyworks.plans.retail import (
+    affinity,
+    audits,
+    changes,
+    cleaning,
+    erasure,
+    forecast,
+    load,
+    reports,
+)
+from tallyworks.plans.retail.cleaning import Parents, RetailTables
 from tallyworks.plans.retail.inputs import read_raw
 from tallyworks.sources.catalog import Database
+from tallyworks.sources.commits import Commits
 from tallyworks.sources.partitioned import ChangingTable
 from tests.made_exports import write_exports
 from tests.support import Stopped, at, bag, frame, stopping, tuples
@@ -21,7 +32,9 @@ def test_load_of_exports_without_line_numbers(spark, tmp_path):
     exports = load.ExportFolder(write_exports(tmp_path / "in"))
     database = Database(spark, "loaded_twice", location=str(tmp_path / "tables"))
     load.load(exports, database)
-    stored = load.load(exports, database)
+    # The exports are counted while they are cleaned, and not read again for it.
+    with stopping(type(spark.range(0)), "count"):
+        stored = load.load(exports, database)
 
     assert bag(stored.counts) == bag([("customers", 6, 3), ("products", 4, 2), ("orders", 8, 2)])
     assert [len(rows) for rows in stored.previews.values()] == [3, 2, 2]
@@ -38,6 +51,34 @@ def test_load_of_exports_without_line_numbers(spark, tmp_path):
     )
 
 
+def test_erasure_leaves_no_row_in_any_file_even_after_a_stop(spark, tmp_path):
+    database = Database(spark, "erased", location=str(tmp_path / "tables"))
+    load.load(load.ExportFolder(write_exports(tmp_path / "in")), database)
+    ids = frame(spark, "customer_id int", zip([1, 1, None, 99]))
+    with stopping(Commits, "add"), pytest.raises(Stopped):
+        erasure.erase_customers(database, ids)
+    record = erasure.erase_customers(database, ids)
+    assert bag(record) == bag([(1, True, 2, 2, 0, 0), (3, False, 1, 0, 1, 0)])
+    for table, left in (("customers", {(3,)}), ("orders", set())):
+        files = map(str, (tmp_path / "tables" / table).rglob("part-*"))
+        assert set(tuples(spark.read.parquet(*files).select("customer_id"))) == left
+
+
+def test_a_forecast_ignores_later_orders(spark):
+    products = frame(spark, "product_id string", zip(["steady", "rare", "new"]))
+    past = [("steady", date(2024, month, 9), 10) for month in range(1, 10)]
+
+    def predictions(later):
+        rows = [*past, ("rare", date(2024, 2, 1), 1), *later]
+        orders = frame(spark, "product_id string, order_date date, quantity int", rows)
+        result = forecast.demand_forecast(RetailTables(None, products, orders), date(2024, 10, 1))
+        return dict(tuples(result.select("product_id", "predicted_units")))
+
+    predicted = predictions([])
+    assert predicted == pytest.approx({"steady": 10, "rare": 0, "new": 0}, abs=0.5)
+    assert predictions([("new", date(2024, 10, 1), 500)]) == pytest.approx(predicted)
+
+
 def test_an_export_of_the_wrong_width_replaces_nothing(spark, tmp_path):
     exports = load.ExportFolder(write_exports(tmp_path / "in"))
     (tmp_path / "in" / "orders.csv").write_text("order_id;customer_id\nR1;1\n")
@@ -136,7 +177,7 @@ REPORT_AFTER_MOVE = {2: (17.0, True), 3: (10.0, False), 4: (None, True)}
 
 def test_changes_move_orders_between_months(spark, deliver, tmp_path):
     def stored():
-        orders = spark.read.parquet(str(tmp_path / "orders"))
+        orders = changes.stored_orders(spark, str(tmp_path / "orders")).read()
         return {row.order_id: (row.total_amount, row.merge_action) for row in orders.collect()}
 
     assert deliver("first", MOVE_FIRST_ORDER) == REPORT_AFTER_MOVE
@@ -148,15 +189,16 @@ def test_changes_move_orders_between_months(spark, deliver, tmp_path):
     }
     assert stored() == expected
 
-    february = set(tmp_path.glob("*/month=2024-02-01/part-*"))
+    february = set(tmp_path.glob("*/*/month=2024-02-01/*/part-*"))
+    assert february
     newer = [*MOVE_FIRST_ORDER, (7, at(2), *order("R4", "2024-04-02", "5"))]
     assert deliver("second", newer) == {2: (17.0, False), 3: (10.0, False), 4: (5.0, True)}
     assert stored() == {**expected, "R4": (5.0, "inserted")}
-    assert set(tmp_path.glob("*/month=2024-02-01/part-*")) == february
+    assert set(tmp_path.glob("*/*/month=2024-02-01/*/part-*")) == february
 
 
 @pytest.mark.parametrize(
-    "step", [(ChangingTable, "_overwrite"), (changes, "refresh_monthly_report")]
+    "step", [(ChangingTable, "_overwrite"), (Commits, "add"), (changes, "revenue_by_month")]
 )
 def test_a_stopped_delivery_can_be_run_again(deliver, step):
     deliver("nothing", [])
@@ -165,10 +207,13 @@ def test_a_stopped_delivery_can_be_run_again(deliver, step):
     assert deliver("first", MOVE_FIRST_ORDER) == REPORT_AFTER_MOVE
 
 
-def test_the_report_catches_up_with_a_merge_that_it_missed(deliver):
-    with stopping(changes, "refresh_monthly_report"), pytest.raises(Stopped):
-        deliver("first", MOVE_FIRST_ORDER)
+def test_the_report_catches_up_with_missed_merges_in_one_commit(spark, deliver, tmp_path):
+    deliver("nothing", [])
+    with mock.patch.object(changes, "refresh_monthly_report"):
+        deliver("first", MOVE_FIRST_ORDER[:4])
+        deliver("second", MOVE_FIRST_ORDER[4:])
     assert deliver("next", []) == {2: (17.0, False), 3: (10.0, False), 4: (None, False)}
+    assert Commits(spark, str(tmp_path / "monthly_revenue")).latest().number == 2
 
 
 @pytest.mark.parametrize("min_common", [2, 3, 4])
