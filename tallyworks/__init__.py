@@ -1,3 +1,3 @@
 """Retail, ratings, graph, log and event analytics as Spark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

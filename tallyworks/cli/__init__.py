@@ -21,8 +21,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, then store its result if asked to and show its first rows."""
-    args = build_parser().parse_args(argv)
+    """Run one command."""
+    run_command(build_parser().parse_args(argv))
+
+
+def run_command(args: argparse.Namespace) -> None:
+    """Run a parsed command, then store its result if asked to and show its first rows."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
     result = args.run(build_session(args.master, dict(args.conf)), args)

@@ -37,7 +37,9 @@ def add_ratings(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fold a delivery of ratings into stored similarities, and list the pairs it touched."""
     store = SimilarityStore(spark, args.store)
     store.add(args.delivery, read_ratings(spark, args.ratings))
-    return store.last_changes()
+    if args.compact:
+        store.compact()
+    return store.changes(args.delivery)
 
 
 def obscure_heroes(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -47,7 +49,7 @@ def obscure_heroes(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def customer_spend(spark: SparkSession, args: Namespace) -> DataFrame:
     """Total each customer's spending in an order file, biggest spenders first."""
-    return spend_in_order_file(spark, args.orders)
+    return spend_in_order_file(spark, args.orders, args.text_ids)
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -72,6 +74,7 @@ def add_commands(commands: options.Commands) -> None:
     parser.add_argument("ratings", help=_RATINGS)
     parser.add_argument("store", help="folder of the stored similarities")
     parser.add_argument("--delivery", required=True, help="a name that no other delivery has")
+    parser.add_argument("--compact", action="store_true", help="merge the earlier deliveries")
 
     parser = options.add_command(commands, obscure_heroes)
     parser.add_argument("graph", help="lines of a hero's id and the ids seen with it")
@@ -79,6 +82,7 @@ def add_commands(commands: options.Commands) -> None:
 
     parser = options.add_command(commands, customer_spend)
     parser.add_argument("orders", help="headerless CSV files of customer, order and amount")
+    parser.add_argument("--text-ids", action="store_true", help="ids are text, such as C17")
 
     parser = options.add_command(commands, query)
     parser.add_argument("name", help="one of the queries below")

@@ -10,11 +10,10 @@ from tallyworks.plans.retail.cleaning import RetailTables
 from tallyworks.sources.catalog import Database
 
 Commands = argparse._SubParsersAction
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
-def add_command(
-    commands: Commands, run: Callable[[SparkSession, argparse.Namespace], DataFrame]
-) -> argparse.ArgumentParser:
+def add_command(commands: Commands, run: Command) -> argparse.ArgumentParser:
     """Add a command that is named and described by its function."""
     name = run.__name__.replace("_", "-")
     parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -6,9 +6,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.cli import options
-from tallyworks.plans.retail import audits, changes
+from tallyworks.plans.retail import audits, changes, erasure, reconciliation
 from tallyworks.plans.retail import load as loading
 from tallyworks.plans.retail.cleaning import RetailTables
+from tallyworks.sources.files import read_csv
 
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -29,6 +30,11 @@ def load_and_report(spark: SparkSession, args: Namespace) -> DataFrame:
     return loading.load_and_report(options.exports_from(args), database, args.output)
 
 
+def publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Enter tables that are already stored in the catalog, for the SQL of other sessions."""
+    return loading.publish(options.database_from(spark, args))
+
+
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the nine sales reports from tables that are already loaded."""
     return loading.write_reports(_current_tables(spark, args), args.output)
@@ -49,6 +55,19 @@ def merge_orders(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+def erase_customers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Remove customers and their orders from the loaded tables for good."""
+    database = options.database_from(spark, args)
+    loading.publish(database)
+    return erasure.erase_customers(database, read_csv(spark, args.ids, "customer_id int"))
+
+
+def reconcile_spend(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare each customer's money in a spend file with that in the clean orders."""
+    spend = reconciliation.read_spend_file(spark, args.spend)
+    return reconciliation.reconcile_spend(spend, options.tables_from(spark, args))
+
+
 def customers_without_orders(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the rows of a customer export whose id is in no row of the order export."""
     exports = options.exports_from(args)
@@ -57,7 +76,12 @@ def customers_without_orders(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _current_tables(spark: SparkSession, args: Namespace) -> RetailTables:
     tables = options.tables_from(spark, args)
-    return tables._replace(orders=spark.read.parquet(args.orders)) if args.orders else tables
+    if args.orders:
+        merged = changes.stored_orders(spark, args.orders)
+        if not merged.exists():
+            raise SystemExit(f"{args.orders} holds no merged orders")
+        tables = tables._replace(orders=merged.read())
+    return tables
 
 
 def add_commands(commands: options.Commands) -> None:
@@ -87,6 +111,16 @@ def add_commands(commands: options.Commands) -> None:
     parser.add_argument("--delivery", required=True, help="a name that no other delivery has")
     options.add_table_options(parser)
 
+    options.add_table_options(options.add_command(commands, publish))
+
+    for command, argument, meaning in (
+        (erase_customers, "ids", "files with one customer id per line"),
+        (reconcile_spend, "spend", "headerless CSV files of customer, order and amount"),
+    ):
+        parser = options.add_command(commands, command)
+        parser.add_argument(argument, help=meaning)
+        options.add_table_options(parser)
+
     parser = options.add_command(commands, customers_without_orders)
     options.add_export_options(parser, ["customers", "orders"])
     parser.add_argument("--infer-types", action="store_true", help="read numbers as numbers")

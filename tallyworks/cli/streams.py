@@ -56,7 +56,10 @@ def _arrivals(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
 
 
 def _run(job: StreamJob, args: Namespace) -> DataFrame:
-    job.start(args.every).awaitTermination()
+    if args.compact:
+        job.compact()
+    else:
+        job.start(args.every).awaitTermination()
     return job.read()
 
 
@@ -81,3 +84,6 @@ def _add_stream_options(parser: ArgumentParser, files: str) -> None:
     parser.add_argument("--multiline", action="store_true", help="CSV cells can hold line breaks")
     parser.add_argument("--files-per-batch", type=int, metavar="N")
     parser.add_argument("--every", help='keep running, at an interval such as "5 minutes"')
+    parser.add_argument(
+        "--compact", action="store_true", help="only merge the stopped stream's small files"
+    )

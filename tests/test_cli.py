@@ -64,6 +64,18 @@ def test_retail_from_reports_to_streams(run, tmp_path):
     assert merged.count() == 3
 
 
+def test_publishing_reconciling_and_erasing(spark, run, tmp_path):
+    location = ("--location", tmp_path / "tables")
+    run("load", write_exports(tmp_path / "in"), "--database", "loader", *location)
+    run("publish", "--database", "analysts", *location)
+    assert spark.newSession().sql("SELECT * FROM analysts.orders").count() == 2
+
+    report = run("reconcile-spend", write(tmp_path / "spend", "1,R1,$900", "C1,R2,5"), *location)
+    assert bag(report.select("known", "difference")) == bag([(True, 100.02), (False, 5)])
+    run("erase-customers", write(tmp_path / "ids", 1), "--database", "analysts", *location)
+    assert spark.newSession().sql("SELECT * FROM analysts.orders").count() == 0
+
+
 def test_customers_without_orders(run, tmp_path):
     result = run("customers-without-orders", write_exports(tmp_path / "in"))
     assert tuples(result.select("first_name")) == [("Bo",), ("Bo",)]
@@ -78,6 +90,9 @@ def test_movie_commands(run, tmp_path):
         best = run("similar-movies", *inputs, "--movie", 2, "--pairs-above", 0, *more)
         assert tuples(best) == [(1, 2, "Two", 1, "One", 1.0, 1)]
     assert run("add-ratings", ratings, tmp_path / "store", "--delivery", "day-1").count() == 3
+    more = write(tmp_path / "more", "2\t1\t4\t0", "2\t2\t4\t0")
+    assert run("add-ratings", more, tmp_path / "store", "--delivery", "day-2").count() == 1
+    assert run("add-ratings", ratings, tmp_path / "store", "--delivery", "day-1").count() == 3
 
 
 def test_obscure_heroes(run, tmp_path):
@@ -89,9 +104,16 @@ def test_obscure_heroes(run, tmp_path):
 def test_spending_commands(run, tmp_path, capsys):
     run("customer-spend", write(tmp_path / "orders.csv", "7,1,2.5", "7,2,1.25"))
     assert "3.75" in capsys.readouterr().out
+    named = write(tmp_path / "named.csv", "C17,a,1", "017,b,2", "17,c,3", "C17,d,4")
+    assert bag(run("customer-spend", named, "--text-ids")) == bag(
+        [("C17", 5), ("017", 2), ("17", 3)]
+    )
     write(tmp_path / "inbox" / "1.json", json.dumps({"customer_id": 7, "amount": 2.5}))
     totals = run("stream-spend", tmp_path / "inbox", tmp_path / "spend", "--files", "json")
     assert tuples(totals) == [(7, 1, 2.5, None)]
+    assert bag(
+        run("stream-spend", tmp_path / "inbox", tmp_path / "spend", "--compact")
+    ) == bag(totals)
 
 
 def test_a_broken_line_does_not_stop_the_event_stream(run, tmp_path):
