@@ -1,4 +1,4 @@
-"""Conversations in reply order, rebuilt from what their messages quote. All of it is built-in Spark.
+"""Conversations in reply order, rebuilt from what their messages quote, in plain Spark SQL.
 
 In mail and forums the order of arrival is not the order of the dialogue, and replies repeat
 what they answer. Here quoted passages are hashed and joined to the message that first wrote
@@ -88,15 +88,18 @@ def in_reply_order(messages: DataFrame) -> DataFrame:
     )
 
 
-def format_conversations(messages: DataFrame, messages_per_row: int = MESSAGES_PER_ROW) -> DataFrame:
+def format_conversations(
+    messages: DataFrame, messages_per_row: int = MESSAGES_PER_ROW
+) -> DataFrame:
     """One row per `conv_id` and `part`: the `messages` in reply order, and as one ChatML `text`.
 
     `n_linked` counts those that are tied to a parent. A null role is written as `unknown`.
     Turn markers within a message are defused by a space, so that none can forge a turn.
     """
-    ordered = in_reply_order(messages)
+    part = F.floor(F.col("position") / messages_per_row).alias("part")
     message = F.struct("position", "turn", "replies_to", "role", "text")
-    parts = ordered.groupBy("conv_id", F.floor(F.col("position") / messages_per_row).alias("part")).agg(
+    in_parts = in_reply_order(messages).groupBy("conv_id", part)
+    parts = in_parts.agg(
         F.count("*").alias("n_messages"),
         F.count("quote_level").alias("n_linked"),
         F.sort_array(F.collect_list(message)).alias("messages"),
@@ -112,7 +115,9 @@ def format_conversations(messages: DataFrame, messages_per_row: int = MESSAGES_P
 
 def _identified(messages: DataFrame) -> DataFrame:
     """Give each row the key `message`, which sorts by conversation and turn."""
-    rows = messages.select("conv_id", F.col("turn").cast("bigint"), F.col("role").cast("string"), whole_text())
+    rows = messages.select(
+        "conv_id", F.col("turn").cast("bigint"), F.col("role").cast("string"), whole_text()
+    )
     key = F.struct("conv_id", "turn", F.xxhash64("role", "text").alias("digest"))
     return rows.select(key.alias("message"), "role", "text")
 
@@ -131,9 +136,13 @@ def _passages(identified: DataFrame) -> DataFrame:
     """The hashed lines and sentences of each message, with their quote `level` and `chars`."""
     blocks = identified.select("message", F.explode(_blocks()).alias("block"))
     unmarked = F.regexp_replace("block", rf"\A{_ATTRIBUTION}|(?md)^(?:[ \t]*+>)++", "")
-    blocks = blocks.select("message", _level(F.col("block")).alias("level"), F.lower(unmarked).alias("block"))
+    blocks = blocks.select(
+        "message", _level(F.col("block")).alias("level"), F.lower(unmarked).alias("block")
+    )
     cut = F.concat(F.split("block", "\n"), F.split("block", r"\s(?<=[.!?]\s)|\n[ \t\r]*+\n"))
-    normalised = F.transform(cut, lambda text: F.trim(F.regexp_replace(text, r"\s{2,}+|[^\S ]", " ")))
+    normalised = F.transform(
+        cut, lambda text: F.trim(F.regexp_replace(text, r"\s{2,}+|[^\S ]", " "))
+    )
     # Each distinct passage is reduced to numbers before it becomes a row.
     hashed = F.transform(
         F.filter(F.array_distinct(normalised), lambda text: text.rlike(r"[\p{L}\p{N}]")),
@@ -173,7 +182,9 @@ def _places_in_branches(replies: DataFrame) -> DataFrame:
 def _positions(branches: DataFrame) -> DataFrame:
     """Add the `position`: the messages of the conversation's earlier branches, plus the place."""
     turn_range = F.floor(F.col("head.turn") / _TURNS_PER_RANGE).alias("no")
-    sizes = branches.groupBy("head").count().withColumn("range", F.struct("head.conv_id", turn_range))
+    sizes = branches.groupBy("head").count().withColumn(
+        "range", F.struct("head.conv_id", turn_range)
+    )
 
     def before(group: str, order: str) -> Column:
         return F.sum("count").over(Window.partitionBy(group).orderBy(order)) - F.col("count")

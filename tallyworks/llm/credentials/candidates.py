@@ -10,7 +10,9 @@ from tallyworks.operators.rows import compute_once
 
 CONTEXT_CHARS = 48
 
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s\\]{16,}+(?:-----END [A-Z ]++-----)?"
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s\\]{16,}+(?:-----END [A-Z ]++-----)?"
+)
 
 # Sixteen characters of an encoding's alphabet, unless they are just a long word.
 _TOKEN = (
@@ -50,9 +52,12 @@ def find_candidates(
     )
     cut = matched.where(F.size("matches") > 0).withColumn("gaps", F.split("text", _CANDIDATE))
     before, after = (F.slice("gaps", first, F.size("matches")) for first in (1, 2))
-    ends = _running_totals(F.zip_with(before, "matches", lambda gap, match: F.length(gap) + F.length(match)))
+    lengths = F.zip_with(before, "matches", lambda gap, match: F.length(gap) + F.length(match))
     found = F.arrays_zip(
-        F.col("matches").alias("match"), before.alias("before"), after.alias("after"), ends.alias("end")
+        F.col("matches").alias("match"),
+        before.alias("before"),
+        after.alias("after"),
+        _running_totals(lengths).alias("end"),
     )
     lead = F.regexp_extract("match", f"^(?:{_URL_USER}|{_ASSIGNMENT})", 0)
     value = F.substr("match", F.length(lead) + 1)
@@ -75,4 +80,5 @@ def _running_totals(numbers: Column) -> Column:
         shifted = F.concat(F.array_repeat(F.lit(0), F.pow(2, power).cast("int")), totals)
         return F.zip_with(totals, F.slice(shifted, 1, F.size(totals)), lambda a, b: a + b)
 
-    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int")), numbers, add_shifted)
+    powers = F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int"))
+    return F.aggregate(powers, numbers, add_shifted)

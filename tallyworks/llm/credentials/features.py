@@ -39,8 +39,8 @@ _KNOWN_PREFIX = (
 def common_words(docs: DataFrame, size: int = 3000) -> list[str]:
     """A dictionary: the `size` most frequent words of 4 to 12 letters a to z in all documents."""
     words = F.regexp_extract_all(whole_text(), F.lit(rf"(?<!\S){_DICTIONARY_WORD}+(?![^\s.,])"), 0)
-    counts = docs.select(F.explode_outer(words).alias("word")).groupBy("word").agg(F.count("word").alias("uses"))
-    commonest = counts.where("uses > 0").orderBy(F.desc("uses"), "word").limit(size)
+    counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
+    commonest = counts.orderBy(F.desc("count"), "word").limit(size)
     return [row.word for row in commonest.collect()]
 
 
@@ -93,7 +93,8 @@ def _covered(value: Column, dictionary: set[str]) -> Column:
             longest = F.length(F.array_max(F.filter(parts, lambda part: part.isin(words))))
             start = F.greatest(seen["reach"], place)
             reach = F.greatest(start, place + longest)
-            return F.struct(reach.alias("reach"), (seen["covered"] + reach - start).alias("covered"))
+            covered = seen["covered"] + reach - start
+            return F.struct(reach.alias("reach"), covered.alias("covered"))
 
         nothing = F.struct(F.lit(0).alias("reach"), F.lit(0).alias("covered"))
         return F.aggregate(F.sequence(F.lit(0), F.length(text)), nothing, step)["covered"]

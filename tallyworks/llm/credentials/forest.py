@@ -51,7 +51,8 @@ class Forest:
         feature, threshold, left, right, vote = map(array_literal, zip(*self.nodes), types)
 
         def descend(node: Column, _level: Column) -> Column:
-            return F.when(features[feature[node]] <= threshold[node], left[node]).otherwise(right[node])
+            goes_left = features[feature[node]] <= threshold[node]
+            return F.when(goes_left, left[node]).otherwise(right[node])
 
         def add_vote(votes: Column, root: Column) -> Column:
             return votes + vote[F.aggregate(F.sequence(F.lit(1), F.lit(self.depth)), root, descend)]

@@ -45,13 +45,12 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     rows = stage(_runs_of_equals(placed.repartitionById(ranges, "range_no")), "runs")
     # Each splitter cuts one group at most, so this table has up to two rows per range.
     whole = rows.join(F.broadcast(_rejoin_cut_runs(rows)), ["range_no", "run"], "left")
+    is_best_run = F.coalesce("best.range_no", "range_no") == F.col("range_no")
     return whole.select(
         "doc_id",
         F.coalesce("best.claim", "run_claim").getField("doc_id").alias("keep_id"),
         F.coalesce("group_size", "run_size").alias("group_size"),
-        (F.col("leads") & (F.coalesce("best.range_no", "range_no") == F.col("range_no"))).alias(
-            "kept"
-        ),
+        (F.col("leads") & is_best_run).alias("kept"),
         "text_sha256",
         "text_hash",
     )
@@ -81,23 +80,25 @@ def _normalise(docs: DataFrame) -> DataFrame:
 def _sample_splitters(docs: DataFrame, ranges: int) -> list[str]:
     """Keys that cut the table into ranges of similar rows and bytes. No result depends on them."""
     share = min(1.0, _SAMPLES_PER_RANGE * ranges / max(docs.count(), 1))
-    sample = sorted(_normalise(docs.sample(share, seed=0)).select("key", F.length("content")).collect())
+    drawn = _normalise(docs.sample(share, seed=0))
+    sample = sorted(drawn.select("key", F.length("content")).collect())
     if not sample:
         return []
     mean_size = sum(size for _, size in sample) / len(sample) + 1
     load = list(accumulate(size + mean_size for _, size in sample))
-    return sorted({sample[bisect_left(load, load[-1] * no / ranges)].key for no in range(1, ranges)})
+    places = [bisect_left(load, load[-1] * no / ranges) for no in range(1, ranges)]
+    return sorted({sample[place].key for place in places})
 
 
 def _place(rows: DataFrame, splitters: list[str]) -> DataFrame:
     """Find each row's `range_no` by binary search, and whether its group may be `cut`."""
     table = array_literal(splitters, "string")
     steps = array_literal((1 << n for n in reversed(range(len(splitters).bit_length()))), "int")
-    range_no = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda no, step: F.when(F.get(table, no + step - 1) <= F.col("key"), no + step).otherwise(no),
-    )
+
+    def advance(no: Column, step: Column) -> Column:
+        return F.when(F.get(table, no + step - 1) <= F.col("key"), no + step).otherwise(no)
+
+    range_no = F.aggregate(steps, F.lit(0), advance)
     below, above = (F.get(table, F.col("range_no") + side) for side in (-1, 0))
     cut = below.startswith(F.col("stem")) | above.startswith(F.col("stem"))
     placed = compute_once(rows, ["key"]).withColumn("range_no", range_no)
@@ -105,7 +106,7 @@ def _place(rows: DataFrame, splitters: list[str]) -> DataFrame:
 
 
 def _runs_of_equals(placed: DataFrame) -> DataFrame:
-    """Sort each range, and describe every row's `run` of equal neighbours, which one row `leads`."""
+    """Sort each range, and describe each row's `run` of equal neighbours, which one `leads`."""
     by_content = Window.partitionBy("range_no").orderBy("content", "claim", "text_hash")
     compared = placed.withColumns(
         {
@@ -137,11 +138,12 @@ def _runs_of_equals(placed: DataFrame) -> DataFrame:
 
 def _rejoin_cut_runs(rows: DataFrame) -> DataFrame:
     """The `best` leader and the `group_size` for the runs that a splitter may have cut."""
+    leader = F.struct(F.col("run_claim").alias("claim"), "text_hash", "range_no")
     groups = (
         rows.dropna(subset="cut_content")
         .groupBy("cut_content")
         .agg(
-            F.min(F.struct(F.col("run_claim").alias("claim"), "text_hash", "range_no")).alias("best"),
+            F.min(leader).alias("best"),
             F.sum("run_size").alias("group_size"),
             F.collect_list(F.struct("range_no", "run")).alias("runs"),
         )

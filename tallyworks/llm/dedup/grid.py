@@ -115,7 +115,8 @@ def _spanning_links(
     root = np.arange(len(distinct))
     for candidates in pairs_in_range(points[order], sizes, max_distance):
         ends = nodes[candidates]
-        ends = root[ends[:, np.bitwise_count(distinct[ends[0]] ^ distinct[ends[1]]) <= max_distance]]
+        differing_bits = np.bitwise_count(distinct[ends[0]] ^ distinct[ends[1]])
+        ends = root[ends[:, differing_bits <= max_distance]]
         while (ends := ends[:, ends[0] != ends[1]]).size:
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
             while (root != root[root]).any():

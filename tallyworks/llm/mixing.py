@@ -74,7 +74,7 @@ class Mixture:
         return placed.select("shard", "source", "doc_id", "text_hash", "first_word", "words")
 
     def per_document(self) -> DataFrame:
-        """Each row's `size`, its `source_size` and `target`, and the words `taken`, with repeats."""
+        """Each row's `size`, `source_size` and `target`, and the words `taken`, with repeats."""
         own = ("doc_id", "size", "source_size", "target")
         placed = self._placed().groupBy("source", "text_hash", "bucket", "row_no", *own)
         taken = placed.agg(F.sum(F.zeroifnull("words")).alias("taken"))
@@ -140,7 +140,8 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     taken = plan_mixture(docs, recipe).per_document().where("taken > 0")
     copies = F.sum(F.round(F.col("taken") / F.col("size"))).alias("copies")
-    return take_documents(docs, taken.groupBy("doc_id", "text_hash", "source").agg(copies), _source())
+    wanted = taken.groupBy("doc_id", "text_hash", "source").agg(copies)
+    return take_documents(docs, wanted, _source())
 
 
 def _source() -> Column:
@@ -164,7 +165,8 @@ def _apportion(sizes: Mapping[Source, int], recipe: Recipe) -> pa.Table:
     blocks = sainte_lague(targets, math.ceil(sum(shares) / block), most_blocks)
     shards = max(1, math.ceil(blocks.sum() / recipe.shard_blocks))
     first_blocks = [
-        random.Random(f"{recipe.seed} {name!r}").randrange(sizes[name] // block or 1) for name in names
+        random.Random(f"{recipe.seed} {name!r}").randrange(sizes[name] // block or 1)
+        for name in names
     ]
     return pa.table(
         {
@@ -214,7 +216,9 @@ def _lay_out(rows: DataFrame, seed: int) -> DataFrame:
     keys, order = ["source_no", "bucket"], ["lot", "doc_id", "text_hash"]
     within = F.zeroifnull(F.sum("size").over(earlier.partitionBy(*keys).orderBy(*order)))
     row_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.join(starts, keys).withColumns({"offset": F.col("offset") + within, "row_no": row_no})
+    return rows.join(starts, keys).withColumns(
+        {"offset": F.col("offset") + within, "row_no": row_no}
+    )
 
 
 def _in_stretches(spans: DataFrame) -> DataFrame:

@@ -91,7 +91,9 @@ def fit_scorer(examples: DataFrame) -> LinearScorer:
 def _fit_and_average(examples: DataFrame, tasks: int, prior: float) -> LinearScorer | None:
     def fit(share: pa.Table) -> pa.Table:
         model = _fit_share(share.sort_by([("lot", "ascending"), ("target", "ascending")]), prior)
-        return pa.table({"task": share["task"][:1], "weights": [model.weights], "bias": [model.bias]})
+        return pa.table(
+            {"task": share["task"][:1], "weights": [model.weights], "bias": [model.bias]}
+        )
 
     ship_library(examples.sparkSession)
     shares = examples.select(F.pmod(F.hash("lot"), F.lit(tasks)).alias("task"), "*")
@@ -106,7 +108,9 @@ def _fit_and_average(examples: DataFrame, tasks: int, prior: float) -> LinearSco
 def _fit_share(share: pa.Table, prior: float) -> LinearScorer:
     """L2-penalised logistic regression by dual coordinate ascent, which has no step size."""
     batches = slices(iter(share.select(["text"]).to_batches()))
-    vectors = [vector for batch in batches for vector in ngrams.sparse_vectors(Texts(batch["text"]))]
+    vectors = [
+        vector for batch in batches for vector in ngrams.sparse_vectors(Texts(batch["text"]))
+    ]
     targets, duals = share["target"].to_numpy(), np.zeros(len(share))
     weights, bias = np.zeros(ngrams.FEATURES, np.float32), prior
     shuffler, epochs = np.random.default_rng(0), min(math.ceil(_STEPS / len(share)), _MOST_EPOCHS)
@@ -137,6 +141,7 @@ def _calibrate(scorer: LinearScorer, held_out: DataFrame) -> LinearScorer:
     step = np.linalg.inv(design.T @ design / 4 + np.eye(2))
     fitted = unchanged
     for _ in range(2000):
-        fitted = fitted - step @ (design.T @ (sigmoid(design @ fitted) - targets) + fitted - unchanged)
+        gradient = design.T @ (sigmoid(design @ fitted) - targets) + fitted - unchanged
+        fitted = fitted - step @ gradient
     slope, shift = fitted.tolist()
     return LinearScorer(scorer.weights * slope, scorer.bias * slope + shift)

@@ -48,7 +48,8 @@ class LabelModel:
 
     def posterior(self, votes: Column) -> Column:
         """The probability that a document with this array of votes is good."""
-        evidence = (votes[no] * weight for no, weight in enumerate(_logit(self.accuracies).tolist()))
+        weights = _logit(self.accuracies).tolist()
+        evidence = (votes[no] * weight for no, weight in enumerate(weights))
         return 1 / (1 + F.exp(-sum(evidence, F.lit(float(_logit(self.good_share))))))
 
 
@@ -74,7 +75,8 @@ def train_without_labels(
     texts that got a vote, drawn by their hashes.
     """
     with discarding_staged(docs.sparkSession):
-        voted = stage(cast_votes(docs, labellers).where(F.exists("votes", lambda v: v != 0)), "votes")
+        got_a_vote = F.exists("votes", lambda vote: vote != 0)
+        voted = stage(cast_votes(docs, labellers).where(got_a_vote), "votes")
         patterns = sorted(voted.groupBy("votes").count().collect())
         model = LabelModel.estimate(
             np.array([votes for votes, _ in patterns]).reshape(-1, len(labellers)),

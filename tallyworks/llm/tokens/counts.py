@@ -96,10 +96,11 @@ def _chunks(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _read_maps(texts: pa.Array) -> list[list[StateMap]]:
-    return [
-        [StateMap(one["head"], one["emitted"], one["exit"] and State(**one["exit"])) for one in maps]
-        for maps in texts.to_pylist()
-    ]
+    def read(fields: dict) -> StateMap:
+        state = fields["exit"] and State(**fields["exit"])
+        return StateMap(fields["head"], fields["emitted"], state)
+
+    return [list(map(read, maps)) for maps in texts.to_pylist()]
 
 
 def prefix_scan(items: Sequence[T], combine: Callable[[T, T], T]) -> list[T]:

@@ -212,7 +212,8 @@ def _split_words(word: int, held: str, character: str, kind: Kind) -> tuple[list
             return [held + character, _CUT], Kind.NONE, ""
         if any(ending.startswith(held + character) for ending in _CONTRACTIONS):
             return [], word, held + character
-        released, word = ([held], Kind.OTHER) if held == "'" else (["'", _CUT, held[1]], Kind.LETTER)
+        released = [held] if held == "'" else ["'", _CUT, held[1]]
+        word = Kind.OTHER if held == "'" else Kind.LETTER
         passed, word, held = _split_words(word, "", character, kind)
         return released + passed, word, held
     if word == kind:

@@ -26,12 +26,20 @@ CONVERSATIONS = {
         "Unrelated.",
         "> This long sentence was\n> wrapped by a mail program.\nSo I see.",
     ],
-    "inline": ["A short one.", "A much longer question?", "> A short one.\nOk.\n> A much longer question?\nNo."],
+    "inline": [
+        "A short one.",
+        "A much longer question?",
+        "> A short one.\nOk.\n> A much longer question?\nNo.",
+    ],
     "missing_parent": ["The root.", ">> The root.\n> A deleted reply.\nAnswer."],
-    "no_original": ["> Said later.\nFirst.", "Said later.", "> Is the shop open?\nElsewhere.", "> Me.\nMe."],
+    "no_original": [
+        "> Said later.\nFirst.", "Said later.", "> Is the shop open?\nElsewhere.", "> Me.\nMe."
+    ],
     "not_quotes": ["1 + 1", CODE, "a > b, as Cy wrote:\nsee above"],
     "empty": ["Hello.", None, "", "> Hello."],
-    "long": ["Start.\n" + "word " * 100_000, "> Start.\n" * 20_000 + "line\n" * 20_000, ">" * 20_000],
+    "long": [
+        "Start.\n" + "word " * 100_000, "> Start.\n" * 20_000 + "line\n" * 20_000, ">" * 20_000
+    ],
 }
 
 
@@ -91,7 +99,9 @@ def test_a_huge_thread_equals_a_plain_layout(spark):
             expected.append((len(expected), turn, parents[turn]))
             turn = first_reply.get(turn)
 
-    rows = [(1, turn, "user", f"> Post {parent}.\nPost {turn}.") for turn, parent in parents.items()]
+    rows = [
+        (1, turn, "user", f"> Post {parent}.\nPost {turn}.") for turn, parent in parents.items()
+    ]
     result = chats.in_reply_order(conversations(spark, rows))
     assert sorted(tuples(result.select("position", "turn", "replies_to"))) == expected
 
@@ -107,7 +117,9 @@ def test_formatting_with_null_keys_ties_and_parts(spark):
     result = chats.format_conversations(conversations(spark, rows), messages_per_row=2)
     assert not re.search("Python|Pandas|MapInArrow", executed_plan(result))
     parts = {(row.conv_id, row.part): row for row in result.collect()}
-    assert {key: row.n_messages for key, row in parts.items()} == {(None, 0): 2, (None, 1): 1, (5, 0): 2}
+    assert {key: row.n_messages for key, row in parts.items()} == {
+        (None, 0): 2, (None, 1): 1, (5, 0): 2
+    }
     assert parts[None, 0].text == (
         "<|im_start|>unknown\nBefore all.<|im_end|>\n<|im_start|>assistant\nHello.<|im_end|>\n"
     )

@@ -48,7 +48,9 @@ def test_dictionary_coverage_counts_overlapping_words_once(spark):
 
 
 def test_the_dictionary_holds_the_commonest_plain_words(spark):
-    rows = [(1, "tent tent, rope. Tent is lamp tent9", None), (2, "rope tent", None), (3, None, None)]
+    rows = [
+        (1, "tent tent, rope. Tent is lamp tent9", None), (2, "rope tent", None), (3, None, None)
+    ]
     assert features.common_words(documents(spark, rows), 2) == ["tent", "rope"]
 
 
@@ -68,7 +70,9 @@ def made_up_lines(seed, count):
     """Lines with one candidate each. Those with an even id hold a secret."""
     chance = random.Random(seed)
     for no in range(count):
-        value = "".join(chance.choices(string.ascii_letters + string.digits, k=chance.randint(24, 40)))
+        value = "".join(
+            chance.choices(string.ascii_letters + string.digits, k=chance.randint(24, 40))
+        )
         name, path = chance.choice(["token", "api_key", "secret"]), "app/config.py"
         if no % 8 == 1:
             name = chance.choice(["commit", "checksum"])
@@ -97,7 +101,9 @@ def test_held_out_findings_are_told_apart_by_value_path_and_neighbours(spark, mo
 def test_odd_rows_are_clean_and_a_report_leaks_nothing(spark, model):
     text = f'{prose(1, 30_000)} token = "{KEY}{KEY[:9]}"'
     leaks = [(None, text, "app/config.py")] * 2
-    found = scan.find_secrets(documents(spark, [*odd_rows(), *leaks, (1, "x9" * 50_000, None)]), model)
+    found = scan.find_secrets(
+        documents(spark, [*odd_rows(), *leaks, (1, "x9" * 50_000, None)]), model
+    )
     spans = found.select("doc_id", "start", "length", "hint")
     assert bag(spans) == {(None, text.index(KEY), 29, KEY[:4]): 2}
 

@@ -95,7 +95,9 @@ def test_placements_fill_the_shards_with_words_that_exist(mixture, taken):
     size_of = {(row.doc_id, row.text_hash): row.size for row in taken}
     filled = Counter()
     for row in placed:
-        assert 0 <= row.first_word < row.first_word + row.words <= size_of[row.doc_id, row.text_hash]
+        assert 0 <= row.first_word < row.first_word + row.words <= size_of[
+            row.doc_id, row.text_hash
+        ]
         filled[row.shard] += row.words
     assert filled.total() == sum(row.taken for row in taken)
     assert {filled[shard] for shard in range(max(filled) - 1)} == {800}

@@ -28,7 +28,9 @@ def variant(rules=None, byte_fallback=True, unigram=False, **whitespace) -> byte
     return model.SerializeToString()
 
 
-OVERLAPPING_RULES = {"norm_map": [("a", "b"), ("aa", "Ω"), ("aaa", "x y"), ("the", ""), ("he", "z")]}
+OVERLAPPING_RULES = {
+    "norm_map": [("a", "b"), ("aa", "Ω"), ("aaa", "x y"), ("the", ""), ("he", "z")]
+}
 
 
 @pytest.mark.parametrize(

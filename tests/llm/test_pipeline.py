@@ -41,7 +41,9 @@ def tables(request, spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, tables):
-    with started_together(request, lambda name: QUERIES[name](spark, tables[1]).toArrow()) as running:
+    with started_together(
+        request, lambda name: QUERIES[name](spark, tables[1]).toArrow()
+    ) as running:
         yield running
 
 
@@ -95,7 +97,9 @@ def test_exact_copies_equal_their_sql(spark, usual_tables):
 
 
 def test_token_digests_equal_the_libraries(spark, usual_tables):
-    docs = sorted(tuples(pq.read_table(f"{usual_tables}/documents.parquet", columns=["doc_id", "text"])))
+    docs = sorted(
+        tuples(pq.read_table(f"{usual_tables}/documents.parquet", columns=["doc_id", "text"]))
+    )
     pieces = SentencePieceProcessor(model_proto=read_tokenizer(queries.PIECE_MODEL))
     stored, counted = (
         Tokenizer.from_buffer(read_tokenizer(file)).encode_batch([text for _, text in docs])

@@ -27,7 +27,9 @@ def plain_counts(text):
     repeated = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(8)}
     symbols = len(re.findall("[#*$%&|<>]", text))
     failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(
+        repeated
+    ), failed
 
 
 def test_counts_and_limits_on_odd_rows(spark):

@@ -52,7 +52,9 @@ def test_the_range_join_finds_exactly_the_pairs_in_manhattan_range(radius, monke
     monkeypatch.setattr(grid, "_PAIRS_AT_ONCE", 500)
     prints = np.array(clustered_fingerprints(), np.uint64)
     points = np.sort(prints - (prints >> 1 & 0x5555555555555555))
-    counts = np.array([[point >> shift & 3 for shift in range(0, 64, 2)] for point in points.tolist()])
+    counts = np.array(
+        [[point >> shift & 3 for shift in range(0, 64, 2)] for point in points.tolist()]
+    )
     expected = np.argwhere(np.triu(np.abs(counts[:, None] - counts).sum(axis=2) <= radius, 1))
     found = np.hstack(list(grid.pairs_in_range(points, np.array([len(points)]), radius)))
     assert sorted(found.T.tolist()) == expected.tolist()
@@ -85,7 +87,10 @@ def expected(rows):
     def lowest(group):
         return min((doc_id for doc_id, value in prints if value in group), key=id_order)
 
-    return [(doc_id, f"{value:016x}", lowest(group_of[value]), group_of[value]) for doc_id, value in prints]
+    return [
+        (doc_id, f"{value:016x}", lowest(group_of[value]), group_of[value])
+        for doc_id, value in prints
+    ]
 
 
 def test_groups_of_odd_rows(spark, rows, expected):

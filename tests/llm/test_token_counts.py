@@ -27,7 +27,9 @@ def counter():
 
 def maps_of(counter, text, size):
     data = text.encode()
-    return counter.state_maps(pa.array([data[at : at + size] for at in range(0, len(data) + 1, size)]))
+    return counter.state_maps(
+        pa.array([data[at : at + size] for at in range(0, len(data) + 1, size)])
+    )
 
 
 @pytest.mark.parametrize("size", [1, 2, 5, 16, 1000])

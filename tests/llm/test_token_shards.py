@@ -82,7 +82,9 @@ def test_odd_rows_come_back_in_order_without_gaps(stored):
 def test_each_shard_is_one_compressed_file(folder):
     files = [pq.read_metadata(file) for file in folder.glob("part-*")]
     assert len(files) > 4
-    assert {(file.num_rows, file.row_group(0).column(5).compression) for file in files} == {(1, "ZSTD")}
+    assert {
+        (file.num_rows, file.row_group(0).column(5).compression) for file in files
+    } == {(1, "ZSTD")}
 
 
 def test_tokens_at_positions(shards, stream):
