@@ -63,6 +63,8 @@ class Database:
         path = current_folder(spark, f"{self._folder()}/{table}")
         schema = schema or spark.read.load(path, self.table_format).schema
         exists = spark.catalog.tableExists(name)
+        if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table, so its files could be lost")
         if exists and spark.table(name).schema.simpleString() == schema.simpleString():
             spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :at", {"name": name, "at": path})
             spark.catalog.refreshTable(name)

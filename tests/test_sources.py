@@ -89,6 +89,15 @@ def test_a_failed_replacement_leaves_the_old_table_to_other_sessions(spark, tmp_
     assert tuples(seen_elsewhere().select("word")) == [("new",)]
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
+    Database(spark, "has_managed").create_if_missing()
+    spark.range(3).write.saveAsTable("has_managed.numbers")
+    database = Database(spark, "has_managed", location=str(tmp_path))
+    with pytest.raises(ValueError, match="external"):
+        database.replace_table("numbers", spark.range(1).toDF("other"))
+    assert database.table("numbers").count() == 3
+
+
 def test_a_relative_location_means_what_it_does_to_a_reader(spark, tmp_path):
     location = os.path.relpath(tmp_path)
     database = Database(spark, "relative", location=location)
