@@ -13,13 +13,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyworks.llm.batches import ship_library, slices
-from tallyworks.llm.documents import doc_id, text_hash, whole_text
+from tallyworks.llm.documents import array_literal, doc_id, text_hash, whole_text
 from tallyworks.llm.ragged import Ragged
 from tallyworks.llm.tokens.encoder import shared_encoder
 from tallyworks.llm.tokens.vocabulary import read_tokenizer
@@ -81,8 +81,15 @@ class TokenShards:
             own = wanted[low:high] - shard.start
             yield [*shard.places(own), shard.tokens.access(own)]
 
-        first, last = (int(wanted[0]), int(wanted[-1])) if len(wanted) else (0, -1)
-        near = self._shards().where(F.col("start").between(first + 1 - F.col("n_tokens"), last))
+        def holds(position: Column) -> Column:
+            return (position - F.col("start")).between(0, F.col("n_tokens") - 1)
+
+        # Naming the shards, one per position at most, lets the scan skip the planes of all others.
+        holding = self._shards().where(F.exists(array_literal(wanted, "bigint"), holds))
+        found = holding.select("part", "offset").toArrow().to_pydict()
+        near = holding.where(
+            F.col("part").isin(found["part"]) & F.col("offset").isin(found["offset"])
+        )
         return _ask(near, access, "position bigint, doc_id bigint, place bigint, token_id bigint")
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
