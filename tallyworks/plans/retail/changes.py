@@ -11,8 +11,9 @@ from tallyworks.operators.rows import first_per_key
 from tallyworks.operators.windows import trailing_measures
 from tallyworks.plans.retail.cleaning import ORDER_COLUMNS, ORDER_SCHEMA, ORDERS, Parents
 from tallyworks.plans.retail.reports import revenue_by_month
+from tallyworks.session import run_together
 from tallyworks.sources.partitioned import ChangingTable
-from tallyworks.sources.workspace import discarding_staged, stage
+from tallyworks.sources.workspace import discard, discarding_staged, stage, stage_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -79,13 +80,39 @@ def merge_changes(
     if delivery and orders.has_applied(delivery):
         log.warning("Delivery %s is already merged into %s", delivery, orders.folder)
         return
-    valid = valid_changes(raw_changes, parents)
+    with discarding_staged(orders.spark):
+        _merge_latest(orders, _stage_latest(raw_changes, parents), delivery)
+
+
+def open_and_merge(
+    folder: str, first_orders: DataFrame, raw_changes: DataFrame, parents: Parents
+) -> ChangingTable:
+    """`open_orders` and then `merge_changes`; the changes are cleaned while the table is made."""
+    orders, latest = run_together(
+        first_orders.sparkSession,
+        lambda: open_orders(folder, first_orders),
+        lambda: _stage_latest(raw_changes, parents),
+    )
+    _merge_latest(orders, latest, delivery=None)
+    discard(latest)
+    return orders
+
+
+def _stage_latest(raw_changes: DataFrame, parents: Parents) -> DataFrame:
     newest_first = [F.desc("changed_at"), F.desc("line_no")]
+    valid = valid_changes(raw_changes, parents)
+    return stage(first_per_key(valid, ["order_id"], newest_first), "latest")
+
+
+def _merge_latest(orders: ChangingTable, latest: DataFrame, delivery: str | None) -> None:
+    touched = {
+        day: F.collect_set(month_of(day).cast("string")) for day in ("stored_date", "order_date")
+    }
     with discarding_staged(orders.spark):
-        latest = stage(first_per_key(valid, ["order_id"], newest_first), "latest")
-        winners = stage(_newer_than_stored(latest, orders.read()), "winners")
-        old_and_new = F.explode(F.array_compact(F.array("stored_date", "order_date")))
-        months = orders.partitions_of(winners.select(old_and_new.alias("order_date")))
+        winners, seen = stage_and_measure(
+            _newer_than_stored(latest, orders.read()), "winners", **touched
+        )
+        months = set().union(*seen.values())
         others = orders.read(months).join(winners, "order_id", "anti")
         orders.replace(months, others.unionByName(winners.drop("stored_date")), delivery)
 

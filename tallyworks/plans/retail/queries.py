@@ -147,8 +147,8 @@ def retail_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the order changes into the stored orders, marking what happened to each order."""
     parents = stage_parents(spark, data_dir)
     first_orders = read_clean_orders(spark, data_dir, parents)
-    orders = changes.open_orders(new_folder(spark, "orders"), first_orders)
-    changes.merge_changes(orders, read_table(spark, data_dir, "raw_order_updates"), parents)
+    raw_changes = read_table(spark, data_dir, "raw_order_updates")
+    orders = changes.open_and_merge(new_folder(spark, "orders"), first_orders, raw_changes, parents)
     return orders.read().drop("changed_at", "line_no")
 
 
