@@ -9,19 +9,21 @@ Only hashes and keys are shuffled to find the order. No step gathers a conversat
 quoters of a passage, in one task.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.documents import whole_text
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.rows import first_per_key, stack
+from tallyworks.operators.windows import accumulate
 from tallyworks.sources.workspace import stage, stage_and_measure
 
 # A longer conversation continues in further rows.
 MESSAGES_PER_ROW = 256
 
-# Branches are counted within ranges of this many turns, and then across the ranges.
-_TURNS_PER_RANGE = 1024
+# Where a sentence or paragraph ends, and the control character that marks those places.
+_SENTENCE_END = r"[.!?:](?=\s)|\n[ \t\r>]*+\n"
+_END_MARK = "\x1e"
 
 # Lines with the same quote marks, or own lines; a fenced code block is own whatever it holds.
 _QUOTED_LINES = r"((?:[ \t]*+>)++)[^\n]*+(?:\n\1(?![ \t]*+>)[^\n]*+)*+\n?"
@@ -30,30 +32,14 @@ _OWN_LINES = rf"(?:(?![ \t]*+>|{_ATTRIBUTION}|\z)(?:```(?s:.*?)\n```)?[^\n]*+\n?
 _BLOCK = f"{_ATTRIBUTION}?{_QUOTED_LINES}|{_OWN_LINES}"
 
 
-def link_replies(messages: DataFrame) -> DataFrame:
-    """For each `message` that quotes an earlier one of its conversation, that `parent`.
-
-    A passage is a line or a sentence, compared without case, quote marks and line wrapping. Its
-    original is the first message that has it outside of quotes. The parent is the original
-    with the shallowest `quote_level`, then the most quoted text, then the latest.
-    """
-    passages = stage(_passages(_identified(messages)), "passages")
-    own, quoted = passages.where("level = 0"), passages.where("level > 0")
-    originals = own.groupBy("passage").agg(F.min("message").alias("parent"))
-    votes = (
-        lookup(quoted, originals, "passage")
-        .where(F.col("parent.conv_id").eqNullSafe(F.col("message.conv_id")))
-        .where(F.col("parent") < F.col("message"))
-        .groupBy("message", "parent", "level")
-        .agg(F.sum("chars").alias("chars"))
-    )
-    best = first_per_key(votes, ["message"], ["level", F.desc("chars"), F.desc("parent")])
-    return best.select("message", "parent", F.col("level").alias("quote_level"))
-
-
 def in_reply_order(messages: DataFrame) -> DataFrame:
     """Each message of `conv_id`, `turn`, `role` and `text`, without quotes and with a `position`.
 
+    A passage is a line or a sentence, compared without case, whitespace and quote marks. Its
+    original is the conversation's first message that has it outside of quotes. A message's
+    parent is the earlier original with the shallowest `quote_level`, then the most quoted text,
+    then the latest.
+
     A message's first reply comes right after it. Further replies, and messages that quote
     nothing known, open a `branch`; branches follow each other by their first turns. So every
     reply comes after the turn that it `replies_to`, and a conversation without quotes keeps
@@ -64,17 +50,15 @@ def in_reply_order(messages: DataFrame) -> DataFrame:
     or only quotes stays with an empty text.
     """
     identified = _identified(messages)
-    replies = stage(link_replies(messages), "replies")
-    keys = identified.select("message").distinct()
-    branches = keys.join(_places_in_branches(replies), "message", "left").select(
-        "message", F.coalesce("head", "message").alias("head"), F.zeroifnull("place").alias("place")
-    )
-    placed = _positions(stage(branches, "branches")).join(replies, "message", "left")
+    hashed = stage(identified.select("message", _passages().alias("passages")), "passages")
+    replies = stage(_link_replies(hashed), "replies")
+    positions = _positions(hashed.select("message").distinct(), _places_in_branches(replies))
     own_blocks = F.filter(_blocks(), lambda block: _level(block) == 0)
     texts = identified.withColumn("text", F.btrim(F.array_join(own_blocks, ""), F.lit(" \t\r\n")))
     return (
         first_per_key(texts, ["message"], ["text"])
-        .join(placed, "message")
+        .join(positions, "message")
+        .join(replies, "message", "left")
         .select(
             "message.conv_id",
             "position",
@@ -118,7 +102,9 @@ def _identified(messages: DataFrame) -> DataFrame:
     rows = messages.select(
         "conv_id", F.col("turn").cast("bigint"), F.col("role").cast("string"), whole_text()
     )
-    key = F.struct("conv_id", "turn", F.xxhash64("role", "text").alias("digest"))
+    # A stored key may hold nulls. With the same type here, a join with it keeps the partitioning.
+    digest = F.try_add(F.xxhash64("role", "text"), F.lit(0)).alias("digest")
+    key = F.struct("conv_id", "turn", digest)
     return rows.select(key.alias("message"), "role", "text")
 
 
@@ -132,25 +118,42 @@ def _level(block: Column) -> Column:
     return F.length(F.translate(marks, " \t", ""))
 
 
-def _passages(identified: DataFrame) -> DataFrame:
-    """The hashed lines and sentences of each message, with their quote `level` and `chars`."""
-    blocks = identified.select("message", F.explode(_blocks()).alias("block"))
-    unmarked = F.regexp_replace("block", rf"\A{_ATTRIBUTION}|(?md)^(?:[ \t]*+>)++", "")
-    blocks = blocks.select(
-        "message", _level(F.col("block")).alias("level"), F.lower(unmarked).alias("block")
-    )
-    cut = F.concat(F.split("block", "\n"), F.split("block", r"\s(?<=[.!?]\s)|\n[ \t\r]*+\n"))
-    normalised = F.transform(
-        cut, lambda text: F.trim(F.regexp_replace(text, r"\s{2,}+|[^\S ]", " "))
-    )
-    # Each distinct passage is reduced to numbers before it becomes a row.
-    hashed = F.transform(
-        F.filter(F.array_distinct(normalised), lambda text: text.rlike(r"[\p{L}\p{N}]")),
-        lambda text: F.struct(
-            F.xxhash64("message.conv_id", text).alias("passage"), F.length(text).alias("chars")
-        ),
+def _passages() -> Column:
+    """A text's hashed lines and sentences, each with its quote `level` and its `chars`."""
+
+    def squeezed(block: Column) -> Column:
+        text = F.lower(F.regexp_replace(block, _SENTENCE_END, f"$0{_END_MARK}"))
+        for character in " \t\r>":
+            text = F.replace(text, F.lit(character))
+        return F.struct(text.alias("text"), _level(block).alias("level"))
+
+    def hashed(block: Column) -> Column:
+        def describe(text: Column) -> Column:
+            passage = F.xxhash64("message.conv_id", text).alias("passage")
+            return F.struct(passage, block["level"].alias("level"), F.length(text).alias("chars"))
+
+        lines = F.split(F.replace(block["text"], F.lit(_END_MARK)), "\n")
+        sentences = F.split(F.replace(block["text"], F.lit("\n")), _END_MARK)
+        worded = F.filter(F.array_union(lines, sentences), lambda text: text.rlike(r"[\pL\pN]"))
+        return F.transform(worded, describe)
+
+    return F.flatten(F.transform(F.transform(_blocks(), squeezed), hashed))
+
+
+def _link_replies(hashed: DataFrame) -> DataFrame:
+    """The `parent` of each `message` that quotes an earlier one."""
+    passages = hashed.select("message", F.inline("passages"))
+    own, quoted = passages.where("level = 0"), passages.where("level > 0")
+    originals = own.groupBy("passage").agg(F.min("message").alias("parent"))
+    votes = (
+        lookup(quoted, originals, "passage")
+        .where(F.col("parent.conv_id").eqNullSafe(F.col("message.conv_id")))
+        .where(F.col("parent") < F.col("message"))
+        .groupBy("message", "parent", "level")
+        .agg(F.sum("chars").alias("chars"))
     )
-    return blocks.select("message", "level", F.inline(hashed))
+    best = first_per_key(votes, ["message"], ["level", F.desc("chars"), F.desc("parent")])
+    return best.select("message", "parent", F.col("level").alias("quote_level"))
 
 
 def _places_in_branches(replies: DataFrame) -> DataFrame:
@@ -179,19 +182,14 @@ def _places_in_branches(replies: DataFrame) -> DataFrame:
         arrived.append(jumped.where("NOT moves"))
 
 
-def _positions(branches: DataFrame) -> DataFrame:
-    """Add the `position`: the messages of the conversation's earlier branches, plus the place."""
-    turn_range = F.floor(F.col("head.turn") / _TURNS_PER_RANGE).alias("no")
-    sizes = branches.groupBy("head").count().withColumn(
-        "range", F.struct("head.conv_id", turn_range)
+def _positions(messages: DataFrame, followers: DataFrame) -> DataFrame:
+    """Each message's `head` and `position`: the messages of earlier branches, plus its place."""
+    placed = messages.join(followers, "message", "left").selectExpr(
+        "message", "coalesce(head, message) AS head", "zeroifnull(place) AS place"
     )
-
-    def before(group: str, order: str) -> Column:
-        return F.sum("count").over(Window.partitionBy(group).orderBy(order)) - F.col("count")
-
-    ranges = sizes.groupBy("range").agg(F.sum("count").alias("count"))
-    range_starts = ranges.select("range", before("range.conv_id", "range").alias("start"))
-    starts = sizes.join(range_starts, "range").select(
-        "head", (F.col("start") + before("range", "head")).alias("start")
+    placed = stage(placed, "branches")
+    sizes = placed.groupBy("head").count().selectExpr("head.conv_id", "*", "count AS end")
+    ends = accumulate(stage(sizes, "branch-sizes"), "conv_id", ["head"], {"end": F.sum})
+    return lookup(placed, ends, "head").selectExpr(
+        "message", "head", "end - count + place AS position"
     )
-    return lookup(branches, starts, "head").withColumn("position", F.col("start") + F.col("place"))
