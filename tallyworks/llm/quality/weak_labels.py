@@ -72,11 +72,11 @@ def train_without_labels(
 
     Accuracies are estimated from all documents, through the counts of their at most
     3^labellers patterns of votes. The scorer is fitted on at most `training_rows` distinct
-    texts that got a vote, drawn by their hashes.
+    texts, drawn by their hashes. A text without votes, such as a very short one, counts as
+    good as the corpus is on average.
     """
     with discarding_staged(docs.sparkSession):
-        got_a_vote = F.exists("votes", lambda vote: vote != 0)
-        voted = stage(cast_votes(docs, labellers).where(got_a_vote), "votes")
+        voted = stage(cast_votes(docs, labellers), "votes")
         patterns = sorted(voted.groupBy("votes").count().collect())
         model = LabelModel.estimate(
             np.array([votes for votes, _ in patterns]).reshape(-1, len(labellers)),

@@ -133,6 +133,13 @@ def test_a_clean_corpus_loses_nothing(spark):
     assert weak_labels.without_junk(docs, scorer).count() == 100
 
 
+def test_short_texts_stay_even_if_only_junk_gets_votes(spark):
+    short = [(no, prose(no, 4), "a") for no in range(6)]
+    docs = documents(spark, [*short, (9, "again " * 5000, "a")])
+    scorer, _ = weak_labels.train_without_labels(docs)
+    assert {row.doc_id for row in weak_labels.without_junk(docs, scorer).collect()} >= {*range(6)}
+
+
 def test_a_saved_model_is_the_same(spark, tmp_path):
     scorer = LinearScorer(np.arange(ngrams.FEATURES, dtype=np.float32), -0.5)
     scorer.save(spark, str(tmp_path / "model"))
