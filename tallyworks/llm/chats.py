@@ -16,7 +16,7 @@ from tallyworks.llm.documents import whole_text
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.rows import first_per_key, stack
 from tallyworks.operators.windows import accumulate
-from tallyworks.sources.workspace import stage, stage_and_measure
+from tallyworks.sources.workspace import discard, stage, stage_and_measure
 
 # A longer conversation continues in further rows.
 MESSAGES_PER_ROW = 256
@@ -53,6 +53,7 @@ def in_reply_order(messages: DataFrame) -> DataFrame:
     hashed = stage(identified.select("message", _passages().alias("passages")), "passages")
     replies = stage(_link_replies(hashed), "replies")
     positions = _positions(hashed.select("message").distinct(), _places_in_branches(replies))
+    discard(hashed)
     own_blocks = F.filter(_blocks(), lambda block: _level(block) == 0)
     texts = identified.withColumn("text", F.btrim(F.array_join(own_blocks, ""), F.lit(" \t\r\n")))
     return (

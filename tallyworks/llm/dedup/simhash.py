@@ -17,7 +17,7 @@ from tallyworks.llm.dedup.grid import close_links
 from tallyworks.llm.documents import doc_id, take_documents, text_hash, whole_text
 from tallyworks.operators.graph import components
 from tallyworks.operators.joins import lookup
-from tallyworks.sources.workspace import stage
+from tallyworks.sources.workspace import discard, stage
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -43,6 +43,7 @@ def near_groups(
     linked = stage(
         distinct.join(components(links).toDF("fingerprint", "component"), "fingerprint"), "linked"
     )
+    discard(links)
     winners = linked.groupBy("component").agg(F.min("claim").alias("winner"))
     moved = lookup(linked, winners, "component").select("fingerprint", "winner")
     groups = distinct.join(moved, "fingerprint", "left").select(
