@@ -3,8 +3,9 @@
 import json
 import os
 import re
+import string
 from array import array
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,9 @@ _LOCAL_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
-# Pre-tokenizers that cut at all whitespace and drop it.
+# Pre-tokenizers that drop all whitespace, and cut there and between a letter and punctuation.
 _WORD_SPLITTERS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -33,6 +33,11 @@ _WORD_SPLITTERS = (
     },
 )
 
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
+# The Latin letters lie below this code point. No normaliser lets them affect each other.
+_END_OF_LATIN = 0x250
+
 
 class IdEncoder:
     """Encodes whole texts without added special tokens, truncation or padding."""
@@ -43,20 +48,43 @@ class IdEncoder:
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _treats_words_apart(json.loads(content))
-        self._encode = SegmentCache(self._encode_anew, pa.large_binary())
+        config = json.loads(content)
+        self._by_word = _treats_words_apart(config)
+        added = [token["content"] for token in config["added_tokens"]]
+        marks = set(string.punctuation).difference("_", *added)
+        self._is_mark = np.isin(np.arange(256), list(map(ord, marks)))
+        self._spelling = self._spell_letters() if self._by_word else {}
+        self._letters = frozenset(map(chr, self._spelling))
+        self._model = self._tokenizer.model
+        self._encode = SegmentCache(partial(map, self._encode_anew), pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         text = Ragged.of(texts)
-        segments, bounds = text.split(is_whitespace(text.values) & self._by_word)
+        begins_word = is_whitespace(text.values)
+        begins_word[1:] |= _IS_LETTER.take(text.values[:-1]) & self._is_mark.take(text.values[1:])
+        segments, bounds = text.split(begins_word & self._by_word)
         ids = Ragged.of(self._encode(segments), np.uint32)
         return Ragged(ids.values, ids.bounds[bounds])
 
-    def _encode_anew(self, segments: list[bytes]) -> list[bytes]:
-        texts = [segment.decode() for segment in segments]
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", one.ids).tobytes() for one in encoded]
+    def _encode_anew(self, segment: bytes) -> bytes:
+        """A word of Latin letters goes straight to the model, which is three times as fast."""
+        word = segment.lstrip().decode()
+        if word and self._letters.issuperset(word):
+            ids = [token.id for token in self._model.tokenize(word.translate(self._spelling))]
+        else:
+            ids = self._tokenizer.encode(segment.decode(), add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+    def _spell_letters(self) -> dict[int, str]:
+        """What the steps before the model make of each Latin letter that they leave whole."""
+        normalizer, spelling = self._tokenizer.normalizer, {}
+        for letter in filter(str.isalpha, map(chr, range(_END_OF_LATIN))):
+            normalised = normalizer.normalize_str(letter) if normalizer else letter
+            (first, _), *more = self._tokenizer.pre_tokenizer.pre_tokenize_str(normalised)
+            if not more:
+                spelling[ord(letter)] = first
+        return spelling
 
 
 @lru_cache(maxsize=1)
@@ -69,9 +97,13 @@ def _treats_words_apart(config: dict) -> bool:
     """Whether the ids of a text are sure to be those of its words, one after another."""
     normalizer, splitter = config["normalizer"], config["pre_tokenizer"] or {}
     steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
+    first, *later = splitter.get("pretokenizers") or [splitter]
     return (
         all(step in _LOCAL_NORMALIZERS for step in steps)
-        and (splitter.get("pretokenizers") or [splitter])[0] in _WORD_SPLITTERS
-        and all(step["type"] == "ByteLevel" for step in splitter.get("pretokenizers", [])[1:])
-        and not any(re.search(r"\s", token["content"]) for token in config["added_tokens"])
+        and first in _WORD_SPLITTERS
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
+        and not any(
+            token["single_word"] or re.search(r"\s|^\w+$", token["content"])
+            for token in config["added_tokens"]
+        )
     )

@@ -1,6 +1,7 @@
 """Wavelet shards give back the library's ids, and answer lookups as a plain list would."""
 
 import json
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from tallyworks.llm.tokens.encoder import IdEncoder
 from tallyworks.llm.tokens.shards import TokenShards, write_shards
 from tallyworks.llm.tokens.vocabulary import read_tokenizer
 from tallyworks.llm.tokens.wavelet import WaveletMatrix
-from tests.llm.corpus import awkward_texts, documents, id_order, odd_rows
+from tests.llm.corpus import awkward_texts, documents, id_order, odd_rows, prose
 from tests.support import bag, settings, tuples
 
 END = 2
@@ -35,7 +36,10 @@ def test_matrix_against_a_plain_array(length, largest):
 
 @pytest.mark.parametrize("file", [SHARD_TOKENIZER, COUNT_TOKENIZER])
 def test_ids_equal_the_librarys_and_are_never_truncated(file):
-    texts, config = awkward_texts(1500), json.loads(read_tokenizer(file))
+    marked = [f"A{mark}s{mark}\u0338b{mark}{mark} c" for mark in string.punctuation]
+    latin = [f"{letter} a{letter}{letter}B" for letter in map(chr, range(0x260))]
+    texts = [*awkward_texts(1500), *marked, *latin, prose(1, 500)]
+    config = json.loads(read_tokenizer(file))
     expected = Tokenizer.from_str(json.dumps(config)).encode_batch(texts, add_special_tokens=False)
     config["truncation"] = {"max_length": 2, "strategy": "LongestFirst", "stride": 0}
     ids = IdEncoder(json.dumps(config).encode())(pa.array(texts))
