@@ -68,7 +68,7 @@ def features(dictionary: Collection[str]) -> dict[str, Column]:
         "digit_changes": per_character("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
         "consonant_pairs": per_character("(?i)[a-z&&[^aeiou]](?=[a-z&&[^aeiou]])"),
         "doubled_characters": per_character(r"(.)(?=\1)"),
-        "dictionary_coverage": _covered(F.lower(value), {*dictionary, *CODE_WORDS}) / length,
+        "dictionary_coverage": _covered({*dictionary, *CODE_WORDS}) / length,
         "known_prefix": value.rlike(_KNOWN_PREFIX),
         "sample_path": mentions(path, _SAMPLE_PATH),
         "settings_path": mentions(path, _SETTINGS_PATH),
@@ -81,23 +81,22 @@ def features(dictionary: Collection[str]) -> dict[str, Column]:
     return {name: column.cast("double") for name, column in columns.items()}
 
 
-def _covered(value: Column, dictionary: set[str]) -> Column:
-    """The characters of `value` that lie within some occurrence of a dictionary word."""
-    words = sorted(word for word in dictionary if re.fullmatch(_DICTIONARY_WORD, word))
-    lengths = F.sequence(F.lit(_SHORTEST_WORD), F.lit(_LONGEST_WORD))
-
-    def count(text: Column) -> Column:
-        def step(seen: Column, place: Column) -> Column:
-            # Bytes can be cut in constant time, unlike strings.
-            parts = F.transform(lengths, lambda n: F.substring(text, place + 1, n).cast("string"))
-            longest = F.length(F.array_max(F.filter(parts, lambda part: part.isin(words))))
-            start = F.greatest(seen["reach"], place)
-            reach = F.greatest(start, place + longest)
-            covered = seen["covered"] + reach - start
-            return F.struct(reach.alias("reach"), covered.alias("covered"))
+def _covered(dictionary: set[str]) -> Column:
+    """The characters of the `value` that lie within some occurrence of a dictionary word."""
+    words = sorted(f"'{word}'" for word in dictionary if re.fullmatch(_DICTIONARY_WORD, word))
+    # The value is turned into bytes once, since those can be cut in constant time.
+    longest_word_at_each_place = F.expr(
+        f"""transform(array(binary(lower(coalesce(value, '')))), text ->
+              transform(sequence(0, length(text)), place ->
+                array_max(filter(sequence({_SHORTEST_WORD}, {_LONGEST_WORD}), n ->
+                  place + n <= length(text)
+                  AND string(substring(text, place + 1, n)) IN ({", ".join(words)})))))[0]"""
+    )
 
-        nothing = F.struct(F.lit(0).alias("reach"), F.lit(0).alias("covered"))
-        return F.aggregate(F.sequence(F.lit(0), F.length(text)), nothing, step)["covered"]
+    def step(seen: Column, longest: Column) -> Column:
+        ahead = F.greatest(seen["ahead"] - 1, longest)
+        covered = seen["covered"] + (ahead > 0).cast("int")
+        return F.struct(ahead.alias("ahead"), covered.alias("covered"))
 
-    # Passing the value through a lambda has it converted once, not at every place.
-    return F.transform(F.array(value.cast("binary")), count)[0]
+    nothing = F.struct(F.lit(0).alias("ahead"), F.lit(0).alias("covered"))
+    return F.aggregate(longest_word_at_each_place, nothing, step)["covered"]
