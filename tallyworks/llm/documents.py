@@ -44,11 +44,11 @@ def take_documents(docs: DataFrame, wanted: DataFrame, *more_keys: Column) -> Da
     `wanted` has one row per key: `doc_id`, `text_hash` and any `more_keys`, then `copies`. Null
     keys match. Of rows that share a key, the same one stands for all in every run.
     """
-    keyed = docs.select(
-        F.struct(doc_id(), text_hash(), *more_keys).alias("key"), F.struct("*").alias("row")
-    )
+    fields = [doc_id(), text_hash(), *more_keys]
+    # As text, the key has one type on both sides, so the join needs no second shuffle of the rows.
+    keyed = docs.select(F.to_json(F.struct(fields)).alias("key"), F.struct("*").alias("row"))
     distinct = first_per_key(keyed, ["key"], [F.col("row").dropFields("text").cast("string")])
-    names = keyed.schema["key"].dataType.names
-    taken = distinct.join(wanted.select(F.struct(*names).alias("key"), "copies"), "key")
+    wanted_key = F.to_json(F.struct(docs.select(fields).columns)).alias("key")
+    taken = distinct.join(wanted.select(wanted_key, "copies"), "key")
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return taken.select("row", each_copy).select("row.*")

@@ -60,6 +60,15 @@ def test_the_filter_returns_whole_rows(spark):
     assert bag(exact.without_exact_copies(docs)) == bag(documents(spark, kept))
 
 
+def test_the_filter_shuffles_whole_rows_once(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(
+            exact.without_exact_copies(documents(spark, odd_rows()).repartition(3))
+        )
+    assert plan.split("Initial Plan")[0].count("Exchange hashpartitioning(key") == 2
+    assert "hashpartitioning(cast" not in plan
+
+
 def test_no_python_runs(spark):
     docs = spark.range(9).selectExpr("id AS doc_id", "hex(id % 2) AS text")
     sorted_runs = exact._runs_of_equals(exact._place(exact._normalise(docs), ["31"]))
