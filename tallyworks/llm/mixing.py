@@ -98,10 +98,12 @@ class Mixture:
         )
         laps = F.explode(F.sequence(F.lit(0), F.lit(self.recipe.max_repeats)))
         origin = F.col("lap") * F.col("source_size") + F.col("offset") - F.col("ring_start")
+        is_delivered = (F.col("end") > 0) & (F.col("start") < F.col("delivered"))
         spans = (
             self.rings.join(sources, "source_no")
             .withColumn("lap", laps)
             .withColumns({"origin": origin, "start": origin, "end": origin + F.col("size")})
+            .where(is_delivered | (F.col("lap") == 0))
         )
         start, end = F.greatest("start", "quota_start"), F.least("end", "quota_end")
         return lookup(_in_stretches(spans), quotas, ["stretch", "source_no"], "left").withColumns(
