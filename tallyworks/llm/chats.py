@@ -16,7 +16,7 @@ from tallyworks.llm.documents import whole_text
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.rows import first_per_key, stack
 from tallyworks.operators.windows import accumulate
-from tallyworks.sources.workspace import discard, stage, stage_and_measure
+from tallyworks.sources.workspace import leaving_one_table, stage, stage_and_measure
 
 # A longer conversation continues in further rows.
 MESSAGES_PER_ROW = 256
@@ -50,22 +50,17 @@ def in_reply_order(messages: DataFrame) -> DataFrame:
     or only quotes stays with an empty text.
     """
     identified = _identified(messages)
-    hashed = stage(identified.select("message", _passages().alias("passages")), "passages")
-    replies = stage(_link_replies(hashed), "replies")
-    positions = _positions(hashed.select("message").distinct(), _places_in_branches(replies))
-    discard(hashed)
     own_blocks = F.filter(_blocks(), lambda block: _level(block) == 0)
     texts = identified.withColumn("text", F.btrim(F.array_join(own_blocks, ""), F.lit(" \t\r\n")))
     return (
         first_per_key(texts, ["message"], ["text"])
-        .join(positions, "message")
-        .join(replies, "message", "left")
+        .join(_reply_order(identified), "message")
         .select(
-            "message.conv_id",
+            "conv_id",
             "position",
-            F.col("head.turn").alias("branch"),
+            "branch",
             "message.turn",
-            F.col("parent.turn").alias("replies_to"),
+            "replies_to",
             "quote_level",
             "role",
             "text",
@@ -141,13 +136,42 @@ def _passages() -> Column:
     return F.flatten(F.transform(F.transform(_blocks(), squeezed), hashed))
 
 
+@leaving_one_table
+def _reply_order(identified: DataFrame) -> DataFrame:
+    """Each distinct `message` with its `position`: how many come before it, branch by branch."""
+    hashed = stage(identified.select("message", _passages().alias("passages")), "passages")
+    replies = stage(_link_replies(hashed), "replies")
+    placed = (
+        hashed.select("message")
+        .distinct()
+        .join(replies, "message", "left")
+        .join(_places_in_branches(replies), "message", "left")
+        .select(
+            "message.conv_id",
+            "message",
+            F.col("parent.turn").alias("replies_to"),
+            "quote_level",
+            F.coalesce("head", "message").alias("head"),
+            F.zeroifnull("place").alias("place"),
+        )
+    )
+    ones = stage(placed, "branches").withColumn("position", F.lit(1).cast("bigint"))
+    counted = accumulate(ones, "conv_id", ["head", "place"], {"position": F.sum})
+    return counted.withColumns(
+        {"position": F.col("position") - 1, "branch": F.col("head.turn")}
+    ).drop("head", "place")
+
+
 def _link_replies(hashed: DataFrame) -> DataFrame:
     """The `parent` of each `message` that quotes an earlier one."""
     passages = hashed.select("message", F.inline("passages"))
-    own, quoted = passages.where("level = 0"), passages.where("level > 0")
-    originals = own.groupBy("passage").agg(F.min("message").alias("parent"))
+    is_quote = F.col("level") > 0
+    originals = passages.groupBy("passage").agg(
+        F.min(F.when(~is_quote, F.col("message"))).alias("parent"),
+        F.bool_or(is_quote).alias("is_quoted"),
+    )
     votes = (
-        lookup(quoted, originals, "passage")
+        lookup(passages.where(is_quote), originals.where("is_quoted"), "passage")
         .where(F.col("parent.conv_id").eqNullSafe(F.col("message.conv_id")))
         .where(F.col("parent") < F.col("message"))
         .groupBy("message", "parent", "level")
@@ -181,16 +205,3 @@ def _places_in_branches(replies: DataFrame) -> DataFrame:
             return known.drop("moves")
         moving = jumped.where("moves").drop("moves")
         arrived.append(jumped.where("NOT moves"))
-
-
-def _positions(messages: DataFrame, followers: DataFrame) -> DataFrame:
-    """Each message's `head` and `position`: the messages of earlier branches, plus its place."""
-    placed = messages.join(followers, "message", "left").selectExpr(
-        "message", "coalesce(head, message) AS head", "zeroifnull(place) AS place"
-    )
-    placed = stage(placed, "branches")
-    sizes = placed.groupBy("head").count().selectExpr("head.conv_id", "*", "count AS end")
-    ends = accumulate(stage(sizes, "branch-sizes"), "conv_id", ["head"], {"end": F.sum})
-    return lookup(placed, ends, "head").selectExpr(
-        "message", "head", "end - count + place AS position"
-    )
