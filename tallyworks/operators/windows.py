@@ -93,7 +93,7 @@ def total_to_date(
     per date, which the calendar bounds, and its totals are joined back to its rows.
     """
     to_date = F.sum(amount).over(Window.partitionBy(key).orderBy(day)).alias(name)
-    is_hot = _hot_key_test(rows, key, hot_rows)
+    is_hot = hot_key_test(rows, key, hot_rows)
     if is_hot is None:
         return rows.select("*", to_date)
 
@@ -108,7 +108,7 @@ def total_to_date(
     return rows.where(~is_hot).select("*", to_date).unionByName(joined)
 
 
-def _hot_key_test(rows: DataFrame, key: str, hot_rows: int) -> Column | None:
+def hot_key_test(rows: DataFrame, key: str, hot_rows: int) -> Column | None:
     """A never-null condition that holds for the rows of hot keys; None if no key is hot.
 
     At most one key per shuffle partition is named: any further key holds fewer rows than
@@ -136,7 +136,7 @@ def _over_ranges(
     context_of: Callable[[DataFrame], DataFrame],
     hot_rows: int,
 ) -> DataFrame:
-    is_hot = _hot_key_test(rows, key, hot_rows)
+    is_hot = hot_key_test(rows, key, hot_rows)
     if is_hot is None:
         return rows.withColumns(dict(measures(Window.partitionBy(key).orderBy(*order))))
 
