@@ -73,7 +73,8 @@ def _normalise(docs: DataFrame) -> DataFrame:
     stem = F.concat_ws(
         " ", F.hex(F.substring("content", 1, _SPLITTER_BYTES)), F.hex(F.xxhash64("content"))
     )
-    spread = F.hex(F.xxhash64("claim", "text_hash"))
+    # The input partition breaks ties, so that splitters can even fall between repeats of one row.
+    spread = F.hex(F.xxhash64("claim", "text_hash", F.spark_partition_id()))
     return rows.withColumn("stem", stem).withColumn("key", F.concat_ws(" ", "stem", spread))
 
 

@@ -54,6 +54,17 @@ def test_a_huge_group_is_spread_over_ranges(spark):
     assert max(size for _, size in tuples(placed.groupBy("range_no").count())) < 200
 
 
+def test_repeats_of_one_row_are_spread_and_one_is_kept(spark):
+    ids = spark.range(3000, numPartitions=20).selectExpr("if(id % 3 = 0, 0, id) AS doc_id")
+    docs = ids.withColumn("text", F.hex("doc_id"))
+    placed = exact._place(exact._normalise(docs), exact._sample_splitters(docs, 30))
+    # The 50 repeats within one input partition stay together.
+    assert max(size for _, size in tuples(placed.groupBy("range_no").count())) < 200 + 50
+    with settings(spark, {"spark.sql.shuffle.partitions": "30"}):
+        repeats = exact.exact_groups(docs).where("doc_id = 0").select("group_size", "kept")
+    assert bag(repeats) == {(1000, True): 1, (1000, False): 999}
+
+
 def test_the_filter_returns_whole_rows(spark):
     docs = documents(spark, rows_with_copies())
     kept = [group[0] for group in plain_groups(rows_with_copies()).values()]
