@@ -150,8 +150,10 @@ def write_shards(
             yield pa.RecordBatch.from_pylist([shard], layout)
             offset += matrix.length
 
-    order = [F.asc_nulls_last("doc_id"), "text_hash"]
-    in_order = docs.select(doc_id(), text_hash(), "text").repartitionByRange(*order)
+    # The input partition breaks ties, so that even repeats of one row are shared among tasks.
+    origin = F.spark_partition_id().alias("origin")
+    order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
+    in_order = docs.select(doc_id(), text_hash(), origin, "text").repartitionByRange(*order)
     texts = in_order.sortWithinPartitions(*order).select("doc_id", whole_text())
     ship_library(spark)
     writer = texts.mapInArrow(build, _SHARD).write.option("maxRecordsPerFile", 1)

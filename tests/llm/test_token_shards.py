@@ -103,3 +103,11 @@ def test_counts_and_occurrences(shards, stream):
     wanted = [END, tokens[5], 49_000, 1 << 20]
     assert dict(tuples(shards.counts(wanted))) == {token: tokens.count(token) for token in wanted}
     assert bag(shards.occurrences(END)) == bag(row[:3] for row in stream if row[3] == END)
+
+
+def test_repeats_of_one_row_are_shared_among_tasks(spark, tmp_path):
+    docs = spark.range(400, numPartitions=8).selectExpr("7 AS doc_id", "'a' AS text")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        written = write_shards(docs, str(tmp_path / "shards"), SHARD_TOKENIZER, END)
+    assert len(list(tmp_path.glob("shards/part-*"))) > 2
+    assert bag(written.documents().select("start")) == bag((2 * no,) for no in range(400))
