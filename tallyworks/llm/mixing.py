@@ -25,6 +25,7 @@ from tallyworks.llm.apportionment import capped_shares, sainte_lague
 from tallyworks.llm.batches import ship_library
 from tallyworks.llm.documents import WORD, doc_id, take_documents, text_hash, whole_text
 from tallyworks.operators.joins import lookup
+from tallyworks.operators.windows import HOT_ROWS, accumulate
 from tallyworks.session import shuffle_partitions
 from tallyworks.sources.workspace import stage
 
@@ -114,7 +115,7 @@ class Mixture:
         )
 
 
-def plan_mixture(docs: DataFrame, recipe: Recipe) -> Mixture:
+def plan_mixture(docs: DataFrame, recipe: Recipe, hot_rows: int = HOT_ROWS) -> Mixture:
     """Plan the mix of all documents by their `source`; null is a source like any other.
 
     A source's target is its weight's share, stopped at `max_repeats` times its size, with the
@@ -132,7 +133,8 @@ def plan_mixture(docs: DataFrame, recipe: Recipe) -> Mixture:
     sources = spark.createDataFrame(table)
     numbers = F.broadcast(sources.select(F.col("source").alias("name"), "source_no"))
     numbered = rows.join(numbers, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
-    return Mixture(recipe, _lay_out(numbered, recipe.seed), sources, _quotas(spark, table, recipe))
+    rings = _lay_out(numbered, recipe.seed, hot_rows)
+    return Mixture(recipe, rings, sources, _quotas(spark, table, recipe))
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -202,25 +204,26 @@ def _quotas(spark: SparkSession, sources: pa.Table, recipe: Recipe) -> DataFrame
     return shards.mapInArrow(deal, "shard long, source_no long, first_block long, blocks long")
 
 
-def _lay_out(rows: DataFrame, seed: int) -> DataFrame:
+def _lay_out(rows: DataFrame, seed: int, hot_rows: int) -> DataFrame:
     """Give each row its `offset`: the words before it in its source, in a seeded order.
 
-    The order's leading bits name a `bucket`. Running totals are taken within buckets and over
-    the buckets' totals, so even the largest source is spread over all tasks.
+    The source and the order's leading bits name a `bucket`. Running totals are taken within
+    buckets and over the buckets' totals, so even the largest source is spread over all tasks.
+    A bucket that repeats of one row make hot is cut further.
     """
     bits = (16 * shuffle_partitions(rows.sparkSession)).bit_length()
     lot = F.xxhash64(F.lit(seed), "doc_id", "text_hash")
-    rows = rows.withColumns({"lot": lot, "bucket": F.shiftright(lot, 64 - bits)})
-    totals = rows.groupBy("source_no", "bucket").agg(F.sum("size").alias("size"))
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    before = F.zeroifnull(F.sum("size").over(earlier.partitionBy("source_no").orderBy("bucket")))
-    starts = totals.select("source_no", "bucket", before.alias("offset"))
-    keys, order = ["source_no", "bucket"], ["lot", "doc_id", "text_hash"]
-    within = F.zeroifnull(F.sum("size").over(earlier.partitionBy(*keys).orderBy(*order)))
-    row_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.join(starts, keys).withColumns(
-        {"offset": F.col("offset") + within, "row_no": row_no}
+    bucket = F.shiftleft("source_no", bits) + F.shiftright(lot, 64 - bits)
+    rows = rows.withColumns(
+        {"lot": lot, "bucket": bucket, "so_far": F.col("size"), "row_no": F.lit(1).cast("bigint")}
     )
+    totals = rows.groupBy("source_no", "bucket").agg(F.sum("size").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("source_no").orderBy("bucket")) - F.col("size")
+    starts = totals.select("bucket", before.alias("offset"))
+    running = {"so_far": F.sum, "row_no": F.sum}
+    within = accumulate(rows, "bucket", ["lot", "doc_id", "text_hash"], running, hot_rows)
+    offset = F.col("offset") + F.col("so_far") - F.col("size")
+    return within.join(starts, "bucket").withColumn("offset", offset).drop("so_far")
 
 
 def _in_stretches(spans: DataFrame) -> DataFrame:

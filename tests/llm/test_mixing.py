@@ -110,6 +110,13 @@ def test_only_the_seed_changes_the_selection(spark, taken):
     assert bag(mixing.plan_mixture(docs, replace(RECIPE, seed=1)).per_document()) != bag(taken)
 
 
+def test_cutting_the_repeats_of_one_row_apart_changes_nothing(spark):
+    docs = documents(spark, rows() + [(7, "once more", "a")] * 150).repartition(6)
+    cut, whole = (mixing.plan_mixture(docs, RECIPE, hot_rows) for hot_rows in (50, 10_000))
+    assert any("hot-ranges" in file for file in cut.rings.inputFiles())
+    assert bag(cut.rings) == bag(whole.rings)
+
+
 def test_mixed_rows_are_whole_and_repeated_as_planned(spark, taken):
     docs = documents(spark, rows())
     mixed = tuples(mixing.mix_documents(docs, RECIPE))
