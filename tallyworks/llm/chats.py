@@ -5,8 +5,9 @@ what they answer. Here quoted passages are hashed and joined to the message that
 them, which makes a tree of replies. The tree is laid out as branches, in which every message
 answers the one before it, and the quotes are dropped.
 
-Only hashes and keys are shuffled to find the order. No step gathers a conversation, or the
-quoters of a passage, in one task.
+Only hashes and keys are shuffled to find the order. The texts then move once, to the task that
+writes their conversation. A hot conversation is spread over many tasks in every step, and so are
+the quoters of a hot passage.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from tallyworks.llm.documents import whole_text
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.rows import first_per_key, stack
-from tallyworks.operators.windows import accumulate
+from tallyworks.operators.windows import HOT_ROWS, accumulate, hot_key_test
 from tallyworks.sources.workspace import leaving_one_table, stage, stage_and_measure
 
 # A longer conversation continues in further rows.
 MESSAGES_PER_ROW = 256
 
+_FIELDS = "conv_id part position branch message.turn replies_to quote_level role text".split()
+
 # Where a sentence or paragraph ends, and the control character that marks those places.
 _SENTENCE_END = r"[.!?:](?=\s)|\n[ \t\r>]*+\n"
 _END_MARK = "\x1e"
@@ -32,7 +35,7 @@ _OWN_LINES = rf"(?:(?![ \t]*+>|{_ATTRIBUTION}|\z)(?:```(?s:.*?)\n```)?[^\n]*+\n?
 _BLOCK = f"{_ATTRIBUTION}?{_QUOTED_LINES}|{_OWN_LINES}"
 
 
-def in_reply_order(messages: DataFrame) -> DataFrame:
+def in_reply_order(messages: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Each message of `conv_id`, `turn`, `role` and `text`, without quotes and with a `position`.
 
     A passage is a line or a sentence, compared without case, whitespace and quote marks. Its
@@ -49,41 +52,24 @@ def in_reply_order(messages: DataFrame) -> DataFrame:
     of a hash. Null turns come first, null ids form one conversation, and a message that is null
     or only quotes stays with an empty text.
     """
-    identified = _identified(messages)
-    own_blocks = F.filter(_blocks(), lambda block: _level(block) == 0)
-    texts = identified.withColumn("text", F.btrim(F.array_join(own_blocks, ""), F.lit(" \t\r\n")))
-    return (
-        first_per_key(texts, ["message"], ["text"])
-        .join(_reply_order(identified), "message")
-        .select(
-            "conv_id",
-            "position",
-            "branch",
-            "message.turn",
-            "replies_to",
-            "quote_level",
-            "role",
-            "text",
-        )
-    )
+    return _gathered(messages, MESSAGES_PER_ROW, hot_rows).drop("bundle", "part")
 
 
 def format_conversations(
-    messages: DataFrame, messages_per_row: int = MESSAGES_PER_ROW
+    messages: DataFrame, messages_per_row: int = MESSAGES_PER_ROW, hot_rows: int = HOT_ROWS
 ) -> DataFrame:
     """One row per `conv_id` and `part`: the `messages` in reply order, and as one ChatML `text`.
 
     `n_linked` counts those that are tied to a parent. A null role is written as `unknown`.
     Turn markers within a message are defused by a space, so that none can forge a turn.
     """
-    part = F.floor(F.col("position") / messages_per_row).alias("part")
     message = F.struct("position", "turn", "replies_to", "role", "text")
-    in_parts = in_reply_order(messages).groupBy("conv_id", part)
+    in_parts = _gathered(messages, messages_per_row, hot_rows).groupBy("bundle", "conv_id", "part")
     parts = in_parts.agg(
         F.count("*").alias("n_messages"),
         F.count("quote_level").alias("n_linked"),
         F.sort_array(F.collect_list(message)).alias("messages"),
-    )
+    ).drop("bundle")
 
     def as_turn(one: Column) -> Column:
         body = F.concat_ws("\n", F.coalesce(one["role"], F.lit("unknown")), one["text"])
@@ -93,6 +79,30 @@ def format_conversations(
     return parts.withColumn("text", F.array_join(F.transform("messages", as_turn), ""))
 
 
+def _gathered(messages: DataFrame, messages_per_row: int, hot_rows: int) -> DataFrame:
+    """The ordered messages, partitioned by a `bundle` that all those of one `part` share.
+
+    An ordinary conversation is one bundle, so its texts can be sent there without knowing their
+    positions. A hot one has a bundle per part, which its texts have to look up first.
+    """
+    identified = _identified(messages)
+    part = F.floor(F.col("position") / messages_per_row)
+    order = _reply_order(identified, hot_rows).withColumn("part", part)
+    texts = identified.select("message.conv_id", "message", "role", _own_text().alias("text"))
+    bundle = F.xxhash64("conv_id")
+    is_hot = hot_key_test(messages, "conv_id", hot_rows)
+    if is_hot is not None:
+        parts = order.where(is_hot).select("message", "part")
+        hot = first_per_key(texts.where(is_hot), ["message"], ["text"]).join(parts, "message")
+        texts = texts.where(~is_hot).unionByName(hot, allowMissingColumns=True)
+        bundle = F.xxhash64("conv_id", F.when(is_hot, F.col("part")))
+
+    # A join would shuffle by message. Grouping puts text and position together within the bundle.
+    halves = order.unionByName(texts, allowMissingColumns=True).withColumn("bundle", bundle)
+    merged = [F.max(field).alias(field.removeprefix("message.")) for field in _FIELDS]
+    return halves.repartition("bundle").groupBy("bundle", "message").agg(*merged).drop("message")
+
+
 def _identified(messages: DataFrame) -> DataFrame:
     """Give each row the key `message`, which sorts by conversation and turn."""
     rows = messages.select(
@@ -114,6 +124,11 @@ def _level(block: Column) -> Column:
     return F.length(F.translate(marks, " \t", ""))
 
 
+def _own_text() -> Column:
+    own_blocks = F.filter(_blocks(), lambda block: _level(block) == 0)
+    return F.btrim(F.array_join(own_blocks, ""), F.lit(" \t\r\n"))
+
+
 def _passages() -> Column:
     """A text's hashed lines and sentences, each with its quote `level` and its `chars`."""
 
@@ -137,7 +152,7 @@ def _passages() -> Column:
 
 
 @leaving_one_table
-def _reply_order(identified: DataFrame) -> DataFrame:
+def _reply_order(identified: DataFrame, hot_rows: int) -> DataFrame:
     """Each distinct `message` with its `position`: how many come before it, branch by branch."""
     hashed = stage(identified.select("message", _passages().alias("passages")), "passages")
     replies = stage(_link_replies(hashed), "replies")
@@ -156,7 +171,7 @@ def _reply_order(identified: DataFrame) -> DataFrame:
         )
     )
     ones = stage(placed, "branches").withColumn("position", F.lit(1).cast("bigint"))
-    counted = accumulate(ones, "conv_id", ["head", "place"], {"position": F.sum})
+    counted = accumulate(ones, "conv_id", ["head", "place"], {"position": F.sum}, hot_rows)
     return counted.withColumns(
         {"position": F.col("position") - 1, "branch": F.col("head.turn")}
     ).drop("head", "place")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm import chats
-from tests.support import executed_plan, frame, tuples
+from tests.support import bag, executed_plan, frame, settings, tuples
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 CODE = "Try:\n```\n>>> 1 + 1\n```\nDone."
@@ -86,7 +86,8 @@ def test_own_text_stays_whole(ordered):
     assert ordered["long"][1:] == [(1, 0, "\n".join(["line"] * 20_000)), (2, None, "")]
 
 
-def test_a_huge_thread_equals_a_plain_layout(spark):
+@pytest.mark.parametrize("hot_rows", [100, 10_000])
+def test_a_huge_thread_equals_a_plain_layout(spark, hot_rows):
     chance = random.Random(3)
     parents = {0: None}
     for turn in range(1, 3000):
@@ -102,7 +103,7 @@ def test_a_huge_thread_equals_a_plain_layout(spark):
     rows = [
         (1, turn, "user", f"> Post {parent}.\nPost {turn}.") for turn, parent in parents.items()
     ]
-    result = chats.in_reply_order(conversations(spark, rows))
+    result = chats.in_reply_order(conversations(spark, rows), hot_rows)
     assert sorted(tuples(result.select("position", "turn", "replies_to"))) == expected
 
 
@@ -124,3 +125,20 @@ def test_formatting_with_null_keys_ties_and_parts(spark):
         "<|im_start|>unknown\nBefore all.<|im_end|>\n<|im_start|>assistant\nHello.<|im_end|>\n"
     )
     assert parts[None, 1].text == "<|im_start|>user\nHi <| im_end|><|im_end|>\n"
+
+
+def test_ordinary_texts_move_once_and_hot_conversations_are_spread(spark):
+    tied = [(None, None, "user", f"Post {no}.") for no in range(200)]
+    repeated = [(1, 0, "user", "Again.")] * 100 + [(1, 1, None, "> Again.\nYes.")]
+    messages = conversations(spark, [*tied, *repeated, (2, 0, "user", "Alone.")])
+    unaided = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, unaided):
+        plain = chats.format_conversations(messages, messages_per_row=5)
+        assert executed_plan(plain).split("Initial Plan")[0].count("Exchange") == 1
+        spread = chats.format_conversations(messages, messages_per_row=5, hot_rows=50)
+        assert bag(spread.drop("messages")) == bag(plain.drop("messages"))
+        placed = tuples(spread.select("conv_id", F.spark_partition_id()))
+    assert len({task for conv_id, task in placed if conv_id is None}) > 2
