@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.rows import first_per_key
+from tallyworks.session import shuffle_partitions
 
 # A word is a run of anything but these six characters.
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# One row becomes at most this many within a task; further copies are made after a shuffle.
+_FAN_OUT = 32
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read `documents`, `labels` or `conversations`, with any further columns that it has."""
@@ -38,11 +42,14 @@ def array_literal(values: Iterable[object], element_type: str) -> Column:
     return (F.split(F.lit(listed), ",") if listed else F.array()).cast(f"array<{element_type}>")
 
 
-def take_documents(docs: DataFrame, wanted: DataFrame, *more_keys: Column) -> DataFrame:
+def take_documents(
+    docs: DataFrame, wanted: DataFrame, *more_keys: Column, most_copies: int = 1
+) -> DataFrame:
     """The rows of `docs`, with all columns, as often as `wanted` says.
 
-    `wanted` has one row per key: `doc_id`, `text_hash` and any `more_keys`, then `copies`. Null
-    keys match. Of rows that share a key, the same one stands for all in every run.
+    `wanted` has one row per key: `doc_id`, `text_hash` and any `more_keys`, then `copies`, of
+    which `most_copies` is the largest. Null keys match. Of rows that share a key, the same one
+    stands for all in every run.
     """
     fields = [doc_id(), text_hash(), *more_keys]
     # As text, the key has one type on both sides, so the join needs no second shuffle of the rows.
@@ -51,4 +58,25 @@ def take_documents(docs: DataFrame, wanted: DataFrame, *more_keys: Column) -> Da
     wanted_key = F.to_json(F.struct(docs.select(fields).columns)).alias("key")
     taken = distinct.join(wanted.select(wanted_key, "copies"), "key")
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return taken.select("row", each_copy).select("row.*")
+    return _in_portions(taken, most_copies).select("row", each_copy).select("row.*")
+
+
+def _in_portions(taken: DataFrame, most_copies: int) -> DataFrame:
+    """Split rows with many `copies` into portions of `_FAN_OUT`, level by level over all tasks."""
+    if most_copies <= _FAN_OUT:
+        return taken
+    portion, copies = _FAN_OUT, F.col("copies").cast("bigint")
+    while portion * _FAN_OUT < most_copies:
+        portion *= _FAN_OUT
+    many = taken.where(copies > _FAN_OUT).withColumn("first", F.lit(0))
+    while portion > 1:
+        offsets = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(portion)))
+        split = many.withColumn("offset", offsets).withColumns(
+            {
+                "first": F.col("first") + F.col("offset"),
+                "copies": F.least(F.lit(portion), copies - F.col("offset")),
+            }
+        )
+        many = split.repartition(shuffle_partitions(taken.sparkSession), "key", "first")
+        portion //= _FAN_OUT
+    return taken.where(copies <= _FAN_OUT).unionByName(many.drop("first", "offset"))

@@ -27,7 +27,7 @@ from tallyworks.llm.documents import WORD, doc_id, take_documents, text_hash, wh
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.windows import HOT_ROWS, accumulate
 from tallyworks.session import shuffle_partitions
-from tallyworks.sources.workspace import stage
+from tallyworks.sources.workspace import stage, stage_and_measure
 
 # The table of sources is held in memory and broadcast, so a corpus with more is refused.
 MOST_SOURCES = 500_000
@@ -141,11 +141,13 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of `docs`, each as often as the mix takes it; parts round to whole documents.
 
     Rows that agree in id, text and source are copies of one another, and one stands for all.
+    However many there are, all tasks share the work of writing them out again.
     """
     taken = plan_mixture(docs, recipe).per_document().where("taken > 0")
-    copies = F.sum(F.round(F.col("taken") / F.col("size"))).alias("copies")
+    copies = F.sum(F.round(F.col("taken") / F.col("size")).cast("bigint")).alias("copies")
     wanted = taken.groupBy("doc_id", "text_hash", "source").agg(copies)
-    return take_documents(docs, wanted, _source())
+    wanted, seen = stage_and_measure(wanted, "wanted", most=F.max("copies"))
+    return take_documents(docs, wanted, _source(), most_copies=seen["most"] or 0)
 
 
 def _source() -> Column:

@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.llm import mixing
 from tallyworks.llm.apportionment import capped_shares, sainte_lague
@@ -125,6 +126,16 @@ def test_mixed_rows_are_whole_and_repeated_as_planned(spark, taken):
     assert Counter(row[0] for row in mixed) == Counter(sum(planned, []))
 
 
+def test_all_tasks_share_the_copies_of_a_much_repeated_row(spark):
+    repeats = {1: 1, 2: 16, 3: 17, 4: 512, 5: 2_500}
+    docs = documents(spark, [(no, "once more", "a") for no in Counter(repeats).elements()])
+    mixed = mixing.mix_documents(docs, replace(RECIPE, scale=2))
+    assert mixed.columns == docs.columns
+    placed = tuples(mixed.select("doc_id", F.spark_partition_id()))
+    assert Counter(doc_id for doc_id, _ in placed) == {no: 2 * n for no, n in repeats.items()}
+    assert max(Counter(task for _, task in placed).values()) < len(placed) / 2
+
+
 def test_too_many_sources_are_refused_not_dropped(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MOST_SOURCES", 4)
     with pytest.raises(ValueError, match="sources"):
