@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import derive
-from tallyworks.llm.documents import doc_id, text_hash, whole_text
+from tallyworks.llm.documents import doc_id, whole_text
 from tallyworks.llm.ragged import Ragged
 from tallyworks.llm.tokens.transducer import State, Transducer, check_supported
 from tallyworks.llm.tokens.vocabulary import SegmentCache, read_tokenizer
@@ -26,7 +26,8 @@ T = TypeVar("T")
 
 CHUNK_BYTES = 1 << 14
 
-_TEXT_KEY = ("doc_id", "text_hash", "n_bytes")
+_TEXT_KEY = ("doc_id", "text_hash", "n_bytes", "origin")
+_RUNNING_TOKENS = "running_tokens array<bigint>"
 _STATE_MAP = (
     "map struct<head: binary, emitted: bigint, "
     "exit: struct<partial: binary, word: int, held: string, unsettled: string>>"
@@ -51,12 +52,35 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = CHUNK_
 
     `running_tokens` lists how many tokens are complete at the end of each chunk, which tells
     where a token budget runs out. A special token's string counts as one token, none is added,
-    and a null or empty text has 0.
+    and a null or empty text has 0. Repeated rows each give a row.
     """
     tokenizer = read_tokenizer(tokenizer_file)
     check_supported(tokenizer)
+    texts = docs.select(doc_id(), whole_text().cast("binary").alias("bytes"))
+    texts = texts.withColumn("n_bytes", F.length("bytes").cast("bigint"))
+    is_one_chunk = F.col("n_bytes") <= chunk_bytes
+    counted = _scan_in_place(texts.where(is_one_chunk), tokenizer).union(
+        _scan_across_tasks(texts.where(~is_one_chunk), tokenizer, chunk_bytes)
+    )
+    return counted.select(
+        "doc_id", "n_bytes", F.element_at("running_tokens", -1).alias("n_tokens"), "running_tokens"
+    )
+
+
+def _scan_in_place(texts: DataFrame, tokenizer: bytes) -> DataFrame:
+    """A text of one chunk has one map, so nothing has to be shuffled to scan it."""
+
+    def scan(chunks: pa.Array) -> list[list[list[int]]]:
+        counter = _counter(tokenizer)
+        return [[counter.running_counts([only]) for only in counter.state_maps(chunks)]]
+
+    return derive(texts, ["doc_id", "n_bytes"], F.col("bytes"), scan, _RUNNING_TOKENS)
+
+
+def _scan_across_tasks(texts: DataFrame, tokenizer: bytes, chunk_bytes: int) -> DataFrame:
+    """Deal the chunks of the texts out to all tasks, then gather and scan each text's maps."""
     maps = derive(
-        _chunks(docs, chunk_bytes),
+        _chunks(texts, chunk_bytes).repartition(*_TEXT_KEY, "chunk_no"),
         [*_TEXT_KEY, "chunk_no"],
         F.col("chunk"),
         lambda chunks: [_counter(tokenizer).state_maps(chunks)],
@@ -73,26 +97,24 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = CHUNK_
         per_text,
         ["doc_id", "n_bytes", "copies"],
         F.col("chunks.map"),
-        lambda texts: [list(map(_counter(tokenizer).running_counts, _read_maps(texts)))],
-        "running_tokens array<bigint>",
-    )
-    return counted.select("*", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        "doc_id", "n_bytes", F.element_at("running_tokens", -1).alias("n_tokens"), "running_tokens"
+        lambda lists: [list(map(_counter(tokenizer).running_counts, _read_maps(lists)))],
+        _RUNNING_TOKENS,
     )
+    unfolded = counted.select("*", F.explode(F.sequence(F.lit(1), "copies")))
+    return unfolded.select("doc_id", "n_bytes", "running_tokens")
 
 
-def _chunks(docs: DataFrame, size: int) -> DataFrame:
-    """The chunks of all texts: the first stays in place, and the others are dealt out."""
-    texts = docs.select(doc_id(), text_hash(), whole_text().cast("binary").alias("bytes"))
-    texts = texts.withColumn("n_bytes", F.length("bytes").cast("bigint"))
-    chunk = F.substring("bytes", F.col("chunk_no") * size + 1, size).alias("chunk")
+def _chunks(texts: DataFrame, size: int) -> DataFrame:
+    """The numbered chunks of the texts.
+
+    A text's key includes its input partition, so the repeats that one task folds and unfolds
+    are never more than one task has read.
+    """
+    keyed = texts.withColumns({"text_hash": F.xxhash64("bytes"), "origin": F.spark_partition_id()})
     last_no = F.floor((F.col("n_bytes") - 1) / size).cast("int")
-    later_nos = F.explode(F.when(last_no > 0, F.sequence(F.lit(1), last_no)))
-    first, later = (
-        texts.withColumn("chunk_no", numbers).select(*_TEXT_KEY, "chunk_no", chunk)
-        for numbers in (F.lit(0), later_nos)
-    )
-    return first.union(later.repartition(*_TEXT_KEY, "chunk_no"))
+    numbered = keyed.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last_no)))
+    chunk = F.substring("bytes", F.col("chunk_no") * size + 1, size)
+    return numbered.select(*_TEXT_KEY, "chunk_no", chunk.alias("chunk"))
 
 
 def _read_maps(texts: pa.Array) -> list[list[StateMap]]:

@@ -4,12 +4,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyworks.llm.queries import COUNT_TOKENIZER, SHARD_TOKENIZER
 from tallyworks.llm.tokens import counts, transducer, vocabulary
 from tallyworks.llm.tokens.transducer import State, Transducer
 from tallyworks.llm.tokens.vocabulary import read_tokenizer
+from tests import support
 from tests.llm.corpus import awkward_texts, documents, odd_rows, prose
 from tests.support import bag
 
@@ -79,6 +81,16 @@ def test_odd_rows(spark, library_count):
     assert bag(result.drop("running_tokens")) == bag(expected)
 
 
+@pytest.mark.parametrize("text", ["one chunk", prose(1)], ids=["short", "long"])
+def test_repeats_of_one_row_are_shared_among_tasks(spark, library_count, text):
+    docs = spark.range(600, numPartitions=12).withColumns({"doc_id": F.lit(7), "text": F.lit(text)})
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        counted = counts.count_tokens(docs, COUNT_TOKENIZER, chunk_bytes=97)
+        result = counted.withColumn("task", F.spark_partition_id()).toPandas()
+    assert list(result["n_tokens"]) == [library_count(text)] * 600
+    assert result["task"].nunique() > 2
+
+
 def test_other_kinds_of_tokenizer_are_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         counts.count_tokens(documents(spark, []), SHARD_TOKENIZER)
